@@ -1,0 +1,79 @@
+"""Signs of abuse in the staging table: bursts of payments and rings of connected users."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martwright.functions.rules import used_voucher
+from martwright.operators.components import groups_sharing
+from martwright.operators.timeline import Timeline
+from martwright.schemas import MONEY_TOTAL
+
+# What happens to a payment on its user's timeline. At one instant, all payments enter the period
+# before any is measured, and leave after that, so both ends of the period are included.
+_ENTERS, _IS_MEASURED, _LEAVES = -1, 0, 1
+
+
+def recent_activity(payments: DataFrame, period: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Give each payment its user's payment count and same-currency amount of the past period.
+
+    A payment adds itself to running totals at its time and takes itself out a period later. That
+    is linear in the rows, where a sliding frame is quadratic in the length of a burst.
+    """
+    timed = payments.dropna(subset=["user_id", "payment_ts"])
+    steps = timed.select(
+        "transaction_id",
+        "user_id",
+        "payment_ts",
+        "currency",
+        "amount",
+        F.explode(F.lit([_ENTERS, _IS_MEASURED, _LEAVES])).alias("step"),
+    )
+    step, paid_at = F.col("step"), F.col("payment_ts")
+    events = steps.withColumn("at", F.when(step == _LEAVES, paid_at + period).otherwise(paid_at))
+    weight = -step
+
+    timeline = Timeline(events, ["user_id"], ["at", "step", "transaction_id"])
+    # The last payment measured before one enters is strictly earlier. The second pass hands its
+    # time from the entering row on to the measured row.
+    counted = timeline.annotate(
+        events,
+        running={"hour_count": weight},
+        previous={"last_measured": F.when(step == _IS_MEASURED, paid_at)},
+    )
+    summed = timeline.annotate(
+        counted,
+        within=["currency"],
+        running={"total": weight * F.col("amount"), "priced": F.when(F.isnotnull("amount"), weight)},
+        previous={"previous_ts": F.when(step == _ENTERS, F.col("last_measured"))},
+    )
+    return summed.where(step == _IS_MEASURED).select(
+        "transaction_id",
+        "user_id",
+        "payment_ts",
+        "hour_count",
+        F.when(F.col("priced") > 0, F.col("total")).cast(MONEY_TOTAL).alias("hour_amount"),
+        "previous_ts",
+    )
+
+
+def address_rings(payments: DataFrame, most_users_per_address: int = 20) -> DataFrame:
+    """Rings of users connected through shared IP addresses, with their payments and vouchers.
+
+    An address with more users than the limit is taken for a gateway and connects nobody.
+    """
+    addresses = payments.select("user_id", "ip_address").distinct()
+    members = groups_sharing(addresses, "user_id", "ip_address", most_users_per_address)
+    per_user = payments.groupBy("user_id").agg(
+        F.count("*").alias("payments"), F.count_if(used_voucher()).alias("vouchers")
+    )
+    return (
+        members.join(per_user, "user_id")
+        .groupBy(F.col("group_id").alias("ring_id"))
+        .agg(
+            F.count("*").alias("user_count"),
+            F.sum("payments").alias("payment_count"),
+            F.sum("vouchers").alias("voucher_count"),
+        )
+    )
