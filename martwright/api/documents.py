@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.formats import JSON_LINES
-from martwright.functions.json_values import elements, is_object
+from martwright.operators.json_columns import with_json_views
 from martwright.operators.ranking import latest_rows
-from martwright.operators.rows import with_computed, with_parsed_json
 from martwright.schemas import LONG, TEXT, TIME, schema
 from martwright.sinks.merge_table import MergeTable
 from martwright.workspace import materialize
@@ -31,13 +30,12 @@ def land_responses(responses: DataFrame, documents: MergeTable) -> DataFrame:
     A response is good if it has status 200 and its body is one JSON array or object. A url whose
     responses all failed keeps the document that it had.
     """
-    parsed = with_parsed_json(responses, "body", "value")
-    sized = with_computed(parsed, record_count=F.array_size(elements(F.col("value"))).cast(LONG))
-    is_document = F.isnotnull("record_count") | is_object(F.col("value"))
-    good = F.col("http_status").eqNullSafe(200) & is_document
-    candidate = F.struct(*FETCH_ORDER, F.col("body").alias("document"), "record_count")
+    parsed = with_json_views(responses, "body", as_array="array<struct<>>", as_object="struct<>")
+    good = F.expr("http_status = 200 AND (as_array IS NOT NULL OR as_object IS NOT NULL)")
+    record_count = F.array_size("as_array").cast(LONG).alias("record_count")
+    candidate = F.struct(*FETCH_ORDER, F.col("body").alias("document"), record_count)
     per_url = materialize(
-        sized.withColumn("candidate", F.when(good, candidate))
+        parsed.withColumn("candidate", F.when(good, candidate))
         .groupBy("url")
         .agg(
             F.max("candidate").alias("newest"),

@@ -6,14 +6,24 @@ from pyspark.sql import functions as F
 from martwright.api.documents import FETCH_ORDER, latest_per_url
 from martwright.functions import json_values as json
 from martwright.functions.parsing import parse_date
-from martwright.operators.rows import with_computed, with_parsed_json
+from martwright.operators.json_columns import with_json_views
+from martwright.operators.rows import with_computed
 from martwright.operators.timeline import Timeline
 
+# What each job reads of a launch. Leaves stay variants until their JSON type has been checked.
+_WITH_PAYLOADS = """struct<
+    launch_id: variant, mission: variant, launch_date: string, success: variant,
+    vehicle: struct<name: variant>,
+    payloads: array<struct<payload_id: variant, mass_kg: variant, customers: array<string>>>
+>"""
+_COMPARED_FIELDS = "struct<launch_id: variant, mission: variant, success: variant>"
+_ALL_FIELDS = "map<string, variant>"
 
-def launch_lists(responses: DataFrame) -> DataFrame:
+
+def launch_lists(responses: DataFrame, launch_type: str) -> DataFrame:
     """The responses with status 200 whose body is one JSON array, with it in ``launches``."""
-    parsed = with_parsed_json(responses.where("http_status = 200"), "body", "launches")
-    listed = with_computed(parsed, launches=json.elements(F.col("launches")))
+    answered = responses.where("http_status = 200")
+    listed = with_json_views(answered, "body", launches=f"array<{launch_type}>")
     return listed.where("launches IS NOT NULL").select("url", *FETCH_ORDER, "launches")
 
 
@@ -22,39 +32,32 @@ def flatten_payloads(responses: DataFrame) -> DataFrame:
 
     A launch without payloads gets one row at position 0. A value of the wrong JSON type is null.
     """
-    launches = latest_per_url(launch_lists(responses)).select(
-        "url", F.posexplode("launches").alias("launch_offset", "launch")
-    )
-    launch, payload = F.col("launch"), F.col("payload")
-    of_launch = {
-        "launch_id": json.integer_value(json.member(launch, "launch_id")),
-        "mission": json.text_value(json.member(launch, "mission")),
-        "launch_date": parse_date(json.text_value(json.member(launch, "launch_date"))),
-        "success": json.boolean_value(json.member(launch, "success")),
-        "vehicle_name": json.text_value(json.member(launch, "vehicle.name")),
-    }
-    payloads = F.posexplode_outer(json.elements(json.member(launch, "payloads")))
     return (
-        with_computed(launches, **of_launch)
-        .select("*", payloads.alias("payload_offset", "payload"))
+        latest_per_url(launch_lists(responses, _WITH_PAYLOADS))
+        .select("url", F.posexplode("launches").alias("launch_offset", "launch"))
+        .select("*", F.posexplode_outer("launch.payloads").alias("payload_offset", "payload"))
         .select(
             "url",
             F.expr("launch_offset + 1 AS launch_pos"),
             F.expr("coalesce(payload_offset + 1, 0) AS payload_pos"),
-            *of_launch,
-            json.text_value(json.member(payload, "payload_id")).alias("payload_id"),
-            json.number_value(json.member(payload, "mass_kg")).alias("mass_kg"),
-            F.array_size(json.elements(json.member(payload, "customers"))).alias("customer_count"),
+            json.integer_value(F.col("launch.launch_id")).alias("launch_id"),
+            json.text_value(F.col("launch.mission")).alias("mission"),
+            parse_date(F.col("launch.launch_date")).alias("launch_date"),
+            json.boolean_value(F.col("launch.success")).alias("success"),
+            json.text_value(F.col("launch.vehicle.name")).alias("vehicle_name"),
+            json.text_value(F.col("payload.payload_id")).alias("payload_id"),
+            json.number_value(F.col("payload.mass_kg")).alias("mass_kg"),
+            F.array_size("payload.customers").alias("customer_count"),
         )
     )
 
 
 def field_inventory(responses: DataFrame) -> DataFrame:
     """Each top-level launch field and JSON type ever seen: how often, where, and when."""
-    launches = launch_lists(responses).withColumn("launch", F.explode("launches"))
-    members = F.explode(F.col("launch").try_cast("map<string,variant>"))
     return (
-        launches.select("url", "fetched_at", members.alias("field_name", "value"))
+        launch_lists(responses, _ALL_FIELDS)
+        .withColumn("launch", F.explode("launches"))
+        .select("url", "fetched_at", F.explode("launch").alias("field_name", "value"))
         .groupBy("field_name", json.json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("occurrences"),
@@ -70,15 +73,15 @@ def snapshot_changes(responses: DataFrame) -> DataFrame:
 
     A snapshot is first cut down to the compared fields, so only those are shuffled, once.
     """
-    snapshots = _compared_fields(launch_lists(responses))
+    snapshots = _snapshots(launch_lists(responses, _COMPARED_FIELDS))
     timeline = Timeline(responses, ["url"], FETCH_ORDER)
     paired = timeline.annotate(snapshots, previous={"earlier": F.col("snapshot")})
 
-    def change_kind(_: Column, before: Column, after: Column) -> Column:
+    def kind(_launch_id: Column, before: Column, after: Column) -> Column:
         added_or_removed = F.when(before.isNull(), "added").when(after.isNull(), "removed")
         return added_or_removed.when(before != after, "changed")
 
-    by_id = F.map_zip_with(F.map_from_entries("earlier"), F.map_from_entries("snapshot"), change_kind)
+    by_id = F.map_zip_with(F.map_from_entries("earlier"), F.map_from_entries("snapshot"), kind)
     return (
         paired.select("*", F.explode(by_id).alias("launch_id", "change_kind"))
         .dropna(subset="change_kind")
@@ -86,22 +89,19 @@ def snapshot_changes(responses: DataFrame) -> DataFrame:
     )
 
 
-def _compared_fields(lists: DataFrame) -> DataFrame:
+def _snapshots(lists: DataFrame) -> DataFrame:
     """Replace ``launches`` by a ``snapshot``: each integer id's first mission and success."""
 
     def listing(launch: Column, position: Column) -> Column:
-        values = (json.member(launch, name) for name in ("mission", "success"))
-        return F.struct(
-            json.integer_value(json.member(launch, "launch_id")).alias("id"),
-            position.alias("position"),
-            F.array(*(F.coalesce(F.to_json(v), F.lit("null")) for v in values)).alias("fields"),
-        )
+        fields = (F.coalesce(F.to_json(launch[n]), F.lit("null")) for n in ("mission", "success"))
+        launch_id = json.integer_value(launch["launch_id"])
+        return F.struct(launch_id.alias("id"), position, F.array(*fields).alias("fields"))
 
-    by_id = with_computed(lists, launches=F.sort_array(F.transform("launches", listing)))
+    ordered = with_computed(lists, by_id=F.sort_array(F.transform("launches", listing)))
     first_listings = F.expr("""
         transform(
-            filter(launches, (it, i) -> it.id IS NOT NULL AND NOT it.id <=> get(launches, i - 1).id),
+            filter(by_id, (it, i) -> it.id IS NOT NULL AND NOT it.id <=> get(by_id, i - 1).id),
             it -> struct(it.id, it.fields)
         )
     """)
-    return by_id.select("url", *FETCH_ORDER, first_listings.alias("snapshot"))
+    return ordered.select("url", *FETCH_ORDER, first_listings.alias("snapshot"))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from martwright.operators.components import groups_sharing
 from martwright.operators.rows import union_all
-from martwright.operators.skew import salted_join, splittable_join
+from martwright.operators.skew import salted_join, with_group_aggregates
 from martwright.sources.card_extracts import CardExtracts
+from martwright.workspace import materialize
 
 _MOST_HASHES_IN_A_FILTER = 100
 
@@ -38,19 +39,22 @@ def _orders_of(orders: DataFrame, hashes: DataFrame) -> DataFrame:
 
 def cookie_groups(orders: DataFrame) -> DataFrame:
     """Each ordered card's group of cards linked through shared cookies, however long the chain."""
-    pairs = orders.select("card_num_md5", "cookie").dropna(subset="card_num_md5").distinct()
+    hashed = orders.select("card_num_md5", "cookie").dropna(subset="card_num_md5")
+    pairs = materialize(hashed.distinct())
     linked = groups_sharing(pairs, "card_num_md5", "cookie")
 
     # A cookie lies in exactly one group, so it is counted with the smallest of its cards.
     cookies = pairs.dropna().groupBy("cookie").agg(F.min("card_num_md5").alias("card_num_md5"))
-    cards = (
+    cards = materialize(
         union_all(pairs.drop("cookie"), cookies)
         .groupBy("card_num_md5")
         .agg(F.count("cookie").alias("cookies"))
         .join(linked, "card_num_md5", "left")
-        .withColumn("group_id", F.coalesce("group_id", "card_num_md5"))
+        .withColumn("component", F.coalesce("component", "card_num_md5"))
     )
-    sizes = cards.groupBy("group_id").agg(
-        F.count("*").alias("group_cards"), F.sum("cookies").alias("group_cookies")
-    )
-    return splittable_join(cards, sizes, ["group_id"]).select("card_num_md5", *sizes.columns)
+    of_group = {
+        "group_id": F.min("card_num_md5"),
+        "group_cards": F.count("*"),
+        "group_cookies": F.sum("cookies"),
+    }
+    return with_group_aggregates(cards, ["component"], of_group).select("card_num_md5", *of_group)

@@ -1,5 +1,6 @@
 """Seeded random values that depend on a row's identity, never on its partition or task."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -29,7 +30,8 @@ class Draws:
 
     def choice(self, tag: str, options: Sequence[str]) -> Column:
         """One of the options; an option listed twice is twice as likely."""
-        return F.lit(list(options))[self.integer(tag, 0, len(options) - 1).cast(INT)]
+        listed = F.from_json(F.lit(json.dumps(list(options))), "array<string>")
+        return listed[self.integer(tag, 0, len(options) - 1).cast(INT)]
 
     def uuid(self, tag: str) -> Column:
         """Text in the shape of a version 4 UUID."""

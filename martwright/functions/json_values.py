@@ -1,57 +1,29 @@
-"""Type-exact access to JSON, on top of Spark's variant type."""
+"""Values of exactly one JSON type from Spark's variant, whose casts would convert the others."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martwright.schemas import FLAG, LONG, TEXT
 
-
-def sealed_json(text: Column) -> Column:
-    """The text parsed as the first element of an array that ends with the text's own hash.
-
-    Spark stops reading after the first JSON value and ignores what follows. The hash is found in
-    second place only if the text is exactly one value; see ``unsealed_json``.
-    """
-    seal = F.xxhash64(text).cast(TEXT)
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-
-def unsealed_json(sealed: Column, text: Column) -> Column:
-    """The value in ``sealed_json(text)``; null unless the text is one complete JSON value."""
-    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
-
-
-def member(value: Column, path: str) -> Column:
-    """The member at a dotted path; null if it is missing."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+# JSON types by the first three letters of the SQL type that Spark gives their values.
+_JSON_TYPES = {
+    "VOI": "null",
+    "BOO": "boolean",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "STR": "string",
+    "ARR": "array",
+    "OBJ": "object",
+}
 
 
 def json_type(value: Column) -> Column:
     """One of null, boolean, number, string, array and object."""
-    names = {
-        "VOI": "null",
-        "BOO": "boolean",
-        "BIG": "number",
-        "DEC": "number",
-        "DOU": "number",
-        "STR": "string",
-        "ARR": "array",
-        "OBJ": "object",
-    }
-    by_sql_type = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    by_sql_type = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
     return by_sql_type[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
-def is_object(value: Column) -> Column:
-    return value.try_cast("struct<>").isNotNull()
-
-
-def elements(value: Column) -> Column:
-    """The elements of a JSON array; null for any other value."""
-    return value.try_cast("array<variant>")
-
-
 def text_value(value: Column) -> Column:
     """A JSON string; null for any other value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast(TEXT))

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.rules import is_high_spend, landing_page
+from martwright.functions.rules import landing_page
 from martwright.mart.build import ORDER_COLUMNS, matched_orders
 from martwright.sources.card_extracts import CardExtracts
 from martwright.workspace import Workspace
@@ -20,8 +20,8 @@ _TRAITS = ("page", "campaign_source", "weeks_waited")
 
 def labelled_orders(extracts: CardExtracts) -> DataFrame:
     """The mart's distinct orders, labelled with ``transaction_level``."""
-    label = is_high_spend().alias("transaction_level")
-    return matched_orders(extracts).select("load_date", "card_num", *ORDER_COLUMNS, label)
+    columns = ("load_date", "card_num", *ORDER_COLUMNS, "transaction_level")
+    return matched_orders(extracts).select(*columns)
 
 
 def score_later_orders(orders: DataFrame, first_scored_day: date) -> DataFrame:

@@ -23,23 +23,36 @@ def build_mart(extracts: CardExtracts, threshold: Decimal = HIGH_SPEND) -> DataF
     transacted gets one row per distinct status and order. The status itself is reduced to a flag,
     so two statuses that both mean "not issued" give two equal rows.
     """
-    flags = {"transaction_level": is_high_spend(threshold=threshold), "status_flag": is_issued()}
-    return matched_orders(extracts, ["status"]).withColumns(flags).select(*MART.names)
+    matches = matched_orders(extracts, ["status"], threshold)
+    return matches.withColumn("status_flag", is_issued()).select(*MART.names)
 
 
-def matched_orders(extracts: CardExtracts, status_columns: Sequence[str] = ()) -> DataFrame:
-    """Each day's distinct orders beside the number and first amount of the cards they led to.
+def matched_orders(
+    extracts: CardExtracts, status_columns: Sequence[str] = (), threshold: Decimal = HIGH_SPEND
+) -> DataFrame:
+    """Each day's distinct orders beside the number and ``transaction_level`` of their cards.
 
     All three tables are reduced before they are joined, so neither a busy card nor repeated rows
     multiply anything.
     """
-    first = first_transactions(extracts.transactions, CARD_AND_DAY).drop("first_datetime")
+    levels = _first_spend_levels(extracts.transactions, threshold)
     links = extracts.statuses.select(*CARD_AND_DAY, "card_num_md5", *status_columns).distinct()
     orders = extracts.orders.select(*HASH_AND_DAY, *ORDER_COLUMNS).distinct()
-    used = splittable_join(links, first, CARD_AND_DAY)
+    used = splittable_join(links, levels, CARD_AND_DAY)
     return splittable_join(used, orders, HASH_AND_DAY).drop("card_num_md5").distinct()
 
 
+def _first_spend_levels(transactions: DataFrame, threshold: Decimal) -> DataFrame:
+    """Per card and day, whether its first high transaction is also among its very first.
+
+    Two plain minima allow a hash aggregation, which is twice as fast as ranking the rows.
+    """
+    time = F.col("transaction_datetime")
+    first_high = F.min(F.when(F.col("amount") > threshold, time))
+    level = F.min(time).eqNullSafe(first_high).alias("transaction_level")
+    return transactions.where(time.isNotNull()).groupBy(*CARD_AND_DAY).agg(level)
+
+
 def first_transactions(transactions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, ``first_datetime`` and ``first_amount``, the largest amount at that time."""
     timed = transactions.selectExpr(

@@ -36,4 +36,7 @@ def refresh_monitoring_table(log: RunLog, target: CatalogTable) -> None:
             "datamart_name": F.expr(f"if({_UNFIT_FOR_A_FOLDER}, NULL, datamart_name)"),
         }
     )
-    target.rebuild(runs, partition_by=["datamart_name"], sort_by=["created_at"], view=_VIEW)
+    # Ranges share the many small partitions among all cores, and split a large one by time.
+    order = ("datamart_name", "created_at")
+    ranges = runs.repartitionByRange(runs.sparkSession.sparkContext.defaultParallelism, *order)
+    target.rebuild(ranges.sortWithinPartitions(*order), ["datamart_name"], _VIEW)

@@ -3,67 +3,39 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import splittable_join
+from martwright.operators.skew import rows_per_task, splittable_join
 from martwright.workspace import Workspace, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label the nodes of the undirected links ``(a, b)`` with their component's smallest node.
+    """Label the nodes of the undirected links ``(a, b)`` with one node of their component.
 
     Returns ``(node, component)`` for every node that is linked to another one.
 
     In each pass, every node merges into whichever of itself and its neighbours has the lowest
     hash. That removes a constant share of the nodes on average, so even one long chain takes
-    a logarithmic number of passes. Each pass is stored, which keeps plans short and lets a
-    lost executor cost at most one pass.
+    a logarithmic number of passes. They end when the links that are left have been counted and
+    are few enough for one task. Each pass is stored, which keeps plans short and lets a lost
+    executor cost at most one pass.
     """
+    few_enough = rows_per_task(links.sparkSession)
     with Workspace(links.sparkSession) as scratch:
-        merges = []
-        links = scratch.keep(_distinct_links(links))
-        while not links.isEmpty():
-            merges.append(scratch.keep(_merge_targets(links, seed=len(merges))))
-            links = scratch.keep(_contract(links, merges[-1]))
-        if not merges:
-            return materialize(links.toDF("node", "component"))
-        return materialize(_named_after_smallest(scratch.keep(_final_targets(merges))))
-
-
-def _distinct_links(links: DataFrame) -> DataFrame:
-    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    ranked_ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in "ab"]
-    offers = links.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("offer")
-    )
-    return offers.groupBy("node").agg(F.min("offer")["end"].alias("target"))
-
-
-def _contract(links: DataFrame, targets: DataFrame) -> DataFrame:
-    for end in "ab":
-        moved = splittable_join(links, targets.withColumnRenamed("node", end), [end])
-        links = moved.drop(end).withColumnRenamed("target", end)
-    return _distinct_links(links)
-
-
-def _final_targets(merges: list[DataFrame]) -> DataFrame:
-    """Compose the passes from the last to the first, so that the joins start small."""
-    final = merges[-1]
-    for earlier in reversed(merges[:-1]):
-        onward = final.selectExpr("node AS target", "target AS onward")
-        final = splittable_join(earlier, onward, ["target"], "left").select(
-            "node", F.coalesce("onward", "target").alias("target")
-        )
-    return final
-
-
-def _named_after_smallest(targets: DataFrame) -> DataFrame:
-    names = targets.groupBy("target").agg(F.min("node").alias("component"))
-    return splittable_join(targets, names, ["target"]).select("node", "component")
+        passes = []
+        links = scratch.keep(links.where("a != b").select("a", "b"))
+        while True:
+            passes.append(scratch.keep(_merge_with_neighbours(links, seed=len(passes))))
+            links = scratch.keep(_contract(links, passes[-1]))
+            if (remaining := links.count()) <= few_enough:
+                break
+        if remaining:
+            passes.append(_merge_completely(links))
+        return materialize(_compose(passes))
 
 
 def groups_sharing(
@@ -72,13 +44,56 @@ def groups_sharing(
     """Group members that are connected through common values of the ``shared`` column.
 
     ``pairs`` holds distinct pairs. A value with over ``most_sharers`` members connects nobody.
-    Returns ``(member, group_id)`` for members of groups of two or more. A value's members are
+    Returns ``(member, component)`` for members of groups of two or more. A value's members are
     linked to its smallest member only, so there are fewer links than pairs.
     """
     pairs = pairs.select(member, shared).dropna()
     sharers = F.col("sharers")
     connects = sharers >= 2 if most_sharers is None else sharers.between(2, most_sharers)
     hubs = pairs.groupBy(shared).agg(F.min(member).alias("b"), F.count("*").alias("sharers"))
-    spokes = splittable_join(pairs, hubs.where(connects), [shared])
-    links = spokes.select(F.col(member).alias("a"), "b")
-    return connected_components(links).toDF(member, "group_id")
+    spokes = splittable_join(pairs, hubs.where(connects), [shared]).withColumnRenamed(member, "a")
+    return connected_components(spokes).withColumnRenamed("node", member)
+
+
+def _merge_with_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    ends = ", ".join(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in "ab")
+    offers = links.selectExpr("explode(array(a, b)) AS node", f"least({ends}) AS offer")
+    return offers.groupBy("node").agg(F.expr("min(offer).node AS component"))
+
+
+def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
+    for end in "ab":
+        moved = splittable_join(links, merged.withColumnRenamed("node", end), [end])
+        links = moved.drop(end).withColumnRenamed("component", end)
+    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _merge_completely(few_links: DataFrame) -> DataFrame:
+    """Finish the counted remainder with union-find, which saves many passes over few rows."""
+
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        links = pa.Table.from_batches(batches)
+        for a, b in zip(*links.to_pydict().values(), strict=True):
+            low, high = sorted((root(a), root(b)))
+            parents[high] = low
+        yield pa.record_batch([list(parents), [root(node) for node in parents]], links.schema)
+
+    renamed = few_links.toDF("node", "component")
+    return renamed.coalesce(1).mapInArrow(union_find, renamed.schema)
+
+
+def _compose(passes: list[DataFrame]) -> DataFrame:
+    """Follow every node through the passes, joining from the last one so as to start small."""
+    final = passes[-1]
+    for earlier in reversed(passes[:-1]):
+        moved = splittable_join(earlier, final.toDF("component", "onward"), ["component"], "left")
+        final = moved.selectExpr("node", "coalesce(onward, component) AS component")
+    return final

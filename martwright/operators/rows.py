@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.json_values import sealed_json, unsealed_json
 from martwright.schemas import LONG
 
 _COPIES_PER_CHUNK = 10_000
@@ -20,15 +19,6 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(computed)))
 
 
-def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant column ``name``: null unless ``text`` is exactly one complete JSON value.
-
-    An object that names a member twice is ambiguous and counts as unreadable.
-    """
-    sealed = with_computed(rows, **{name: sealed_json(F.col(text))})
-    return with_computed(sealed, **{name: unsealed_json(F.col(name), F.col(text))})
-
-
 def repeat_rows(rows: DataFrame, copies: str, number: str = "copy_no") -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, numbering the copies from 0.
 

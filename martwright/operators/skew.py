@@ -4,11 +4,11 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS_SETTING = "spark.martwright.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+ROWS_PER_TASK_SETTING = "spark.martwright.groupRowsPerTask"
+DEFAULT_ROWS_PER_TASK = 50_000
 
 # Keys beyond this many hold under a thousandth of the rows each and take the ordinary path.
 _MOST_HOT_KEYS = 1_000
@@ -18,6 +18,11 @@ _LANES_PER_TASK = 4
 _MOST_LANES = 20_000
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows of one group that the session lets a single task take."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of a table's largest keys and the number of lanes to spread them over.
@@ -34,8 +39,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Scan the key columns once for keys with more rows than the session allows a task."""
-        settings = rows.sparkSession.conf
-        limit = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        limit = rows_per_task(rows.sparkSession)
         fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / limit)
         largest = (
             rows.sample(fraction, seed=0)
@@ -46,7 +50,7 @@ class HotKeys:
             .take(_MOST_HOT_KEYS)
         )
         estimated_rows = int(sum(sightings for _, sightings in largest) / fraction)
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         tasks = min(math.ceil(estimated_rows / limit), partitions)
         lanes = min(tasks * _LANES_PER_TASK, _MOST_LANES)
         return cls(tuple(keys), tuple(key_hash for key_hash, _ in largest), estimated_rows, lanes)

@@ -1,37 +1,32 @@
 """Change messages about the staging table: decoding them, merging them and keeping their history."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.json_values import integer_value
+from martwright.operators.json_columns import with_json_object
 from martwright.operators.ranking import latest_rows
-from martwright.operators.rows import with_computed, with_parsed_json
+from martwright.operators.rows import with_computed
 from martwright.operators.timeline import Timeline
-from martwright.payments.records import UNTYPED_PAYMENT, typed_payment
-from martwright.schemas import INT, JSON_VALUE, LONG, PAYMENT_CHANGES, PAYMENTS, TEXT, schema
+from martwright.payments.records import record_schema, typed_payment
+from martwright.schemas import INT, LONG, PAYMENT_CHANGES, PAYMENTS, TEXT, schema
 from martwright.sinks.merge_table import MergeTable
 from martwright.sinks.partitions import PartitionedFiles
 from martwright.workspace import Workspace
 
+IMAGE = record_schema(PAYMENTS.names)
+
 # op is c (insert), u (update) or d (delete), and seq orders the changes at their source.
-ENVELOPE = schema(op=TEXT, seq=JSON_VALUE, before=JSON_VALUE, after=JSON_VALUE)
+ENVELOPE = schema(op=TEXT, seq=LONG, before=IMAGE, after=IMAGE)
 
 CHANGE = schema(*schema(message_id=LONG, op=TEXT, seq=LONG), *PAYMENTS)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the change's typed columns to each non-null message, or the ``reason`` it has none."""
-    parsed = with_parsed_json(messages.dropna(subset="message"), "message", "envelope")
-    enveloped = with_computed(parsed, envelope=F.col("envelope").try_cast(ENVELOPE))
-    image = F.expr("if(envelope.op = 'd', envelope.before, envelope.after)")
-    typed = with_computed(
-        with_computed(enveloped, image=image.try_cast(UNTYPED_PAYMENT)),
-        op=F.col("envelope.op"),
-        seq=integer_value(F.col("envelope.seq")),
-        **typed_payment("image"),
-    )
+    parsed = with_json_object(messages.dropna(subset="message"), "message", "envelope", ENVELOPE)
+    opened = parsed.select("*", "envelope.op", "envelope.seq")
+    imaged = with_computed(opened, image=F.expr("if(op = 'd', envelope.before, envelope.after)"))
+    typed = with_computed(imaged, **typed_payment("image", IMAGE))
     reason = F.expr("""
         CASE WHEN envelope IS NULL THEN 'malformed'
              WHEN op IS NULL OR op NOT IN ('c', 'u', 'd') THEN 'unknown_op'
@@ -64,7 +59,9 @@ def decode_messages(
     return usable_changes(parsed)
 
 
-deciding_changes = partial(latest_rows, keys=["transaction_id"], order=["seq", "message_id"])
+def deciding_changes(changes: DataFrame) -> DataFrame:
+    """Each id's change with the highest seq; on ties, the one delivered last."""
+    return latest_rows(changes, ["transaction_id"], ["seq", "message_id"])
 
 
 class PaymentReplica:

@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.rows import union_all, with_computed, with_parsed_json
+from martwright.operators.json_columns import with_json_object
+from martwright.operators.rows import union_all, with_computed
 from martwright.operators.skew import salted_join
-from martwright.payments.records import UNTYPED_PAYMENT, record_schema, typed_payment
+from martwright.payments.records import record_schema, typed_payment
 from martwright.schemas import LONG, PAYMENT_FEED, PAYMENTS, TEXT, schema
 from martwright.sinks.catalog import CatalogTable
 from martwright.sinks.partitions import PartitionedFiles
@@ -67,16 +68,14 @@ def feed_quarantine(spark: SparkSession, path: str) -> PartitionedFiles:
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Add the typed payment columns to each record, and its first ``fault`` if it has one."""
-    parsed = with_parsed_json(feed, "payload", "record")
-    conformed = F.col("record").try_cast(FEED_RECORD).cast(UNTYPED_PAYMENT)
-    typed = with_computed(with_computed(parsed, record=conformed), **typed_payment("record"))
-
-    lengths = ", ".join(f"length(CAST(record.{name} AS string))" for name in PAYMENTS.names)
+    parsed = with_json_object(feed, "payload", "record", FEED_RECORD)
+    typed = with_computed(parsed, **typed_payment("record", FEED_RECORD))
+    lengths = ", ".join(f"length(CAST(record.{name} AS string))" for name in FEED_FIELDS)
     fault = F.expr(f"""
         CASE WHEN record IS NULL THEN 'malformed'
              WHEN transaction_id IS NULL THEN 'null_key'
              WHEN greatest({lengths}) > {LONGEST_FIELD} THEN 'too_long'
-             WHEN payment_ts IS NULL AND record.payment_ts IS NOT NULL THEN 'bad_timestamp'
+             WHEN payment_ts IS NULL AND record.timestamp IS NOT NULL THEN 'bad_timestamp'
              WHEN amount IS NULL AND CAST(record.amount AS string) IS NOT NULL THEN 'bad_amount'
         END
     """)

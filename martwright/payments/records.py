@@ -20,12 +20,10 @@ def record_schema(field_names: Sequence[str]) -> StructType:
     return schema(**dict(zip(field_names, types, strict=True)))
 
 
-UNTYPED_PAYMENT = record_schema(PAYMENTS.names)
-
-
-def typed_payment(record: str) -> dict[str, Column]:
-    """The table's columns from an ``UNTYPED_PAYMENT`` struct; unreadable values become null."""
-    columns = {name: F.col(f"{record}.{name}") for name in PAYMENTS.names}
+def typed_payment(record: str, fields: StructType) -> dict[str, Column]:
+    """The table's columns from a struct of a ``record_schema``; unreadable values become null."""
+    values = (F.col(f"{record}.{name}") for name in fields.names)
+    columns = dict(zip(PAYMENTS.names, values, strict=True))
     return columns | {
         "payment_ts": parse_time(columns["payment_ts"], fraction=True),
         "amount": _amount(columns["amount"]),

@@ -68,12 +68,10 @@ def address_rings(payments: DataFrame, most_users_per_address: int = 20) -> Data
     per_user = payments.groupBy("user_id").agg(
         F.count("*").alias("payments"), F.count_if(used_voucher()).alias("vouchers")
     )
-    return (
-        members.join(per_user, "user_id")
-        .groupBy(F.col("group_id").alias("ring_id"))
-        .agg(
-            F.count("*").alias("user_count"),
-            F.sum("payments").alias("payment_count"),
-            F.sum("vouchers").alias("voucher_count"),
-        )
-    )
+    rings = members.join(per_user, "user_id").groupBy("component")
+    return rings.agg(
+        F.min("user_id").alias("ring_id"),
+        F.count("*").alias("user_count"),
+        F.sum("payments").alias("payment_count"),
+        F.sum("vouchers").alias("voucher_count"),
+    ).drop("component")

@@ -68,11 +68,7 @@ class CatalogTable:
         arranged(by_name, partition_by, sort_by).write.insertInto(self.identifier)
 
     def rebuild(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-        view: str = "SELECT * FROM {table}",
+        self, rows: DataFrame, partition_by: Sequence[str] = (), view: str = "SELECT * FROM {table}"
     ) -> None:
         """Replace the whole content so that readers see either all old or all new rows.
 
@@ -86,8 +82,7 @@ class CatalogTable:
         if in_use is None:
             raise ValueError(f"{self.identifier} is a table that was not made by a rebuild")
         standby = green if blue.identifier in in_use else blue
-        writer = arranged(rows, partition_by, sort_by).write.format("parquet").mode("overwrite")
-        writer.partitionBy(*partition_by).saveAsTable(standby.identifier)
+        rows.write.saveAsTable(standby.identifier, "parquet", "overwrite", list(partition_by))
         query = view.format(table=standby.identifier)
         self.spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {self.identifier} AS {query}")
 

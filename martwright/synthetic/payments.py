@@ -16,6 +16,8 @@ CURRENCIES = ("USD", "GBP")
 VOUCHER_CODES = ("", "", "DISCOUNT10")
 
 _SYLLABLES = ("al", "bre", "cor", "dun", "el", "fa", "gor", "hin", "ka", "lo", "mir", "no", "ta")
+_WORDS = tuple(first + second for first in _SYLLABLES for second in _SYLLABLES)
+_NAMES = tuple(word.capitalize() for word in _WORDS)
 _CITY_ENDINGS = ("ton", "ford", "mouth", "bury", " Falls", " Harbour")
 _COMPANY_FORMS = (" Ltd", " Group", " & Sons", " Market", " Trading")
 
@@ -30,20 +32,16 @@ def generate_payments(
 def payments_for(numbers: DataFrame, seed: int, start: datetime, per_minute: int = 10) -> DataFrame:
     """The payment of each ``row_no``, evenly spaced in time. The numbers may be a stream."""
     draw = Draws(seed, "row_no")
-
-    def word(tag: str, syllables: int) -> Column:
-        return F.concat(*(draw.choice(f"{tag}.{n}", _SYLLABLES) for n in range(syllables)))
-
     elapsed = F.lit(timedelta(minutes=1)) * (F.col("row_no") - 1) / per_minute
     columns = {
         "transaction_id": draw.uuid("transaction"),
-        "user_id": F.concat(word("user", 2), draw.integer("user number", 1, 9999)),
+        "user_id": F.concat(draw.choice("user", _WORDS), draw.integer("user number", 1, 9999)),
         "payment_ts": time_literal(start) + elapsed,
         "amount": draw.money("amount", 10, 1000),
         "currency": draw.choice("currency", CURRENCIES),
-        "city": F.concat(F.initcap(word("city", 2)), draw.choice("city ending", _CITY_ENDINGS)),
-        "country": F.concat(F.initcap(word("country", 2)), F.lit("land")),
-        "merchant_name": F.concat(F.initcap(word("firm", 3)), draw.choice("form", _COMPANY_FORMS)),
+        "city": F.concat(draw.choice("city", _NAMES), draw.choice("city ending", _CITY_ENDINGS)),
+        "country": F.concat(draw.choice("country", _NAMES), F.lit("land")),
+        "merchant_name": F.concat(draw.choice("firm", _NAMES), draw.choice("form", _COMPANY_FORMS)),
         "payment_method": draw.choice("method", PAYMENT_METHODS),
         "ip_address": draw.ip_address("address"),
         "voucher_code": draw.choice("voucher", VOUCHER_CODES),
