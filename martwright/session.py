@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Warehouse tables must outlive the process, so they are kept in a metastore.
+    "spark.sql.catalogImplementation": "hive",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column makes plans several times slower to build.
