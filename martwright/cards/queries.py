@@ -9,7 +9,7 @@ from martwright.workspace import Workspace
 
 SETTLEMENT_CARD = "0090417700352861"
 
-_WATCHED_KEYS = (
+WATCHED_KEYS = (
     ("card_transactions", "card_num"),
     ("cards", "cookie"),
     ("payments", "user_id"),
@@ -83,6 +83,6 @@ def approx_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cards, cookies, users and merchants with a hundredth or more of their table's rows."""
     columns = {
         f"{table}.{column}": read_table(spark, sf_dir, table).select(column)
-        for table, column in _WATCHED_KEYS
+        for table, column in WATCHED_KEYS
     }
     return estimates.frequent_values(columns)

@@ -23,8 +23,9 @@ class FileFormat:
     write_options: dict = field(default_factory=dict)
 
     def reading(self, **options) -> "FileFormat":
-        """The same format with some read options changed."""
-        return replace(self, read_options=self.read_options | options)
+        """The same format with some read options changed; None restores Spark's default."""
+        changed = (self.read_options | options).items()
+        return replace(self, read_options={name: v for name, v in changed if v is not None})
 
     def read(self, spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
         """The rows under the paths; an empty table if no path is given."""
@@ -43,7 +44,9 @@ class FileFormat:
 
 def lossless_csv(separator: str, header: bool = True) -> FileFormat:
     """CSV that keeps blanks, quotes, line breaks and the difference of empty text and null."""
-    dialect = {"sep": separator, "header": header, "escape": '"'}
+    # By default the reader would guess the line end, and drop a NUL character beside a quote.
+    quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    dialect = {"sep": separator, "header": header, "lineSep": "\n"} | quoting
     reading = {"multiLine": True, "nullValue": _UNWRITTEN_NULL_MARKER, "mode": "FAILFAST"}
     writing = {
         "ignoreLeadingWhiteSpace": False,

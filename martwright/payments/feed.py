@@ -38,26 +38,22 @@ STAGED = schema(*PAYMENTS, arrival_seq=LONG)
 class StagingTable:
     """Payments by id, each with the ``arrival_seq`` of the record that brought it, if any.
 
-    The table is bucketed by id, so checking a batch against it never shuffles the table.
-    ``buckets`` applies when the table is created and defaults to the cluster's cores.
+    The table and its database are created if absent. It is bucketed by id, so checking a batch
+    against it never shuffles the table. ``buckets`` defaults to the cluster's cores.
     """
 
     def __init__(self, table: CatalogTable, buckets: int | None = None):
         self._table = table
-        self._buckets = buckets or table.spark.sparkContext.defaultParallelism
-
-    def create(self) -> None:
-        bucketing = f"CLUSTERED BY (transaction_id) INTO {self._buckets:d} BUCKETS"
-        self._table.create(STAGED, layout=bucketing)
+        wanted = buckets or table.spark.sparkContext.defaultParallelism
+        table.create(STAGED, layout=f"CLUSTERED BY (transaction_id) INTO {wanted:d} BUCKETS")
+        self.buckets = int(table.details()["Num Buckets"])
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def append(self, payments: DataFrame) -> None:
         """Add payments whose ids are known to be distinct and new."""
-        self.create()
-        by_bucket = payments.to(STAGED).repartition(self._buckets, "transaction_id")
-        by_bucket.write.insertInto(self._table.identifier)
+        self._table.insert(payments.to(STAGED).repartition(self.buckets, "transaction_id"))
 
 
 def feed_quarantine(spark: SparkSession, path: str) -> PartitionedFiles:
@@ -82,19 +78,19 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     return typed.withColumn("fault", fault).drop("record")
 
 
-def judge_records(records: DataFrame, staged: DataFrame) -> DataFrame:
+def judge_records(records: DataFrame, staged: DataFrame, buckets: int | None = None) -> DataFrame:
     """Give each parsed record the ``reason`` for refusing it, or null if it is to be inserted.
 
     Only records without a fault compete for an id, and the earliest wins. A winner that an
     interrupted run has already inserted is judged as it was then, and is marked ``inserted``.
+    If ``staged`` is bucketed by id, passing its number of ``buckets`` spares it the shuffle.
     """
     keys = staged.to(STAGED).selectExpr("transaction_id", "struct(arrival_seq) AS staged")
-    claims = (
-        records.where("fault IS NULL")
-        .groupBy("transaction_id")
-        .agg(F.min("arrival_seq").alias("first_seq"))
-        .join(keys, "transaction_id", "left")
-    )
+    valid = records.where("fault IS NULL")
+    winners = valid.groupBy("transaction_id").agg(F.min("arrival_seq").alias("first_seq"))
+    if buckets:
+        winners = winners.repartition(buckets, "transaction_id")
+    claims = winners.join(keys, "transaction_id", "left")
     reason = F.expr("""
         CASE WHEN fault IS NOT NULL THEN fault
              WHEN staged IS NOT NULL AND NOT staged.arrival_seq <=> first_seq THEN 'already_staged'
@@ -114,10 +110,14 @@ def load_feed(
     Running a batch again, after a stop or not, inserts only what is still missing and writes the
     same refusals.
     """
-    staging.create()
     with Workspace(feed.sparkSession) as scratch:
+        records = scratch.keep(parse_feed(feed))
         # Stored, so that both writers act on one decision made before the table changes.
-        judged = scratch.keep(judge_records(scratch.keep(parse_feed(feed)), staging.read()))
+        judged = scratch.keep(
+            judge_records(records, staging.read(), staging.buckets).withColumn(
+                "payload", F.expr("if(reason IS NULL, NULL, payload)")
+            )
+        )
         run_together(
             feed.sparkSession,
             partial(quarantine_refused, judged, quarantine, batch_id),

@@ -47,8 +47,13 @@ class CatalogTable:
         self.spark.catalog.refreshTable(self.identifier)
         return self.spark.table(self.identifier)
 
+    def details(self) -> dict[str, str]:
+        """What the catalog says about the table, such as its "Location"."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}").collect()
+        return {row.col_name: row.data_type for row in described}
+
     def location(self) -> str:
-        return self._details()["Location"]
+        return self.details()["Location"]
 
     def create(self, schema: StructType, partition_by: Sequence[str] = (), layout: str = "") -> None:
         """Create the database and the table where absent; ``layout`` is a further DDL clause."""
@@ -64,8 +69,13 @@ class CatalogTable:
     ) -> None:
         """Add rows by column name in sorted files, creating the table on first use."""
         self.create(rows.schema, partition_by)
-        by_name = rows.select(*self.spark.table(self.identifier).columns)
-        arranged(by_name, partition_by, sort_by).write.insertInto(self.identifier)
+        self.insert(arranged(rows, partition_by, sort_by))
+
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows by column name, laid out as they are."""
+        rows.select(*self.spark.table(self.identifier).columns).write.insertInto(self.identifier)
+        # A stream's rows belong to a session of their own, and each session caches file lists.
+        self.spark.catalog.refreshTable(self.identifier)
 
     def rebuild(
         self, rows: DataFrame, partition_by: Sequence[str] = (), view: str = "SELECT * FROM {table}"
@@ -78,7 +88,7 @@ class CatalogTable:
         self._create_database()
         blue, green = (replace(self, name=f"{self.name}__{side}") for side in ("blue", "green"))
         exists = self.exists()
-        in_use = self._details().get("View Text") if exists else ""
+        in_use = self.details().get("View Text") if exists else ""
         if in_use is None:
             raise ValueError(f"{self.identifier} is a table that was not made by a rebuild")
         standby = green if blue.identifier in in_use else blue
@@ -92,7 +102,3 @@ class CatalogTable:
             self.spark.sql(f"{statement} LOCATION :path", args={"path": self.database_location})
         else:
             self.spark.sql(statement)
-
-    def _details(self) -> dict[str, str]:
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}").collect()
-        return {row.col_name: row.data_type for row in described}

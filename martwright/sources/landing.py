@@ -22,6 +22,9 @@ from martwright.sources.card_extracts import FILE_NAME_SHAPE, LAYOUTS, CardExtra
 PARTS_COLUMN = "file"
 _PARTS_PREFIX = f"{PARTS_COLUMN}="
 
+_PARTS = SEMICOLON_CSV.reading(mode="PERMISSIVE")
+_PLAIN_FILE = _PARTS.reading(multiLine=False, lineSep=None)
+
 
 class LandingFolder:
     """The extracts that the folder held when this object was made."""
@@ -112,7 +115,7 @@ def _read_extract(
     amounts = [column.name for column in layout.schema if column.dataType == MONEY]
     declared = {column.name: column.dataType for column in layout.schema}
     in_file = schema(**(declared | dict.fromkeys(amounts, TEXT)))
-    rows = SEMICOLON_CSV.reading(mode="PERMISSIVE", multiLine=in_parts).read(spark, in_file, *paths)
+    rows = (_PARTS if in_parts else _PLAIN_FILE).read(spark, in_file, *paths)
     if paths:
         rows = rows.where(keep)
     return rows.withColumns({name: number_to_money(F.col(name)) for name in amounts})

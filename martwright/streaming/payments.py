@@ -26,7 +26,6 @@ def ingest_feed(
     The staging table itself remembers the ids. Stream state would have to forget them or grow
     into a second copy of the table.
     """
-    staging.create()
     return run.start(feed, lambda batch, batch_id: load_feed(batch, staging, quarantine, batch_id))
 
 

@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(root / "shared"),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "20",
+            "spark.sql.maxMetadataStringLength": "1000",
             # A zone with clock changes shows any job that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -3,10 +3,14 @@
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,5 +81,28 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands for the job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be cut off when it reaches the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stop_or_proceed(*arguments, **options):
+        if next(calls) == call:
+            raise Stop("stopped by the test")
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, stop_or_proceed):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped by the test"):
+            yield
+
+
+def data_files(folder: str | Path) -> list[Path]:
+    return sorted(Path(str(folder).removeprefix("file:")).rglob("part-*"))
+
+
 def _tuples(rows: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.columns), strict=True))
