@@ -34,17 +34,17 @@ _LAUNCHES = f"""
 """
 
 LANDED_DOCUMENTS_SQL = f"""
-    WITH judged AS (
+    WITH screened AS (
         SELECT *, coalesce(json_type(parsed) IN ('ARRAY', 'OBJECT'), false) AS good FROM ({_PARSED})
     ), newest AS (
-        FROM judged
+        FROM screened
         WHERE good
         QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, response_id DESC) = 1
     )
     SELECT url, response_id, fetched_at, body AS document,
            if(json_type(parsed) = 'ARRAY', json_array_length(parsed), NULL)::BIGINT AS record_count,
            failed_responses
-    FROM (SELECT url, count(*) FILTER (NOT good) AS failed_responses FROM judged GROUP BY url)
+    FROM (SELECT url, count(*) FILTER (NOT good) AS failed_responses FROM screened GROUP BY url)
     LEFT JOIN newest USING (url)
 """
 
@@ -85,7 +85,8 @@ FIELD_INVENTORY_SQL = f"""
 SNAPSHOT_CHANGES_SQL = f"""
     WITH listed AS (
         SELECT response_id, later_id, {_member_sql("launch", "launch_id", "BIGINT")} AS launch_id,
-               json_array(json_extract(launch, 'mission'), json_extract(launch, 'success')) AS fields
+               json_array(json_extract(launch, 'mission'), json_extract(launch, 'success'))
+                   AS fields
         FROM ({_LAUNCHES})
         WHERE launch_id IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY response_id, launch_id ORDER BY launch_pos) = 1

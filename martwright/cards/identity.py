@@ -20,7 +20,7 @@ def trace_card(extracts: CardExtracts, card_num: str) -> DataFrame:
     found = CardExtracts(orders, statuses, extracts.transactions.where(is_the_card))
     events = union_all(
         *(
-            rows.withColumns({"entity": F.lit(layout.table), "event_time": rows[layout.time_column]})
+            rows.selectExpr("*", f"'{layout.table}' AS entity", f"{layout.time_column} event_time")
             for layout, rows in found.with_layouts()
         )
     )

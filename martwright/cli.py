@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,7 @@ from martwright.plans.raw_layer import load_raw_layer
 from martwright.schemas import PAYMENT_CHANGES, PAYMENT_FEED
 from martwright.session import build_session
 from martwright.sinks.catalog import CatalogTable
-from martwright.sinks.database import replace_batches
+from martwright.sinks.database import deliver_days
 from martwright.sources.database import Database
 from martwright.sources.landing import LandingFolder, read_cumulative_extracts, read_extract_lines
 from martwright.sources.web import fetch_urls
@@ -114,7 +115,7 @@ def deliver(
 ):
     """Deliver a range of lake days to a table of a serving database."""
     mart = MartLake(spark, lake).read(days_between(first, last))
-    rows = replace_batches(mart, _database(spark, url, jdbc_properties), jdbc_table, "load_date")
+    rows = deliver_days(mart, _database(spark, url, jdbc_properties), jdbc_table)
     print(f"delivered {rows} rows")
 
 
@@ -206,7 +207,11 @@ def query(spark, name: str, data: str, output: str = ""):
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of all ``queries`` modules."""
-    modules = [import_module(f"martwright.{package}.queries") for package in _QUERY_PACKAGES]
+    modules = (import_module(f"martwright.{package}.queries") for package in _QUERY_PACKAGES)
+    return public_functions(*modules)
+
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
     return {
         name: function
         for module in modules

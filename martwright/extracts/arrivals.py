@@ -1,4 +1,4 @@
-"""Which extract files have landed, judged by their names."""
+"""Which extract files have landed, going by their names."""
 
 from datetime import date
 
@@ -16,7 +16,7 @@ _ARRIVAL_FLAGS = {"has_cards": ORDERS, "has_status": STATUSES, "has_transactions
 
 
 def of_named_extracts(rows: DataFrame) -> DataFrame:
-    """The rows whose ``file_name`` is exactly an extract's, with its ``entity`` and ``file_date``."""
+    """Keep rows whose ``file_name`` is exactly an extract's; add ``entity`` and ``file_date``."""
     whole_name = rf"\A{FILE_NAME_SHAPE}\z"
     return with_computed(
         rows,

@@ -16,7 +16,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that fits all its non-empty values.
 
     A file's header is its first line. Lines that repeat it or have another number of fields
-    are not data. All files are judged in the same pass.
+    are not data. All files are examined in the same pass.
     """
     first_lines = lines.groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("header"))
     headers = materialize(first_lines.withColumn("names", parsing.split_fields(F.col("header"))))
@@ -29,9 +29,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .where("value != ''")
     )
     tests = _type_tests(F.col("value"))
-    evidence = values.groupBy("file_name", "offset").agg(
-        F.count("*").alias("filled"), *(F.bool_and(fits).alias(name) for name, fits in tests.items())
-    )
+    all_fit = (F.bool_and(fits).alias(name) for name, fits in tests.items())
+    evidence = values.groupBy("file_name", "offset").agg(F.count("*").alias("filled"), *all_fit)
 
     inferred = F.when(F.col("column_name").isin(*ALWAYS_TEXT), "string")
     for name in tests:

@@ -27,7 +27,7 @@ VERDICTS = ("skipped", *DAMAGED, *SOUND)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type each line by its file's layout and judge it, in one pass without a shuffle.
+    """Type each line by its file's layout and give it a verdict, in one pass without a shuffle.
 
     Empty and header lines are ``skipped``. A wrong field count is a ``bad_shape`` and an unreadable
     time, date or amount a ``bad_value``. A sound line is ``accepted`` if it states its file's
@@ -37,7 +37,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     texts = {name: _field_text(name) for name in RECORD.names}
     typed = with_computed(split, **{c.name: parse_as(texts[c.name], c.dataType) for c in RECORD})
 
-    unreadable = [F.isnotnull(texts[c.name]) & F.isnull(c.name) for c in RECORD if c.dataType != TEXT]
+    converted = [column.name for column in RECORD if column.dataType != TEXT]
+    unreadable = [F.isnotnull(texts[name]) & F.isnull(name) for name in converted]
     header = _by_entity({layout.entity: layout.header for layout in LAYOUTS})
     field_count = _by_entity({layout.entity: len(layout.schema) for layout in LAYOUTS})
     verdict = (

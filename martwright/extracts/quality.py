@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import seconds_between
 from martwright.functions.rules import CARD_NUMBER_LENGTH
 from martwright.operators.rows import union_all
-from martwright.schemas import TEXT, TIME
+from martwright.schemas import INT, TEXT, TIME
 from martwright.sources.card_extracts import ORDERS, CardExtracts
 
 
@@ -82,20 +82,30 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(table: str, rows: DataFrame) -> DataFrame:
-    def measures(name: str, is_text: bool) -> str:
-        length = f"length(`{name}`)" if is_text else "CAST(NULL AS int)"
-        return f"""struct(
-            count(*) AS total_rows,
-            count(*) - count(`{name}`) AS null_rows,
-            count(DISTINCT `{name}`) AS distinct_values,
-            min({length}) AS min_length,
-            max({length}) AS max_length
-        )"""
-
-    measured = F.array(*(F.expr(measures(c.name, c.dataType == TEXT)) for c in rows.schema))
-    by_column = F.map_from_arrays(F.lit(rows.columns), measured)
+    names = [f"`{name}`" for name in rows.columns]
+    texts = [f"`{column.name}`" for column in rows.schema if column.dataType == TEXT]
+    # One grouping set per column gives a row per column and value, with all other columns null.
+    values = rows.groupingSets([[name] for name in names], *names).agg(
+        F.array_position(F.array(*map(F.grouping, names)), 0).cast(INT).alias("_position"),
+        F.count("*").alias("_rows"),
+    )
+    column_names = F.lit(rows.columns)
+    seen = values.select(
+        F.element_at(column_names, F.col("_position")).alias("column_name"),
+        F.expr(" OR ".join(f"{name} IS NOT NULL" for name in names)).alias("filled"),
+        F.expr(f"length(coalesce({', '.join([*texts, 'NULL'])})) AS length"),
+        "_rows",
+    )
+    # An empty table has no values, but it still has columns.
+    listed = rows.sparkSession.tvf.explode(column_names).toDF("column_name")
     return (
-        rows.agg(by_column.alias("by_column"))
-        .select(F.explode("by_column").alias("column_name", "measures"))
-        .select(F.lit(table).alias("table_name"), "column_name", "measures.*")
+        union_all(seen, listed)
+        .groupBy(F.lit(table).alias("table_name"), "column_name")
+        .agg(
+            F.expr("zeroifnull(sum(_rows)) AS total_rows"),
+            F.expr("zeroifnull(sum(_rows) FILTER (WHERE NOT filled)) AS null_rows"),
+            F.count_if("filled").alias("distinct_values"),
+            F.min("length").alias("min_length"),
+            F.max("length").alias("max_length"),
+        )
     )

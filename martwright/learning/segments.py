@@ -1,14 +1,12 @@
 """Segments of paying users by frequency, ticket size, voucher use and payment method."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.rules import used_voucher
-from martwright.workspace import materialize, run_together
+from martwright.workspace import materialize
 
 FEATURES = ("log_count", "mean_log_amount", "voucher_share", "transfer_share")
 
@@ -18,7 +16,7 @@ _NO_SPREAD = 1e-12
 
 def user_features(payments: DataFrame) -> DataFrame:
     """The four features of each user, from their payments with a positive amount."""
-    paid = F.count("*")
+    paid, by_transfer = F.count("*"), F.col("payment_method") == "online_transfer"
     return (
         payments.where("user_id IS NOT NULL AND amount > 0")
         .groupBy("user_id")
@@ -26,16 +24,13 @@ def user_features(payments: DataFrame) -> DataFrame:
             F.ln(paid).alias("log_count"),
             F.avg(F.ln("amount")).alias("mean_log_amount"),
             (F.count_if(used_voucher()) / paid).alias("voucher_share"),
-            (F.count_if(F.col("payment_method") == "online_transfer") / paid).alias("transfer_share"),
+            (F.count_if(by_transfer) / paid).alias("transfer_share"),
         )
     )
 
 
-def segment_users(payments: DataFrame, segments: int = 4, starts: int = 4) -> DataFrame:
-    """Each user's features and ``segment``, by k-means on the standardised features.
-
-    K-means can settle in a poor optimum, so the best of several concurrent starts is used.
-    """
+def segment_users(payments: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
+    """Each user's features and ``segment``, by k-means on the standardised features."""
     users = materialize(user_features(payments))
     moments = (F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)
     user_count, *scales = users.agg(F.count("*"), *moments).first()
@@ -47,10 +42,5 @@ def segment_users(payments: DataFrame, segments: int = 4, starts: int = 4) -> Da
         for name, (mean, spread) in zip(FEATURES, scales, strict=True)
     )
     points = users.withColumn("features", array_to_vector(F.array(*standardised)))
-    tries = (
-        KMeans(k=segments, seed=seed, tol=0.01, maxIter=30, predictionCol="segment")
-        for seed in range(starts)
-    )
-    models = run_together(payments.sparkSession, *(partial(one.fit, points) for one in tries))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    clustering = KMeans(k=segments, seed=seed, tol=0.01, maxIter=30, predictionCol="segment")
+    return clustering.fit(points).transform(points).drop("features")

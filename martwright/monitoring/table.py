@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.monitoring.run_log import RunLog
 from martwright.sinks.catalog import CatalogTable
+from martwright.sinks.partitions import in_sorted_ranges
 
 RUN_KEY = ("datamart_name", "load_date", "total_rows")
 
@@ -37,6 +38,6 @@ def refresh_monitoring_table(log: RunLog, target: CatalogTable) -> None:
         }
     )
     # Ranges share the many small partitions among all cores, and split a large one by time.
-    order = ("datamart_name", "created_at")
-    ranges = runs.repartitionByRange(runs.sparkSession.sparkContext.defaultParallelism, *order)
-    target.rebuild(ranges.sortWithinPartitions(*order), ["datamart_name"], _VIEW)
+    cores = runs.sparkSession.sparkContext.defaultParallelism
+    laid_out = in_sorted_ranges(runs, ["datamart_name", "created_at"], cores)
+    target.rebuild(laid_out, partition_by=["datamart_name"], view=_VIEW)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from martwright.operators.skew import rows_per_task, splittable_join
 from martwright.workspace import Workspace, materialize
 
+_LINKS_PER_TASK = 50_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of the undirected links ``(a, b)`` with one node of their component.
@@ -24,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     are few enough for one task. Each pass is stored, which keeps plans short and lets a lost
     executor cost at most one pass.
     """
-    few_enough = rows_per_task(links.sparkSession)
+    few_enough = rows_per_task(links.sparkSession, _LINKS_PER_TASK)
     with Workspace(links.sparkSession) as scratch:
         passes = []
         links = scratch.keep(links.where("a != b").select("a", "b"))

@@ -25,10 +25,8 @@ def exact_percentiles(
         previous={"value_count": F.col("total")},
         running={"rank": F.col("count")},
     )
-    return ranked.groupBy(*keys).agg(
-        F.max("value_count").alias("value_count"),
-        *(
-            F.min(F.when(F.expr(f"100 * rank >= {percent} * value_count"), F.col(value))).alias(name)
-            for name, percent in percents.items()
-        ),
+    covering = (
+        F.expr(f"min(`{value}`) FILTER (WHERE 100 * rank >= {percent} * value_count) AS `{name}`")
+        for name, percent in percents.items()
     )
+    return ranked.groupBy(*keys).agg(F.max("value_count").alias("value_count"), *covering)

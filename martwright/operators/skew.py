@@ -8,19 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.martwright.groupRowsPerTask"
-DEFAULT_ROWS_PER_TASK = 50_000
 
+# A key is hot if it alone outweighs an average shuffle partition, unless it is as small as this.
+_SMALLEST_HOT_KEY = 3_000
+_SIGHTINGS_OF_A_HOT_KEY = 30
 # Keys beyond this many hold under a thousandth of the rows each and take the ordinary path.
 _MOST_HOT_KEYS = 1_000
-_SIGHTINGS_OF_A_HOT_KEY = 30
 # Lanes land in shuffle partitions by hash, so several per partition even out the collisions.
-_LANES_PER_TASK = 4
+_LANES_PER_TASK = 8
 _MOST_LANES = 20_000
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """The most rows of one group that the session lets a single task take."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+def rows_per_task(spark: SparkSession, default: float) -> float:
+    """The most rows of one group that a task may take, if the session fixes that."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "0")) or default
 
 
 @dataclass(frozen=True)
@@ -38,22 +39,27 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Scan the key columns once for keys with more rows than the session allows a task."""
-        limit = rows_per_task(rows.sparkSession)
-        fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / limit)
-        largest = (
-            rows.sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("key_hash"))
-            .count()
-            .where(f"count > {limit * fraction}")
-            .orderBy(F.desc("count"))
-            .take(_MOST_HOT_KEYS)
+        """Scan the key columns once for keys with more rows than one task should take."""
+        spark = rows.sparkSession
+        smallest = rows_per_task(spark, _SMALLEST_HOT_KEY)
+        fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / smallest)
+        sizes = dict(
+            rows.select(F.xxhash64(*keys).alias("key_hash"))
+            .sample(fraction, seed=0)
+            .rollup("key_hash")
+            .agg((F.count("*") / fraction).alias("size"))
+            .where(F.col("size") > smallest)
+            .orderBy(F.desc("size"))
+            .take(_MOST_HOT_KEYS + 1)
         )
-        estimated_rows = int(sum(sightings for _, sightings in largest) / fraction)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # The rollup's row without a key is the size of the whole table.
+        limit = rows_per_task(spark, max(smallest, sizes.pop(None, 0) / partitions))
+        hot = {key_hash: size for key_hash, size in sizes.items() if size > limit}
+        estimated_rows = int(sum(hot.values()))
         tasks = min(math.ceil(estimated_rows / limit), partitions)
         lanes = min(tasks * _LANES_PER_TASK, _MOST_LANES)
-        return cls(tuple(keys), tuple(key_hash for key_hash, _ in largest), estimated_rows, lanes)
+        return cls(tuple(keys), tuple(hot), estimated_rows, lanes)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)

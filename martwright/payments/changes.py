@@ -1,4 +1,4 @@
-"""Change messages about the staging table: decoding them, merging them and keeping their history."""
+"""Change messages about the staging table: decoding, merging and version history."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +75,7 @@ class PaymentReplica:
         self._table = MergeTable(spark, path, CHANGE, deciding_changes)
 
     def load_snapshot(self, payments: DataFrame) -> None:
-        """Add the table as it was before all changes; having no seq, its rows lose to any change."""
+        """Add the table as it was before all changes. Its rows have no seq, so any change wins."""
         self._table.merge(payments.to(CHANGE))
 
     def apply(self, changes: DataFrame) -> None:

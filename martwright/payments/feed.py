@@ -78,11 +78,11 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     return typed.withColumn("fault", fault).drop("record")
 
 
-def judge_records(records: DataFrame, staged: DataFrame, buckets: int | None = None) -> DataFrame:
+def screen_records(records: DataFrame, staged: DataFrame, buckets: int | None = None) -> DataFrame:
     """Give each parsed record the ``reason`` for refusing it, or null if it is to be inserted.
 
     Only records without a fault compete for an id, and the earliest wins. A winner that an
-    interrupted run has already inserted is judged as it was then, and is marked ``inserted``.
+    interrupted run has already inserted is treated as it was then, and is marked ``inserted``.
     If ``staged`` is bucketed by id, passing its number of ``buckets`` spares it the shuffle.
     """
     keys = staged.to(STAGED).selectExpr("transaction_id", "struct(arrival_seq) AS staged")
@@ -113,20 +113,22 @@ def load_feed(
     with Workspace(feed.sparkSession) as scratch:
         records = scratch.keep(parse_feed(feed))
         # Stored, so that both writers act on one decision made before the table changes.
-        judged = scratch.keep(
-            judge_records(records, staging.read(), staging.buckets).withColumn(
+        screened = scratch.keep(
+            screen_records(records, staging.read(), staging.buckets).withColumn(
                 "payload", F.expr("if(reason IS NULL, NULL, payload)")
             )
         )
         run_together(
             feed.sparkSession,
-            partial(quarantine_refused, judged, quarantine, batch_id),
-            partial(staging.append, judged.where("reason IS NULL AND NOT inserted")),
+            partial(quarantine_refused, screened, quarantine, batch_id),
+            partial(staging.append, screened.where("reason IS NULL AND NOT inserted")),
         )
 
 
-def quarantine_refused(judged: DataFrame, quarantine: PartitionedFiles, batch_id: int = 0) -> None:
-    refused = judged.where("reason IS NOT NULL").withColumn("batch_id", F.lit(batch_id))
+def quarantine_refused(
+    screened: DataFrame, quarantine: PartitionedFiles, batch_id: int = 0
+) -> None:
+    refused = screened.where("reason IS NOT NULL").withColumn("batch_id", F.lit(batch_id))
     quarantine.replace(refused, [batch_id])
 
 

@@ -23,9 +23,9 @@ def payment_staging_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed records that the staging load refuses, as quarantined, with the reason."""
     work = Workspace(spark)
     records = work.keep(feed.parse_feed(read_table(spark, sf_dir, "payment_feed")))
-    judged = feed.judge_records(records, read_table(spark, sf_dir, "payments"))
+    screened = feed.screen_records(records, read_table(spark, sf_dir, "payments"))
     quarantine = feed.feed_quarantine(spark, work.path("quarantine"))
-    feed.quarantine_refused(judged, quarantine)
+    feed.quarantine_refused(screened, quarantine)
     return quarantine.read().select("arrival_seq", "transaction_id", "reason")
 
 

@@ -30,7 +30,7 @@ def recent_activity(payments: DataFrame, period: timedelta = timedelta(hours=1))
         "amount",
         F.explode(F.lit([_ENTERS, _IS_MEASURED, _LEAVES])).alias("step"),
     )
-    step, paid_at = F.col("step"), F.col("payment_ts")
+    step, paid_at, amount = F.col("step"), F.col("payment_ts"), F.col("amount")
     events = steps.withColumn("at", F.when(step == _LEAVES, paid_at + period).otherwise(paid_at))
     weight = -step
 
@@ -45,7 +45,7 @@ def recent_activity(payments: DataFrame, period: timedelta = timedelta(hours=1))
     summed = timeline.annotate(
         counted,
         within=["currency"],
-        running={"total": weight * F.col("amount"), "priced": F.when(F.isnotnull("amount"), weight)},
+        running={"total": weight * amount, "priced": F.when(amount.isNotNull(), weight)},
         previous={"previous_ts": F.when(step == _ENTERS, F.col("last_measured"))},
     )
     return summed.where(step == _IS_MEASURED).select(

@@ -1,4 +1,4 @@
-"""Loads over a folder of source tables. Each writes to a new workspace and returns what it stored."""
+"""Loads over a folder of source tables. Each returns what it stored in a new workspace."""
 
 from datetime import date, timedelta
 
@@ -16,7 +16,7 @@ from martwright.plans.raw_layer import load_raw_layer
 from martwright.plans.sql_models import run_model, stored_model
 from martwright.schemas import TIME
 from martwright.sinks.catalog import CatalogTable
-from martwright.sinks.database import replace_batches
+from martwright.sinks.database import deliver_days
 from martwright.sources.database import embedded_database
 from martwright.sources.tables import read_card_tables, read_table
 from martwright.workspace import Workspace
@@ -37,9 +37,9 @@ def mart_database_delivery(spark: SparkSession, sf_dir: str, deliveries: int = 2
     """The serving table of an embedded database after the mart was delivered and redelivered."""
     work = Workspace(spark)
     mart = work.keep(build_mart(read_card_tables(spark, sf_dir).on_time()))
-    database = embedded_database(spark, work.run_id)
+    database = embedded_database(work)
     for _ in range(deliveries):
-        replace_batches(mart, database, MART_NAME, batch_column="load_date")
+        deliver_days(mart, database, MART_NAME)
     return database.read_in_slices(MART_NAME, "load_date", slices=4)
 
 

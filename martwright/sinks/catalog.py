@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martwright.sinks.partitions import arranged
+from martwright.sinks.partitions import in_sorted_ranges
 from martwright.workspace import Workspace
 
 
@@ -55,7 +55,9 @@ class CatalogTable:
     def location(self) -> str:
         return self.details()["Location"]
 
-    def create(self, schema: StructType, partition_by: Sequence[str] = (), layout: str = "") -> None:
+    def create(
+        self, schema: StructType, partition_by: Sequence[str] = (), layout: str = ""
+    ) -> None:
         """Create the database and the table where absent; ``layout`` is a further DDL clause."""
         self._create_database()
         partitioning = f"PARTITIONED BY ({quoted(*partition_by)})" if partition_by else ""
@@ -69,7 +71,8 @@ class CatalogTable:
     ) -> None:
         """Add rows by column name in sorted files, creating the table on first use."""
         self.create(rows.schema, partition_by)
-        self.insert(arranged(rows, partition_by, sort_by))
+        order = [*partition_by, *sort_by]
+        self.insert(in_sorted_ranges(rows, order) if order else rows)
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows by column name, laid out as they are."""

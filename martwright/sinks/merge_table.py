@@ -3,16 +3,18 @@
 import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martwright.formats import PARQUET, FileFormat
 from martwright.locations import Location
+from martwright.workspace import Workspace
 
 SMALL_LAYER_BYTES = 128 * 2**20
 
+_LAYER = "layer"
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -32,8 +34,10 @@ class MergeTable:
     A merge writes a new folder and then a small commit file that names the current folders, so a
     stop at any point leaves the last version intact. A small table is rewritten into one folder.
     In a large one the older, larger folders stay as they are until the newer ones outgrow them,
-    which keeps the cost of a merge near the size of its batch. One job writes at a time, and a
-    DataFrame from ``read`` stays valid through the next merge.
+    which keeps the cost of a merge near the size of its batch.
+
+    One job writes at a time. It removes the superseded folders that it wrote itself, one merge
+    late so that current readers can finish. Those of earlier runs are only reported.
     """
 
     def __init__(
@@ -51,6 +55,7 @@ class MergeTable:
         self._reduce = reduce
         self._format = file_format
         self._small_layer_bytes = small_layer_bytes
+        self._own_layers: dict[str, Workspace] = {}
 
     def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows; ``restrict`` may select whole keys before they are reduced."""
@@ -77,22 +82,30 @@ class MergeTable:
         if len(last.layers) > 1:
             self._write(self._read([]), last, {}, None)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the table no longer needs, for a clean-up while no job is writing."""
+        unused = self._root.names() - self._last_commit().layers.keys()
+        return sorted((self._root / name).path for name in unused if name.startswith(_LAYER))
+
     def _write(
         self, rows: DataFrame, last: _Commit, kept: dict[str, int], batch_id: int | None
     ) -> None:
         rewritten = self._read([name for name in last.layers if name not in kept])
         merged = self._reduced(rewritten.unionByName(rows.select(*self._schema.names)))
-        # Reusing the names of superseded folders keeps the table's files from piling up.
-        name = next(name for name in map("layer-{}".format, count()) if name not in last.layers)
-        layer = self._root / name
-        self._format.writer(merged).mode("overwrite").save(layer.path)
+        made = Workspace(self._root.spark, self._root.path, prefix=_LAYER)
+        layer = self._root / made.name
+        self._format.writer(merged).mode("append").save(layer.path)
 
         merged_batch = last.batch_id if batch_id is None else batch_id
-        commit = _Commit(last.version + 1, kept | {name: layer.size()}, merged_batch)
+        commit = _Commit(last.version + 1, kept | {made.name: layer.size()}, merged_batch)
         draft = layer / "_commit"
         draft.create_text(json.dumps(asdict(commit)))
         draft.move_to(self._commits / f"{commit.version}.json")
 
+        self._own_layers[made.name] = made
+        for name in self._own_layers.keys() - last.layers.keys() - commit.layers.keys():
+            self._own_layers.pop(name).discard()
+
     def _settled_layers(self, commit: _Commit) -> dict[str, int]:
         """The oldest layers, as far as each is large and larger than all newer ones together."""
         settled, newer = {}, sum(commit.layers.values())

@@ -3,13 +3,16 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.formats import PARQUET, FileFormat
 from martwright.locations import Location
 
 
-def arranged(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
+def arranged(
+    rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+) -> DataFrame:
     """Lay rows out for a partitioned write: few files per partition, each of them sorted.
 
     Unlike ``repartition``, a rebalance splits a partition that is too large for one task.
@@ -18,6 +21,18 @@ def arranged(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str
     return balanced.sortWithinPartitions(*partition_by, *sort_by) if sort_by else balanced
 
 
+def in_sorted_ranges(rows: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """Lay rows out so that each file covers its own range, which lets readers skip files.
+
+    This costs a sampling pass. A range may end between equal rows of different input partitions,
+    so not even a flood of copies ends up in one task. By default Spark sizes the ranges.
+    """
+    count = [ranges] if ranges else []
+    placed = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = placed.repartitionByRange(*count, *order, "_origin").drop("_origin")
+    return ranged.sortWithinPartitions(*order)
+
+
 def overwriting_partitions(writer: DataFrameWriter) -> DataFrameWriter:
     """Make a writer replace the partitions that get rows and leave all others alone."""
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

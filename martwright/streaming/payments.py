@@ -41,7 +41,11 @@ class HourlyTotals(LiveAggregate):
     """Payments and takings per hour and currency."""
 
     schema = schema(
-        hour_start=TIME, currency=TEXT, payment_count=LONG, total_amount=MONEY_TOTAL, max_amount=MONEY
+        hour_start=TIME,
+        currency=TEXT,
+        payment_count=LONG,
+        total_amount=MONEY_TOTAL,
+        max_amount=MONEY,
     )
     keys = ("hour_start", "currency")
     counter = "payment_count"

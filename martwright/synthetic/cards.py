@@ -80,12 +80,13 @@ def _statuses(slots: DataFrame, seed: int) -> DataFrame:
 def _transactions(statuses: DataFrame, seed: int) -> DataFrame:
     per_status = Draws(seed, "load_date", "row_no")
     minutes = Draws(seed, "load_date", "row_no", "purchase").integer("delay", 1, 30)
+    delay = F.make_dt_interval(mins=minutes)
     purchases = F.sequence(F.lit(1), per_status.integer("purchases", 1, 5))
     return (
         statuses.where(is_issued())
         .withColumn("amount", per_status.money("amount", 1, 500))
         .withColumn("purchase", F.explode(purchases))
-        .withColumn("transaction_datetime", F.col("status_datetime") + F.make_dt_interval(mins=minutes))
+        .withColumn("transaction_datetime", F.col("status_datetime") + delay)
     )
 
 

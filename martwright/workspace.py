@@ -29,18 +29,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """A new, uniquely named folder inside the shared folder.
+    """A new, uniquely named folder, by default inside the shared folder.
 
-    In a ``with`` block it is scratch space: the block creates the folder and removes it again.
-    Otherwise the folder stays, so that DataFrames over its files remain readable.
+    In a ``with`` block it is scratch space and is discarded at the end. Otherwise it stays, so
+    that DataFrames over its files remain readable.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, parent: str | None = None, prefix: str = "work"):
         self.spark = spark
         self.run_id = uuid.uuid4().hex
-        self._folder = Location(spark, shared_folder(spark)) / f"work-{self.run_id}"
+        self.name = f"{prefix}-{self.run_id}"
+        self._folder = Location(spark, parent or shared_folder(spark)) / self.name
+        self._folder.create_folder()
 
-    def path(self, name: str) -> str:
+    def path(self, name: str = "") -> str:
         return (self._folder / name).path
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -53,12 +55,15 @@ class Workspace:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def discard(self) -> None:
+        """Remove the folder that this object created. The library deletes nothing else."""
+        self._folder.file_system.delete(self._folder.hadoop_path, True)
+
     def __enter__(self) -> "Workspace":
-        self._folder.create_folder()
         return self
 
     def __exit__(self, *failure) -> None:
-        self._folder.file_system.delete(self._folder.hadoop_path, True)
+        self.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

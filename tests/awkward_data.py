@@ -163,9 +163,10 @@ class _Maker(Random):
         return self.damaged(self.json_payment(FEED_FIELDS))
 
     def change_message(self) -> str | None:
+        seq = str(2**60 + self.randrange(40))
         members = {
             "op": self.mostly(self.choice(['"c"', '"u"', '"u"', '"d"']), '"U"', '"t"', "null"),
-            "seq": self.mostly(str(2**60 + self.randrange(40)), "-1", '"5"', "1.5", "null", "9" * 20),
+            "seq": self.mostly(seq, "-1", '"5"', "1.5", "null", "9" * 20),
             "before": self.mostly(self.json_payment(PAYMENTS.names), "null", "5", "[{}]"),
             "after": self.mostly(self.json_payment(PAYMENTS.names), "null", '"gone"'),
         }

@@ -8,6 +8,7 @@ import pytest
 from martwright import cli
 from martwright.mart.lake import MartLake
 from martwright.sources.database import embedded_database
+from martwright.workspace import Workspace
 from tests.support import bag
 
 
@@ -39,7 +40,7 @@ def test_from_generated_extracts_to_monitoring_and_delivery(spark, tmp_path, run
     per_day = bag(spark.table("cli.mart").groupBy("load_date").count())
     assert bag(spark.table("cli.runs"), "load_date", "total_rows") == per_day
 
-    url = embedded_database(spark, "served_by_the_command_line").url
+    url = embedded_database(Workspace(spark)).url
     delivery = run(f"deliver {days} --lake ~/lake --url '{url}' --jdbc-table mart")
     assert delivery == f"delivered {mart.count()} rows\n"
 
@@ -47,7 +48,7 @@ def test_from_generated_extracts_to_monitoring_and_delivery(spark, tmp_path, run
 def test_from_a_generated_feed_to_a_sql_model(spark, tmp_path, run):
     for first_row in (1, 6):
         run(f"generate-feed --feed ~/feed --day 2024-08-01 --first-row {first_row}")
-        run("load-payments --feed ~/feed --table cli.paid --quarantine ~/bad --checkpoint ~/progress")
+        run("load-payments --feed ~/feed --table cli.paid --quarantine ~/bad --checkpoint ~/run")
     (tmp_path / "model.sql").write_text("SELECT count(*) AS payments FROM IDENTIFIER(:source)")
     variables = json.dumps([{"source": "cli.paid"}])
     run(f"run-model --sql-file ~/model.sql --table cli.counted --variables '{variables}'")

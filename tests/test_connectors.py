@@ -1,7 +1,6 @@
 """Databases and web services. The database is embedded, and the service is made up."""
 
 import io
-import uuid
 from collections import Counter
 from datetime import datetime
 from email.message import Message
@@ -16,17 +15,18 @@ from pyspark.sql import functions as F
 from martwright.api.documents import land_responses, landed_documents
 from martwright.payments.copies import extract_to_lake, read_lake_copy
 from martwright.schemas import API_RESPONSES, MART, PAYMENTS
-from martwright.sinks.database import replace_batches
+from martwright.sinks.database import deliver_days
 from martwright.sources import web
 from martwright.sources.database import embedded_database, first_value
 from martwright.sources.tables import read_table
+from martwright.workspace import Workspace
 from tests.card_rows import DAY_1, DAY_2, mart_row
 from tests.support import bag, table
 
 
 @pytest.fixture
 def database(spark):
-    return embedded_database(spark, uuid.uuid4().hex)
+    return embedded_database(Workspace(spark))
 
 
 def served(database):
@@ -37,7 +37,8 @@ def served(database):
 def test_the_lake_copy_is_exact_however_the_read_is_divided(
     spark, tmp_path, awkward_folder, database, slices
 ):
-    extremes = [{"transaction_id": f"it's {t}", "payment_ts": t} for t in (datetime.min, datetime.max)]
+    times = (datetime.min, datetime.max)
+    extremes = [{"transaction_id": f"it's {time}", "payment_ts": time} for time in times]
     payments = read_table(spark, awkward_folder, "payments").union(table(spark, PAYMENTS, extremes))
     keyed = {"createTableColumnTypes": "transaction_id VARCHAR(255)"}
     payments.write.jdbc(database.url, "payments", properties=keyed)
@@ -60,10 +61,10 @@ def test_a_delivery_replaces_only_its_own_days_and_keeps_equal_rows(spark, datab
     first = [mart_row(DAY_1, "01"), mart_row(DAY_2, "02")]
     second = [mart_row(DAY_2, "я" * 3_000)] * 2
     for rows in (first, second, second):
-        replace_batches(table(spark, MART, rows), database, "mart", "load_date")
+        deliver_days(table(spark, MART, rows), database, "mart")
     assert served(database) == bag([first[0], *second])
-    with database.transaction() as statement:
-        assert first_value(statement, "SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == "1"
+    with database.transaction() as sql:
+        assert first_value(sql, "SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == "1"
 
 
 def test_an_upload_that_a_retried_task_doubled_is_redone(spark, database):
@@ -75,20 +76,20 @@ def test_an_upload_that_a_retried_task_doubled_is_redone(spark, database):
             write(writer, url, name, mode, properties)
 
     with patch.object(DataFrameWriter, "jdbc", first_append_twice):
-        replace_batches(table(spark, MART, [mart_row(DAY_1, "01")]), database, "mart", "load_date")
+        deliver_days(table(spark, MART, [mart_row(DAY_1, "01")]), database, "mart")
     assert appends["append"] == 2
     assert served(database) == bag([mart_row(DAY_1, "01")])
 
 
 def test_a_refused_delivery_leaves_the_served_rows(spark, database):
-    replace_batches(table(spark, MART, [mart_row(DAY_1, "01")]), database, "mart", "load_date")
+    deliver_days(table(spark, MART, [mart_row(DAY_1, "01")]), database, "mart")
     with database.transaction() as statement:
         statement.execute('ALTER TABLE mart ADD CHECK ("transaction_level")')
     refused, undated = [mart_row(DAY_1, "02", high=False)], [mart_row(None, "03")]
     with pytest.raises(Py4JJavaError, match="check constraint"):
-        replace_batches(table(spark, MART, refused), database, "mart", "load_date")
+        deliver_days(table(spark, MART, refused), database, "mart")
     with pytest.raises(ValueError, match="null load_date"):
-        replace_batches(table(spark, MART, undated), database, "mart", "load_date")
+        deliver_days(table(spark, MART, undated), database, "mart")
     assert served(database) == bag([mart_row(DAY_1, "01")])
 
 
@@ -119,7 +120,8 @@ def test_one_failing_url_stops_no_other_and_nothing_is_fetched_twice(spark, tmp_
 def test_http_get_returns_error_answers_and_reads_no_local_files():
     headers = Message()
     headers["Content-Type"] = "text/plain; charset=windows-1251"
-    refusal = HTTPError("https://api.example", 429, "", headers, io.BytesIO("ждите".encode("cp1251")))
+    body = io.BytesIO("ждите".encode("cp1251"))
+    refusal = HTTPError("https://api.example", 429, "", headers, body)
     with patch.object(web, "urlopen", side_effect=refusal):
         assert web.http_get("https://api.example") == (429, "ждите")
     with pytest.raises(ValueError, match="only http"):

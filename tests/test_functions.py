@@ -12,6 +12,7 @@ from martwright.functions.draws import Draws, scrambled_digits
 from tests.support import bag, table
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
+near_ties = st.from_regex(r"-?[0-9]{1,18}(\.[0-9]{1,2}50{0,25}[0-9]?)?", fullmatch=True)
 
 
 def applied(spark, function, texts):
@@ -33,12 +34,13 @@ def test_a_fraction_of_a_second_is_read_only_where_it_is_allowed(spark):
 
 
 @few_examples
-@given(st.lists(st.from_regex(r"-?[0-9]{1,18}(\.[0-9]{1,2}50{0,25}[0-9]?)?", fullmatch=True), min_size=30))
+@given(st.lists(near_ties, min_size=30))
 def test_money_rounds_half_even_like_exact_arithmetic(spark, texts):
     texts = [*texts, "0.005" + "0" * 30 + "1", "9999999999999999.995", "9999999999999999.994"]
     exact = Context(prec=80, rounding=ROUND_HALF_EVEN)
     cents = [exact.quantize(Decimal(text), Decimal("0.01")) for text in texts]
-    assert applied(spark, parsing.parse_money, texts) == [c if abs(c) < 10**16 else None for c in cents]
+    fitting = [amount if abs(amount) < 10**16 else None for amount in cents]
+    assert applied(spark, parsing.parse_money, texts) == fitting
 
 
 def test_money_must_be_a_plain_decimal(spark):

@@ -138,6 +138,9 @@ def test_anomaly_scores_equal_comparing_each_payment_with_the_others(spark, fold
     def size(p):
         return None if p.amount is None else math.copysign(math.log1p(abs(p.amount)), p.amount)
 
+    def place(p):
+        return None if p.country is None and p.city is None else (p.country, p.city)
+
     def amount_surprise(own, others):
         variance = (sum((x - fmean(others)) ** 2 for x in others) + 0.75) / (len(others) + 3)
         return 2.5 * math.log1p((own - fmean(others)) ** 2 / variance / 4)
@@ -147,7 +150,7 @@ def test_anomaly_scores_equal_comparing_each_payment_with_the_others(spark, fold
 
     parts = [
         (size, amount_surprise),
-        (lambda p: None if p.country is None and p.city is None else (p.country, p.city), habit_surprise),
+        (place, habit_surprise),
         (lambda p: p.ip_address, habit_surprise),
         (lambda p: p.payment_ts and p.payment_ts.hour // 4, habit_surprise),
     ]
@@ -166,7 +169,8 @@ def test_anomaly_scores_equal_comparing_each_payment_with_the_others(spark, fold
 
 
 def test_a_payment_that_breaks_every_habit_scores_highest(spark):
-    usual = {"user_id": "u", "city": "home", "ip_address": "own", "payment_ts": datetime(2024, 7, 1, 9)}
+    morning = datetime(2024, 7, 1, 9)
+    usual = {"user_id": "u", "city": "home", "ip_address": "own", "payment_ts": morning}
     rows = [usual | {"transaction_id": str(n), "amount": Decimal(20 + n)} for n in range(12)]
     odd = {"city": "away", "ip_address": "new", "payment_ts": datetime(2024, 7, 2, 3)}
     rows.append(usual | odd | {"transaction_id": "odd", "amount": Decimal(5_000)})

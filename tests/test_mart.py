@@ -37,7 +37,7 @@ def one_card(spark, spends, statuses, order_day=DAY_1, card="01") -> CardExtract
     transactions = [(card, amount and Decimal(amount), time, DAY_1) for amount, time in spends]
     return CardExtracts(
         table(spark, CARD_ORDERS, [(md5("01"), ORDERED_AT, "page", None, order_day)]),
-        table(spark, CARD_STATUSES, [(status, None, card, md5("01"), DAY_1) for status in statuses]),
+        table(spark, CARD_STATUSES, [(label, None, card, md5("01"), DAY_1) for label in statuses]),
         table(spark, CARD_TRANSACTIONS, transactions),
     )
 
@@ -62,8 +62,8 @@ def test_the_threshold_is_a_parameter(spark):
 def test_all_days_equal_the_single_days_and_repeats_change_nothing(spark, awkward_folder):
     extracts = read_card_tables(spark, awkward_folder)
     whole = bag(build_mart(extracts))
-    by_day = (row for day in DAYS for row in build_mart(extracts.loaded_between(day, day)).collect())
-    assert whole and whole == bag(by_day)
+    single_days = [build_mart(extracts.loaded_between(day, day)) for day in DAYS]
+    assert whole and whole == bag(row for mart in single_days for row in mart.collect())
     assert whole == bag(build_mart(CardExtracts(*(rows.union(rows) for rows in extracts))))
 
 

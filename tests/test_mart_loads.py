@@ -159,7 +159,8 @@ def test_reconciliation_finds_the_day_that_an_append_doubled(spark, targets):
 
 
 def test_monitoring_table_collapses_equal_reruns_under_any_name(spark, targets, catalog_table):
-    names = ["loans", "вклады", "007", "7", "a/b", "", None, "__HIVE_DEFAULT_PARTITION__", "я" * 200]
+    unfit_for_a_folder = ["", None, "__HIVE_DEFAULT_PARTITION__", "я" * 200]
+    names = ["loans", "вклады", "007", "7", "a/b", *unfit_for_a_folder]
     runs = [(42, NOON + timedelta(hours=1)), (40, NOON), (40, NOON + timedelta(hours=2)), (7, NOON)]
     targets.run_log.append(table(spark, RUN_LOG, [(n, DAY_1, *run) for n in names for run in runs]))
     refresh_monitoring_table(targets.run_log, catalog_table)

@@ -145,7 +145,8 @@ def test_group_aggregates_equal_windows(spark, either_path):
     random = Random(4)
     rows = [(skewed_key(random), random.choice(["a", "b", None]), n) for n in range(200)]
     given = table(spark, "key string, part string, n int", rows)
-    result = with_group_aggregates(given, ["key"], {"low": F.min("n")}, {"part": {"sum": F.sum("n")}})
+    of_key, of_part = {"low": F.min("n")}, {"total": F.sum("n")}
+    result = with_group_aggregates(given, ["key"], of_key, {"part": of_part})
     windows = "min(n) OVER (PARTITION BY key)", "sum(n) OVER (PARTITION BY key, part)"
     assert bag(result) == bag(given.selectExpr("*", *windows))
 
@@ -198,7 +199,8 @@ def test_spans_merge_the_same_however_the_events_are_divided(spark):
 def test_one_row_is_repeated_by_many_tasks(spark):
     given = table(spark, "key string, copies long", [("many", 400_001), ("one", 1), ("none", 0)])
     repeated = repeat_rows(given, "copies")
-    summary = repeated.groupBy("key").agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no"))
+    measures = F.count("*"), F.count_distinct("copy_no"), F.max("copy_no")
+    summary = repeated.groupBy("key").agg(*measures)
     assert bag(summary) == bag([("many", 400_001, 400_001, 400_000), ("one", 1, 1, 0)])
     assert largest_task_share(repeated) < 0.7
 

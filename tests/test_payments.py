@@ -61,7 +61,7 @@ def test_the_first_valid_record_wins_whatever_stops_and_reruns(spark, tmp_path,
 def test_checking_a_batch_reads_the_staging_table_by_bucket(spark, staging):
     records = feed.parse_feed(table(spark, PAYMENT_FEED, OFFERED))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        plan = final_plan(feed.judge_records(records, staging.read(), staging.buckets))
+        plan = final_plan(feed.screen_records(records, staging.read(), staging.buckets))
     assert "Bucketed: true" in plan
     assert "ReadSchema: struct<transaction_id:string,arrival_seq:bigint>" in plan
 

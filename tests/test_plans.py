@@ -16,8 +16,9 @@ def test_a_variable_cannot_change_the_statement(spark, catalog_table):
     run_model("SELECT :text AS text", [{"text": value} for value in values], catalog_table)
     assert bag(catalog_table.read()) == bag((value,) for value in values)
 
+    not_a_table = {"source": "range(3) UNION SELECT 1"}
     with pytest.raises(AnalysisException):
-        run_model("FROM IDENTIFIER(:source)", [{"source": "range(3) UNION SELECT 1"}], catalog_table)
+        run_model("SELECT * FROM IDENTIFIER(:source)", [not_a_table], catalog_table)
     assert catalog_table.read().count() == len(values)
 
 

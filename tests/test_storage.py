@@ -53,7 +53,7 @@ def test_scratch_space_removes_itself_and_nothing_else(spark):
 
 
 def test_append_matches_columns_by_name_and_sorts_each_file(spark, catalog_table):
-    first = spark.range(200).selectExpr("hash(id) AS n", "CAST(id % 2 AS string) AS part", "1 AS run")
+    first = spark.range(200).selectExpr("hash(id) AS n", "string(id % 2) AS part", "1 AS run")
     catalog_table.append(first, ["part"], ["n"])
     catalog_table.append(first.selectExpr("2 AS run", "part", "n"), ["part"], ["n"])
     assert bag(catalog_table.read().groupBy("run").count()) == bag([(1, 200), (2, 200)])
@@ -92,6 +92,8 @@ def test_merge_table_counts_a_replayed_batch_once(spark, tmp_path):
         totals = MergeTable(spark, str(tmp_path), COUNTS, summed)
         totals.merge(batch, batch_id)
     assert bag(totals.read()) == bag([("a", 6), (None, 10)])
+    (of_an_earlier_run,) = totals.unused_folders()
+    assert data_files(of_an_earlier_run)
     with pytest.raises(ValueError, match="ahead of this stream"):
         totals.merge(batch, 0)
 

@@ -97,7 +97,8 @@ def test_payments_are_complete_uniform_and_independent(spark):
     for payment in payments:
         assert None not in payment and 10 <= payment.amount <= 1_000
         assert payment.payment_ts == START + timedelta(seconds=6 * (payment.row_no - 1))
-        assert re.fullmatch(UUID, payment.transaction_id) and re.fullmatch(UUID, payment.affiliate_id)
+        assert re.fullmatch(UUID, payment.transaction_id)
+        assert re.fullmatch(UUID, payment.affiliate_id)
         assert [int(part) <= 255 for part in payment.ip_address.split(".")] == [True] * 4
     assert_uniform(
         ((p.currency, p.payment_method, p.voucher_code, p.amount > 505) for p in payments),
