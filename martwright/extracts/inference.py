@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from martwright.functions import parsing
 from martwright.operators.rows import with_computed
 from martwright.operators.skew import salted_join
+from martwright.schemas import DIGIT_STRING_COLUMNS
 from martwright.workspace import materialize
 
-# These look like integers, but their leading zeros matter.
-ALWAYS_TEXT = ("card_num",)
-
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that fits all its non-empty values.
@@ -32,7 +30,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     all_fit = (F.bool_and(fits).alias(name) for name, fits in tests.items())
     evidence = values.groupBy("file_name", "offset").agg(F.count("*").alias("filled"), *all_fit)
 
-    inferred = F.when(F.col("column_name").isin(*ALWAYS_TEXT), "string")
+    inferred = F.when(F.col("column_name").isin(*DIGIT_STRING_COLUMNS), "string")
     for name in tests:
         inferred = inferred.when(F.col(name), name)
     columns = headers.select("file_name", F.posexplode("names").alias("offset", "column_name"))

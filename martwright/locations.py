@@ -13,12 +13,13 @@ def java_class(spark: SparkSession, name: str):
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "Location | None" = None):
         self.spark = spark
         self.path = path
+        self._parent = parent
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}", self)
 
     @cached_property
     def hadoop_path(self):
@@ -26,6 +27,8 @@ class Location:
 
     @cached_property
     def file_system(self):
+        if self._parent:
+            return self._parent.file_system
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return self.hadoop_path.getFileSystem(settings)
 

@@ -19,8 +19,10 @@ def first_instants(transactions: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.count("*").alias("tied_rows"), F.count_if(F.isnull("amount")).alias("unpriced_rows"))
     )
-    first = F.min(F.struct("transaction_datetime", "tied_rows", "unpriced_rows")).alias("first")
-    return instants.groupBy(*CARD_AND_DAY).agg(first).select(*CARD_AND_DAY, "first.*")
+    return instants.groupBy(*CARD_AND_DAY).agg(
+        F.min("transaction_datetime").alias("transaction_datetime"),
+        *(F.min_by(n, "transaction_datetime").alias(n) for n in ("tied_rows", "unpriced_rows")),
+    )
 
 
 def most_tied_cards(transactions: DataFrame, count: int = 20) -> DataFrame:
@@ -74,12 +76,10 @@ def orders_without_amount(extracts: CardExtracts) -> DataFrame:
         .groupBy(*HASH_AND_DAY, *match_columns)
         .agg(F.expr("sum(status_rows * unpriced_rows) AS match_rows"))
     )
-    orders = _dated(extracts.orders).groupBy(*HASH_AND_DAY, *ORDER_COLUMNS).count()
+    joined = splittable_join(_dated(extracts.orders), matches, HASH_AND_DAY, "left")
     columns = ["load_date", *ORDER_COLUMNS, *match_columns]
-    joined = splittable_join(orders, matches, HASH_AND_DAY, "left").selectExpr(
-        *columns, "count * coalesce(match_rows, 1) AS copies"
-    )
-    return repeat_rows(joined, "copies").select(*columns)
+    counted = joined.selectExpr(*columns, "coalesce(match_rows, 1) AS copies")
+    return repeat_rows(counted, "copies").select(*columns)
 
 
 def drop_reasons(extracts: CardExtracts) -> DataFrame:

@@ -30,7 +30,7 @@ def repeat_rows(rows: DataFrame, copies: str, number: str = "copy_no") -> DataFr
     chunks = rows.where(last >= 0).withColumn("_chunk", F.explode(chunk_starts))
     # A fixed partition count keeps adaptive execution from merging the still tiny chunks.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunks.repartition(partitions, *chunks.columns)
+    spread = chunks.repartition(partitions, F.spark_partition_id(), *chunks.columns)
     in_chunk = F.sequence("_chunk", F.least(F.col("_chunk") + (_COPIES_PER_CHUNK - 1), last))
     return spread.withColumn(number, F.explode(in_chunk)).drop("_chunk")
 

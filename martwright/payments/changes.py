@@ -7,7 +7,7 @@ from martwright.operators.json_columns import with_json_object
 from martwright.operators.ranking import latest_rows
 from martwright.operators.rows import with_computed
 from martwright.operators.timeline import Timeline
-from martwright.payments.records import record_schema, typed_payment
+from martwright.payments.records import json_amount, record_schema, typed_payment
 from martwright.schemas import INT, LONG, PAYMENT_CHANGES, PAYMENTS, TEXT, schema
 from martwright.sinks.merge_table import MergeTable
 from martwright.sinks.partitions import PartitionedFiles
@@ -34,7 +34,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
              WHEN transaction_id IS NULL THEN 'null_key'
         END
     """)
-    return typed.withColumn("reason", reason).drop("envelope", "image")
+    added = {"amount_before": json_amount(F.col("envelope.before.amount")), "reason": reason}
+    return typed.withColumns(added).drop("envelope", "image")
 
 
 def usable_changes(parsed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.payments import changes, copies, feed, reports, risk
+from martwright.payments import changes, copies, feed, health, reports, risk
 from martwright.schemas import PAYMENTS
 from martwright.sinks.catalog import CatalogTable
 from martwright.sources.tables import read_table
@@ -35,6 +35,17 @@ def feed_key_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feed.amount_conflicts(read_table(spark, sf_dir, "payment_feed"), staged)
 
 
+def payment_feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The feed's volume, invalid records and delays per hour of receipt."""
+    return health.feed_health(read_table(spark, sf_dir, "payment_feed"))
+
+
+def payment_change_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Changes that contradict the row they apply to, which shows where messages were lost."""
+    snapshot = read_table(spark, sf_dir, "payments")
+    return health.change_gaps(read_table(spark, sf_dir, "payment_changes"), snapshot)
+
+
 def payment_changes_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The change messages as typed rows, with undecodable ones set aside."""
     work = Workspace(spark)

@@ -26,11 +26,11 @@ def typed_payment(record: str, fields: StructType) -> dict[str, Column]:
     columns = dict(zip(PAYMENTS.names, values, strict=True))
     return columns | {
         "payment_ts": parse_time(columns["payment_ts"], fraction=True),
-        "amount": _amount(columns["amount"]),
+        "amount": json_amount(columns["amount"]),
     }
 
 
-def _amount(value: Column) -> Column:
+def json_amount(value: Column) -> Column:
     """A JSON number, or text that is a plain decimal, rounded half-even to cents."""
     text = value.try_cast(TEXT)
     readable = has_shape(text, DECIMAL_SHAPE) | F.isnull(text_value(value))

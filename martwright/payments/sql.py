@@ -7,15 +7,19 @@ from martwright.schemas import PAYMENTS
 PAYMENT_COLUMNS = ", ".join(PAYMENTS.names)
 
 
+def _amount_sql(record: str) -> str:
+    return money_sql(f"({record} ->> 'amount')", f"json_type({record}, 'amount') = 'DOUBLE'")
+
+
 def _payment_sql(record: str, fields: tuple[str, ...]) -> str:
     values = {c: f"({record} ->> '{f}')" for c, f in zip(PAYMENTS.names, fields, strict=True)}
     values["payment_ts"] = time_sql(values["payment_ts"], fraction=True)
-    values["amount"] = money_sql(values["amount"], f"json_type({record}, 'amount') = 'DOUBLE'")
+    values["amount"] = _amount_sql(record)
     return ", ".join(f"{value} AS {column}" for column, value in values.items())
 
 
 _PARSED_FEED = f"""
-    SELECT arrival_seq, {_payment_sql("record", FEED_FIELDS)},
+    SELECT arrival_seq, received_at, {_payment_sql("record", FEED_FIELDS)},
            CASE WHEN json_type(record) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
                 WHEN transaction_id IS NULL THEN 'null_key'
                 WHEN list_max([length(text) FOR text IN (record ->> {list(FEED_FIELDS)})]) > 255
@@ -24,7 +28,7 @@ _PARSED_FEED = f"""
                     THEN 'bad_timestamp'
                 WHEN (record ->> 'amount') IS NOT NULL AND amount IS NULL THEN 'bad_amount'
            END AS fault
-    FROM (SELECT arrival_seq, try_cast(payload AS JSON) AS record FROM payment_feed)
+    FROM (SELECT *, try_cast(payload AS JSON) AS record FROM payment_feed)
 """
 
 FIRST_VALID_RECORDS_SQL = f"""
@@ -102,6 +106,41 @@ VERSION_HISTORY_SQL = f"""
     QUALIFY op != 'd'
 """
 
+FEED_HEALTH_SQL = f"""
+    SELECT date_trunc('hour', received_at) AS received_hour, count(*) AS records,
+           count(fault) AS invalid_records, count(*) FILTER (delay > 3600) AS late_records,
+           max(delay) AS max_delay_seconds
+    FROM (
+        SELECT *, CASE WHEN fault IS NULL AND payment_ts <= received_at
+                       THEN (epoch_us(received_at) - epoch_us(payment_ts)) // 1000000 END AS delay
+        FROM ({_PARSED_FEED})
+    )
+    GROUP BY received_hour
+"""
+
+CHANGE_GAPS_SQL = f"""
+    WITH changes AS (
+        SELECT transaction_id, seq, op, amount,
+               json_extract(try_cast(message AS JSON), 'before') AS earlier
+        FROM ({DECODED_CHANGES_SQL}) JOIN payment_changes USING (message_id)
+        QUALIFY row_number() OVER (PARTITION BY transaction_id, seq ORDER BY message_id DESC) = 1
+    ), played AS (
+        SELECT transaction_id, seq, op, {_amount_sql("earlier")} AS amount_before,
+               coalesce(lag(op) OVER by_seq != 'd', payments.transaction_id IS NOT NULL) AS live,
+               lag(changes.amount, 1, payments.amount) OVER by_seq AS last_amount
+        FROM changes LEFT JOIN payments USING (transaction_id)
+        WINDOW by_seq AS (PARTITION BY transaction_id ORDER BY seq)
+    )
+    SELECT transaction_id, seq, op, amount_before, if(live, last_amount, NULL) AS held_amount,
+           CASE WHEN op = 'c' AND live THEN 'inserts_live_row'
+                WHEN op != 'c' AND NOT live THEN 'changes_absent_row'
+                WHEN op != 'c' AND amount_before IS NOT NULL
+                    AND amount_before IS DISTINCT FROM held_amount THEN 'amount_differs'
+           END AS finding
+    FROM played
+    WHERE finding IS NOT NULL
+"""
+
 EXPORTED_PAYMENTS_SQL = "SELECT * FROM payments"
 
 DASHBOARD_TOTALS_SQL = """

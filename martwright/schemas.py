@@ -12,6 +12,9 @@ MONEY = T.DecimalType(18, 2)
 MONEY_TOTAL = T.DecimalType(28, 2)
 JSON_VALUE = T.VariantType()
 
+# These look like integers, but their leading zeros matter.
+DIGIT_STRING_COLUMNS = ("card_num",)
+
 
 def schema(*inherited: T.StructField, **columns: T.DataType) -> T.StructType:
     """A schema of the inherited fields followed by the named nullable columns."""

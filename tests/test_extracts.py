@@ -1,6 +1,7 @@
 """Ingesting, pseudonymizing and sampling the extracts. The damaged lines are made up."""
 
 import math
+from datetime import datetime
 
 import pytest
 
@@ -10,6 +11,7 @@ from martwright.extracts.inference import infer_column_types
 from martwright.mart.lake import MartLake
 from martwright.schemas import EXTRACT_LINES
 from martwright.sources.card_extracts import TRANSACTIONS
+from martwright.sources.delimited import read_delimited
 from martwright.sources.landing import read_extract_lines
 from martwright.sources.tables import read_card_tables, read_table
 from tests.card_rows import DAY_1, DAY_2, land, mart_row
@@ -81,6 +83,14 @@ def test_each_column_gets_the_narrowest_type_that_fits_all_its_values(spark):
     assert [column.filled_values for column in inferred] == [4, 4, 4, 4, 2, 4, 0, 4]
 
 
+def test_an_undeclared_file_is_text_or_inferred_but_keeps_leading_zeros(spark, tmp_path):
+    land(tmp_path, DAY_1, ["007"], [TRANSACTIONS])
+    as_text = ("007", "450.00", "2024-07-03 09:00:00", "2024-07-30")
+    assert tuple(read_delimited(spark, str(tmp_path)).first()) == as_text
+    inferred = read_delimited(spark, str(tmp_path), infer_types=True)
+    assert tuple(inferred.first()) == ("007", 450.0, datetime(2024, 7, 3, 9), DAY_1)
+
+
 def test_the_calendar_has_its_default_day_while_no_order_file_has_landed(spark):
     files = table(spark, "file_name string", [("cards_status_2024-07-01.csv",)])
     assert bag(arrival_calendar(files)) == bag([(DEFAULT_FIRST_DAY, False, False, False, False)])

@@ -1,5 +1,6 @@
 """The keyed staging load and the change log."""
 
+import json
 from datetime import datetime
 from decimal import Decimal
 from itertools import permutations
@@ -7,8 +8,10 @@ from itertools import permutations
 import pytest
 
 from martwright.payments import changes, feed
+from martwright.payments.health import change_gaps
 from martwright.schemas import PAYMENT_CHANGES, PAYMENT_FEED, PAYMENTS
 from martwright.sinks.partitions import PartitionedFiles
+from martwright.sources.broker import broker_messages
 from martwright.sources.tables import read_table
 from martwright.workspace import Workspace
 from tests.payment_rows import change, record
@@ -118,3 +121,33 @@ def test_the_replica_is_the_same_in_every_order_of_arrival(spark, tmp_path):
             replica.apply(changes.usable_changes(parsed))
         cities = bag(replica.read(), "transaction_id", "city")
         assert cities == bag([("b", "reborn"), ("c", None), ("d", "old")])
+
+
+def test_broker_records_keep_their_order_within_a_partition(spark):
+    def sent(partition, offset, key, city):
+        return change(0, "u", 1, key, city=city)["message"].encode(), partition, offset, None
+
+    rows = [sent(3, 9, "a", "older"), sent(3, 10, "a", "newer"), sent(4, 9, "b", "only")]
+    records = table(spark, "value binary, partition int, offset long, timestamp timestamp", rows)
+    decoded = changes.usable_changes(changes.parse_messages(broker_messages(records)))
+    assert len(bag(decoded, "message_id")) == 3
+    assert bag(changes.deciding_changes(decoded), "city") == bag([("newer",), ("only",)])
+
+
+def test_a_lost_message_shows_in_the_change_after_it(spark):
+    def update(seq, key, before, after):
+        images = {"before": {"amount": before}, "after": {"transaction_id": key, "amount": after}}
+        return {"message_id": seq, "message": json.dumps({"op": "u", "seq": seq, **images})}
+
+    snapshot = table(spark, PAYMENTS, [{"transaction_id": "a", "amount": Decimal(1)}])
+    log = [update(1, "a", 1, 2), update(2, "a", 2, 3), change(3, "d", 3, "a")]
+    log += [change(4, "c", 4, "a"), update(5, "a", None, 4)]
+
+    def findings_without(lost):
+        kept = table(spark, PAYMENT_CHANGES, [m for m in log if m["message_id"] != lost])
+        return list(bag(change_gaps(kept, snapshot), "seq", "finding"))
+
+    assert findings_without(None) == []
+    assert findings_without(1) == [(2, "amount_differs")]
+    assert findings_without(3) == [(4, "inserts_live_row")]
+    assert findings_without(4) == [(5, "changes_absent_row")]
