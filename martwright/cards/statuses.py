@@ -16,13 +16,13 @@ class CurrentStatuses:
     """Each card's latest status. Event time decides, so a late file never undoes a newer one."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, STATUS_EVENT, self._latest)
+        self.table = MergeTable(spark, path, STATUS_EVENT, self._latest)
 
     def merge(self, statuses: DataFrame) -> None:
-        self._table.merge(_complete_events(statuses))
+        self.table.merge(_complete_events(statuses))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
     @staticmethod
     def _latest(events: DataFrame) -> DataFrame:

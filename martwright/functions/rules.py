@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 ISSUED = "выдана"
 NOT_ISSUED = "не выдана"
 
+# A first transaction over this amount sets the mart's transaction_level.
 HIGH_SPEND = Decimal(300)
+
 CARD_NUMBER_LENGTH = 16
+
+# Payment methods as the payment system writes them.
 PAYMENT_METHODS = ("credit_card", "debit_card", "online_transfer")
 
 

@@ -16,7 +16,6 @@ _SIGHTINGS_OF_A_HOT_KEY = 30
 _MOST_HOT_KEYS = 1_000
 # Lanes land in shuffle partitions by hash, so several per partition even out the collisions.
 _LANES_PER_TASK = 8
-_MOST_LANES = 20_000
 
 
 def rows_per_task(spark: SparkSession, default: float) -> float:
@@ -26,16 +25,15 @@ def rows_per_task(spark: SparkSession, default: float) -> float:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's largest keys and the number of lanes to spread them over.
+    """The hashes of a table's largest keys and the number of lanes to spread each one over.
 
     They are estimated from a sample. The estimate only chooses where rows are processed:
     every operator gives the same result whichever keys are called hot.
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
+    lanes_by_hash: dict[int, int]
     estimated_rows: int
-    lanes: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -56,17 +54,27 @@ class HotKeys:
         # The rollup's row without a key is the size of the whole table.
         limit = rows_per_task(spark, max(smallest, sizes.pop(None, 0) / partitions))
         hot = {key_hash: size for key_hash, size in sizes.items() if size > limit}
-        estimated_rows = int(sum(hot.values()))
-        tasks = min(math.ceil(estimated_rows / limit), partitions)
-        lanes = min(tasks * _LANES_PER_TASK, _MOST_LANES)
-        return cls(tuple(keys), tuple(hot), estimated_rows, lanes)
+        lanes = {
+            key_hash: min(math.ceil(size / limit), partitions) * _LANES_PER_TASK
+            for key_hash, size in hot.items()
+        }
+        return cls(tuple(keys), lanes, int(sum(hot.values())))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.lanes_by_hash)
 
     def hold_row(self) -> Column:
         """Whether a row belongs to a hot key; never null."""
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return F.expr(f"{self._key_hash} IN ({', '.join(map(str, self.lanes_by_hash))})")
+
+    def lanes_of_row(self) -> Column:
+        """The number of lanes of a row's key, which is 1 unless the key is hot."""
+        entries = ", ".join(f"{key_hash}L, {n}" for key_hash, n in self.lanes_by_hash.items())
+        return F.when(self.hold_row(), F.expr(f"map({entries})[{self._key_hash}]")).otherwise(1)
+
+    @property
+    def _key_hash(self) -> str:
+        return "xxhash64(`" + "`, `".join(self.keys) + "`)"
 
 
 def splittable_join(
@@ -86,8 +94,9 @@ def salted_join(
 ) -> DataFrame:
     """Join stored rows to a lookup with few rows per key, spreading hot keys over many tasks.
 
-    Only the lookup rows of hot keys are replicated. Finding those keys scans ``rows`` once more,
-    so for derived rows ``splittable_join`` is cheaper.
+    Only the lookup rows of hot keys are replicated, in proportion to the key's size, which adds a
+    few rows per shuffle partition. Finding those keys scans ``rows`` once more, so for derived
+    rows ``splittable_join`` is cheaper.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched lookup rows")
@@ -95,10 +104,9 @@ def salted_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
     # The partition id separates identical rows, and a retried task computes the same salt.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), hot.lanes)
-    one_lane = F.when(hot.hold_row(), salt).otherwise(0)
-    last_lane = F.when(hot.hold_row(), hot.lanes - 1).otherwise(0)
-    return _join_with(rows, one_lane, lookup, F.explode(F.sequence(F.lit(0), last_lane)), keys, how)
+    own_lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), hot.lanes_of_row())
+    every_lane = F.explode(F.sequence(F.lit(0), hot.lanes_of_row() - 1))
+    return _join_with(rows, own_lane, lookup, every_lane, keys, how)
 
 
 def with_group_aggregates(

@@ -10,6 +10,8 @@ from martwright.functions.dates import since_epoch
 from martwright.operators.rows import union_all
 from martwright.operators.skew import HotKeys
 
+_MOST_CUTS = 20_000
+
 
 @dataclass(frozen=True)
 class _Scan:
@@ -90,7 +92,8 @@ class Timeline:
 
     def _sample_cuts(self, rows: DataFrame) -> tuple[Column, int]:
         """About one position per lane, drawn from the hot rows, as a sorted array constant."""
-        fraction = min(1.0, self._hot.lanes / self._hot.estimated_rows)
+        wanted = min(sum(self._hot.lanes_by_hash.values()), _MOST_CUTS)
+        fraction = min(1.0, wanted / self._hot.estimated_rows)
         drawn = rows.where(self._hot.hold_row()).sample(fraction, seed=0)
         cuts = drawn.agg(F.sort_array(F.collect_set(F.struct(*self._order))).alias("cuts"))
         exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}

@@ -73,18 +73,18 @@ class PaymentReplica:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, CHANGE, deciding_changes)
+        self.table = MergeTable(spark, path, CHANGE, deciding_changes)
 
     def load_snapshot(self, payments: DataFrame) -> None:
         """Add the table as it was before all changes. Its rows have no seq, so any change wins."""
-        self._table.merge(payments.to(CHANGE))
+        self.table.merge_reduced(payments.to(CHANGE))
 
     def apply(self, changes: DataFrame) -> None:
-        self._table.merge(changes)
+        self.table.merge(changes)
 
     def read(self) -> DataFrame:
         """The live payments, each with the ``seq`` of its last change."""
-        return self._table.read().where("NOT op <=> 'd'").select(*PAYMENTS.names, "seq")
+        return self.table.read().where("NOT op <=> 'd'").select(*PAYMENTS.names, "seq")
 
 
 def version_history(changes: DataFrame) -> DataFrame:

@@ -74,24 +74,33 @@ class MergeTable:
                 return
             if batch_id < last.batch_id:
                 raise ValueError(f"{self._root.path} is ahead of this stream's checkpoint")
-        self._write(rows, last, self._settled_layers(last), batch_id)
+        kept = self._settled_layers(last)
+        rewritten = self._read([name for name in last.layers if name not in kept])
+        merged = self._reduced(rewritten.unionByName(rows.select(*self._schema.names)))
+        self._commit(merged, last, kept, batch_id)
+
+    def merge_reduced(self, rows: DataFrame) -> None:
+        """Merge rows that ``reduce`` would not change, which spares an empty table the shuffle."""
+        last = self._last_commit()
+        if last.layers:
+            self.merge(rows)
+        else:
+            self._commit(rows.to(self._schema), last, {}, None)
 
     def compact(self) -> None:
         """Rewrite the table into one folder, so that reading it needs no shuffle."""
         last = self._last_commit()
         if len(last.layers) > 1:
-            self._write(self._read([]), last, {}, None)
+            self._commit(self.read(), last, {}, None)
 
     def unused_folders(self) -> list[str]:
         """The folders that the table no longer needs, for a clean-up while no job is writing."""
         unused = self._root.names() - self._last_commit().layers.keys()
         return sorted((self._root / name).path for name in unused if name.startswith(_LAYER))
 
-    def _write(
-        self, rows: DataFrame, last: _Commit, kept: dict[str, int], batch_id: int | None
+    def _commit(
+        self, merged: DataFrame, last: _Commit, kept: dict[str, int], batch_id: int | None
     ) -> None:
-        rewritten = self._read([name for name in last.layers if name not in kept])
-        merged = self._reduced(rewritten.unionByName(rows.select(*self._schema.names)))
         made = Workspace(self._root.spark, self._root.path, prefix=_LAYER)
         layer = self._root / made.name
         self._format.writer(merged).mode("append").save(layer.path)

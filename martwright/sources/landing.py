@@ -22,7 +22,7 @@ from martwright.sources.card_extracts import FILE_NAME_SHAPE, LAYOUTS, CardExtra
 PARTS_COLUMN = "file"
 _PARTS_PREFIX = f"{PARTS_COLUMN}="
 
-_PARTS = SEMICOLON_CSV.reading(mode="PERMISSIVE")
+_PARTS = SEMICOLON_CSV.reading(mode="PERMISSIVE", enforceSchema=False)
 _PLAIN_FILE = _PARTS.reading(multiLine=False, lineSep=None)
 
 
@@ -31,6 +31,8 @@ class LandingFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._root = Location(spark, path)
+        if not self._root.exists():
+            raise FileNotFoundError(f"there is no landing folder at {path}")
         self._entries = self._root.names()
 
     def days(self, layout: Layout) -> set[date]:
@@ -108,14 +110,14 @@ def _landed_name() -> Column:
 def _read_extract(
     spark: SparkSession, layout: Layout, paths: list[str], in_parts: bool, keep: Column
 ) -> DataFrame:
-    """Typed rows; a value that does not fit its column is null.
+    """Typed rows. A value that does not fit its column is null, and a wrong header is an error.
 
     Amounts are read as text first, because the CSV reader would drop the comma of ``12,50``.
     """
-    amounts = [column.name for column in layout.schema if column.dataType == MONEY]
-    declared = {column.name: column.dataType for column in layout.schema}
-    in_file = schema(**(declared | dict.fromkeys(amounts, TEXT)))
+    types = [TEXT if column.dataType == MONEY else column.dataType for column in layout.schema]
+    in_file = schema(**dict(zip(layout.header.split(";"), types, strict=True)))
     rows = (_PARTS if in_parts else _PLAIN_FILE).read(spark, in_file, *paths)
     if paths:
         rows = rows.where(keep)
-    return rows.withColumns({name: number_to_money(F.col(name)) for name in amounts})
+    amounts = {c.name: number_to_money(F.col(c.name)) for c in layout.schema if c.dataType == MONEY}
+    return rows.toDF(*layout.schema.names).withColumns(amounts)

@@ -57,7 +57,7 @@ class FirstTransactions(LiveTable):
     def follow(self, transactions: DataFrame, run: StreamRun) -> StreamingQuery:
         timed = transactions.dropna(subset=["card_num", "transaction_datetime"])
         candidates = timed.select("card_num", "transaction_datetime", "amount")
-        return run.start(candidates.toDF(*self.schema.names), self._table.merge)
+        return run.start(candidates.toDF(*self.schema.names), self.table.merge)
 
     def read(self) -> DataFrame:
         return super().read().withColumn("transaction_level", is_high_spend())
@@ -105,4 +105,4 @@ class OrderIssues(LiveTable):
             )
             in_time = F.col("issued_at") - F.col("card_order_dt") <= F.lit(self._patience)
             timely = matched.withColumn("issued_at", F.when(in_time, F.col("issued_at")))
-            self._table.merge(timely, batch_id)
+            self.table.merge(timely, batch_id)

@@ -82,7 +82,7 @@ class PaymentSessions(LiveTable):
         return run.start(payments.select("user_id", "payment_ts"), self.apply)
 
     def apply(self, payments: DataFrame, batch_id: int) -> None:
-        self._table.merge(event_spans(payments, ["user_id"], "payment_ts", self._gap), batch_id)
+        self.table.merge(event_spans(payments, ["user_id"], "payment_ts", self._gap), batch_id)
 
     def read(self) -> DataFrame:
         return super().read().withColumnRenamed("event_count", "payment_count")
@@ -119,7 +119,7 @@ class MerchantTotals(LiveTable):
             after = changes.deciding_changes(before.unionByName(offered))
             # The totals go first and know their batch. If a stop falls between the two merges, the
             # replay skips the totals and finishes the payments.
-            self._table.merge(_shares(after, 1).unionByName(_shares(before, -1)), batch_id)
+            self.table.merge(_shares(after, 1).unionByName(_shares(before, -1)), batch_id)
             self._payments.merge(offered)
 
 

@@ -17,14 +17,14 @@ class LiveTable(ABC):
     schema: StructType
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, self.schema, self.reduce)
+        self.table = MergeTable(spark, path, self.schema, self.reduce)
 
     @abstractmethod
     def reduce(self, rows: DataFrame) -> DataFrame:
         """Combine stored and new rows into the table's rows."""
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
 
 class LiveAggregate(LiveTable):
@@ -45,4 +45,4 @@ class LiveAggregate(LiveTable):
         return latest_rows(rows, self.keys, [self.counter])
 
     def follow(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.start(self.aggregate(stream), lambda rows, _: self._table.merge(rows), "update")
+        return run.start(self.aggregate(stream), lambda rows, _: self.table.merge(rows), "update")

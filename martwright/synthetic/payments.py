@@ -11,9 +11,9 @@ from martwright.functions.rules import PAYMENT_METHODS
 from martwright.payments.feed import FEED_FIELDS
 from martwright.schemas import PAYMENTS, TEXT
 
+# The currencies of payments, and the voucher code that one payment in three uses.
 CURRENCIES = ("USD", "GBP")
-# One payment in three uses the voucher.
-VOUCHER_CODES = ("", "", "DISCOUNT10")
+VOUCHER_CODE = "DISCOUNT10"
 
 _SYLLABLES = ("al", "bre", "cor", "dun", "el", "fa", "gor", "hin", "ka", "lo", "mir", "no", "ta")
 _WORDS = tuple(first + second for first in _SYLLABLES for second in _SYLLABLES)
@@ -44,7 +44,7 @@ def payments_for(numbers: DataFrame, seed: int, start: datetime, per_minute: int
         "merchant_name": F.concat(draw.choice("firm", _NAMES), draw.choice("form", _COMPANY_FORMS)),
         "payment_method": draw.choice("method", PAYMENT_METHODS),
         "ip_address": draw.ip_address("address"),
-        "voucher_code": draw.choice("voucher", VOUCHER_CODES),
+        "voucher_code": F.when(draw.chance("voucher", 1 / 3), VOUCHER_CODE).otherwise(""),
         "affiliate_id": draw.uuid("affiliate"),
     }
     return numbers.select("row_no").withColumns(columns)

@@ -67,6 +67,27 @@ def test_a_rerun_replaces_the_lake_day_but_the_first_publication_wins(inbox, lan
     assert bag(targets.run_log.read(), "total_rows") == bag([(1,), (2,)])
 
 
+def test_missing_input_never_empties_a_loaded_day(spark, inbox, landed, targets):
+    targets.lake.append(table(spark, MART, [mart_row(DAY_1, "backfilled")]))
+    with pytest.raises(FileNotFoundError, match="no landing folder"):
+        landed()
+    land(inbox, DAY_1, ["01"], [ORDERS, STATUSES])
+    with pytest.raises(FileNotFoundError, match="transactions_2024-07-30.csv"):
+        mart_loads.load_day(DAY_1, landed(), targets)
+    assert mart_loads.catch_up(landed(), targets) == []
+    assert bag(targets.lake.read()) == bag([mart_row(DAY_1, "backfilled")])
+
+
+def test_windows_line_ends_are_read_but_a_changed_header_is_refused(inbox, landed):
+    land(inbox, DAY_1, ["01"])
+    file = inbox / ORDERS.file_name(DAY_1)
+    file.write_bytes(file.read_bytes().replace(b"\n", b"\r\n"))
+    assert bag(landed().read([DAY_1]).orders, "url") == bag([("page",)])
+    file.write_bytes(file.read_bytes().replace(b"url;cookie", b"cookie;url"))
+    with pytest.raises(Exception, match="header does not conform"):
+        landed().read([DAY_1]).orders.collect()
+
+
 def test_landed_rows_of_other_days_and_misread_amounts_stay_out(inbox, landed):
     land(inbox, DAY_2, ["01"], amount="12,50")
     for layout in LAYOUTS:
@@ -77,6 +98,7 @@ def test_landed_rows_of_other_days_and_misread_amounts_stay_out(inbox, landed):
 
 
 def test_due_days_start_at_the_first_real_order_file(inbox, landed):
+    inbox.mkdir()
     assert mart_loads.due_days(landed()) == []
     land(inbox, date(2024, 7, 1), [], [STATUSES])
     land(inbox, date(2024, 8, 2), [], [TRANSACTIONS])
