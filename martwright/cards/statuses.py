@@ -33,7 +33,8 @@ def status_periods(statuses: DataFrame) -> DataFrame:
     """Each card's unbroken periods of one status; ``valid_to`` is exclusive and null at the end."""
     events = _complete_events(statuses)
     timeline = Timeline(events, ["card_num"], ["status_datetime"])
-    compared = timeline.annotate(_one_per_instant(events), previous={"before": F.col("status")})
+    instants = events.groupBy("card_num", "status_datetime").agg(F.max("status").alias("status"))
+    compared = timeline.annotate(instants, previous={"before": F.col("status")})
     switches = compared.where("NOT status <=> before")
     periods = timeline.annotate(switches, following={"valid_to": F.col("status_datetime")})
     return periods.selectExpr("card_num", "status_datetime AS valid_from", "valid_to", "status")
@@ -43,7 +44,7 @@ def with_status_at_the_time(transactions: DataFrame, statuses: DataFrame) -> Dat
     """Every transaction with the status that its card had at that moment."""
     matched = as_of_join(
         transactions.select(*CARD_TRANSACTIONS.names),
-        _one_per_instant(_complete_events(statuses)),
+        _complete_events(statuses),
         keys=["card_num"],
         row_time="transaction_datetime",
         event_time="status_datetime",
@@ -53,8 +54,3 @@ def with_status_at_the_time(transactions: DataFrame, statuses: DataFrame) -> Dat
 
 def _complete_events(statuses: DataFrame) -> DataFrame:
     return statuses.select(*STATUS_EVENT.names).dropna()
-
-
-def _one_per_instant(events: DataFrame) -> DataFrame:
-    instants = events.groupBy("card_num", "status_datetime").agg(F.max("status").alias("status"))
-    return instants.select(*STATUS_EVENT.names)

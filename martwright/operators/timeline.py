@@ -11,6 +11,7 @@ from martwright.operators.rows import union_all
 from martwright.operators.skew import HotKeys
 
 _MOST_CUTS = 20_000
+_WHOLE_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class Timeline:
         self._keys = list(keys)
         self._order = list(order)
         self._hot = HotKeys.find(like, keys)
-        self._cuts, self._cut_count = self._sample_cuts(like) if self._hot else (None, 0)
+        self._cuts = self._sample_cuts(like) if self._hot else []
 
     def annotate(
         self,
@@ -81,32 +82,32 @@ class Timeline:
         scan = _Scan(list(previous), list(following), list(running))
         keys = [*self._keys, *within]
         rows = rows.withColumns(values)
-        if not self._cut_count:
+        if not self._cuts:
             return scan.over(rows, keys, self._order)
 
-        sliced = rows.withColumns({"_slice": self._slice_number(), "_edge": F.lit(0)})
+        sliced = rows.withColumns({"_slice": self._slice_number(rows), "_edge": F.lit(0)})
         has_value = F.array_contains(F.array(*map(F.isnotnull, values)), True)
         edges = self._slice_edges(sliced.where(has_value & self._hot.hold_row()), keys, scan)
         scanned = scan.over(union_all(sliced, edges), [*keys, "_slice"], ["_edge", *self._order])
         return scanned.where("_edge = 0").drop("_slice", "_edge")
 
-    def _sample_cuts(self, rows: DataFrame) -> tuple[Column, int]:
-        """About one position per lane, drawn from the hot rows, as a sorted array constant."""
+    def _sample_cuts(self, rows: DataFrame) -> list[str]:
+        """About one position per lane, drawn from the hot rows, in order and as JSON."""
         wanted = min(sum(self._hot.lanes_by_hash.values()), _MOST_CUTS)
         fraction = min(1.0, wanted / self._hot.estimated_rows)
         drawn = rows.where(self._hot.hold_row()).sample(fraction, seed=0)
-        cuts = drawn.agg(F.sort_array(F.collect_set(F.struct(*self._order))).alias("cuts"))
-        exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-        text, count = cuts.select(F.to_json("cuts", exact), F.size("cuts")).first()
-        return F.from_json(F.lit(text), cuts.schema["cuts"].dataType, exact), count
+        cuts = F.sort_array(F.collect_set(F.struct(*self._order)))
+        return drawn.agg(F.transform(cuts, lambda cut: F.to_json(cut, _WHOLE_TIMES))).first()[0]
 
-    def _slice_number(self) -> Column:
-        """For a hot row, the number of cut points at or before it, found by bisection."""
+    def _slice_number(self, rows: DataFrame) -> Column:
+        """For a hot row, the number of cuts at or before it, found by bisection."""
         position = F.struct(*self._order)
-        strides = [2**power for power in reversed(range(self._cut_count.bit_length()))]
+        list_type = rows.select(F.array(position)).schema[0].dataType
+        cuts = F.from_json(F.lit(f"[{','.join(self._cuts)}]"), list_type)
+        strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
 
         def advance(passed: Column, stride: Column) -> Column:
-            reached = F.try_element_at(self._cuts, passed + stride) <= position
+            reached = F.try_element_at(cuts, passed + stride) <= position
             return F.when(reached, passed + stride).otherwise(passed)
 
         passed_cuts = F.aggregate(F.lit(strides), F.lit(0), advance)
@@ -114,17 +115,25 @@ class Timeline:
 
     def _slice_edges(self, hot_rows: DataFrame, keys: Sequence[str], scan: _Scan) -> DataFrame:
         """The window's values just before (-1) and just after (1) every slice of a hot key."""
-        summaries = hot_rows.groupBy(*keys, "_slice", "_edge").agg(
-            *scan.summaries(F.struct(*self._order))
+        summaries = hot_rows.groupBy(*keys, "_slice").agg(
+            F.struct(*scan.summaries(F.struct(*self._order))).alias("_summary")
         )
-        blank_edges = (
-            summaries.select(*keys)
-            .distinct()
-            .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(self._cut_count))))
-            .withColumn("_edge", F.explode(F.lit([-1, 1])))
+        # Slices without a summary need edges too. Each summary brings those of the slices since
+        # the summary before it, and the last one also those of all later slices.
+        by_slice = Window.partitionBy(*keys).orderBy("_slice")
+        is_last = F.lead("_slice").over(by_slice).isNull()
+        covered = F.sequence(
+            F.lag("_slice", default=-1).over(by_slice) + 1,
+            F.when(is_last, len(self._cuts)).otherwise(F.col("_slice")),
         )
-        filled = scan.over(union_all(summaries, blank_edges), keys, ["_slice", "_edge"])
-        return filled.where("_edge != 0")
+        lined_up = (
+            summaries.withColumns({"_own_slice": F.col("_slice"), "_covered": covered})
+            .withColumn("_slice", F.explode("_covered"))
+            .withColumn("_edge", F.explode(F.lit([-1, 0, 1])))
+            .withColumn("_summary", F.expr("if(_slice = _own_slice AND _edge = 0, _summary, NULL)"))
+            .select(*keys, "_slice", "_edge", "_summary.*")
+        )
+        return scan.over(lined_up, keys, ["_slice", "_edge"]).where("_edge != 0")
 
 
 def as_of_join(
@@ -137,23 +146,22 @@ def as_of_join(
 ) -> DataFrame:
     """Give each row the columns of its key's latest event at or before the row's time.
 
-    With ``forward`` it is the earliest event at or after that time. Events must be unique per
-    key and time. Every row is kept; null keys and times match nothing. Both tables are merged
-    into one timeline, so the work is a sort and no pairs of rows and events are formed.
+    With ``forward`` it is the earliest event at or after that time. Of events at one instant, the
+    one with the greatest values wins. Every row is kept; null keys and times match nothing. Both
+    tables are merged into one timeline, so the work is one shuffle and no pairs are formed.
     """
-    attached = [name for name in events.columns if name not in keys]
+    attached = F.struct(*(name for name in events.columns if name not in keys))
 
-    def placed(table: DataFrame, time: str, turn: Column) -> DataFrame:
+    def placed(table: DataFrame, time: str) -> DataFrame:
         position = -since_epoch(F.col(time)) if forward else F.col(time)
-        return table.withColumns({"_position": position, "_turn": turn})
+        # Ordering by input partition last lets a cut fall between identical rows.
+        return table.withColumns({"_position": position, "_origin": F.spark_partition_id()})
 
-    # An event goes before the rows of its instant. Those take turns by input partition, which
-    # lets a cut fall between identical rows.
-    known = placed(events.dropna(subset=[*keys, event_time]), event_time, F.lit(-1))
+    known = placed(events.dropna(subset=[*keys, event_time]), event_time)
     merged = union_all(
-        placed(rows, row_time, F.spark_partition_id()),
-        known.select(*keys, "_position", "_turn", F.struct(*attached).alias("_event")),
+        placed(rows, row_time).withColumn("_is_row", F.lit(True)),
+        known.select(*keys, "_position", "_origin", attached.alias("_event")),
     )
-    timeline = Timeline(merged, keys, ["_position", "_turn"])
+    timeline = Timeline(merged, keys, ["_position", "_is_row", "_event", "_origin"])
     matched = timeline.annotate(merged, previous={"_event": F.col("_event")})
-    return matched.where("_turn >= 0").select(*rows.columns, "_event.*")
+    return matched.where("_is_row").select(*rows.columns, "_event.*")

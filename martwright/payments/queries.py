@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.payments import changes, copies, feed, health, reports, risk
+from martwright.payments import changes, copies, feed, health, reports, rings, velocity
 from martwright.schemas import PAYMENTS
 from martwright.sinks.catalog import CatalogTable
 from martwright.sources.tables import read_table
@@ -95,12 +95,12 @@ def affiliate_voucher_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def payment_velocity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every payment with its user's activity in the preceding hour."""
-    return risk.recent_activity(read_table(spark, sf_dir, "payments"))
+    return velocity.recent_activity(read_table(spark, sf_dir, "payments"))
 
 
 def shared_address_user_rings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rings of users connected through shared IP addresses, and their voucher use."""
-    return risk.address_rings(read_table(spark, sf_dir, "payments"))
+    return rings.address_rings(read_table(spark, sf_dir, "payments"))
 
 
 def _read_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
