@@ -1,12 +1,15 @@
 """Estimates from mergeable sketches: one scan, and only small summaries are shuffled."""
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from martwright.operators.rows import union_all
-from martwright.schemas import LONG, MONEY
+from martwright.schemas import DAY, LONG, MONEY, schema
+from martwright.sinks.merge_table import MergeTable
 
 # 2**14 registers give a standard error of 0.8% in at most 16 kB per day.
 _LOG2_REGISTERS = 14
@@ -15,33 +18,50 @@ _QUANTILE_SKETCH_SIZE = 8192
 # Keeps a frequent value's count within 0.03% of the rows.
 _TRACKED_VALUES = 10_000
 
+_PERIODS = {
+    "day_cards": "load_date = report_date",
+    "week_cards": "datediff(report_date, load_date) <= 6",
+    "month_cards": "report_date <= last_day(load_date)",
+}
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def daily_card_sketches(transactions: DataFrame) -> DataFrame:
-    """One HyperLogLog sketch of the transacting cards per load day."""
-    # The sketch would skip an empty card number, but not its hash.
-    sketch = F.hll_sketch_agg(F.xxhash64("card_num"), _LOG2_REGISTERS)
-    keyed = transactions.dropna(subset=["card_num", "load_date"])
-    return keyed.groupBy("load_date").agg(sketch.alias("sketch"))
+class DailyCardSketches:
+    """One stored HyperLogLog sketch of the transacting cards per load day.
 
+    Sketches merge like sets, so late and repeated transactions can be added at any time, and any
+    range of days is estimated without the transactions.
+    """
 
-def active_cards(sketches: DataFrame) -> DataFrame:
-    """Distinct cards per day, trailing week and month to date, from the daily sketches alone."""
-    day = F.col("load_date")
-    last_served = F.greatest(F.date_add(day, 6), F.last_day(day))
-    served = sketches.select("*", F.explode(F.sequence(day, last_served)).alias("report_date"))
-    periods = {
-        "day_cards": "load_date = report_date",
-        "week_cards": "datediff(report_date, load_date) <= 6",
-        "month_cards": "report_date <= last_day(load_date)",
-    }
-    estimates = (
-        F.expr(f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE {within})) AS {name}")
-        for name, within in periods.items()
-    )
-    reports = served.groupBy("report_date").agg(*estimates)
-    return reports.where("day_cards > 0").withColumnRenamed("report_date", "load_date")
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = MergeTable(spark, path, schema(load_date=DAY, sketch=BinaryType()), _by_day)
+
+    def add(self, transactions: DataFrame) -> None:
+        # The sketch would skip an empty card number, but not its hash.
+        sketch = F.hll_sketch_agg(F.xxhash64("card_num"), _LOG2_REGISTERS)
+        keyed = transactions.dropna(subset=["card_num", "load_date"])
+        self.table.merge_reduced(keyed.groupBy("load_date").agg(sketch.alias("sketch")))
+
+    def cards_between(self, first: date, last: date) -> int:
+        """The estimated distinct cards from the first load day through the last."""
+        days = self.table.read().where(F.col("load_date").between(first, last))
+        return days.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).first()[0]
+
+    def active_cards(self) -> DataFrame:
+        """The estimated distinct cards of each day, its trailing week and its month to date."""
+        day = F.col("load_date")
+        served_days = F.sequence(day, F.greatest(F.date_add(day, 6), F.last_day(day)))
+        served = self.table.read().withColumn("report_date", F.explode(served_days))
+        estimates = (
+            F.expr(f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE {within})) AS {name}")
+            for name, within in _PERIODS.items()
+        )
+        reports = served.groupBy("report_date").agg(*estimates)
+        return reports.where("day_cards > 0").withColumnRenamed("report_date", "load_date")
+
+
+def _by_day(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("load_date").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:

@@ -70,8 +70,9 @@ def card_rolling_spend(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_active_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct cards per day, week and month, from stored daily sketches."""
-    sketches = estimates.daily_card_sketches(read_table(spark, sf_dir, "card_transactions"))
-    return estimates.active_cards(Workspace(spark).keep(sketches))
+    sketches = estimates.DailyCardSketches(spark, Workspace(spark).path("card_sketches"))
+    sketches.add(read_table(spark, sf_dir, "card_transactions"))
+    return sketches.active_cards()
 
 
 def approx_amount_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@
 times around its clock changes. Subtracting and adding intervals does not.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -19,8 +19,12 @@ def time_literal(moment: datetime) -> Column:
 
 def days_literal(days: Iterable[date]) -> Column:
     """The days as one array constant."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"CAST(array({listed}) AS array<date>)")
+    return F.expr(f"CAST(array({_listed(days)}) AS array<date>)")
+
+
+def loaded_on(days: Collection[date]) -> Column:
+    """Whether a row's ``load_date`` is one of the days."""
+    return F.expr(f"load_date IN ({_listed(sorted(days))})" if days else "false")
 
 
 def days_between(first: date, last: date) -> list[date]:
@@ -50,3 +54,7 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 def since_epoch(moment: Column) -> Column:
     """The interval from the start of 1970 to the moment."""
     return moment - time_literal(datetime(1970, 1, 1))
+
+
+def _listed(days: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in days)

@@ -42,6 +42,10 @@ class Location:
         """Names of the folder's entries; none if the folder is absent."""
         return {entry.getPath().getName() for entry in self._entries()}
 
+    def any_entry(self) -> "Location | None":
+        """One of the folder's entries, or None if it has none."""
+        return next((self / entry.getPath().getName() for entry in self._entries()), None)
+
     def entry_count(self) -> int:
         return len(self._entries())
 

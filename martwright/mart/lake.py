@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.formats import COMMA_CSV, FileFormat
-from martwright.functions.dates import days_literal
+from martwright.functions.dates import loaded_on
 from martwright.schemas import DAY, MART, schema
 from martwright.sinks.partitions import PartitionedFiles
 
@@ -26,7 +26,7 @@ class MartLake:
 
     def replace_days(self, mart: DataFrame, days: Collection[date]) -> None:
         """Make the days hold exactly their rows of the mart, even none, and touch no other day."""
-        of_days = mart.where(F.array_contains(days_literal(days), F.col("load_date")))
+        of_days = mart.where(loaded_on(days))
         self._files.replace(of_days.withColumn("partition_date", F.col("load_date")), days)
 
     def append(self, mart: DataFrame) -> None:

@@ -51,6 +51,7 @@ class MergeTable:
     ):
         self._root = Location(spark, path)
         self._commits = self._root / "_commits"
+        self._version = self._commits.entry_count()
         self._schema = schema
         self._reduce = reduce
         self._format = file_format
@@ -109,7 +110,7 @@ class MergeTable:
         commit = _Commit(last.version + 1, kept | {made.name: layer.size()}, merged_batch)
         draft = layer / "_commit"
         draft.create_text(json.dumps(asdict(commit)))
-        draft.move_to(self._commits / f"{commit.version}.json")
+        draft.move_to(self._commit_file(commit.version))
 
         self._own_layers[made.name] = made
         for name in self._own_layers.keys() - last.layers.keys() - commit.layers.keys():
@@ -126,10 +127,14 @@ class MergeTable:
         return settled
 
     def _last_commit(self) -> _Commit:
-        version = self._commits.entry_count()
-        if not version:
+        while self._commit_file(self._version + 1).exists():
+            self._version += 1
+        if not self._version:
             return _Commit()
-        return _Commit(**json.loads((self._commits / f"{version}.json").read_text()))
+        return _Commit(**json.loads(self._commit_file(self._version).read_text()))
+
+    def _commit_file(self, version: int) -> Location:
+        return self._commits / f"{version}.json"
 
     def _read(self, layers: list[str]) -> DataFrame:
         folders = [(self._root / name).path for name in layers]

@@ -1,6 +1,7 @@
 """Folders of files that are partitioned by one column and replaced partition by partition."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from martwright.formats import PARQUET, FileFormat
 from martwright.locations import Location
 
+Key = TypeVar("Key")
+
 
 def arranged(
     rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()
@@ -33,9 +36,17 @@ def in_sorted_ranges(rows: DataFrame, order: Sequence[str], ranges: int | None =
     return ranged.sortWithinPartitions(*order)
 
 
-def overwriting_partitions(writer: DataFrameWriter) -> DataFrameWriter:
-    """Make a writer replace the partitions that get rows and leave all others alone."""
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def overwrite_partitions(
+    writer: DataFrameWriter, root: Location, watched: Mapping[Key, Location]
+) -> set[Key]:
+    """Replace the partitions that get rows; return the watched folders that got none.
+
+    Spark does not say which partitions it wrote, but file names are unique to a write, so one
+    old file per folder tells whether the folder was replaced.
+    """
+    old_files = {key: folder.any_entry() for key, folder in watched.items()}
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(root.path)
+    return {key for key, file in old_files.items() if file is None or file.exists()}
 
 
 class PartitionedFiles:
@@ -75,15 +86,12 @@ class PartitionedFiles:
     def replace(self, rows: DataFrame, requested: Iterable, create_empty: bool = False) -> None:
         """Replace the partitions that get rows, and empty the requested ones that get none.
 
-        Spark leaves a partition alone if no row goes to it. Such a partition still has its old
-        file names after the write and is then overwritten with an empty table. If it never had
-        files, it is only created with ``create_empty``.
+        Spark leaves a partition alone if no row goes to it, so it is then overwritten with an
+        empty table. If it never had files, it is only created with ``create_empty``.
         """
-        requested, present = set(map(str, requested)), self.values()
-        before = {name: self._folder(name).names() for name in requested & present}
-        overwriting_partitions(self._writer(rows)).save(self._root.path)
-
-        unwritten = {name for name, files in before.items() if self._folder(name).names() == files}
+        requested = set(map(str, requested))
+        existing = {name: self._folder(name) for name in requested & self.values()}
+        unwritten = overwrite_partitions(self._writer(rows), self._root, existing)
         if create_empty:
             unwritten |= requested - self.values()
         for name in sorted(unwritten):

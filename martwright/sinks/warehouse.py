@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.functions.dates import days_literal, year_month
+from martwright.formats import PARQUET
+from martwright.functions.dates import loaded_on, year_month
 from martwright.locations import Location
 from martwright.schemas import INT, schema
 from martwright.sinks.catalog import CatalogTable
-from martwright.sinks.partitions import arranged, overwriting_partitions
+from martwright.sinks.partitions import arranged, overwrite_partitions
 
 _PARTITIONS = ("year_month", "load_date")
 
@@ -44,19 +45,14 @@ class DailyTable:
         unseen = sorted(set(days) - self.published_days())
         if not unseen:
             return []
+        new_rows = rows.where(loaded_on(unseen)).to(self._columns)
+        dated = new_rows.withColumn("year_month", year_month(F.col("load_date")))
+        writer = PARQUET.writer(arranged(dated, _PARTITIONS, self._sort_by))
         root = Location(self._table.spark, self._table.location())
-        leftovers = {day: folder.names() for day, folder in _day_folders(root, unseen).items()}
+        leftovers = _day_folders(root, unseen)
+        stale = overwrite_partitions(writer.partitionBy(*_PARTITIONS), root, leftovers)
 
-        new_rows = rows.where(F.array_contains(days_literal(unseen), F.col("load_date")))
-        dated = new_rows.to(self._columns).withColumn("year_month", year_month(F.col("load_date")))
-        writer = arranged(dated, _PARTITIONS, self._sort_by).write.partitionBy(*_PARTITIONS)
-        overwriting_partitions(writer).parquet(root.path)
-
-        written = [
-            day
-            for day, folder in _day_folders(root, unseen).items()
-            if day not in leftovers or folder.names() != leftovers[day]
-        ]
+        written = sorted(_day_folders(root, unseen).keys() - stale)
         if written:
             added = " ".join(f"PARTITION (year_month={d:%Y%m}, load_date='{d}')" for d in written)
             self._table.spark.sql(f"ALTER TABLE {self._table.identifier} ADD {added}")

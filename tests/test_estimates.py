@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def test_hot_keys_include_all_large_values_and_no_small_ones(spark, folder):
             assert abs(count - exact[value]) <= max(0.002 * len(rows), 1)
 
 
-def test_the_bounds_hold_once_the_sketches_overflow(spark):
+def test_the_bounds_hold_once_the_sketches_overflow(spark, tmp_path):
     rows = 1_000_000
     transactions = spark.range(rows).selectExpr(
         "DATE '2024-07-01' AS load_date",
@@ -61,8 +62,12 @@ def test_the_bounds_hold_once_the_sketches_overflow(spark):
         "CASE WHEN id % 100 = 0 THEN 'hot' WHEN id % 250 = 1 THEN 'warm' "
         "ELSE CAST(id AS string) END AS card_num",
     )
-    active = estimates.active_cards(estimates.daily_card_sketches(transactions)).first()
-    assert active.day_cards == pytest.approx(0.986 * rows, rel=0.05)
+    sketches = estimates.DailyCardSketches(spark, str(tmp_path))
+    sketches.add(transactions.where("amount < 7000"))
+    sketches.add(transactions.where("amount > 3000"))
+    july, august = date(2024, 7, 1), date(2024, 8, 1)
+    assert sketches.cards_between(july, august) == pytest.approx(0.986 * rows, rel=0.05)
+    assert sketches.cards_between(august, august) == 0
     quantiles = estimates.amount_quantiles(transactions).select("p50", "p90", "p99").first()
     assert list(map(float, quantiles)) == pytest.approx([5_000, 9_000, 9_900], abs=20)
     frequent = estimates.frequent_values({"cards": transactions.select("card_num")})
