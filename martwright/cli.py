@@ -22,7 +22,7 @@ from martwright.mart.lake import MartLake
 from martwright.monitoring.run_log import RunLog
 from martwright.monitoring.table import refresh_monitoring_table
 from martwright.payments.changes import PaymentReplica
-from martwright.payments.copies import extract_to_lake
+from martwright.payments.copies import extract_to_lake, read_lake_copy
 from martwright.payments.feed import StagingTable, feed_quarantine
 from martwright.plans import mart_loads, sql_models
 from martwright.plans.raw_layer import load_raw_layer
@@ -52,6 +52,7 @@ _OPTION_HELP = {
     "table": "catalog table, as database.table",
     "quarantine": "folder for refused input",
     "checkpoint": "folder for the stream's progress",
+    "snapshot": "on the first run, the extracted payments as they were before all changes",
     "keep_running": "look for input every minute instead of ending when it is done",
     "jdbc_properties": "JSON file of connection properties, such as user and password",
     "variables": "JSON array with one object of variables per run",
@@ -149,11 +150,20 @@ def load_payments(
 
 
 @command
-def replicate(spark, changes: str, replica: str, checkpoint: str, keep_running: bool = False):
+def replicate(
+    spark,
+    changes: str,
+    replica: str,
+    checkpoint: str,
+    snapshot: str = "",
+    keep_running: bool = False,
+):
     """Apply the new Parquet files of change messages to the payment replica."""
+    target = PaymentReplica(spark, replica)
+    if snapshot:
+        target.load_snapshot(read_lake_copy(spark, snapshot))
     messages = file_stream(spark, changes, PAYMENT_CHANGES)
-    run = _stream_run(checkpoint, keep_running)
-    replicate_changes(messages, PaymentReplica(spark, replica), run).awaitTermination()
+    replicate_changes(messages, target, _stream_run(checkpoint, keep_running)).awaitTermination()
 
 
 @command

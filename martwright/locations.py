@@ -10,6 +10,11 @@ def java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
 
 
+def allows_unicode_names(spark: SparkSession) -> bool:
+    """Whether file names may go beyond ASCII, which under the POSIX locale they may not."""
+    return java_class(spark, "java.lang.System").getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 

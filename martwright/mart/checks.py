@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.mart.build import CARD_AND_DAY, HASH_AND_DAY, ORDER_COLUMNS
 from martwright.operators.ranking import top_rows
 from martwright.operators.rows import repeat_rows
-from martwright.operators.skew import splittable_join, with_group_aggregates
+from martwright.operators.skew import salted_join, splittable_join, with_group_aggregates
 from martwright.schemas import MART
 from martwright.sources.card_extracts import CardExtracts
 
@@ -76,7 +76,7 @@ def orders_without_amount(extracts: CardExtracts) -> DataFrame:
         .groupBy(*HASH_AND_DAY, *match_columns)
         .agg(F.expr("sum(status_rows * unpriced_rows) AS match_rows"))
     )
-    joined = splittable_join(_dated(extracts.orders), matches, HASH_AND_DAY, "left")
+    joined = salted_join(_dated(extracts.orders), matches, HASH_AND_DAY, "left")
     columns = ["load_date", *ORDER_COLUMNS, *match_columns]
     counted = joined.selectExpr(*columns, "coalesce(match_rows, 1) AS copies")
     return repeat_rows(counted, "copies").select(*columns)

@@ -1,20 +1,20 @@
 """The monitoring table: the run log with reruns of equal count collapsed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.locations import allows_unicode_names
 from martwright.monitoring.run_log import RunLog
 from martwright.sinks.catalog import CatalogTable
 from martwright.sinks.partitions import in_sorted_ranges
 
 RUN_KEY = ("datamart_name", "load_date", "total_rows")
 
-# A partition folder cannot be named for these marts: Spark reads the first two back as null, and
-# a long name overflows a folder name once it is escaped. Their rows go to the null partition and
-# keep the name in a column, from which the view restores it.
-_UNFIT_FOR_A_FOLDER = (
-    "datamart_name IN ('', '__HIVE_DEFAULT_PARTITION__') OR octet_length(datamart_name) > 80"
-)
+# Escaping can triple a name, and a folder name has at most 255 bytes.
+_LONGEST_NAME_BYTES = 80
+
+# A mart whose name is unfit for a folder goes to the null partition and keeps its name in a
+# column. The view restores it, and both branches still prune partitions.
 _VIEW = """
     SELECT datamart_name, load_date, total_rows, created_at
     FROM {table} WHERE datamart_name IS NOT NULL
@@ -31,13 +31,18 @@ def collapse_reruns(log: DataFrame) -> DataFrame:
 
 def refresh_monitoring_table(log: RunLog, target: CatalogTable) -> None:
     """Rebuild the whole table from the log; if that fails, the old table stays readable."""
+    unfit, name = _unfit_for_a_folder(target.spark), F.col("datamart_name")
     runs = collapse_reruns(log.read()).withColumns(
-        {
-            "unfit_name": F.expr(f"if({_UNFIT_FOR_A_FOLDER}, datamart_name, NULL)"),
-            "datamart_name": F.expr(f"if({_UNFIT_FOR_A_FOLDER}, NULL, datamart_name)"),
-        }
+        {"unfit_name": F.when(unfit, name), "datamart_name": F.when(~unfit, name)}
     )
     # Ranges share the many small partitions among all cores, and split a large one by time.
     cores = runs.sparkSession.sparkContext.defaultParallelism
     laid_out = in_sorted_ranges(runs, ["datamart_name", "created_at"], cores)
     target.rebuild(laid_out, partition_by=["datamart_name"], view=_VIEW)
+
+
+def _unfit_for_a_folder(spark: SparkSession) -> Column:
+    name, size = F.col("datamart_name"), F.octet_length("datamart_name")
+    read_back_as_null = name.isin("", "__HIVE_DEFAULT_PARTITION__")
+    unfit = read_back_as_null | (size > _LONGEST_NAME_BYTES)
+    return unfit if allows_unicode_names(spark) else unfit | (size > F.length(name))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import rows_per_task, splittable_join
+from martwright.operators.skew import rows_per_task, salted_join, splittable_join
 from martwright.workspace import Workspace, materialize
 
 _LINKS_PER_TASK = 50_000
@@ -45,15 +45,15 @@ def groups_sharing(
 ) -> DataFrame:
     """Group members that are connected through common values of the ``shared`` column.
 
-    ``pairs`` holds distinct pairs. A value with over ``most_sharers`` members connects nobody.
-    Returns ``(member, component)`` for members of groups of two or more. A value's members are
-    linked to its smallest member only, so there are fewer links than pairs.
+    ``pairs`` is a stored table of distinct pairs. A value with over ``most_sharers`` members
+    connects nobody. Returns ``(member, component)`` for members of groups of two or more. A value's
+    members are linked to its smallest member only, so there are fewer links than pairs.
     """
     pairs = pairs.select(member, shared).dropna()
     sharers = F.col("sharers")
     connects = sharers >= 2 if most_sharers is None else sharers.between(2, most_sharers)
     hubs = pairs.groupBy(shared).agg(F.min(member).alias("b"), F.count("*").alias("sharers"))
-    spokes = splittable_join(pairs, hubs.where(connects), [shared]).withColumnRenamed(member, "a")
+    spokes = salted_join(pairs, hubs.where(connects), [shared]).withColumnRenamed(member, "a")
     return connected_components(spokes).withColumnRenamed("node", member)
 
 

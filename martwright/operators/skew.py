@@ -90,17 +90,21 @@ def splittable_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join stored rows to a lookup with few rows per key, spreading hot keys over many tasks.
+    """Join rows to a lookup with few rows per key, spreading hot keys over many tasks.
 
     Only the lookup rows of hot keys are replicated, in proportion to the key's size, which adds a
-    few rows per shuffle partition. Finding those keys scans ``rows`` once more, so for derived
-    rows ``splittable_join`` is cheaper.
+    few rows per shuffle partition. Finding those keys scans ``rows`` once more, or else ``like``,
+    a cheaper table with the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched lookup rows")
-    hot = HotKeys.find(rows, keys)
+    hot = HotKeys.find(rows if like is None else like, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
     # The partition id separates identical rows, and a retried task computes the same salt.
@@ -135,10 +139,12 @@ def with_group_aggregates(
     per_key = F.broadcast(_per_group(hot_rows, keys, aggregates))
     joined = hot_rows.withColumn("_group", F.struct(*keys)).join(per_key, "_group")
     for column, of_subgroup in subgroups.items():
-        joined = splittable_join(
-            joined.withColumn("_group", F.struct(*keys, column)),
+        subgroup = F.struct(*keys, column)
+        joined = salted_join(
+            joined.withColumn("_group", subgroup),
             _per_group(hot_rows, [*keys, column], of_subgroup),
             ["_group"],
+            like=hot_rows.withColumn("_group", subgroup),
         )
     return ordinary.unionByName(joined.drop("_group"))
 

@@ -50,7 +50,7 @@ def message_quarantine(spark: SparkSession, path: str) -> PartitionedFiles:
 
 
 def decode_messages(
-    messages: DataFrame, quarantine: PartitionedFiles, workspace: Workspace, batch_id: int = 0
+    messages: DataFrame, quarantine: PartitionedFiles, workspace: Workspace, batch_id: int
 ) -> DataFrame:
     """Parse a batch once, quarantine what does not count, and return the stored changes."""
     refused_text = F.expr("if(reason IS NULL, NULL, message)")

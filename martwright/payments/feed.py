@@ -103,7 +103,7 @@ def screen_records(records: DataFrame, staged: DataFrame, buckets: int | None =
 
 
 def load_feed(
-    feed: DataFrame, staging: StagingTable, quarantine: PartitionedFiles, batch_id: int = 0
+    feed: DataFrame, staging: StagingTable, quarantine: PartitionedFiles, batch_id: int
 ) -> None:
     """Insert the batch's new, valid records and quarantine all others with their reason.
 
@@ -112,12 +112,10 @@ def load_feed(
     """
     with Workspace(feed.sparkSession) as scratch:
         records = scratch.keep(parse_feed(feed))
+        screened = screen_records(records, staging.read(), staging.buckets)
         # Stored, so that both writers act on one decision made before the table changes.
-        screened = scratch.keep(
-            screen_records(records, staging.read(), staging.buckets).withColumn(
-                "payload", F.expr("if(reason IS NULL, NULL, payload)")
-            )
-        )
+        refused_payload = F.expr("if(reason IS NULL, NULL, payload)")
+        screened = scratch.keep(screened.withColumn("payload", refused_payload))
         run_together(
             feed.sparkSession,
             partial(quarantine_refused, screened, quarantine, batch_id),
@@ -125,9 +123,7 @@ def load_feed(
         )
 
 
-def quarantine_refused(
-    screened: DataFrame, quarantine: PartitionedFiles, batch_id: int = 0
-) -> None:
+def quarantine_refused(screened: DataFrame, quarantine: PartitionedFiles, batch_id: int) -> None:
     refused = screened.where("reason IS NOT NULL").withColumn("batch_id", F.lit(batch_id))
     quarantine.replace(refused, [batch_id])
 

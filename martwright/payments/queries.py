@@ -15,7 +15,7 @@ def payment_staging_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     staging = feed.StagingTable(CatalogTable.in_workspace(work, "stage", "payments"))
     staging.append(read_table(spark, sf_dir, "payments"))
     quarantine = feed.feed_quarantine(spark, work.path("quarantine"))
-    feed.load_feed(read_table(spark, sf_dir, "payment_feed"), staging, quarantine)
+    feed.load_feed(read_table(spark, sf_dir, "payment_feed"), staging, quarantine, batch_id=0)
     return staging.read().select(*PAYMENTS.names)
 
 
@@ -25,7 +25,7 @@ def payment_staging_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     records = work.keep(feed.parse_feed(read_table(spark, sf_dir, "payment_feed")))
     screened = feed.screen_records(records, read_table(spark, sf_dir, "payments"))
     quarantine = feed.feed_quarantine(spark, work.path("quarantine"))
-    feed.quarantine_refused(screened, quarantine)
+    feed.quarantine_refused(screened, quarantine, batch_id=0)
     return quarantine.read().select("arrival_seq", "transaction_id", "reason")
 
 
@@ -50,7 +50,8 @@ def payment_changes_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The change messages as typed rows, with undecodable ones set aside."""
     work = Workspace(spark)
     quarantine = changes.message_quarantine(spark, work.path("quarantine"))
-    return changes.decode_messages(read_table(spark, sf_dir, "payment_changes"), quarantine, work)
+    messages = read_table(spark, sf_dir, "payment_changes")
+    return changes.decode_messages(messages, quarantine, work, batch_id=0)
 
 
 def payment_changes_merge(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.rules import used_voucher
 from martwright.operators.components import groups_sharing
+from martwright.workspace import materialize
 
 
 def address_rings(payments: DataFrame, most_users_per_address: int = 20) -> DataFrame:
@@ -12,7 +13,7 @@ def address_rings(payments: DataFrame, most_users_per_address: int = 20) -> Data
 
     An address with more users than the limit is taken for a gateway and connects nobody.
     """
-    addresses = payments.select("user_id", "ip_address").distinct()
+    addresses = materialize(payments.select("user_id", "ip_address").distinct())
     members = groups_sharing(addresses, "user_id", "ip_address", most_users_per_address)
     per_user = payments.groupBy("user_id").agg(
         F.count("*").alias("payments"), F.count_if(used_voucher()).alias("vouchers")

@@ -17,6 +17,13 @@ from pyspark.sql.types import StructType
 
 from martwright.schemas import SOURCE_TABLES
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+SKEW_AT_SMALL_SCALE = NO_BROADCAST | {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+}
+
 
 def arrow_table(schema: StructType, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows given as tuples, or as dicts whose missing columns are null."""

@@ -7,9 +7,14 @@ import pytest
 
 from martwright import cli
 from martwright.mart.lake import MartLake
+from martwright.payments.changes import PaymentReplica
+from martwright.schemas import PAYMENT_CHANGES, PAYMENTS
+from martwright.sources.card_extracts import LAYOUTS
 from martwright.sources.database import embedded_database
 from martwright.workspace import Workspace
-from tests.support import bag
+from tests.card_rows import DAY_1, land, mart_row
+from tests.payment_rows import change
+from tests.support import bag, table
 
 
 @pytest.fixture
@@ -55,6 +60,44 @@ def test_from_a_generated_feed_to_a_sql_model(spark, tmp_path, run):
     assert spark.table("cli.counted").first().payments == 15
 
 
+def test_plain_files_are_validated_ingested_and_backfilled(spark, tmp_path, run):
+    land(tmp_path / "in", DAY_1, ["01", "02"])
+    run("validate-extracts --landing ~/in --output ~/report")
+    assert bag(spark.read.parquet(f"{tmp_path}/report"), "accepted_lines") == bag([(2,)] * 3)
+    run("ingest-extracts --landing ~/in --target ~/typed --quarantine ~/damaged")
+    assert spark.read.parquet(f"{tmp_path}/typed/transactions").count() == 2
+
+    orders, statuses, transactions = (f"~/in/{layout.file_name(DAY_1)}" for layout in LAYOUTS)
+    files = f"--orders {orders} --statuses {statuses} --transactions {transactions}"
+    run(f"backfill --first 2024-07-01 --last 2024-08-01 {files} --lake ~/lake")
+    expected = [mart_row(DAY_1, "01"), mart_row(DAY_1, "02")]
+    assert bag(MartLake(spark, f"{tmp_path}/lake").read()) == bag(expected)
+
+
+def test_payments_are_extracted_and_their_changes_replicated(spark, tmp_path, run):
+    database = embedded_database(Workspace(spark))
+    keyed = {"createTableColumnTypes": "transaction_id VARCHAR(255)"}
+    payments = table(spark, PAYMENTS, [{"transaction_id": "a"}])
+    payments.write.jdbc(database.url, "paid", properties=keyed)
+    (tmp_path / "jdbc.json").write_text('{"fetchsize": "5"}')
+    source = f"--url '{database.url}' --jdbc-table paid --jdbc-properties ~/jdbc.json"
+    run(f"extract-payments {source} --target ~/copy")
+
+    table(spark, PAYMENT_CHANGES, [change(1, "c", 1, "b")]).write.parquet(f"{tmp_path}/changes")
+    run("replicate --changes ~/changes --replica ~/replica --checkpoint ~/run --snapshot ~/copy")
+    replica = PaymentReplica(spark, f"{tmp_path}/replica")
+    assert bag(replica.read(), "transaction_id") == bag([("a",), ("b",)])
+
+
+def test_the_raw_layer_is_loaded_even_if_no_url_answers(spark, tmp_path, run):
+    (tmp_path / "urls.txt").write_text("not a url\n\n")
+    run("land-api --urls ~/urls.txt --documents ~/documents --output ~/report")
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert bag(report, "url", "response_id", "failed_responses") == bag([("not a url", None, 1)])
+    run("load-raw --table cli.series --people ~/people")
+    assert spark.table("cli.series").count() == 5_000
+
+
 def test_a_named_query_is_shown_or_stored(spark, tmp_path, sample_folder, run):
     assert "has_transactions" in run(f"query --name landing_calendar --data {sample_folder}")
     run(f"query --name landing_calendar --data {sample_folder} --output ~/calendar")

@@ -4,6 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.functions.rules import ISSUED, NOT_ISSUED
 from martwright.mart.build import build_mart
@@ -11,9 +12,10 @@ from martwright.mart.checks import key_uniqueness
 from martwright.schemas import CARD_ORDERS, CARD_STATUSES, CARD_TRANSACTIONS
 from martwright.sources.card_extracts import CardExtracts
 from martwright.sources.tables import read_card_tables
+from martwright.workspace import materialize
 from tests.awkward_data import DAYS, md5
 from tests.card_rows import DAY_1, DAY_2, ORDERED_AT
-from tests.support import bag, final_plan, table
+from tests.support import SKEW_AT_SMALL_SCALE, bag, final_plan, settings, table
 
 TEN, ELEVEN = datetime(2024, 7, 3, 10), datetime(2024, 7, 3, 11)
 
@@ -74,6 +76,18 @@ def test_copies_on_all_three_sides_are_never_multiplied(spark):
     assert key_uniqueness(copied).first().total_rows == 10**15
 
 
+def test_the_joins_of_a_card_with_most_statuses_and_orders_are_split(spark):
+    single = one_card(spark, [("20", TEN)], [ISSUED])
+    numbers = spark.range(0, 100_000, numPartitions=8).withColumn("load_date", F.lit(DAY_1))
+    orders = numbers.selectExpr("load_date", "md5('01') AS card_num_md5", "md5(string(id)) AS url")
+    statuses = numbers.selectExpr("load_date", "'01' AS card_num", "md5('0' || id) AS card_num_md5")
+    busy = CardExtracts(orders.to(CARD_ORDERS), statuses.to(CARD_STATUSES), single.transactions)
+    with settings(spark, SKEW_AT_SMALL_SCALE):
+        stored = CardExtracts(*map(materialize, busy))
+        plan = final_plan(build_mart(stored).groupBy().count())
+    assert plan.count("SortMergeJoin(skew=true)") == 2
+
+
 def test_a_date_range_reaches_all_three_scans_and_nothing_leaves_the_jvm(spark, sample_folder):
     mart = build_mart(read_card_tables(spark, sample_folder).loaded_between(DAY_1, DAY_2))
     plan = final_plan(mart)

@@ -16,10 +16,9 @@ from martwright.operators.sessions import event_spans, merge_spans
 from martwright.operators.skew import HotKeys, salted_join, splittable_join, with_group_aggregates
 from martwright.operators.timeline import Timeline, as_of_join
 from martwright.schemas import LONG, schema
-from tests.support import bag, final_plan, settings, table
+from tests.support import NO_BROADCAST, SKEW_AT_SMALL_SCALE, bag, final_plan, settings, table
 
 START = datetime(2024, 7, 1)
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 NO_MERGING = NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
@@ -130,13 +129,8 @@ def test_salted_join_spreads_a_hot_key_and_refuses_outer_joins(spark, lopsided):
 
 
 def test_adaptive_execution_splits_a_splittable_join_but_not_a_plain_one(spark, lopsided):
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-    }
     sizes = lopsided.groupBy("key").count()
-    with settings(spark, NO_BROADCAST | small_partitions):
+    with settings(spark, SKEW_AT_SMALL_SCALE):
         assert "skew=true" not in final_plan(lopsided.join(sizes, "key").agg(F.sum("id")))
         assert "skew=true" in final_plan(splittable_join(lopsided, sizes, ["key"]).agg(F.sum("id")))
 

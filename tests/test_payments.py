@@ -15,7 +15,7 @@ from martwright.sources.broker import broker_messages
 from martwright.sources.tables import read_table
 from martwright.workspace import Workspace
 from tests.payment_rows import change, record
-from tests.support import bag, final_plan, settings, stopping_at, table
+from tests.support import NO_BROADCAST, bag, final_plan, settings, stopping_at, table
 
 OFFERED = [
     record(1, "staged", amount=1),
@@ -51,9 +51,9 @@ def test_the_first_valid_record_wins_whatever_stops_and_reruns(spark, tmp_path,
     offered = table(spark, PAYMENT_FEED, OFFERED)
     quarantine = feed.feed_quarantine(spark, str(tmp_path))
     with stopping_at(*stop):
-        feed.load_feed(offered, staging, quarantine)
+        feed.load_feed(offered, staging, quarantine, batch_id=7)
     for _ in range(2):
-        feed.load_feed(offered, staging, quarantine)
+        feed.load_feed(offered, staging, quarantine, batch_id=7)
         amounts = bag(staging.read(), "transaction_id", "amount")
         assert amounts == bag([("staged", 99), ("new", 2), ("second try", 8)])
         assert bag(quarantine.read(), "arrival_seq", "reason", "payload") == bag(
@@ -63,7 +63,7 @@ def test_the_first_valid_record_wins_whatever_stops_and_reruns(spark, tmp_path,
 
 def test_checking_a_batch_reads_the_staging_table_by_bucket(spark, staging):
     records = feed.parse_feed(table(spark, PAYMENT_FEED, OFFERED))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, NO_BROADCAST):
         plan = final_plan(feed.screen_records(records, staging.read(), staging.buckets))
     assert "Bucketed: true" in plan
     assert "ReadSchema: struct<transaction_id:string,arrival_seq:bigint>" in plan
@@ -99,7 +99,7 @@ def test_undecodable_messages_are_quarantined_with_their_reason(spark, tmp_path)
     ]
     quarantine = changes.message_quarantine(spark, str(tmp_path))
     batch = table(spark, PAYMENT_CHANGES, messages)
-    decoded = changes.decode_messages(batch, quarantine, Workspace(spark))
+    decoded = changes.decode_messages(batch, quarantine, Workspace(spark), batch_id=7)
     assert bag(decoded, "message_id", "amount", "city") == bag([(1, None, "kept")])
     reasons = ["unknown_op", "bad_seq", "null_key", "malformed"]
     expected = zip((message["message"] for message in messages[1:5]), reasons, strict=True)
