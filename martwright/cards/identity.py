@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.components import groups_sharing
+from martwright.operators.lookup import rows_with_keys
 from martwright.operators.rows import union_all
-from martwright.operators.skew import salted_join, with_group_aggregates
+from martwright.operators.skew import with_group_aggregates
 from martwright.sources.card_extracts import CardExtracts
 from martwright.workspace import materialize
 
-_MOST_HASHES_IN_A_FILTER = 100
-
 
 def trace_card(extracts: CardExtracts, card_num: str) -> DataFrame:
     """Every row about one card number, including the orders under the hashes stored with it."""
     is_the_card = F.col("card_num") == card_num
     statuses = extracts.statuses.where(is_the_card)
-    orders = _orders_of(extracts.orders, statuses.select("card_num_md5").dropna().distinct())
+    orders = rows_with_keys(extracts.orders, statuses, "card_num_md5")
     found = CardExtracts(orders, statuses, extracts.transactions.where(is_the_card))
     events = union_all(
         *(
@@ -29,14 +28,6 @@ def trace_card(extracts: CardExtracts, card_num: str) -> DataFrame:
     )
 
 
-def _orders_of(orders: DataFrame, hashes: DataFrame) -> DataFrame:
-    """A few hashes become a filter that reaches the scan; more of them are joined."""
-    listed = [row.card_num_md5 for row in hashes.take(_MOST_HASHES_IN_A_FILTER + 1)]
-    if len(listed) > _MOST_HASHES_IN_A_FILTER:
-        return salted_join(orders, hashes, ["card_num_md5"], "left_semi")
-    return orders.where(F.col("card_num_md5").isin(listed))
-
-
 def cookie_groups(orders: DataFrame) -> DataFrame:
     """Each ordered card's group of cards linked through shared cookies, however long the chain."""
     hashed = orders.select("card_num_md5", "cookie").dropna(subset="card_num_md5")

@@ -1,0 +1,32 @@
+"""Looking up a batch's keys in a large stored table.
+
+A join scans the whole table. The keys of a small batch become a filter instead, with which the
+scan skips buckets and row groups.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from martwright.operators.skew import splittable_join
+
+_MOST_VALUES_IN_A_FILTER = 200
+
+
+def narrowed_for(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose ``key`` occurs in the batch, to be joined with it next."""
+    listed = _key_filter(batch, key)
+    return rows if listed is None else rows.where(listed)
+
+
+def rows_with_keys(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows whose ``key`` occurs in the batch."""
+    keys = batch.select(key).distinct()
+    listed = _key_filter(keys, key)
+    return splittable_join(rows, keys, [key], "semi") if listed is None else rows.where(listed)
+
+
+def _key_filter(batch: DataFrame, key: str) -> Column | None:
+    listed = batch.select(key).dropna().take(_MOST_VALUES_IN_A_FILTER + 1)
+    if len(listed) > _MOST_VALUES_IN_A_FILTER:
+        return None
+    return F.col(key).isin({value for (value,) in listed})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.json_columns import with_json_object
+from martwright.operators.lookup import narrowed_for
 from martwright.operators.rows import union_all, with_computed
 from martwright.operators.skew import salted_join
 from martwright.payments.records import record_schema, typed_payment
@@ -45,7 +46,8 @@ class StagingTable:
     def __init__(self, table: CatalogTable, buckets: int | None = None):
         self._table = table
         wanted = buckets or table.spark.sparkContext.defaultParallelism
-        table.create(STAGED, layout=f"CLUSTERED BY (transaction_id) INTO {wanted:d} BUCKETS")
+        by_id = f"CLUSTERED BY (transaction_id) SORTED BY (transaction_id) INTO {wanted:d} BUCKETS"
+        table.create(STAGED, layout=by_id)
         self.buckets = int(table.details()["Num Buckets"])
 
     def read(self) -> DataFrame:
@@ -112,7 +114,8 @@ def load_feed(
     """
     with Workspace(feed.sparkSession) as scratch:
         records = scratch.keep(parse_feed(feed))
-        screened = screen_records(records, staging.read(), staging.buckets)
+        staged = narrowed_for(staging.read(), records, "transaction_id")
+        screened = screen_records(records, staged, staging.buckets)
         # Stored, so that both writers act on one decision made before the table changes.
         refused_payload = F.expr("if(reason IS NULL, NULL, payload)")
         screened = scratch.keep(screened.withColumn("payload", refused_payload))

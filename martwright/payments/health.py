@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import hour_start, seconds_between
+from martwright.operators.lookup import rows_with_keys
 from martwright.operators.ranking import latest_rows
 from martwright.operators.rows import union_all
 from martwright.operators.timeline import Timeline
@@ -36,10 +37,9 @@ def change_gaps(messages: DataFrame, snapshot: DataFrame) -> DataFrame:
     """
     columns = ("transaction_id", "seq", "message_id", "op", "amount", "amount_before")
     changes = materialize(parse_messages(messages).where("reason IS NULL").select(*columns))
-    changed_ids = changes.select("transaction_id").distinct()
     # A snapshot row has neither seq nor op, so it comes first and leaves its payment live.
     history = union_all(
-        snapshot.select("transaction_id", "amount").join(changed_ids, "transaction_id", "semi"),
+        rows_with_keys(snapshot.select("transaction_id", "amount"), changes, "transaction_id"),
         latest_rows(changes, ["transaction_id", "seq"], ["message_id"]),
     )
     left_behind = F.expr("struct(NOT op <=> 'd' AS live, amount)")

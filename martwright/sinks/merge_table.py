@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from martwright.formats import PARQUET, FileFormat
 from martwright.locations import Location
+from martwright.operators.lookup import rows_with_keys
 from martwright.workspace import Workspace
 
 SMALL_LAYER_BYTES = 128 * 2**20
@@ -58,11 +59,12 @@ class MergeTable:
         self._small_layer_bytes = small_layer_bytes
         self._own_layers: dict[str, Workspace] = {}
 
-    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows; ``restrict`` may select whole keys before they are reduced."""
-        layers = list(self._last_commit().layers)
-        rows = restrict(self._read(layers)) if restrict else self._read(layers)
-        return self._reduced(rows) if len(layers) > 1 else rows
+    def read(self) -> DataFrame:
+        return self._current(lambda rows: rows)
+
+    def read_keys(self, batch: DataFrame, key: str) -> DataFrame:
+        """The current rows of the keys that occur in the batch; no others are reduced."""
+        return self._current(lambda rows: rows_with_keys(rows, batch, key))
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge rows in, creating the table if it is absent.
@@ -99,6 +101,11 @@ class MergeTable:
         unused = self._root.names() - self._last_commit().layers.keys()
         return sorted((self._root / name).path for name in unused if name.startswith(_LAYER))
 
+    def _current(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        layers = list(self._last_commit().layers)
+        rows = select(self._read(layers)) if layers else self._read([])
+        return self._reduced(rows) if len(layers) > 1 else rows
+
     def _commit(
         self, merged: DataFrame, last: _Commit, kept: dict[str, int], batch_id: int | None
     ) -> None:

@@ -12,7 +12,6 @@ from martwright.formats import FileFormat
 from martwright.functions.rules import is_high_spend, is_issued
 from martwright.mart.build import build_mart, keep_first_spend
 from martwright.mart.lake import MartLake
-from martwright.operators.skew import splittable_join
 from martwright.operators.timeline import as_of_join
 from martwright.schemas import LONG, MONEY, TEXT, TIME, schema
 from martwright.sinks.merge_table import MergeTable
@@ -91,10 +90,7 @@ class OrderIssues(LiveTable):
         with Workspace(events.sparkSession) as scratch:
             events = scratch.keep(events.distinct())
             self._events.merge(events, batch_id)
-            cards = events.select("card_num_md5").distinct()
-            known = scratch.keep(
-                self._events.read(lambda rows: splittable_join(rows, cards, cards.columns, "semi"))
-            )
+            known = scratch.keep(self._events.read_keys(events, "card_num_md5"))
             matched = as_of_join(
                 known.drop("issued_at").dropna(),
                 known.drop("card_order_dt"),

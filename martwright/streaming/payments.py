@@ -115,7 +115,7 @@ class MerchantTotals(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with Workspace(batch.sparkSession) as scratch:
             offered = scratch.keep(changes.deciding_changes(batch.select(*self._TRACKED)))
-            before = self._payments.read(lambda rows: rows.join(offered, "transaction_id", "semi"))
+            before = self._payments.read_keys(offered, "transaction_id")
             after = changes.deciding_changes(before.unionByName(offered))
             # The totals go first and know their batch. If a stop falls between the two merges, the
             # replay skips the totals and finishes the payments.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.components import connected_components, groups_sharing
 from martwright.operators.json_columns import with_json_object, with_json_views
+from martwright.operators.lookup import rows_with_keys
 from martwright.operators.percentiles import exact_percentiles
 from martwright.operators.rows import repeat_rows
 from martwright.operators.sessions import event_spans, merge_spans
@@ -135,6 +136,13 @@ def test_adaptive_execution_splits_a_splittable_join_but_not_a_plain_one(spark,
         assert "skew=true" in final_plan(splittable_join(lopsided, sizes, ["key"]).agg(F.sum("id")))
 
 
+@pytest.mark.parametrize("keys", [0, 3, 200, 201, 900])
+def test_a_lookup_is_exact_for_batches_of_any_size(spark, keys):
+    rows = spark.range(2_000).selectExpr("nullif(id % 1000, 0) AS key")
+    batch = table(spark, "key long", [(None,), *((key + 1,) for key in range(keys))] * 2)
+    assert bag(rows_with_keys(rows, batch, "key")) == bag(rows.where(f"key <= {keys}"))
+
+
 def test_group_aggregates_equal_windows(spark, either_path):
     random = Random(4)
     rows = [(skewed_key(random), random.choice(["a", "b", None]), n) for n in range(200)]

@@ -7,6 +7,7 @@ from itertools import permutations
 
 import pytest
 
+from martwright.operators.lookup import narrowed_for
 from martwright.payments import changes, feed
 from martwright.payments.health import change_gaps
 from martwright.schemas import PAYMENT_CHANGES, PAYMENT_FEED, PAYMENTS
@@ -69,6 +70,13 @@ def test_checking_a_batch_reads_the_staging_table_by_bucket(spark, staging):
     assert "ReadSchema: struct<transaction_id:string,arrival_seq:bigint>" in plan
 
 
+def test_a_small_batch_reads_only_its_own_buckets(spark, staging):
+    batch = table(spark, "transaction_id string", [("staged",), (None,)])
+    narrowed = narrowed_for(staging.read(), batch, "transaction_id")
+    assert "SelectedBucketsCount: 1 out of 4" in final_plan(narrowed.distinct())
+    assert bag(narrowed, "amount") == bag([(99,)])
+
+
 def test_record_values_arrive_exactly(spark):
     payload = (
         '{"transactionId": " a ", "timestamp": "2024-03-10 02:30:00.000001", '

@@ -121,6 +121,7 @@ def test_small_merges_leave_a_large_table_s_files_alone(spark, tmp_path):
 
     expected = bag([("7", 9), ("new", 8)])
     assert bag(totals.read().where("n > 1")) == expected
+    assert bag(totals.read_keys(table(spark, COUNTS, expected), "key")) == expected
     totals.compact()
     assert len({Path(file).parent for file in totals.read().inputFiles()}) == 1
     assert (totals.read().count(), bag(totals.read().where("n > 1"))) == (20_001, expected)
