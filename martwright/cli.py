@@ -8,12 +8,14 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from importlib import import_module
 from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright import schemas
 from martwright.api.documents import land_responses, landed_documents
 from martwright.extracts import ingest
 from martwright.extracts.lines import validation_report
@@ -26,15 +28,15 @@ from martwright.payments.copies import extract_to_lake, read_lake_copy
 from martwright.payments.feed import StagingTable, feed_quarantine
 from martwright.plans import mart_loads, sql_models
 from martwright.plans.raw_layer import load_raw_layer
-from martwright.schemas import PAYMENT_CHANGES, PAYMENT_FEED
 from martwright.session import build_session
 from martwright.sinks.catalog import CatalogTable
 from martwright.sinks.database import deliver_days
 from martwright.sources.database import Database
 from martwright.sources.landing import LandingFolder, read_cumulative_extracts, read_extract_lines
 from martwright.sources.web import fetch_urls
-from martwright.streaming.cards import build_arriving_days
-from martwright.streaming.payments import ingest_feed, replicate_changes
+from martwright.streaming import cards as card_streams
+from martwright.streaming import payments as payment_streams
+from martwright.streaming.monitoring import LiveMonitoringTable, run_log_stream
 from martwright.streaming.runs import EVERY_MINUTE, StreamRun, file_stream
 from martwright.synthetic.cards import land_card_extracts
 from martwright.synthetic.payments import as_feed, payments_for
@@ -43,6 +45,21 @@ COMMANDS: dict[str, Callable[..., None]] = {}
 
 _QUERY_PACKAGES = "api cards extracts learning mart monitoring payments plans synthetic".split()
 
+# Each live table with the reader of its source: the run log, or else Parquet files.
+_LIVE_TABLES = {
+    "monitoring": (LiveMonitoringTable, run_log_stream),
+    "hourly-totals": (payment_streams.HourlyTotals, partial(file_stream, schema=schemas.PAYMENTS)),
+    "sessions": (payment_streams.PaymentSessions, partial(file_stream, schema=schemas.PAYMENTS)),
+    "merchant-totals": (
+        payment_streams.MerchantTotals,
+        partial(file_stream, schema=schemas.PAYMENT_CHANGES),
+    ),
+    "first-transactions": (
+        card_streams.FirstTransactions,
+        partial(file_stream, schema=schemas.CARD_TRANSACTIONS),
+    ),
+}
+
 _OPTION_TYPES = {date: date.fromisoformat, int: int, str: str}
 _OPTION_HELP = {
     "landing": "folder of the dated extracts",
@@ -107,7 +124,7 @@ def publish(spark, lake: str, warehouse: str):
 def watch_landing(spark, landing: str, lake: str, checkpoint: str, keep_running: bool = False):
     """Build each lake day as soon as its three files have landed."""
     run = _stream_run(checkpoint, keep_running)
-    build_arriving_days(spark, landing, MartLake(spark, lake), run).awaitTermination()
+    card_streams.build_arriving_days(spark, landing, MartLake(spark, lake), run).awaitTermination()
 
 
 @command
@@ -144,9 +161,11 @@ def load_payments(
     spark, feed: str, table: str, quarantine: str, checkpoint: str, keep_running: bool = False
 ):
     """Load the new Parquet files of a payment feed into the staging table."""
-    records, run = file_stream(spark, feed, PAYMENT_FEED), _stream_run(checkpoint, keep_running)
+    records = file_stream(spark, feed, schemas.PAYMENT_FEED)
+    run = _stream_run(checkpoint, keep_running)
     staging = StagingTable(CatalogTable.named(spark, table))
-    ingest_feed(records, staging, feed_quarantine(spark, quarantine), run).awaitTermination()
+    refused = feed_quarantine(spark, quarantine)
+    payment_streams.ingest_feed(records, staging, refused, run).awaitTermination()
 
 
 @command
@@ -162,8 +181,30 @@ def replicate(
     target = PaymentReplica(spark, replica)
     if snapshot:
         target.load_snapshot(read_lake_copy(spark, snapshot))
-    messages = file_stream(spark, changes, PAYMENT_CHANGES)
-    replicate_changes(messages, target, _stream_run(checkpoint, keep_running)).awaitTermination()
+    messages = file_stream(spark, changes, schemas.PAYMENT_CHANGES)
+    run = _stream_run(checkpoint, keep_running)
+    payment_streams.replicate_changes(messages, target, run).awaitTermination()
+
+
+@command
+def follow(
+    spark, live_table: str, source: str, target: str, checkpoint: str, keep_running: bool = False
+):
+    """Keep a live table current from the new files of its source folder."""
+    table_type, open_source = _LIVE_TABLES[live_table]
+    run = _stream_run(checkpoint, keep_running)
+    table_type(spark, target).follow(open_source(spark, source), run).awaitTermination()
+
+
+@command
+def match_issues(
+    spark, orders: str, statuses: str, target: str, checkpoint: str, keep_running: bool = False
+):
+    """Match new Parquet files of card orders and statuses to see which orders were issued."""
+    ordered = file_stream(spark, orders, schemas.CARD_ORDERS)
+    reported = file_stream(spark, statuses, schemas.CARD_STATUSES)
+    run = _stream_run(checkpoint, keep_running)
+    card_streams.OrderIssues(spark, target).follow(ordered, reported, run).awaitTermination()
 
 
 @command
@@ -254,6 +295,8 @@ def _option(parameter: inspect.Parameter) -> dict:
     option = {"help": _OPTION_HELP.get(parameter.name)}
     if parameter.name == "name":
         option = {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"}
+    if parameter.name == "live_table":
+        option = {"choices": list(_LIVE_TABLES)}
     if parameter.annotation is bool:
         return option | {"action": "store_true"}
     option["type"] = _OPTION_TYPES[parameter.annotation]

@@ -2,15 +2,19 @@
 
 import json
 import shlex
+from datetime import datetime
 
 import pytest
 
 from martwright import cli
+from martwright.functions.rules import ISSUED
 from martwright.mart.lake import MartLake
 from martwright.payments.changes import PaymentReplica
-from martwright.schemas import PAYMENT_CHANGES, PAYMENTS
+from martwright.schemas import PAYMENT_CHANGES, PAYMENTS, SOURCE_TABLES
 from martwright.sources.card_extracts import LAYOUTS
 from martwright.sources.database import embedded_database
+from martwright.streaming.cards import OrderIssues
+from martwright.streaming.payments import PaymentSessions
 from martwright.workspace import Workspace
 from tests.card_rows import DAY_1, land, mart_row
 from tests.payment_rows import change
@@ -89,6 +93,23 @@ def test_payments_are_extracted_and_their_changes_replicated(spark, tmp_path, ru
     assert bag(replica.read(), "transaction_id") == bag([("a",), ("b",)])
 
 
+def test_live_tables_follow_their_source_folders(spark, tmp_path, run):
+    moment = datetime(2024, 8, 1, 12)
+    rows = {
+        "payments": {"user_id": "u", "payment_ts": moment},
+        "cards": {"card_num_md5": "a", "card_order_dt": moment},
+        "card_status": {"card_num_md5": "a", "status": ISSUED, "status_datetime": moment},
+    }
+    for name, row in rows.items():
+        table(spark, SOURCE_TABLES[name], [row]).write.parquet(f"{tmp_path}/{name}")
+
+    run("follow --live-table sessions --source ~/payments --target ~/sessions --checkpoint ~/one")
+    sessions = PaymentSessions(spark, f"{tmp_path}/sessions")
+    assert bag(sessions.read()) == bag([("u", moment, moment, 1)])
+    run("match-issues --orders ~/cards --statuses ~/card_status --target ~/met --checkpoint ~/two")
+    assert bag(OrderIssues(spark, f"{tmp_path}/met").read()) == bag([("a", moment, moment)])
+
+
 def test_the_raw_layer_is_loaded_even_if_no_url_answers(spark, tmp_path, run):
     (tmp_path / "urls.txt").write_text("not a url\n\n")
     run("land-api --urls ~/urls.txt --documents ~/documents --output ~/report")

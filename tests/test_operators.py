@@ -70,6 +70,17 @@ def test_timeline_equals_walking_each_key(spark, either_path):
     assert bag(result) == bag(walked(*row) for row in rows)
 
 
+def test_timeline_is_exact_when_windows_spill(spark):
+    rows = spark.range(30_000).selectExpr("0 AS key", "id", "if(id % 3 = 0, string(id), NULL) text")
+    spilling = {f"spark.sql.windowExec.buffer.{s}.threshold": 500 for s in ("in.memory", "spill")}
+    with settings(spark, spilling):
+        result = Timeline(rows, ["key"], ["id"]).annotate(
+            rows, previous={"before": F.col("text")}, following={"after": F.col("text")}
+        )
+        right = "before = string((id - 1) div 3 * 3) AND after = string(id div 3 * 3 + 3)"
+        assert result.where(right).count() == 30_000 - 4
+
+
 def test_timeline_spreads_a_hot_key(spark, lopsided):
     with settings(spark, NO_MERGING):
         ranked = Timeline(lopsided, ["key"], ["id"]).annotate(lopsided, running={"rank": F.lit(1)})
