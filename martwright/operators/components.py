@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import rows_per_task, salted_join, splittable_join
+from martwright.operators.skew import rows_per_task, salted_join
 from martwright.workspace import Workspace, materialize
 
 _LINKS_PER_TASK = 50_000
@@ -64,10 +64,11 @@ def _merge_with_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
+    moved = links
     for end in "ab":
-        moved = splittable_join(links, merged.withColumnRenamed("node", end), [end])
-        links = moved.drop(end).withColumnRenamed("component", end)
-    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        joined = salted_join(moved, merged.withColumnRenamed("node", end), [end], like=links)
+        moved = joined.drop(end).withColumnRenamed("component", end)
+    return moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _merge_completely(few_links: DataFrame) -> DataFrame:
@@ -96,6 +97,6 @@ def _compose(passes: list[DataFrame]) -> DataFrame:
     """Follow every node through the passes, joining from the last one so as to start small."""
     final = passes[-1]
     for earlier in reversed(passes[:-1]):
-        moved = splittable_join(earlier, final.toDF("component", "onward"), ["component"], "left")
+        moved = salted_join(earlier, final.toDF("component", "onward"), ["component"], "left")
         final = moved.selectExpr("node", "coalesce(onward, component) AS component")
     return final
