@@ -37,6 +37,11 @@ class Location:
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return self.hadoop_path.getFileSystem(settings)
 
+    @property
+    def url(self) -> str:
+        """The absolute address, with its scheme."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -69,10 +74,13 @@ class Location:
         self.file_system.mkdirs(self.hadoop_path)
 
     def create_text(self, text: str) -> None:
+        self.create_file(text.encode())
+
+    def create_file(self, content: bytes) -> None:
         """Write a new small file; fails if the file exists."""
         stream = self.file_system.create(self.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -1,5 +1,8 @@
 """The Spark session of the command line. Library functions work with any session."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -21,3 +24,23 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     """A session with the default settings, overridden by the given ones."""
     chosen = DEFAULT_SETTINGS | (settings or {})
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for one block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

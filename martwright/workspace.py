@@ -1,16 +1,20 @@
 """Intermediate storage that outlives the loss of an executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.locations import Location
+from martwright.session import settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,10 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="martwright-")
 
 
 class Workspace:
@@ -71,6 +79,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Workspace(rows.sparkSession).keep(rows)
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Store the small result of large shuffles, and have Spark free their files at once.
+
+    It would otherwise hold them until the application happens to collect its garbage.
+    """
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return materialize(rows)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:

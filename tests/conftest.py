@@ -4,11 +4,10 @@ from pathlib import Path
 import pytest
 
 from martwright.operators.skew import ROWS_PER_TASK_SETTING
-from martwright.session import build_session
+from martwright.session import build_session, settings
 from martwright.sinks.catalog import CatalogTable
 from martwright.workspace import Workspace
 from tests.awkward_data import awkward_tables, write_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

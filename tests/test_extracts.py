@@ -10,12 +10,13 @@ from martwright.extracts.arrivals import DEFAULT_FIRST_DAY, arrival_calendar
 from martwright.extracts.inference import infer_column_types
 from martwright.mart.lake import MartLake
 from martwright.schemas import EXTRACT_LINES
+from martwright.session import settings
 from martwright.sources.card_extracts import TRANSACTIONS
 from martwright.sources.delimited import read_delimited
 from martwright.sources.landing import read_extract_lines
 from martwright.sources.tables import read_card_tables, read_table
 from tests.card_rows import DAY_1, DAY_2, land, mart_row
-from tests.support import bag, settings, sql_rows, table
+from tests.support import bag, sql_rows, table
 
 ROWS_PER_CARD_SQL = """
     SELECT card_num,

@@ -10,12 +10,13 @@ from martwright.functions.rules import ISSUED, NOT_ISSUED
 from martwright.mart.build import build_mart
 from martwright.mart.checks import key_uniqueness
 from martwright.schemas import CARD_ORDERS, CARD_STATUSES, CARD_TRANSACTIONS
+from martwright.session import settings
 from martwright.sources.card_extracts import CardExtracts
 from martwright.sources.tables import read_card_tables
 from martwright.workspace import materialize
 from tests.awkward_data import DAYS, md5
 from tests.card_rows import DAY_1, DAY_2, ORDERED_AT
-from tests.support import SKEW_AT_SMALL_SCALE, bag, final_plan, settings, table
+from tests.support import SKEW_AT_SMALL_SCALE, bag, final_plan, table
 
 TEN, ELEVEN = datetime(2024, 7, 3, 10), datetime(2024, 7, 3, 11)
 

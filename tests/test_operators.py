@@ -17,7 +17,8 @@ from martwright.operators.sessions import event_spans, merge_spans
 from martwright.operators.skew import HotKeys, salted_join, splittable_join, with_group_aggregates
 from martwright.operators.timeline import Timeline, as_of_join
 from martwright.schemas import LONG, schema
-from tests.support import NO_BROADCAST, SKEW_AT_SMALL_SCALE, bag, final_plan, settings, table
+from martwright.session import settings
+from tests.support import NO_BROADCAST, SKEW_AT_SMALL_SCALE, bag, final_plan, table
 
 START = datetime(2024, 7, 1)
 NO_MERGING = NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": False}

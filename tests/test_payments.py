@@ -11,12 +11,13 @@ from martwright.operators.lookup import narrowed_for
 from martwright.payments import changes, feed
 from martwright.payments.health import change_gaps
 from martwright.schemas import PAYMENT_CHANGES, PAYMENT_FEED, PAYMENTS
+from martwright.session import settings
 from martwright.sinks.partitions import PartitionedFiles
 from martwright.sources.broker import broker_messages
 from martwright.sources.tables import read_table
 from martwright.workspace import Workspace
 from tests.payment_rows import change, record
-from tests.support import NO_BROADCAST, bag, final_plan, settings, stopping_at, table
+from tests.support import NO_BROADCAST, bag, final_plan, stopping_at, table
 
 OFFERED = [
     record(1, "staged", amount=1),
