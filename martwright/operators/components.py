@@ -3,40 +3,32 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import rows_per_task, salted_join
+from martwright.operators.skew import salted_join
 from martwright.workspace import Workspace, materialize
 
-_LINKS_PER_TASK = 50_000
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of the undirected links ``(a, b)`` with one node of their component.
 
     Returns ``(node, component)`` for every node that is linked to another one.
 
-    In each pass, every node merges into whichever of itself and its neighbours has the lowest
-    hash. That removes a constant share of the nodes on average, so even one long chain takes
-    a logarithmic number of passes. They end when the links that are left have been counted and
-    are few enough for one task. Each pass is stored, which keeps plans short and lets a lost
-    executor cost at most one pass.
+    In each pass, every node merges into whichever of itself and its neighbours ranks first, until
+    no link is left. The first pass ranks by value, which collapses the stars that callers build
+    around a group's smallest member. Later ones rank by a new hash. That removes a constant share
+    of the nodes on average, so even one long chain takes a logarithmic number of passes. Each
+    pass is stored, which keeps plans short and lets a lost executor cost at most one pass.
     """
-    few_enough = rows_per_task(links.sparkSession, _LINKS_PER_TASK)
     with Workspace(links.sparkSession) as scratch:
         passes = []
         links = scratch.keep(links.where("a != b").select("a", "b"))
-        while True:
+        while not links.isEmpty():
             passes.append(scratch.keep(_merge_with_neighbours(links, seed=len(passes))))
             links = scratch.keep(_contract(links, passes[-1]))
-            if (remaining := links.count()) <= few_enough:
-                break
-        if remaining:
-            passes.append(_merge_completely(links))
+        if not passes:
+            return links.toDF("node", "component").limit(0)
         return materialize(_compose(passes))
 
 
@@ -58,7 +50,8 @@ def groups_sharing(
 
 
 def _merge_with_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ends = ", ".join(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in "ab")
+    ranks = {end: f"xxhash64({seed}, {end})" if seed else "0" for end in "ab"}
+    ends = ", ".join(f"struct({rank} AS rank, {end} AS node)" for end, rank in ranks.items())
     offers = links.selectExpr("explode(array(a, b)) AS node", f"least({ends}) AS offer")
     return offers.groupBy("node").agg(F.expr("min(offer).node AS component"))
 
@@ -71,28 +64,6 @@ def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
     return moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _merge_completely(few_links: DataFrame) -> DataFrame:
-    """Finish the counted remainder with union-find, which saves many passes over few rows."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        links = pa.Table.from_batches(batches)
-        for a, b in zip(*links.to_pydict().values(), strict=True):
-            low, high = sorted((root(a), root(b)))
-            parents[high] = low
-        yield pa.record_batch([list(parents), [root(node) for node in parents]], links.schema)
-
-    renamed = few_links.toDF("node", "component")
-    return renamed.coalesce(1).mapInArrow(union_find, renamed.schema)
-
-
 def _compose(passes: list[DataFrame]) -> DataFrame:
     """Follow every node through the passes, joining from the last one so as to start small."""
     final = passes[-1]
