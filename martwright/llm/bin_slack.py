@@ -1,13 +1,16 @@
 """Bin packing by minimum bin slack, on a histogram of lengths.
 
-The heuristic is that of Gupta and Ho (1999), with each bin seeded by the longest item left, as
-Fleszar and Hindi (2002) propose. Its work depends on the capacity and not on the number of items.
+The heuristic is that of Gupta and Ho (1999), with two refinements by Fleszar and Hindi (2002): each
+bin is seeded with the longest item left, and further runs tolerate a little slack. Its work depends
+on the capacity and not on the number of items.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+_TOLERATED_SLACKS = (0, 1, 2, 3, 4, 6, 8, 12, 16)
+
 
 class Pattern(NamedTuple):
     """``bins`` equal bins, each holding ``items[length]`` items of every length, longest first."""
@@ -16,7 +19,24 @@ class Pattern(NamedTuple):
     bins: int
 
 
-def minimum_slack_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
+def packing_plan(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """The plan of minimum slack, unless tolerating some slack needs fewer bins in the end.
+
+    Closing every last gap can use up the short items that later bins would have needed more.
+    """
+    fewest_possible = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    plans = {}
+    for tolerated in _TOLERATED_SLACKS:
+        plan = list(minimum_slack_patterns(histogram, capacity, tolerated))
+        plans.setdefault(sum(pattern.bins for pattern in plan), plan)
+        if fewest_possible in plans:
+            break
+    return plans[min(plans)]
+
+
+def minimum_slack_patterns(
+    histogram: Mapping[int, int], capacity: int, tolerated: int = 0
+) -> Iterator[Pattern]:
     """Fill bin after bin as full as the remaining items allow, until none is left.
 
     The fullest combination stays the fullest while its items last, so it is taken that often.
@@ -27,7 +47,7 @@ def minimum_slack_patterns(histogram: Mapping[int, int], capacity: int) -> Itera
     while available:
         longest = next(iter(available))
         available[longest] -= 1
-        items = fullest_combination(available, capacity - longest)
+        items = fullest_combination(available, capacity - longest, tolerated)
         available[longest] += 1
         items[longest] += 1
 
@@ -39,19 +59,20 @@ def minimum_slack_patterns(histogram: Mapping[int, int], capacity: int) -> Itera
         yield Pattern(dict(sorted(items.items(), reverse=True)), bins)
 
 
-def fullest_combination(available: Mapping[int, int], room: int) -> Counter:
+def fullest_combination(available: Mapping[int, int], room: int, tolerated: int = 0) -> Counter:
     """The items whose lengths come closest to ``room`` without exceeding it.
 
     This is subset sum on a bitset: bit ``s`` says that some of the items so far add up to ``s``.
     Of equally full combinations it takes the one that ends earliest in ``available``. With long
-    items listed first, that saves the short ones for later gaps.
+    items listed first, that saves the short ones for later gaps. The search ends once it has come
+    within ``tolerated`` of the room.
     """
     within_room = (1 << (room + 1)) - 1
     sums, steps = 1, []
     for length, count in _bundles(available, room):
         steps.append((sums, length, count))
         sums |= sums << (length * count) & within_room
-        if sums >> room:
+        if sums >> max(room - tolerated, 0):
             break
 
     chosen, total = Counter(), sums.bit_length() - 1

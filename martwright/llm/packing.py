@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import bounds_of, owners, to_binary, to_lists
-from martwright.llm.bin_slack import Pattern, minimum_slack_patterns
+from martwright.llm.bin_slack import Pattern, packing_plan
 from martwright.llm.frames import (
     column,
     prepare_workers,
@@ -72,7 +72,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
     histogram = dict(stored.groupBy("length").count().take(capacity + 1))
     # One row per length, and a few claims per pattern: bounded by the capacity alone.
-    plan = spark.createDataFrame(_claims(minimum_slack_patterns(histogram, capacity)))
+    plan = spark.createDataFrame(_claims(packing_plan(histogram, capacity)))
 
     claim = F.element_at(F.filter("claims", lambda each: each.first_rank <= F.col("rank")), -1)
     claimed = _ranked(stored).join(F.broadcast(plan), "length").withColumn("claim", claim)
