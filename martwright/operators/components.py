@@ -16,16 +16,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``(node, component)`` for every node that is linked to another one.
 
     In each pass, every node merges into whichever of itself and its neighbours ranks first, until
-    no link is left. The first pass ranks by value, which collapses the stars that callers build
-    around a group's smallest member. Later ones rank by a new hash. That removes a constant share
-    of the nodes on average, so even one long chain takes a logarithmic number of passes. Each
-    pass is stored, which keeps plans short and lets a lost executor cost at most one pass.
+    no link is left. A ranking serves two passes, the second of which collapses the stars that the
+    first has made. The first ranking is by value, since callers link a group to its smallest
+    member. Later ones are by a new hash. That removes a constant share of the nodes on average, so
+    even one long chain takes a logarithmic number of passes. Each pass is stored, which keeps
+    plans short and lets a lost executor cost at most one pass.
     """
     with Workspace(links.sparkSession) as scratch:
         passes = []
         links = scratch.keep(links.where("a != b").select("a", "b"))
         while not links.isEmpty():
-            passes.append(scratch.keep(_merge_with_neighbours(links, seed=len(passes))))
+            passes.append(scratch.keep(_merge_with_neighbours(links, seed=len(passes) // 2)))
             links = scratch.keep(_contract(links, passes[-1]))
         if not passes:
             return links.toDF("node", "component").limit(0)
