@@ -6,7 +6,7 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import salted_join
+from martwright.operators.skew import salted_join, splittable_join
 from martwright.workspace import Workspace, materialize
 
 
@@ -60,7 +60,7 @@ def _merge_with_neighbours(links: DataFrame, seed: int) -> DataFrame:
 def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
     moved = links
     for end in "ab":
-        joined = salted_join(moved, merged.withColumnRenamed("node", end), [end], like=links)
+        joined = splittable_join(moved, merged.withColumnRenamed("node", end), [end])
         moved = joined.drop(end).withColumnRenamed("component", end)
     return moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -69,6 +69,6 @@ def _compose(passes: list[DataFrame]) -> DataFrame:
     """Follow every node through the passes, joining from the last one so as to start small."""
     final = passes[-1]
     for earlier in reversed(passes[:-1]):
-        moved = salted_join(earlier, final.toDF("component", "onward"), ["component"], "left")
+        moved = splittable_join(earlier, final.toDF("component", "onward"), ["component"], "left")
         final = moved.selectExpr("node", "coalesce(onward, component) AS component")
     return final
