@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.formats import JSON_LINES
-from martwright.operators.json_columns import with_json_views
+from martwright.operators.json_columns import is_json_object, with_json_array
 from martwright.operators.ranking import latest_rows
+from martwright.operators.rows import with_computed
 from martwright.schemas import LONG, TEXT, TIME, schema
 from martwright.sinks.merge_table import MergeTable
 from martwright.workspace import materialize
@@ -21,7 +22,7 @@ def latest_per_url(responses: DataFrame) -> DataFrame:
 
 def landed_documents(spark: SparkSession, path: str) -> MergeTable:
     """One JSON line per url, holding its newest document whole and exactly as it was sent."""
-    return MergeTable(spark, path, LANDED, latest_per_url, JSON_LINES)
+    return MergeTable(spark, path, LANDED, ["url"], latest_per_url, file_format=JSON_LINES)
 
 
 def land_responses(responses: DataFrame, documents: MergeTable) -> DataFrame:
@@ -30,12 +31,13 @@ def land_responses(responses: DataFrame, documents: MergeTable) -> DataFrame:
     A response is good if it has status 200 and its body is one JSON array or object. A url whose
     responses all failed keeps the document that it had.
     """
-    parsed = with_json_views(responses, "body", as_array="array<struct<>>", as_object="struct<>")
-    good = F.expr("http_status = 200 AND (as_array IS NOT NULL OR as_object IS NOT NULL)")
-    record_count = F.array_size("as_array").cast(LONG).alias("record_count")
+    answered = responses.withColumn("body", F.expr("if(http_status = 200, body, NULL)"))
+    parsed = with_json_array(answered, "body", "records", TEXT, origin=F.col("url"))
+    good = F.isnotnull("records") | is_json_object(F.col("body"))
+    record_count = F.array_size("records").cast(LONG).alias("record_count")
     candidate = F.struct(*FETCH_ORDER, F.col("body").alias("document"), record_count)
     per_url = materialize(
-        parsed.withColumn("candidate", F.when(good, candidate))
+        with_computed(parsed, candidate=F.when(good, candidate))
         .groupBy("url")
         .agg(
             F.max("candidate").alias("newest"),

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from martwright.api.documents import FETCH_ORDER, latest_per_url
 from martwright.functions import json_values as json
 from martwright.functions.parsing import parse_date
-from martwright.operators.json_columns import with_json_views
+from martwright.operators.json_columns import REPEATED_MEMBERS_ALLOWED, with_json_array
 from martwright.operators.rows import with_computed
 from martwright.operators.timeline import Timeline
+from martwright.schemas import JSON_VALUE
+from martwright.session import settings
+from martwright.workspace import materialize
 
 # What each job reads of a launch. Leaves stay variants until their JSON type has been checked.
 _WITH_PAYLOADS = """struct<
@@ -21,10 +24,16 @@ _ALL_FIELDS = "map<string, variant>"
 
 
 def launch_lists(responses: DataFrame, launch_type: str) -> DataFrame:
-    """The responses with status 200 whose body is one JSON array, with it in ``launches``."""
+    """The responses with status 200 whose body is one JSON array, stored with it in ``launches``.
+
+    Each element is cast on its own, so a misfit at any depth alone is null.
+    """
     answered = responses.where("http_status = 200")
-    listed = with_json_views(answered, "body", launches=f"array<{launch_type}>")
-    return listed.where("launches IS NOT NULL").select("url", *FETCH_ORDER, "launches")
+    listed = with_json_array(answered, "body", "elements", JSON_VALUE, origin=F.col("url"))
+    launches = F.transform("elements", lambda each: F.try_variant_get(each, "$", launch_type))
+    lists = listed.where("elements IS NOT NULL").withColumn("launches", launches)
+    with settings(responses.sparkSession, REPEATED_MEMBERS_ALLOWED):
+        return materialize(lists.select("url", *FETCH_ORDER, "launches"))
 
 
 def flatten_payloads(responses: DataFrame) -> DataFrame:

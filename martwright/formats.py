@@ -11,6 +11,9 @@ from martwright.schemas import TEXT, TIME
 # A CSV file with line breaks inside values is read by one task, so no file may grow without bound.
 MAX_ROWS_PER_CSV_FILE = 2_000_000
 
+# By default Spark's JSON parser gives up on long strings and long numbers.
+ANY_JSON_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
+
 # Null is written as nothing and empty text as "". Spark reads both as null unless its null
 # marker is some other text. This marker is made of Unicode noncharacters and is never written.
 _UNWRITTEN_NULL_MARKER = "\ufdd0null\ufdd1"
@@ -34,6 +37,21 @@ class FileFormat:
         reader = spark.read.format(self.name).schema(schema).options(**self.read_options)
         return reader.load(list(paths))
 
+    def sql(self, schema: StructType, folder: str | None, condition: str) -> str:
+        """A query for some rows of a Parquet or JSON folder, or for none if no folder is given.
+
+        It lists the folder each time it runs, so no session has to refresh it.
+        """
+        row_type = f"STRUCT<{schema.toNullable().toDDL()}>"
+        if folder is None:
+            return f"SELECT inline(CAST(array() AS ARRAY<{row_type}>))"
+        files = "`" + folder.replace("`", "``") + "`"
+        if self.name == "parquet":
+            return f"SELECT {', '.join(schema.names)} FROM parquet.{files} WHERE {condition}"
+        options = ", ".join(f"'{name}', '{value}'" for name, value in self.read_options.items())
+        row = f"from_json(value, '{row_type}', map({options}))"
+        return f"SELECT inline(array({row})) FROM text.{files} WHERE {condition}"
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of this format. Text formats show a time's fraction only if it has one."""
         if self.name != "parquet":
@@ -57,7 +75,7 @@ def lossless_csv(separator: str, header: bool = True) -> FileFormat:
 
 
 PARQUET = FileFormat("parquet")
-JSON_LINES = FileFormat("json", {"mode": "FAILFAST"})
+JSON_LINES = FileFormat("json", {"mode": "FAILFAST"} | ANY_JSON_SIZE)
 COMMA_CSV = lossless_csv(",")
 SEMICOLON_CSV = lossless_csv(";")
 HEADERLESS_CSV = lossless_csv(",", header=False)

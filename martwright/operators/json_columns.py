@@ -7,33 +7,65 @@ its place only if the text ended where its value did.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from martwright.formats import ANY_JSON_SIZE
 from martwright.operators.rows import with_computed
 from martwright.schemas import LONG, TEXT, schema
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# While this is set, an object that names a member twice becomes a variant with the last value.
+REPEATED_MEMBERS_ALLOWED = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | ANY_JSON_SIZE
+# Skipping over a value takes no stack, unlike reading it.
+_SKIPPING_JSON = _STANDARD_JSON | {"maxNestingDepth": str(2**31 - 1)}
+# The one limit of Spark's parser that no option lifts.
+_OVERLONG_MEMBER_NAME = r'"[^"]{50001,}+"\s*:'
 
 
 def with_json_object(rows: DataFrame, text: str, name: str, fields: StructType) -> DataFrame:
     """Add the struct ``name``, null unless the text is an object. A misfit field alone is null."""
-    sealed_type = ArrayType(schema(*fields, _seal=LONG))
-    parsed = with_computed(rows, _json=F.from_json(_sealed(text), sealed_type, _STANDARD_JSON))
-    intact = F.get("_json", 1)["_seal"] == F.xxhash64(text)
-    return with_computed(parsed, **{name: F.when(intact, F.get("_json", 0))}).drop("_json")
+    parsed = with_computed(rows, _json=_sealed_objects(F.col(text), fields))
+    value = F.when(_is_intact(F.col("_json"), F.col(text)), F.get("_json", 0))
+    return with_computed(parsed, **{name: value}).drop("_json")
 
 
-def with_json_views(rows: DataFrame, text: str, **types: str) -> DataFrame:
-    """Add the text's value as each of the named SQL types; null where it is not of that shape.
+def with_json_array(
+    rows: DataFrame, text: str, name: str, element: DataType, origin: Column
+) -> DataFrame:
+    """Add the array ``name`` of text or variant elements, null unless the text is an array.
 
-    Slower than ``with_json_object``, but a misfit at any depth, even in an array, alone is null.
+    The elements are read one by one, so the array may be of any size. Sound JSON that Spark still
+    cannot hold, such as nesting a thousand deep, raises an error that names its ``origin``.
     """
-    parsed = with_computed(rows, _json=F.try_parse_json(_sealed(text)))
-    intact = F.try_variant_get("_json", "$[1]._seal", "bigint") == F.xxhash64(text)
-    views = {n: F.when(intact, F.try_variant_get("_json", "$[0]", t)) for n, t in types.items()}
-    return with_computed(parsed, **views).drop("_json")
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(",["), seal.cast(TEXT), F.lit("]]"))
+    arrays = F.from_json(sealed, ArrayType(ArrayType(element)), _STANDARD_JSON)
+    intact = F.get(F.get("_json", 1), 0).try_cast(LONG) == seal
+
+    beyond_limits = F.col(text).rlike(r"\A\s*\[") & _is_one_value(F.col(text))
+    beyond_limits |= F.col(text).rlike(r"\A\s*[\[{]") & F.col(text).rlike(_OVERLONG_MEMBER_NAME)
+    refusal = F.raise_error(F.concat(F.lit("JSON beyond the limits of Spark's parser: "), origin))
+    value = F.when(intact, F.get("_json", 0)).when(beyond_limits, refusal)
+    return with_computed(with_computed(rows, _json=arrays), **{name: value}).drop("_json")
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one object, of any size and depth; never null."""
+    return F.coalesce(_is_intact(_sealed_objects(text, schema()), text), F.lit(False))
+
+
+def _is_one_value(text: Column) -> Column:
+    """Only a single value can stand both as a member's value and inside an array."""
+    as_member = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    as_element = F.concat(F.lit('{"value":['), text, F.lit("]}"))
+    return is_json_object(as_member) & is_json_object(as_element)
+
+
+def _sealed_objects(text: Column, fields: StructType) -> Column:
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), F.xxhash64(text).cast(TEXT), F.lit("}]"))
+    return F.from_json(sealed, ArrayType(schema(*fields, _seal=LONG)), _SKIPPING_JSON)
 
 
-def _sealed(text: str) -> Column:
-    seal = F.xxhash64(text).cast(TEXT)
-    return F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+def _is_intact(objects: Column, text: Column) -> Column:
+    return F.get(objects, 1)["_seal"] == F.xxhash64(text)

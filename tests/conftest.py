@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "martwright tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.catalogImplementation": "in-memory",
             "spark.sql.warehouse.dir": str(root / "warehouse"),

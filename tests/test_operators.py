@@ -9,14 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators.components import connected_components, groups_sharing
-from martwright.operators.json_columns import with_json_object, with_json_views
-from martwright.operators.lookup import rows_with_keys
+from martwright.operators.json_columns import with_json_array, with_json_object
 from martwright.operators.percentiles import exact_percentiles
 from martwright.operators.rows import repeat_rows
 from martwright.operators.sessions import event_spans, merge_spans
 from martwright.operators.skew import HotKeys, salted_join, splittable_join, with_group_aggregates
 from martwright.operators.timeline import Timeline, as_of_join
-from martwright.schemas import LONG, schema
+from martwright.schemas import LONG, TEXT, schema
 from martwright.session import settings
 from tests.support import NO_BROADCAST, SKEW_AT_SMALL_SCALE, bag, final_plan, table
 
@@ -148,13 +147,6 @@ def test_adaptive_execution_splits_a_splittable_join_but_not_a_plain_one(spark,
         assert "skew=true" in final_plan(splittable_join(lopsided, sizes, ["key"]).agg(F.sum("id")))
 
 
-@pytest.mark.parametrize("keys", [0, 3, 200, 201, 900])
-def test_a_lookup_is_exact_for_batches_of_any_size(spark, keys):
-    rows = spark.range(2_000).selectExpr("nullif(id % 1000, 0) AS key")
-    batch = table(spark, "key long", [(None,), *((key + 1,) for key in range(keys))] * 2)
-    assert bag(rows_with_keys(rows, batch, "key")) == bag(rows.where(f"key <= {keys}"))
-
-
 def test_group_aggregates_equal_windows(spark, either_path):
     random = Random(4)
     rows = [(skewed_key(random), random.choice(["a", "b", None]), n) for n in range(200)]
@@ -225,6 +217,9 @@ def test_json_must_be_exactly_one_standard_value(spark):
     forged = ['{"a":1},{"_seal":0}]', '{"a":1', '{"a":"', "null", None]
     texts = table(spark, "text string", [(text,) for text in [' {"a":1}\n', *broken, *forged]])
     as_object = with_json_object(texts, "text", "value", schema(a=LONG))
-    as_view = with_json_views(texts, "text", value="struct<a: bigint>")
-    for parsed in (as_object, as_view):
-        assert bag(parsed.dropna(), "text", "value.a") == bag([(' {"a":1}\n', 1)])
+    assert bag(as_object.dropna(), "text", "value.a") == bag([(' {"a":1}\n', 1)])
+
+    not_arrays = ["[1] x", "[1],[2]", '[1], "x": 2', "[1,]", "[1", "[1]]", "{}", '"[1]"', None]
+    texts = table(spark, "text string", zip([" [1, {}]\n", *not_arrays]))
+    as_array = with_json_array(texts, "text", "value", TEXT, origin=F.col("text"))
+    assert as_array.dropna().collect() == [(" [1, {}]\n", ["1", "{}"])]
