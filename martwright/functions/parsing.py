@@ -16,6 +16,7 @@ FRACTION_SHAPE = r"(?:\.[0-9]+)?"
 INTEGER_SHAPE = r"-?[0-9]{1,18}"
 DECIMAL_SHAPE = r"-?[0-9]+" + FRACTION_SHAPE
 
+_SCIENTIFIC = r"(-?)([0-9]+)\.?([0-9]*)[eE](.+)"
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
@@ -43,16 +44,28 @@ def number_to_money(number: Column) -> Column:
     return F.bround(exact, 2).try_cast(MONEY)
 
 
+def without_exponent(number: Column) -> Column:
+    """The spelling of a number as a plain decimal. Only its point moves, so no digit is lost."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _SCIENTIFIC, n) for n in range(1, 5))
+    # Further than this, a number is zero cents or too large for money whatever its digits.
+    reach = F.length(number) + 20
+    shift = F.greatest(F.least(exponent.cast("double"), reach), -reach).cast("int")
+    digits = F.concat(F.repeat(F.lit("0"), -shift), whole, fraction, F.repeat(F.lit("0"), shift + 1))
+    point = F.length(whole) + F.greatest(shift, F.lit(0)) + 1
+    plain = F.concat(sign, F.overlay(digits, F.lit("."), point, 0))
+    return F.when(F.lower(number).contains("e"), plain).otherwise(number)
+
+
 def parse_money(text: Column) -> Column:
     """A plain decimal: optional minus, digits, optional point and digits."""
     return F.when(has_shape(text, DECIMAL_SHAPE), number_to_money(text))
 
 
-def parse_as(text: Column, data_type: DataType) -> Column:
+def parse_as(text: Column, data_type: DataType, fraction: bool = False) -> Column:
     """The text as a value of a declared column type."""
-    if data_type == TEXT:
-        return text
-    return {DAY: parse_date, TIME: parse_time, MONEY: parse_money}[data_type](text)
+    if data_type == TIME:
+        return parse_time(text, fraction)
+    return text if data_type == TEXT else {DAY: parse_date, MONEY: parse_money}[data_type](text)
 
 
 def split_fields(line: Column) -> Column:

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from martwright.operators.json_columns import with_json_object
+from martwright.functions.json_literals import number_sent, scalar_sent, string_sent
+from martwright.functions.parsing import parse_money
 from martwright.operators.ranking import latest_rows
 from martwright.operators.rows import with_computed
 from martwright.operators.timeline import Timeline
-from martwright.payments.records import json_amount, record_schema, typed_payment
+from martwright.payments.records import amount_text, record_schema, with_payment, with_record
 from martwright.schemas import INT, LONG, PAYMENT_CHANGES, PAYMENTS, TEXT, schema
 from martwright.sinks.merge_table import MergeTable
 from martwright.sinks.partitions import PartitionedFiles
@@ -16,17 +18,23 @@ from martwright.workspace import Workspace
 IMAGE = record_schema(PAYMENTS.names)
 
 # op is c (insert), u (update) or d (delete), and seq orders the changes at their source.
-ENVELOPE = schema(op=TEXT, seq=LONG, before=IMAGE, after=IMAGE)
+ENVELOPE = schema(op=TEXT, seq=TEXT, before=IMAGE, after=IMAGE)
 
 CHANGE = schema(*schema(message_id=LONG, op=TEXT, seq=LONG), *PAYMENTS)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add the change's typed columns to each non-null message, or the ``reason`` it has none."""
-    parsed = with_json_object(messages.dropna(subset="message"), "message", "envelope", ENVELOPE)
-    opened = parsed.select("*", "envelope.op", "envelope.seq")
+    """Add the change's typed columns to each message, or the ``reason`` it has none.
+
+    An object or array in place of a text is unreadable, and a number keeps its spelling.
+    """
+    opened = with_computed(
+        with_record(messages, "message", "envelope", ENVELOPE),
+        op=string_sent(F.col("envelope.op")),
+        seq=number_sent(F.col("envelope.seq")).try_cast(LONG),
+    )
     imaged = with_computed(opened, image=F.expr("if(op = 'd', envelope.before, envelope.after)"))
-    typed = with_computed(imaged, **typed_payment("image", IMAGE))
+    typed = with_payment(imaged, "image", IMAGE, scalar_sent)
     reason = F.expr("""
         CASE WHEN envelope IS NULL THEN 'malformed'
              WHEN op IS NULL OR op NOT IN ('c', 'u', 'd') THEN 'unknown_op'
@@ -34,10 +42,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
              WHEN transaction_id IS NULL THEN 'null_key'
         END
     """)
-    added = {"amount_before": json_amount(F.col("envelope.before.amount")), "reason": reason}
+    added = {"_amount_before": F.col("envelope.before.amount"), "reason": reason}
     return typed.withColumns(added).drop("envelope", "image")
 
 
+def with_amount_before(parsed: DataFrame) -> DataFrame:
+    """Add the amount that each parsed message reports its payment to have had."""
+    spelled = with_computed(parsed, amount_before=amount_text(F.col("_amount_before")))
+    return spelled.withColumn("amount_before", parse_money(F.col("amount_before")))
+
+
 def usable_changes(parsed: DataFrame) -> DataFrame:
     """One typed row per parsed message that counts, redeliveries included."""
     return parsed.where("reason IS NULL").select(*CHANGE.names)
@@ -52,9 +66,13 @@ def message_quarantine(spark: SparkSession, path: str) -> PartitionedFiles:
 def decode_messages(
     messages: DataFrame, quarantine: PartitionedFiles, workspace: Workspace, batch_id: int
 ) -> DataFrame:
-    """Parse a batch once, quarantine what does not count, and return the stored changes."""
+    """Parse a batch once, quarantine what does not count, and return the stored changes.
+
+    A null message is a broker's tombstone, and is neither.
+    """
     refused_text = F.expr("if(reason IS NULL, NULL, message)")
-    parsed = workspace.keep(parse_messages(messages).withColumn("message", refused_text))
+    parsed = parse_messages(messages.dropna(subset="message"))
+    parsed = workspace.keep(parsed.withColumn("message", refused_text))
     refused = parsed.where("reason IS NOT NULL").withColumn("batch_id", F.lit(batch_id))
     quarantine.replace(refused, [batch_id])
     return usable_changes(parsed)
@@ -69,11 +87,15 @@ class PaymentReplica:
     """The lake's copy of the staging table, as each id's deciding change.
 
     A delete stays as a marker, so that an older change arriving later cannot revive the row. The
-    order and repetition of merges therefore make no difference.
+    order and repetition of merges therefore make no difference. ``origin`` declares further
+    columns of the changes to keep with each row, such as the broker partition that brought it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = MergeTable(spark, path, CHANGE, deciding_changes)
+    def __init__(self, spark: SparkSession, path: str, origin: StructType | None = None):
+        stored = schema(*CHANGE, *origin or ())
+        shown = ", ".join([*PAYMENTS.names, "seq", *stored.names[len(CHANGE) :]])
+        live = f"SELECT {shown} FROM {{table}} WHERE NOT op <=> 'd'"
+        self.table = MergeTable(spark, path, stored, ["transaction_id"], deciding_changes, view=live)
 
     def load_snapshot(self, payments: DataFrame) -> None:
         """Add the table as it was before all changes. Its rows have no seq, so any change wins."""
@@ -84,7 +106,7 @@ class PaymentReplica:
 
     def read(self) -> DataFrame:
         """The live payments, each with the ``seq`` of its last change."""
-        return self.table.read().where("NOT op <=> 'd'").select(*PAYMENTS.names, "seq")
+        return self.table.read()
 
 
 def version_history(changes: DataFrame) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import hour_start, seconds_between
-from martwright.operators.lookup import rows_with_keys
 from martwright.operators.ranking import latest_rows
 from martwright.operators.rows import union_all
 from martwright.operators.timeline import Timeline
-from martwright.payments.changes import parse_messages
+from martwright.payments.changes import parse_messages, with_amount_before
 from martwright.payments.feed import parse_feed
 from martwright.workspace import materialize
 
@@ -36,10 +35,12 @@ def change_gaps(messages: DataFrame, snapshot: DataFrame) -> DataFrame:
     another earlier amount than the replica would hold.
     """
     columns = ("transaction_id", "seq", "message_id", "op", "amount", "amount_before")
-    changes = materialize(parse_messages(messages).where("reason IS NULL").select(*columns))
+    parsed = with_amount_before(parse_messages(messages).where("reason IS NULL"))
+    changes = materialize(parsed.select(*columns))
+    changed_ids = changes.select("transaction_id").distinct()
     # A snapshot row has neither seq nor op, so it comes first and leaves its payment live.
     history = union_all(
-        rows_with_keys(snapshot.select("transaction_id", "amount"), changes, "transaction_id"),
+        snapshot.select("transaction_id", "amount").join(changed_ids, "transaction_id", "semi"),
         latest_rows(changes, ["transaction_id", "seq"], ["message_id"]),
     )
     left_behind = F.expr("struct(NOT op <=> 'd' AS live, amount)")

@@ -1,37 +1,44 @@
 """Payments as JSON objects, as both the feed and the change messages carry them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.functions.json_values import text_value
-from martwright.functions.parsing import DECIMAL_SHAPE, has_shape, number_to_money, parse_time
-from martwright.schemas import JSON_VALUE, PAYMENTS, TEXT, schema
+from martwright.functions.json_literals import number_sent, string_sent, tag_scalars
+from martwright.functions.parsing import parse_money, parse_time, without_exponent
+from martwright.operators.json_columns import with_json_object
+from martwright.operators.rows import with_computed
+from martwright.schemas import PAYMENTS, TEXT, schema
 
 
 def record_schema(field_names: Sequence[str]) -> StructType:
     """The JSON fields of a payment, named in the order of the table's columns.
 
-    Times and amounts stay untyped here, so that an unreadable one spoils only itself.
+    They stay untyped here, so that an unreadable one spoils only itself.
     """
-    types = [JSON_VALUE if column == "amount" else TEXT for column in PAYMENTS.names]
-    return schema(**dict(zip(field_names, types, strict=True)))
+    return schema(**dict.fromkeys(field_names, TEXT))
 
 
-def typed_payment(record: str, fields: StructType) -> dict[str, Column]:
-    """The table's columns from a struct of a ``record_schema``; unreadable values become null."""
-    values = (F.col(f"{record}.{name}") for name in fields.names)
-    columns = dict(zip(PAYMENTS.names, values, strict=True))
-    return columns | {
-        "payment_ts": parse_time(columns["payment_ts"], fraction=True),
-        "amount": json_amount(columns["amount"]),
+def with_record(rows: DataFrame, text: str, name: str, fields: StructType) -> DataFrame:
+    """Add the struct ``name`` of a JSON object's members as they were sent, or null."""
+    tagged = with_computed(rows, _tagged=tag_scalars(F.col(text)))
+    return with_json_object(tagged, "_tagged", name, fields).drop("_tagged")
+
+
+def with_payment(
+    rows: DataFrame, record: str, fields: StructType, as_text: Callable[[Column], Column]
+) -> DataFrame:
+    """Add the table's columns from a struct of ``with_record``; unreadable values become null."""
+    members = dict(zip(PAYMENTS.names, (F.col(record)[name] for name in fields.names), strict=True))
+    columns = {name: as_text(member) for name, member in members.items()} | {
+        "payment_ts": parse_time(string_sent(members["payment_ts"]), fraction=True),
+        "amount": amount_text(members["amount"]),
     }
+    return with_computed(with_computed(rows, **columns), amount=parse_money(F.col("amount")))
 
 
-def json_amount(value: Column) -> Column:
-    """A JSON number, or text that is a plain decimal, rounded half-even to cents."""
-    text = value.try_cast(TEXT)
-    readable = has_shape(text, DECIMAL_SHAPE) | F.isnull(text_value(value))
-    return F.when(readable, number_to_money(text))
+def amount_text(member: Column) -> Column:
+    """A JSON number as a plain decimal with all its digits, or a JSON string as it is."""
+    return F.coalesce(string_sent(member), without_exponent(number_sent(member)))
