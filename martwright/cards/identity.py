@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.components import groups_sharing
-from martwright.operators.lookup import rows_with_keys
 from martwright.operators.rows import union_all
-from martwright.operators.skew import with_group_aggregates
+from martwright.operators.skew import splittable_join, with_group_aggregates
 from martwright.sources.card_extracts import CardExtracts
 from martwright.workspace import materialize
 
@@ -15,7 +14,9 @@ def trace_card(extracts: CardExtracts, card_num: str) -> DataFrame:
     """Every row about one card number, including the orders under the hashes stored with it."""
     is_the_card = F.col("card_num") == card_num
     statuses = extracts.statuses.where(is_the_card)
-    orders = rows_with_keys(extracts.orders, statuses, "card_num_md5")
+    # Stored, so that Spark sees how few they are and filters the orders without a shuffle.
+    hashes = materialize(statuses.select("card_num_md5").distinct())
+    orders = splittable_join(extracts.orders, hashes, ["card_num_md5"], "semi")
     found = CardExtracts(orders, statuses, extracts.transactions.where(is_the_card))
     events = union_all(
         *(

@@ -16,7 +16,7 @@ class CurrentStatuses:
     """Each card's latest status. Event time decides, so a late file never undoes a newer one."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergeTable(spark, path, STATUS_EVENT, self._latest)
+        self.table = MergeTable(spark, path, STATUS_EVENT, ["card_num"], self._latest)
 
     def merge(self, statuses: DataFrame) -> None:
         self.table.merge(_complete_events(statuses))

@@ -73,12 +73,12 @@ class Location:
     def create_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
-    def create_text(self, text: str) -> None:
-        self.create_file(text.encode())
+    def create_text(self, text: str, overwrite: bool = False) -> None:
+        self.create_file(text.encode(), overwrite)
 
-    def create_file(self, content: bytes) -> None:
-        """Write a new small file; fails if the file exists."""
-        stream = self.file_system.create(self.hadoop_path, False)
+    def create_file(self, content: bytes, overwrite: bool = False) -> None:
+        """Write a small file; by default it must be new."""
+        stream = self.file_system.create(self.hadoop_path, overwrite)
         try:
             stream.write(content)
         finally:

@@ -1,6 +1,6 @@
 """Parquet tables in the session's catalog, with one database per layer."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,11 @@ def quoted(*names: str, separator: str = ", ") -> str:
     return separator.join("`" + name.replace("`", "``") + "`" for name in names)
 
 
+def _assignments(values: Mapping[str, object]) -> str:
+    """Names with their numbers or dates, as DDL lists them."""
+    return ", ".join(f"{quoted(name)} = '{value}'" for name, value in values.items())
+
+
 @dataclass(frozen=True)
 class CatalogTable:
     """A table that may not exist yet. ``database_location`` applies if its database is new."""
@@ -44,9 +49,13 @@ class CatalogTable:
 
     def read(self) -> DataFrame:
         """The current rows, including those that other sessions have written."""
-        self.spark.catalog.refreshTable(self.identifier)
+        self.refresh()
         return self.spark.table(self.identifier)
 
+    def refresh(self) -> None:
+        """Make the session forget the file list that it has cached."""
+        self.spark.catalog.refreshTable(self.identifier)
+
     def details(self) -> dict[str, str]:
         """What the catalog says about the table, such as its "Location"."""
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}").collect()
@@ -55,30 +64,50 @@ class CatalogTable:
     def location(self) -> str:
         return self.details()["Location"]
 
+    def properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
+
+    def partitions(self) -> set[str]:
+        """The partitions that the catalog knows, spelled like their folders."""
+        return {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()}
+
     def create(
-        self, schema: StructType, partition_by: Sequence[str] = (), layout: str = ""
+        self,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        properties: Mapping[str, int] | None = None,
     ) -> None:
-        """Create the database and the table where absent; ``layout`` is a further DDL clause."""
-        self._create_database()
+        """Create the database and the table where absent."""
+        self.create_database()
         partitioning = f"PARTITIONED BY ({quoted(*partition_by)})" if partition_by else ""
+        described = f"TBLPROPERTIES ({_assignments(properties)})" if properties else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema.toNullable().toDDL()}) "
-            f"USING parquet {partitioning} {layout}"
+            f"USING parquet {partitioning} {described}"
         )
 
+    def add_partitions(self, partitions: Iterable[Mapping[str, object]]) -> None:
+        """Show readers the files of the partitions, adding those that are new in one step."""
+        added = " ".join(f"PARTITION ({_assignments(partition)})" for partition in partitions)
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {added}")
+
+    def locate_partition(self, partition: Mapping[str, object], folder: str) -> None:
+        statement = f"ALTER TABLE {self.identifier} PARTITION ({_assignments(partition)})"
+        self.spark.sql(f"{statement} SET LOCATION :path", args={"path": folder})
+
+    def define_view(self, query: str) -> None:
+        """Make the name stand for a query, without a moment in which it is absent."""
+        self.spark.sql(f"{'ALTER' if self.exists() else 'CREATE'} VIEW {self.identifier} AS {query}")
+
     def append(
         self, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> None:
         """Add rows by column name in sorted files, creating the table on first use."""
         self.create(rows.schema, partition_by)
         order = [*partition_by, *sort_by]
-        self.insert(in_sorted_ranges(rows, order) if order else rows)
-
-    def insert(self, rows: DataFrame) -> None:
-        """Add rows by column name, laid out as they are."""
-        rows.select(*self.spark.table(self.identifier).columns).write.insertInto(self.identifier)
-        # A stream's rows belong to a session of their own, and each session caches file lists.
-        self.spark.catalog.refreshTable(self.identifier)
+        laid_out = in_sorted_ranges(rows, order) if order else rows
+        laid_out.select(*self.read().columns).write.insertInto(self.identifier)
 
     def rebuild(
         self, rows: DataFrame, partition_by: Sequence[str] = (), view: str = "SELECT * FROM {table}"
@@ -88,18 +117,16 @@ class CatalogTable:
         The public name is a view of one of two tables. The rows go to the table that is not in
         use, and only then is the view pointed at it, so a failure leaves the old rows readable.
         """
-        self._create_database()
+        self.create_database()
         blue, green = (replace(self, name=f"{self.name}__{side}") for side in ("blue", "green"))
-        exists = self.exists()
-        in_use = self.details().get("View Text") if exists else ""
+        in_use = self.details().get("View Text") if self.exists() else ""
         if in_use is None:
             raise ValueError(f"{self.identifier} is a table that was not made by a rebuild")
         standby = green if blue.identifier in in_use else blue
         rows.write.saveAsTable(standby.identifier, "parquet", "overwrite", list(partition_by))
-        query = view.format(table=standby.identifier)
-        self.spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {self.identifier} AS {query}")
+        self.define_view(view.format(table=standby.identifier))
 
-    def _create_database(self) -> None:
+    def create_database(self) -> None:
         statement = f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}"
         if self.database_location:
             self.spark.sql(f"{statement} LOCATION :path", args={"path": self.database_location})

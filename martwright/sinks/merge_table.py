@@ -1,44 +1,53 @@
 """Atomic upserts on plain files, for which Spark has no ``MERGE INTO``."""
 
 import json
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+import math
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.formats import PARQUET, FileFormat
 from martwright.locations import Location
-from martwright.operators.lookup import rows_with_keys
-from martwright.workspace import Workspace
+from martwright.operators.skew import splittable_join
+from martwright.sinks.catalog import CatalogTable
+from martwright.sinks.partitions import arranged, overwrite_partitions
 
-SMALL_LAYER_BYTES = 128 * 2**20
-
-_LAYER = "layer"
+FIRST_BUCKETS = 8
+BUCKET_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """The table's folders from oldest to newest with their sizes, and the last batch merged."""
+    """A version of the table. Bucket ``b`` is in slot ``2b`` or ``2b + 1``, or in none if empty."""
 
+    buckets: int
     version: int = 0
-    layers: dict[str, int] = field(default_factory=dict)
+    slots: list[int] = field(default_factory=list)
     batch_id: int | None = None
+    sql_name: str | None = None
+
+    def standby_slot(self, bucket: Column) -> Column:
+        on_even_side = [slot // 2 for slot in self.slots if slot % 2 == 0]
+        return 2 * bucket + bucket.isin(on_even_side).cast("int")
 
 
 class MergeTable:
-    """A keyed table whose content is ``reduce`` of everything merged into it.
+    """A table whose content is ``reduce`` of everything merged into it, stored by hash of ``keys``.
 
-    ``reduce`` turns rows into the table's rows, such as the latest or the sum per key. It must
-    give the same result however its input is split and reduced beforehand.
+    ``reduce`` turns rows into the table's rows, such as the latest or the sum per key. It may only
+    combine rows with equal ``keys``, and must give the same result however its input is split and
+    reduced beforehand. ``view`` is the SQL that turns the stored rows into what readers see.
 
-    A merge writes a new folder and then a small commit file that names the current folders, so a
-    stop at any point leaves the last version intact. A small table is rewritten into one folder.
-    In a large one the older, larger folders stay as they are until the newer ones outgrow them,
-    which keeps the cost of a merge near the size of its batch.
+    Every bucket has two folders. A merge reduces the buckets that its batch touches into the ones
+    not in use, and a small commit file then switches them all at once. So a stop at any point
+    leaves the last version intact, reading needs no shuffle, and no folder is ever left behind.
+    One job writes at a time, and a reader must finish within the next two merges.
 
-    One job writes at a time. It removes the superseded folders that it wrote itself, one merge
-    late so that current readers can finish. Those of earlier runs are only reported.
+    ``buckets`` applies to a new table. They are split whenever they outgrow ``bucket_bytes``.
     """
 
     def __init__(
@@ -46,106 +55,125 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
+        keys: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame],
+        *,
+        view: str = "SELECT * FROM {table}",
         file_format: FileFormat = PARQUET,
-        small_layer_bytes: int = SMALL_LAYER_BYTES,
+        buckets: int = FIRST_BUCKETS,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
         self._root = Location(spark, path)
-        self._commits = self._root / "_commits"
-        self._version = self._commits.entry_count()
         self._schema = schema
+        self._keys = list(keys)
         self._reduce = reduce
+        self._view = view
         self._format = file_format
-        self._small_layer_bytes = small_layer_bytes
-        self._own_layers: dict[str, Workspace] = {}
+        self._first_buckets = buckets
+        self._bucket_bytes = bucket_bytes
 
     def read(self) -> DataFrame:
-        return self._current(lambda rows: rows)
+        return self._root.spark.sql(self._view, table=self._read(self._last_commit().slots))
 
-    def read_keys(self, batch: DataFrame, key: str) -> DataFrame:
-        """The current rows of the keys that occur in the batch; no others are reduced."""
-        return self._current(lambda rows: rows_with_keys(rows, batch, key))
+    def read_keys(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of the non-null keys in the batch, from their buckets alone."""
+        last, keys = self._last_commit(), batch.select(*self._keys).distinct()
+        return splittable_join(self._read(self._slots_of(batch, last)), keys, self._keys, "semi")
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge rows in, creating the table if it is absent.
+        """Merge rows in, creating the table if it is absent. ``rows`` is read twice.
 
         A stream passes its ``batch_id`` where ``reduce`` would count a replayed batch twice.
         """
         last = self._last_commit()
+        # After a stop, the SQL name may still show the folders that this merge will overwrite.
+        self._point_name_at(last)
         if batch_id is not None and last.batch_id is not None:
             if batch_id == last.batch_id:
                 return
             if batch_id < last.batch_id:
                 raise ValueError(f"{self._root.path} is ahead of this stream's checkpoint")
-        kept = self._settled_layers(last)
-        rewritten = self._read([name for name in last.layers if name not in kept])
-        merged = self._reduced(rewritten.unionByName(rows.select(*self._schema.names)))
-        self._commit(merged, last, kept, batch_id)
+
+        rows = rows.to(self._schema)
+        touched = self._slots_of(rows, last)
+        merged = self._reduce(self._read(touched).unionByName(rows))
+        self._commit(merged, last if batch_id is None else replace(last, batch_id=batch_id), touched)
 
     def merge_reduced(self, rows: DataFrame) -> None:
-        """Merge rows that ``reduce`` would not change, which spares an empty table the shuffle."""
+        """Merge rows that ``reduce`` would not change, which spares an empty table a shuffle."""
         last = self._last_commit()
-        if last.layers:
+        if last.slots:
             self.merge(rows)
         else:
-            self._commit(rows.to(self._schema), last, {}, None)
-
-    def compact(self) -> None:
-        """Rewrite the table into one folder, so that reading it needs no shuffle."""
-        last = self._last_commit()
-        if len(last.layers) > 1:
-            self._commit(self.read(), last, {}, None)
-
-    def unused_folders(self) -> list[str]:
-        """The folders that the table no longer needs, for a clean-up while no job is writing."""
-        unused = self._root.names() - self._last_commit().layers.keys()
-        return sorted((self._root / name).path for name in unused if name.startswith(_LAYER))
-
-    def _current(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        layers = list(self._last_commit().layers)
-        rows = select(self._read(layers)) if layers else self._read([])
-        return self._reduced(rows) if len(layers) > 1 else rows
-
-    def _commit(
-        self, merged: DataFrame, last: _Commit, kept: dict[str, int], batch_id: int | None
-    ) -> None:
-        made = Workspace(self._root.spark, self._root.path, prefix=_LAYER)
-        layer = self._root / made.name
-        self._format.writer(merged).mode("append").save(layer.path)
-
-        merged_batch = last.batch_id if batch_id is None else batch_id
-        commit = _Commit(last.version + 1, kept | {made.name: layer.size()}, merged_batch)
-        draft = layer / "_commit"
-        draft.create_text(json.dumps(asdict(commit)))
-        draft.move_to(self._commit_file(commit.version))
-
-        self._own_layers[made.name] = made
-        for name in self._own_layers.keys() - last.layers.keys() - commit.layers.keys():
-            self._own_layers.pop(name).discard()
-
-    def _settled_layers(self, commit: _Commit) -> dict[str, int]:
-        """The oldest layers, as far as each is large and larger than all newer ones together."""
-        settled, newer = {}, sum(commit.layers.values())
-        for name, size in commit.layers.items():
-            newer -= size
-            if size <= max(newer, self._small_layer_bytes):
-                break
-            settled[name] = size
-        return settled
+            self._commit(rows, last, replacing=set())
+
+    def publish_as(self, name: CatalogTable) -> None:
+        """Give the table a name in the catalog, which every later merge keeps current."""
+        name.create_database()
+        self._record(replace(self._last_commit(), sql_name=f"{name.database}.{name.name}"))
+
+    def _commit(self, rows: DataFrame, last: _Commit, replacing: set[int]) -> None:
+        """Write the rows to their buckets' standby slots, and put those in place of others."""
+        placed = rows.to(self._schema).withColumn("slot", last.standby_slot(self._bucket(last)))
+        writer = self._format.writer(arranged(placed, ["slot"], self._keys)).partitionBy("slot")
+        kept = set(last.slots) - replacing
+        untouched = set(last.slots) | {slot ^ 1 for slot in kept}
+        reused = {slot: self._folder(slot) for slot in self._stored_slots() - untouched}
+        stale = overwrite_partitions(writer, self._root, reused)
+
+        written = self._stored_slots() - untouched - stale
+        commit = self._record(replace(last, slots=sorted(kept | written)))
+        if written and self._folder(min(written)).size() > self._bucket_bytes:
+            self._split_buckets(commit)
+
+    def _split_buckets(self, commit: _Commit) -> None:
+        """Make the average bucket small enough again. One large key alone never causes a split."""
+        size = sum(self._folder(slot).size() for slot in commit.slots)
+        if (excess := size / (commit.buckets * self._bucket_bytes)) > 1:
+            finer = replace(commit, buckets=commit.buckets * 2 ** math.ceil(math.log2(2 * excess)))
+            self._commit(self._read(commit.slots), finer, replacing=set(commit.slots))
+
+    def _record(self, commit: _Commit) -> _Commit:
+        """Commit files take turns too, so a half-written one leaves the version before it."""
+        commit = replace(commit, version=commit.version + 1)
+        self._commit_file(commit.version).create_text(json.dumps(asdict(commit)), overwrite=True)
+        self._point_name_at(commit)
+        return commit
 
     def _last_commit(self) -> _Commit:
-        while self._commit_file(self._version + 1).exists():
-            self._version += 1
-        if not self._version:
-            return _Commit()
-        return _Commit(**json.loads(self._commit_file(self._version).read_text()))
-
-    def _commit_file(self, version: int) -> Location:
-        return self._commits / f"{version}.json"
-
-    def _read(self, layers: list[str]) -> DataFrame:
-        folders = [(self._root / name).path for name in layers]
+        commits = [_Commit(self._first_buckets)]
+        for file in filter(Location.exists, map(self._commit_file, (0, 1))):
+            with suppress(json.JSONDecodeError):
+                commits.append(_Commit(**json.loads(file.read_text())))
+        return max(commits, key=lambda commit: commit.version)
+
+    def _point_name_at(self, commit: _Commit) -> None:
+        if commit.sql_name:
+            current = f"slot IN ({', '.join(map(str, commit.slots))})"
+            stored = self._format.sql(self._schema, self._root.url if commit.slots else None, current)
+            name = CatalogTable.named(self._root.spark, commit.sql_name)
+            name.define_view(self._view.format(table=f"({stored})"))
+
+    def _slots_of(self, batch: DataFrame, commit: _Commit) -> set[int]:
+        """The slots in use that may hold keys of the batch."""
+        if not commit.slots:
+            return set()
+        buckets = set(batch.agg(F.collect_set(self._bucket(commit))).first()[0])
+        return {slot for slot in commit.slots if slot // 2 in buckets}
+
+    def _bucket(self, commit: _Commit) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), commit.buckets).cast("int")
+
+    def _stored_slots(self) -> set[int]:
+        names = self._root.names()
+        return {int(name.removeprefix("slot=")) for name in names if name.startswith("slot=")}
+
+    def _read(self, slots: Iterable[int]) -> DataFrame:
+        folders = [self._folder(slot).path for slot in sorted(slots)]
         return self._format.read(self._root.spark, self._schema, *folders)
 
-    def _reduced(self, rows: DataFrame) -> DataFrame:
-        return self._reduce(rows).to(self._schema)
+    def _folder(self, slot: int) -> Location:
+        return self._root / f"slot={slot}"
+
+    def _commit_file(self, version: int) -> Location:
+        return self._root / f"_commit_{version % 2}.json"

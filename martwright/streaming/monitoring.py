@@ -2,26 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from martwright.formats import HEADERLESS_CSV
+from martwright.monitoring.run_log import LOG_FILES, LOG_TEXT, sound_lines
 from martwright.monitoring.table import RUN_KEY
 from martwright.schemas import LONG, RUN_LOG, schema
-from martwright.streaming.runs import file_stream
-from martwright.streaming.tables import LiveAggregate
+from martwright.streaming.runs import StreamRun, file_stream
+from martwright.streaming.tables import LiveTable
 
 
 def run_log_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines that runs append to a run log."""
-    return file_stream(spark, folder, RUN_LOG, HEADERLESS_CSV)
+    """The sound lines that runs append to a run log."""
+    return sound_lines(file_stream(spark, folder, LOG_TEXT, LOG_FILES))
 
 
-class LiveMonitoringTable(LiveAggregate):
+class LiveMonitoringTable(LiveTable):
     """Per mart, day and count: the latest run and the number of log lines."""
 
     schema = schema(*RUN_LOG, log_lines=LONG)
     keys = RUN_KEY
-    counter = "log_lines"
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def reduce(self, rows: DataFrame) -> DataFrame:
         latest = F.max("created_at").alias("created_at")
-        return stream.groupBy(*self.keys).agg(latest, F.count("*").alias("log_lines"))
+        return rows.groupBy(*self.keys).agg(latest, F.sum("log_lines").alias("log_lines"))
+
+    def follow(self, lines: DataFrame, run: StreamRun) -> StreamingQuery:
+        return run.start(lines.withColumn("log_lines", F.lit(1)), self.table.merge)

@@ -1,5 +1,6 @@
 """Streams of payment records, of staged payments and of their change messages."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.dates import hour_start
 from martwright.operators.sessions import event_spans, merge_spans
 from martwright.payments import changes
-from martwright.payments.feed import StagingTable, load_feed
+from martwright.payments.feed import load_feed
+from martwright.payments.staging import StagingTable
 from martwright.schemas import LONG, MONEY, MONEY_TOTAL, TEXT, TIME, schema
 from martwright.sinks.merge_table import MergeTable
 from martwright.sinks.partitions import PartitionedFiles
 from martwright.streaming.runs import StreamRun
-from martwright.streaming.tables import LiveAggregate, LiveTable
+from martwright.streaming.tables import LiveTable
 from martwright.workspace import Workspace
 
 
@@ -30,14 +32,16 @@ def ingest_feed(
 
 
 def replicate_changes(
-    messages: DataFrame, replica: changes.PaymentReplica, run: StreamRun
+    messages: DataFrame,
+    replica: changes.PaymentReplica,
+    quarantine: PartitionedFiles,
+    run: StreamRun,
 ) -> StreamingQuery:
     """Keep the replica current from change messages that may repeat or come out of order."""
-    decoded = changes.usable_changes(changes.parse_messages(messages))
-    return run.start(decoded, lambda batch, _: replica.apply(batch))
+    return _follow_changes(messages, quarantine, run, lambda batch, _: replica.apply(batch))
 
 
-class HourlyTotals(LiveAggregate):
+class HourlyTotals(LiveTable):
     """Payments and takings per hour and currency."""
 
     schema = schema(
@@ -48,19 +52,19 @@ class HourlyTotals(LiveAggregate):
         max_amount=MONEY,
     )
     keys = ("hour_start", "currency")
-    counter = "payment_count"
-
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.dropna(subset="payment_ts")
-            .groupBy(hour_start(F.col("payment_ts")).alias("hour_start"), "currency")
-            .agg(
-                F.count("*").alias("payment_count"),
-                F.sum("amount").alias("total_amount"),
-                F.max("amount").alias("max_amount"),
-            )
+
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(
+            F.sum("payment_count").alias("payment_count"),
+            F.sum("total_amount").alias("total_amount"),
+            F.max("max_amount").alias("max_amount"),
         )
 
+    def follow(self, payments: DataFrame, run: StreamRun) -> StreamingQuery:
+        timed, hour = payments.dropna(subset="payment_ts"), hour_start(F.col("payment_ts"))
+        each_alone = timed.select(hour, "currency", F.lit(1), "amount", "amount")
+        return run.start(each_alone.toDF(*self.schema.names), self.table.merge)
+
 
 class PaymentSessions(LiveTable):
     """Each user's runs of payments that lie at most ``gap`` apart.
@@ -70,6 +74,8 @@ class PaymentSessions(LiveTable):
     """
 
     schema = schema(user_id=TEXT, session_start=TIME, session_end=TIME, event_count=LONG)
+    keys = ("user_id",)
+    view = "SELECT user_id, session_start, session_end, event_count AS payment_count FROM {table}"
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, path)
@@ -84,9 +90,6 @@ class PaymentSessions(LiveTable):
     def apply(self, payments: DataFrame, batch_id: int) -> None:
         self.table.merge(event_spans(payments, ["user_id"], "payment_ts", self._gap), batch_id)
 
-    def read(self) -> DataFrame:
-        return super().read().withColumnRenamed("event_count", "payment_count")
-
 
 class MerchantTotals(LiveTable):
     """Live payments and their takings per merchant and currency, kept from change messages.
@@ -96,26 +99,29 @@ class MerchantTotals(LiveTable):
     """
 
     schema = schema(merchant_name=TEXT, currency=TEXT, payment_count=LONG, total_amount=MONEY_TOTAL)
+    keys = ("merchant_name", "currency")
     _TRACKED = ("transaction_id", "seq", "message_id", "op", "merchant_name", "currency", "amount")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, f"{path}/totals")
         tracked = schema(*(changes.CHANGE[name] for name in self._TRACKED))
-        self._payments = MergeTable(spark, f"{path}/payments", tracked, changes.deciding_changes)
+        self._payments = MergeTable(
+            spark, f"{path}/payments", tracked, ["transaction_id"], changes.deciding_changes
+        )
+        self.quarantine = changes.message_quarantine(spark, f"{path}/quarantine")
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("payment_count", "total_amount"))
-        totals = rows.groupBy("merchant_name", "currency").agg(*sums)
+        totals = rows.groupBy(*self.keys).agg(*sums)
         return totals.where("payment_count != 0 OR total_amount != 0")
 
     def follow(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        decoded = changes.usable_changes(changes.parse_messages(messages))
-        return run.start(decoded.select(*self._TRACKED), self.apply)
+        return _follow_changes(messages, self.quarantine, run, self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with Workspace(batch.sparkSession) as scratch:
             offered = scratch.keep(changes.deciding_changes(batch.select(*self._TRACKED)))
-            before = self._payments.read_keys(offered, "transaction_id")
+            before = self._payments.read_keys(offered)
             after = changes.deciding_changes(before.unionByName(offered))
             # The totals go first and know their batch. If a stop falls between the two merges, the
             # replay skips the totals and finishes the payments.
@@ -123,6 +129,21 @@ class MerchantTotals(LiveTable):
             self._payments.merge(offered)
 
 
+def _follow_changes(
+    messages: DataFrame,
+    quarantine: PartitionedFiles,
+    run: StreamRun,
+    apply: Callable[[DataFrame, int], None],
+) -> StreamingQuery:
+    """Hand on each batch's changes, after its undecodable messages have been set aside."""
+
+    def decode(batch: DataFrame, batch_id: int) -> None:
+        with Workspace(batch.sparkSession) as scratch:
+            apply(changes.decode_messages(batch, quarantine, scratch, batch_id), batch_id)
+
+    return run.start(messages, decode)
+
+
 def _shares(payments: DataFrame, sign: int) -> DataFrame:
     return payments.where("op != 'd'").selectExpr(
         "merchant_name",

@@ -26,12 +26,10 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
 
-    def start(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Pass each batch and its id to ``handle``. After a stop, the last batch may come again."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
 

@@ -3,46 +3,27 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from martwright.operators.ranking import latest_rows
 from martwright.sinks.merge_table import MergeTable
-from martwright.streaming.runs import StreamRun
 
 
 class LiveTable(ABC):
-    """A stored table into which every batch of a stream is merged exactly once."""
+    """A stored table into which every batch of a stream is merged exactly once.
+
+    The table is the stream's only state. There is no watermark, so a row counts however late it is.
+    """
 
     schema: StructType
+    keys: tuple[str, ...]
+    view = "SELECT * FROM {table}"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergeTable(spark, path, self.schema, self.reduce)
+        self.table = MergeTable(spark, path, self.schema, self.keys, self.reduce, view=self.view)
 
     @abstractmethod
     def reduce(self, rows: DataFrame) -> DataFrame:
-        """Combine stored and new rows into the table's rows."""
+        """Combine stored and new rows that have equal ``keys`` into the table's rows."""
 
     def read(self) -> DataFrame:
         return self.table.read()
-
-
-class LiveAggregate(LiveTable):
-    """A streaming aggregation with few groups, whose changed groups are upserted after each batch.
-
-    The running values live in Spark's state store. There is no watermark, so a row counts
-    however late it is. A group's ``counter`` only grows and thus tells its newest version.
-    """
-
-    keys: tuple[str, ...]
-    counter: str
-
-    @abstractmethod
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        """Group the stream by ``keys``."""
-
-    def reduce(self, rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, self.keys, [self.counter])
-
-    def follow(self, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.start(self.aggregate(stream), lambda rows, _: self.table.merge(rows), "update")

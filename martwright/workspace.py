@@ -14,6 +14,7 @@ from martwright.locations import Location
 from martwright.session import settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_ACTIONS_AT_ONCE = 16
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -90,6 +91,6 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that small ones do not idle the cluster."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
