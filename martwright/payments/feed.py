@@ -5,13 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.json_columns import with_json_object
-from martwright.operators.lookup import narrowed_for
-from martwright.operators.rows import union_all, with_computed
+from martwright.functions.json_literals import text_sent
+from martwright.operators.rows import union_all
 from martwright.operators.skew import salted_join
-from martwright.payments.records import record_schema, typed_payment
-from martwright.schemas import LONG, PAYMENT_FEED, PAYMENTS, TEXT, schema
-from martwright.sinks.catalog import CatalogTable
+from martwright.payments.records import record_schema, with_payment, with_record
+from martwright.payments.staging import STAGED, StagingTable
+from martwright.schemas import LONG, PAYMENT_FEED, TEXT, schema
 from martwright.sinks.partitions import PartitionedFiles
 from martwright.workspace import Workspace, run_together
 
@@ -33,30 +32,6 @@ FEED_FIELDS = (
 FEED_RECORD = record_schema(FEED_FIELDS)
 LONGEST_FIELD = 255
 
-STAGED = schema(*PAYMENTS, arrival_seq=LONG)
-
-
-class StagingTable:
-    """Payments by id, each with the ``arrival_seq`` of the record that brought it, if any.
-
-    The table and its database are created if absent. It is bucketed by id, so checking a batch
-    against it never shuffles the table. ``buckets`` defaults to the cluster's cores.
-    """
-
-    def __init__(self, table: CatalogTable, buckets: int | None = None):
-        self._table = table
-        wanted = buckets or table.spark.sparkContext.defaultParallelism
-        by_id = f"CLUSTERED BY (transaction_id) SORTED BY (transaction_id) INTO {wanted:d} BUCKETS"
-        table.create(STAGED, layout=by_id)
-        self.buckets = int(table.details()["Num Buckets"])
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    def append(self, payments: DataFrame) -> None:
-        """Add payments whose ids are known to be distinct and new."""
-        self._table.insert(payments.to(STAGED).repartition(self.buckets, "transaction_id"))
-
 
 def feed_quarantine(spark: SparkSession, path: str) -> PartitionedFiles:
     """Refused records with their original payload and the reason, one partition per batch."""
@@ -66,32 +41,28 @@ def feed_quarantine(spark: SparkSession, path: str) -> PartitionedFiles:
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Add the typed payment columns to each record, and its first ``fault`` if it has one."""
-    parsed = with_json_object(feed, "payload", "record", FEED_RECORD)
-    typed = with_computed(parsed, **typed_payment("record", FEED_RECORD))
-    lengths = ", ".join(f"length(CAST(record.{name} AS string))" for name in FEED_FIELDS)
-    fault = F.expr(f"""
-        CASE WHEN record IS NULL THEN 'malformed'
-             WHEN transaction_id IS NULL THEN 'null_key'
-             WHEN greatest({lengths}) > {LONGEST_FIELD} THEN 'too_long'
-             WHEN payment_ts IS NULL AND record.timestamp IS NOT NULL THEN 'bad_timestamp'
-             WHEN amount IS NULL AND CAST(record.amount AS string) IS NOT NULL THEN 'bad_amount'
-        END
-    """)
+    parsed = with_record(feed, "payload", "record", FEED_RECORD)
+    typed = with_payment(parsed, "record", FEED_RECORD, text_sent)
+    longest = F.greatest(*(F.length(text_sent(F.col("record")[name])) for name in FEED_FIELDS))
+    fault = (
+        F.when(F.isnull("record"), "malformed")
+        .when(F.isnull("transaction_id"), "null_key")
+        .when(longest > LONGEST_FIELD, "too_long")
+        .when(F.isnull("payment_ts") & F.isnotnull("record.timestamp"), "bad_timestamp")
+        .when(F.isnull("amount") & F.isnotnull("record.amount"), "bad_amount")
+    )
     return typed.withColumn("fault", fault).drop("record")
 
 
-def screen_records(records: DataFrame, staged: DataFrame, buckets: int | None = None) -> DataFrame:
+def screen_records(records: DataFrame, staged: DataFrame) -> DataFrame:
     """Give each parsed record the ``reason`` for refusing it, or null if it is to be inserted.
 
     Only records without a fault compete for an id, and the earliest wins. A winner that an
     interrupted run has already inserted is treated as it was then, and is marked ``inserted``.
-    If ``staged`` is bucketed by id, passing its number of ``buckets`` spares it the shuffle.
     """
     keys = staged.to(STAGED).selectExpr("transaction_id", "struct(arrival_seq) AS staged")
     valid = records.where("fault IS NULL")
     winners = valid.groupBy("transaction_id").agg(F.min("arrival_seq").alias("first_seq"))
-    if buckets:
-        winners = winners.repartition(buckets, "transaction_id")
     claims = winners.join(keys, "transaction_id", "left")
     reason = F.expr("""
         CASE WHEN fault IS NOT NULL THEN fault
@@ -114,15 +85,15 @@ def load_feed(
     """
     with Workspace(feed.sparkSession) as scratch:
         records = scratch.keep(parse_feed(feed))
-        staged = narrowed_for(staging.read(), records, "transaction_id")
-        screened = screen_records(records, staged, staging.buckets)
+        keys = records.select("arrival_seq", "transaction_id", "fault")
+        screened = screen_records(keys, staging.read_keys(keys))
         # Stored, so that both writers act on one decision made before the table changes.
-        refused_payload = F.expr("if(reason IS NULL, NULL, payload)")
-        screened = scratch.keep(screened.withColumn("payload", refused_payload))
+        held_back = screened.where("reason IS NOT NULL OR inserted").select("arrival_seq", "reason")
+        held_back = scratch.keep(held_back)
         run_together(
             feed.sparkSession,
-            partial(quarantine_refused, screened, quarantine, batch_id),
-            partial(staging.append, screened.where("reason IS NULL AND NOT inserted")),
+            partial(quarantine_refused, records.join(held_back, "arrival_seq"), quarantine, batch_id),
+            partial(staging.append, records.join(held_back, "arrival_seq", "left_anti")),
         )
 
 

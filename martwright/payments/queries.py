@@ -1,18 +1,21 @@
 """Payment loads and reports over a folder of source tables. Loads write to a new workspace."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.payments import changes, copies, feed, health, reports, rings, velocity
+from martwright.payments.staging import StagingTable
 from martwright.schemas import PAYMENTS
 from martwright.sinks.catalog import CatalogTable
 from martwright.sources.tables import read_table
-from martwright.workspace import Workspace
+from martwright.workspace import Workspace, run_together
 
 
 def payment_staging_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A copy of the staging table after the feed's new, valid records were inserted."""
     work = Workspace(spark)
-    staging = feed.StagingTable(CatalogTable.in_workspace(work, "stage", "payments"))
+    staging = StagingTable(CatalogTable.in_workspace(work, "stage", "payments"))
     staging.append(read_table(spark, sf_dir, "payments"))
     quarantine = feed.feed_quarantine(spark, work.path("quarantine"))
     feed.load_feed(read_table(spark, sf_dir, "payment_feed"), staging, quarantine, batch_id=0)
@@ -48,17 +51,16 @@ def payment_change_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def payment_changes_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The change messages as typed rows, with undecodable ones set aside."""
-    work = Workspace(spark)
-    quarantine = changes.message_quarantine(spark, work.path("quarantine"))
-    messages = read_table(spark, sf_dir, "payment_changes")
-    return changes.decode_messages(messages, quarantine, work, batch_id=0)
+    return _decoded_changes(Workspace(spark), sf_dir)
 
 
 def payment_changes_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lake copy of the staging table after all inserts, updates and deletes."""
-    replica = changes.PaymentReplica(spark, Workspace(spark).path("replica"))
-    replica.load_snapshot(read_table(spark, sf_dir, "payments"))
-    replica.apply(_read_changes(spark, sf_dir))
+    work = Workspace(spark)
+    replica = changes.PaymentReplica(spark, work.path("replica"))
+    load = partial(replica.load_snapshot, read_table(spark, sf_dir, "payments"))
+    _, decoded = run_together(spark, load, partial(_decoded_changes, work, sf_dir))
+    replica.apply(decoded)
     return replica.read().drop("seq")
 
 
@@ -66,8 +68,7 @@ def payment_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored audit table of every version that each payment went through."""
     work = Workspace(spark)
     history = CatalogTable.in_workspace(work, "stage", "payment_versions")
-    with Workspace(spark) as scratch:
-        history.rebuild(changes.version_history(scratch.keep(_read_changes(spark, sf_dir))))
+    history.rebuild(changes.version_history(_decoded_changes(work, sf_dir)))
     return history.read()
 
 
@@ -104,6 +105,7 @@ def shared_address_user_rings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rings.address_rings(read_table(spark, sf_dir, "payments"))
 
 
-def _read_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    messages = read_table(spark, sf_dir, "payment_changes")
-    return changes.usable_changes(changes.parse_messages(messages))
+def _decoded_changes(work: Workspace, sf_dir: str) -> DataFrame:
+    quarantine = changes.message_quarantine(work.spark, work.path("quarantine"))
+    messages = read_table(work.spark, sf_dir, "payment_changes")
+    return changes.decode_messages(messages, quarantine, work, batch_id=0)

@@ -1,7 +1,9 @@
 """Folders of files that are partitioned by one column and replaced partition by partition."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import logging
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +11,14 @@ from pyspark.sql.types import StructType
 
 from martwright.formats import PARQUET, FileFormat
 from martwright.locations import Location
+from martwright.workspace import Workspace
 
 Key = TypeVar("Key")
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_logger = logging.getLogger(__name__)
+
 
 def arranged(
     rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()
@@ -50,10 +57,7 @@ def overwrite_partitions(
 
 
 class PartitionedFiles:
-    """A table with the given schema, stored under ``path/column=value/``.
-
-    The column's values are dates or plain names, which stand in folder names unescaped.
-    """
+    """A table with the given schema, under ``path/column=value/``. One job writes at a time."""
 
     def __init__(
         self,
@@ -63,24 +67,28 @@ class PartitionedFiles:
         schema: StructType,
         file_format: FileFormat = PARQUET,
     ):
+        self.column = column
         self._root = Location(spark, path)
-        self._column = column
+        self._safety_copies = self._root / "_rewrites"
         self._schema = schema
         self._format = file_format
 
     def values(self) -> set[str]:
-        """The partition values that have a folder."""
-        prefix = f"{self._column}="
-        return {name.removeprefix(prefix) for name in self._root.names() if name.startswith(prefix)}
+        """The partition values that have a folder, as text."""
+        return set(self._folders())
+
+    def folder(self, value: object) -> Location:
+        """Where the partition of a date, a number or a plain name is, or would be."""
+        return self._root / f"{self.column}={_spelled(value)}"
 
     def read(self, values: Iterable | None = None) -> DataFrame:
         """The rows of some partitions, or of all. Other folders are not even listed."""
-        found = self.values() if values is None else self.values() & set(map(str, values))
-        folders = [self._folder(value).path for value in sorted(found)]
+        folders = sorted(folder.path for folder in self._folders(values).values())
         of_table = self._format.reading(basePath=self._root.path)
         return of_table.read(self._root.spark, self._schema, *folders).select(*self._schema.names)
 
     def append(self, rows: DataFrame) -> None:
+        self.recover()
         self._writer(rows).mode("append").save(self._root.path)
 
     def replace(self, rows: DataFrame, requested: Iterable, create_empty: bool = False) -> None:
@@ -89,18 +97,70 @@ class PartitionedFiles:
         Spark leaves a partition alone if no row goes to it, so it is then overwritten with an
         empty table. If it never had files, it is only created with ``create_empty``.
         """
-        requested = set(map(str, requested))
-        existing = {name: self._folder(name) for name in requested & self.values()}
+        self.recover()
+        requested = set(map(_spelled, requested))
+        existing = self._folders(requested)
         unwritten = overwrite_partitions(self._writer(rows), self._root, existing)
+        emptied = [existing[value] for value in unwritten]
         if create_empty:
-            unwritten |= requested - self.values()
-        for name in sorted(unwritten):
-            nothing = self.read([]).drop(self._column)
-            self._format.writer(nothing).mode("overwrite").save(self._folder(name).path)
+            emptied += map(self.folder, requested - self.values())
+        for folder in emptied:
+            self._format.writer(self.read([]).drop(self.column)).mode("overwrite").save(folder.path)
 
-    def _folder(self, value: str) -> Location:
-        return self._root / f"{self._column}={value}"
+    def rewrite(self, values: Collection, sort_by: Sequence[str], rows_per_file: int) -> None:
+        """Store some partitions' rows anew in sorted files, at most twice as many as they need.
+
+        Spark drops a partition's old files just before it moves the new ones in. So the rows are
+        first copied to a folder that readers ignore, from which ``recover`` can restore them.
+        """
+        self.recover()
+        if not values:
+            return
+        safety = Workspace(self._root.spark, self._safety_copies.path)
+        self.read(values).write.parquet(safety.path("rows"))
+        rows = PARQUET.read(self._root.spark, self._schema, safety.path("rows"))
+        writer = self._format.writer(_in_full_files(rows, self.column, sort_by, rows_per_file))
+        limited = writer.option("maxRecordsPerFile", rows_per_file).partitionBy(self.column)
+        overwrite_partitions(limited, self._root, {})
+        safety.discard()
+
+    def recover(self) -> None:
+        """Put back the rows that a stopped rewrite had dropped. Every write does this first.
+
+        That run's copy is then marked as done with. Only a run's own folders are ever removed.
+        """
+        for copy in (self._safety_copies / name for name in self._safety_copies.names()):
+            if (copy / "rows").exists() and not (copy / "recovered").exists():
+                rows = PARQUET.read(self._root.spark, self._schema, (copy / "rows").path)
+                left = self.read(value for (value,) in rows.select(self.column).distinct().collect())
+                self._writer(rows.exceptAll(left)).mode("append").save(self._root.path)
+                (copy / "recovered").create_text("")
+                _logger.warning("%s is left from a stopped run and can be removed", copy.path)
+
+    def _folders(self, values: Iterable | None = None) -> dict[str, Location]:
+        prefix = f"{self.column}="
+        names = (name for name in self._root.names() if name.startswith(prefix))
+        found = {unquote(name.removeprefix(prefix)): self._root / name for name in names}
+        wanted = found.keys() if values is None else found.keys() & set(map(_spelled, values))
+        return {value: found[value] for value in wanted}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        placed = arranged(rows.select(*self._schema.names), [self._column])
-        return self._format.writer(placed).partitionBy(self._column)
+        placed = arranged(rows.select(*self._schema.names), [self.column])
+        return self._format.writer(placed).partitionBy(self.column)
+
+
+def _in_full_files(
+    rows: DataFrame, column: str, sort_by: Sequence[str], rows_per_file: int
+) -> DataFrame:
+    """Deal each partition's rows out to as many tasks as it needs files."""
+    keyed = rows.withColumn("_partition", F.struct(column))
+    # One row per partition, whose folders have just been listed.
+    needs = keyed.groupBy("_partition").agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+    file = F.pmod(F.hash(F.spark_partition_id(), *sort_by), "_files")
+    dealt = keyed.join(F.broadcast(needs), "_partition").withColumn("_file", file)
+    laid_out = dealt.repartition(column, "_file").drop("_partition", "_files", "_file")
+    return laid_out.sortWithinPartitions(column, *sort_by)
+
+
+def _spelled(value: object) -> str:
+    return _NULL_PARTITION if value is None else str(value)

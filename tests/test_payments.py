@@ -1,23 +1,25 @@
 """The keyed staging load and the change log."""
 
 import json
-from datetime import datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 from itertools import permutations
 
 import pytest
 
-from martwright.operators.lookup import narrowed_for
+from martwright.learning.anomalies import anomaly_scores
 from martwright.payments import changes, feed
 from martwright.payments.health import change_gaps
+from martwright.payments.staging import StagingTable
+from martwright.payments.velocity import recent_activity
 from martwright.schemas import PAYMENT_CHANGES, PAYMENT_FEED, PAYMENTS
 from martwright.session import settings
 from martwright.sinks.partitions import PartitionedFiles
-from martwright.sources.broker import broker_messages
+from martwright.sources.broker import broker_records, with_messages
 from martwright.sources.tables import read_table
 from martwright.workspace import Workspace
 from tests.payment_rows import change, record
-from tests.support import NO_BROADCAST, bag, final_plan, stopping_at, table
+from tests.support import NO_BROADCAST, bag, data_files, final_plan, stopping_at, table
 
 OFFERED = [
     record(1, "staged", amount=1),
@@ -43,12 +45,12 @@ REASONS = {
 
 @pytest.fixture
 def staging(spark, catalog_table):
-    staged = feed.StagingTable(catalog_table, buckets=4)
+    staged = StagingTable(catalog_table, buckets=4)
     staged.append(table(spark, PAYMENTS, [{"transaction_id": "staged", "amount": Decimal(99)}]))
     return staged
 
 
-@pytest.mark.parametrize("stop", [(feed.StagingTable, "append"), (PartitionedFiles, "replace")])
+@pytest.mark.parametrize("stop", [(StagingTable, "append"), (PartitionedFiles, "replace")])
 def test_the_first_valid_record_wins_whatever_stops_and_reruns(spark, tmp_path, staging, stop):
     offered = table(spark, PAYMENT_FEED, OFFERED)
     quarantine = feed.feed_quarantine(spark, str(tmp_path))
@@ -63,19 +65,76 @@ def test_the_first_valid_record_wins_whatever_stops_and_reruns(spark, tmp_path,
         )
 
 
-def test_checking_a_batch_reads_the_staging_table_by_bucket(spark, staging):
-    records = feed.parse_feed(table(spark, PAYMENT_FEED, OFFERED))
-    with settings(spark, NO_BROADCAST):
-        plan = final_plan(feed.screen_records(records, staging.read(), staging.buckets))
-    assert "Bucketed: true" in plan
+def test_a_batch_of_any_size_is_checked_against_the_keys_of_its_own_buckets(spark, staging):
+    ids = spark.range(4_000).selectExpr("string(id) AS transaction_id")
+    staging.append(ids)
+    batch = ids.where("pmod(xxhash64(transaction_id), 4) = 2")
+    staged = staging.read_keys(batch)
+    assert staged.count() == batch.count() > 500
+    assert all("shard=2" in file for file in staged.inputFiles())
+    records = batch.selectExpr("1L AS arrival_seq", "transaction_id", "string(NULL) AS fault")
+    plan = final_plan(feed.screen_records(records, staged))
     assert "ReadSchema: struct<transaction_id:string,arrival_seq:bigint>" in plan
 
 
-def test_a_small_batch_reads_only_its_own_buckets(spark, staging):
-    batch = table(spark, "transaction_id string", [("staged",), (None,)])
-    narrowed = narrowed_for(staging.read(), batch, "transaction_id")
-    assert "SelectedBucketsCount: 1 out of 4" in final_plan(narrowed.distinct())
-    assert bag(narrowed, "amount") == bag([(99,)])
+def test_fifty_batches_leave_few_files_and_no_id_twice(spark, catalog_table):
+    staging = StagingTable(catalog_table, buckets=2, files_per_shard=8, shard_bytes=3_500)
+    for batch in range(50):
+        offered = spark.range(batch * 10, batch * 10 + 20).selectExpr("string(id) AS transaction_id")
+        staging.append(offered.join(staging.read_keys(offered), "transaction_id", "left_anti"))
+    assert bag(staging.read(), "transaction_id") == bag((str(n),) for n in range(510))
+    files = data_files(catalog_table.location())
+    shards = len({file.parent for file in files})
+    assert 2 < shards <= 10 and len(files) <= 2 * 8 + shards
+    assert StagingTable(catalog_table, buckets=99).buckets == 2
+
+
+@pytest.mark.parametrize("report", [recent_activity, anomaly_scores])
+def test_a_hot_user_costs_at_most_three_scans(spark, awkward_folder, tiny_tasks, report):
+    with settings(spark, NO_BROADCAST):
+        plan = final_plan(report(read_table(spark, awkward_folder, "payments")))
+    assert plan.count("FileScan") <= 3 and plan.count("Exchange") <= 5
+
+
+def test_amounts_are_rounded_from_the_number_as_it_was_sent(spark):
+    expected = {
+        "1.234567890123456789e15": "1234567890123456.79",
+        "-125E-3": "-0.12",
+        "1.35e-1": "0.14",
+        "5.00000000000000000000000000000000000000001e-3": "0.01",
+        "0.005" + "0" * 60 + "1": "0.01",
+        "0.005" + "0" * 60: "0.00",
+        "0." + "0" * 50 + "7e+52": "70.00",
+        "1e-99999999999": "0.00",
+        "0e99999999999": "0.00",
+        "1e16": "bad_amount",
+        '"1e2"': "bad_amount",
+        "true": "bad_amount",
+        "[1]": "bad_amount",
+        "0." + "1" * 300: "too_long",
+        "01": "malformed",
+        "1.": "malformed",
+    }
+    payloads = [{"payload": f'{{"transactionId": "a", "amount": {sent}}}'} for sent in expected]
+    parsed = feed.parse_feed(table(spark, PAYMENT_FEED, payloads)).collect()
+    assert [row.fault or str(row.amount) for row in parsed] == list(expected.values())
+
+
+def test_objects_and_arrays_are_unreadable_and_other_values_keep_their_spelling(spark):
+    images = [
+        '{"transaction_id": {"x": 1}}',
+        '{"transaction_id": 7, "city": [1, ":2", {"a": 1, "a": 2}], "user_id": 1.10}',
+        r'{"transaction_id": "#1#", "city": "[\"a\": 1]", "user_id": true}',
+    ]
+    messages = [{"message": f'{{"op": "c", "seq": 1, "after": {image}}}'} for image in images]
+    messages += [change(0, "c", seq, "a") for seq in (1.0, "1", 2**63)]
+    parsed = changes.parse_messages(table(spark, PAYMENT_CHANGES, messages))
+    assert parsed.select("reason", "transaction_id", "city", "user_id").collect() == [
+        ("null_key", None, None, None),
+        (None, "7", None, "1.10"),
+        (None, "#1#", '["a": 1]', "true"),
+        *[("bad_seq", "a", None, None)] * 3,
+    ]
 
 
 def test_record_values_arrive_exactly(spark):
@@ -132,15 +191,17 @@ def test_the_replica_is_the_same_in_every_order_of_arrival(spark, tmp_path):
         assert cities == bag([("b", "reborn"), ("c", None), ("d", "old")])
 
 
-def test_broker_records_keep_their_order_within_a_partition(spark):
+def test_broker_records_keep_their_order_within_a_partition_and_their_utc_time(spark):
     def sent(partition, offset, key, city):
-        return change(0, "u", 1, key, city=city)["message"].encode(), partition, offset, None
+        value = change(0, "u", 1, key, city=city)["message"].encode()
+        return "topic", partition, offset, datetime(2024, 3, 10, 2, 30, tzinfo=UTC), value
 
     rows = [sent(3, 9, "a", "older"), sent(3, 10, "a", "newer"), sent(4, 9, "b", "only")]
-    records = table(spark, "value binary, partition int, offset long, timestamp timestamp", rows)
-    decoded = changes.usable_changes(changes.parse_messages(broker_messages(records)))
-    assert len(bag(decoded, "message_id")) == 3
-    assert bag(changes.deciding_changes(decoded), "city") == bag([("newer",), ("only",)])
+    columns = "topic string, partition int, offset long, timestamp timestamp, value binary"
+    parsed = changes.parse_messages(with_messages(broker_records(table(spark, columns, rows))))
+    assert len(bag(parsed, "partition_no", "message_id")) == 3
+    assert bag(parsed, "timestamp") == {(datetime(2024, 3, 10, 2, 30),): 3}
+    assert bag(changes.deciding_changes(parsed), "city") == bag([("newer",), ("only",)])
 
 
 def test_a_lost_message_shows_in_the_change_after_it(spark):

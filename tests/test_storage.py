@@ -1,21 +1,26 @@
 """Formats, workspaces, catalog tables and merge tables, including stops at the worst moments."""
 
+import shutil
 from datetime import datetime
 from itertools import product
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.formats import COMMA_CSV, HEADERLESS_CSV, JSON_LINES, SEMICOLON_CSV
+from martwright.formats import COMMA_CSV, HEADERLESS_CSV, JSON_LINES, PARQUET, SEMICOLON_CSV
 from martwright.locations import Location
 from martwright.schemas import LONG, TEXT, TIME, schema
+from martwright.sinks import partitions
+from martwright.sinks.catalog import CatalogTable
+from martwright.sinks.compaction import compact, file_counts
 from martwright.sinks.merge_table import MergeTable
+from martwright.sinks.partitions import PartitionedFiles
 from martwright.workspace import Workspace, materialize, shared_folder
 from tests.awkward_data import TEXTS
-from tests.support import bag, data_files, stopping_at, table
+from tests.support import Stop, bag, data_files, final_plan, stopping_at, table
 
 COUNTS = schema(key=TEXT, n=LONG)
 
@@ -36,10 +41,11 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(named in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 
@@ -81,47 +87,128 @@ def test_rebuild_leaves_a_plain_table_of_that_name_alone(spark, catalog_table):
     assert catalog_table.read().count() == 2
 
 
-def summed(rows):
-    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+def sums(spark, folder, **options) -> MergeTable:
+    def summed(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n")).where("n != 0")
+
+    return MergeTable(spark, str(folder), COUNTS, ["key"], summed, **options)
+
+
+def ones(spark, keys: int):
+    return spark.range(keys).selectExpr("CAST(id AS string) AS key", "1L AS n")
 
 
 def test_merge_table_counts_a_replayed_batch_once(spark, tmp_path):
     batch = table(spark, COUNTS, [("a", 1), ("a", 2), (None, 5)])
-    assert MergeTable(spark, str(tmp_path), COUNTS, summed).read().isEmpty()
+    assert sums(spark, tmp_path).read().isEmpty()
     for batch_id in (0, 0, 1, 1):
-        totals = MergeTable(spark, str(tmp_path), COUNTS, summed)
-        totals.merge(batch, batch_id)
-    assert bag(totals.read()) == bag([("a", 6), (None, 10)])
-    (of_an_earlier_run,) = totals.unused_folders()
-    assert data_files(of_an_earlier_run)
+        sums(spark, tmp_path).merge(batch, batch_id)
+    assert bag(sums(spark, tmp_path).read()) == bag([("a", 6), (None, 10)])
     with pytest.raises(ValueError, match="ahead of this stream"):
-        totals.merge(batch, 0)
+        sums(spark, tmp_path).merge(batch, 0)
 
 
-@pytest.mark.parametrize("step", ["create_text", "move_to"])
-def test_a_stopped_merge_changes_nothing_and_a_rerun_finishes_it(spark, tmp_path, step):
-    totals = MergeTable(spark, str(tmp_path), COUNTS, summed)
-    batch = table(spark, COUNTS, [("a", 1)])
+@pytest.mark.parametrize("torn_commit", [False, True])
+def test_a_stopped_merge_changes_nothing_and_a_rerun_finishes_it(spark, tmp_path, torn_commit):
+    totals, batch = sums(spark, tmp_path), table(spark, COUNTS, [("a", 1)])
     totals.merge(batch, 0)
-    with stopping_at(Location, step):
-        totals.merge(batch, 1)
+    with stopping_at(Location, "create_text"):
+        totals.merge(batch.union(ones(spark, 50)), 1)
+    if torn_commit:
+        (tmp_path / "_commit_0.json").write_text('{"buckets": 8, "version": 2, "slo')
     assert bag(totals.read()) == bag([("a", 1)])
     totals.merge(batch, 1)
     assert bag(totals.read()) == bag([("a", 2)])
 
 
-def test_small_merges_leave_a_large_table_s_files_alone(spark, tmp_path):
-    totals = MergeTable(spark, str(tmp_path), COUNTS, summed, small_layer_bytes=0)
-    totals.merge(spark.range(20_000).selectExpr("CAST(id AS string) AS key", "1L AS n"))
-    bulk = set(data_files(tmp_path))
-    for _ in range(8):
-        totals.merge(table(spark, COUNTS, [("7", 1), ("new", 1)]))
-    assert bulk <= set(data_files(tmp_path))
-    assert len(list(tmp_path.glob("layer-*"))) <= 5
-
-    expected = bag([("7", 9), ("new", 8)])
-    assert bag(totals.read().where("n > 1")) == expected
-    assert bag(totals.read_keys(table(spark, COUNTS, expected), "key")) == expected
-    totals.compact()
-    assert len({Path(file).parent for file in totals.read().inputFiles()}) == 1
-    assert (totals.read().count(), bag(totals.read().where("n > 1"))) == (20_001, expected)
+def test_a_small_merge_touches_only_its_buckets_and_reading_needs_no_shuffle(spark, tmp_path):
+    totals = sums(spark, tmp_path, buckets=30)
+    totals.merge(ones(spark, 5_000))
+    before = set(totals.read().inputFiles())
+    totals.merge(ones(spark, 10))
+    assert len(before) == 30 and len(before & set(totals.read().inputFiles())) >= 20
+    assert "Exchange" not in final_plan(totals.read())
+    assert bag(totals.read(), "n") == {(1,): 4_990, (2,): 10}
+    looked_up = totals.read_keys(table(spark, COUNTS, [("7", 0)]))
+    assert (bag(looked_up), len(looked_up.inputFiles())) == ({("7", 2): 1}, 1)
+
+
+def test_a_lookup_is_exact_for_batches_of_any_size(spark, tmp_path):
+    totals = sums(spark, tmp_path)
+    totals.merge(ones(spark, 1_000).union(table(spark, COUNTS, [(None, 1)])))
+    for keys in (0, 3, 200, 201, 900):
+        batch = ones(spark, keys).union(ones(spark, keys)).union(table(spark, COUNTS, [(None, 1)]))
+        assert bag(totals.read_keys(batch)) == bag(ones(spark, keys))
+
+
+def test_separate_runs_leave_two_folders_per_bucket_and_an_emptied_one_is_empty(spark, tmp_path):
+    for _ in range(10):
+        sums(spark, tmp_path, buckets=2).merge(ones(spark, 20))
+    assert len(list(tmp_path.glob("slot=*"))) == len(data_files(tmp_path)) == 4
+    sums(spark, tmp_path).merge(ones(spark, 19).withColumn("n", F.lit(-10)))
+    assert bag(sums(spark, tmp_path).read()) == bag([("19", 10)])
+
+
+def test_buckets_split_as_the_table_grows(spark, tmp_path):
+    totals = sums(spark, tmp_path, buckets=2, bucket_bytes=20_000)
+    for keys in (10, 20_000, 10):
+        totals.merge(ones(spark, keys))
+    assert len(totals.read().inputFiles()) >= 8
+    assert bag(totals.read(), "n") == {(1,): 19_990, (3,): 10}
+
+
+@pytest.mark.parametrize("file_format", [PARQUET, JSON_LINES])
+def test_the_sql_name_shows_whole_commits_of_any_writer(spark, tmp_path, catalog_table, file_format):
+    def merge(batch_id):
+        sums(spark, tmp_path, file_format=file_format).merge(ones(spark, 3), batch_id)
+
+    def seen():
+        return bag(spark.sql(f"SELECT n FROM {catalog_table.identifier}"))
+
+    sums(spark, tmp_path, file_format=file_format).publish_as(catalog_table)
+    assert not seen()
+    merge(0)
+    with stopping_at(CatalogTable, "define_view", 2):
+        merge(1)
+    assert seen() == {(1,): 3}
+    for batch_id in (1, 2):
+        merge(batch_id)
+        assert seen() == {(batch_id + 1,): 3}
+
+
+@pytest.fixture
+def fragmented(spark, tmp_path) -> PartitionedFiles:
+    """Partitions of 6, 6 and 30 rows in several files each, and one that is compact."""
+    files = PartitionedFiles(spark, str(tmp_path), "key", COUNTS)
+    files.append(table(spark, COUNTS, [("compact", 1)]))
+    for _ in range(2):
+        sizes = {None: 3, "a/b": 3, "large": 15}
+        files.append(table(spark, COUNTS, [(k, -n) for k, size in sizes.items() for n in range(size)]))
+    return files
+
+
+def test_compaction_keeps_the_rows_and_rewrites_only_what_is_fragmented(tmp_path, fragmented):
+    rows, untouched = bag(fragmented.read()), data_files(tmp_path / "key=compact")
+    assert set(compact(fragmented, ["n"], rows_per_file=10)) == {None, "a/b", "large"}
+    files = dict(file_counts(fragmented).select("key", "files").collect())
+    assert 3 <= files.pop("large") <= 6 and set(files.values()) == {1}
+    assert bag(fragmented.read()) == rows and data_files(tmp_path / "key=compact") == untouched
+    assert len(data_files(tmp_path)) == len(fragmented.read().inputFiles())
+    for file in data_files(tmp_path):
+        values = pq.read_table(file, partitioning=None)["n"].to_pylist()
+        assert values == sorted(values) and len(values) <= 10
+    assert compact(fragmented, ["n"], rows_per_file=10) == []
+
+
+@pytest.mark.parametrize("dropped", [None, "key=large"])
+def test_a_stopped_compaction_loses_and_doubles_no_row(tmp_path, fragmented, dropped):
+    def die_while_swapping(*_):
+        if dropped:
+            shutil.rmtree(tmp_path / dropped)
+        raise Stop
+
+    rows = bag(fragmented.read())
+    with patch.object(partitions, "overwrite_partitions", die_while_swapping), pytest.raises(Stop):
+        compact(fragmented, ["n"], rows_per_file=100)
+    compact(fragmented, ["n"], rows_per_file=100)
+    assert bag(fragmented.read()) == rows and len(fragmented.read().inputFiles()) == 4
