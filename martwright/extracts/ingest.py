@@ -1,16 +1,15 @@
 """Turning raw extract lines into typed lake tables or the mart, with damaged lines set aside."""
 
-from collections import defaultdict
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martwright.extracts.lines import DAMAGED, SOUND, parse_lines, to_extracts
+from martwright.extracts.lines import SOUND, parse_lines, to_extracts
+from martwright.extracts.quarantine import StoredLines
 from martwright.mart.build import build_mart
 from martwright.mart.lake import MartLake
-from martwright.schemas import DAY, EXTRACT_LINES, LONG, TEXT, schema
+from martwright.schemas import DAY, LONG, schema
 from martwright.sinks.partitions import PartitionedFiles
 from martwright.sources.card_extracts import LAYOUTS, CardExtracts
 from martwright.workspace import Workspace, run_together
@@ -34,51 +33,32 @@ class TypedExtracts:
         return CardExtracts(*(table.read() for table in self.tables.values()))
 
 
-def line_quarantine(spark: SparkSession, path: str) -> PartitionedFiles:
-    """Damaged lines with their text and reason, in one partition per source file."""
-    return PartitionedFiles(spark, path, "file_name", schema(*EXTRACT_LINES, reason=TEXT))
-
-
 def ingest_lines(lines: DataFrame, target: TypedExtracts, quarantine: PartitionedFiles) -> None:
     """Store the files' sound lines as typed rows. A file ingested again replaces its rows."""
     with Workspace(lines.sparkSession) as scratch:
-        parsed = _ParsedFiles(lines, scratch)
-        sound = to_extracts(parsed.with_verdict(*SOUND), "line_id", "file_date")
+        stored = StoredLines(parse_lines(lines), scratch)
+        days = stored.days_by_entity()
+        sound = to_extracts(stored.with_verdict(*SOUND), "line_id", "file_date")
         writes = (
-            partial(target.tables[layout.entity].replace, rows, parsed.days[layout.entity])
+            partial(target.tables[layout.entity].replace, rows, days[layout.entity])
             for layout, rows in sound.with_layouts()
         )
-        run_together(lines.sparkSession, partial(parsed.set_damaged_aside, quarantine), *writes)
+        set_aside = partial(stored.set_damaged_aside, quarantine, _file_names(days))
+        run_together(lines.sparkSession, set_aside, *writes)
 
 
-def load_mart_from_lines(lines: DataFrame, lake: MartLake, quarantine: PartitionedFiles) -> None:
-    """Replace the lake days of the given files by the mart of their accepted lines."""
+def load_mart_from_lines(lines: DataFrame, lake: MartLake) -> None:
+    """Replace the lake days that have all three files by the mart of their accepted lines."""
     with Workspace(lines.sparkSession) as scratch:
-        parsed = _ParsedFiles(lines, scratch)
-        mart = build_mart(to_extracts(parsed.with_verdict("accepted")))
+        stored = StoredLines(parse_lines(lines), scratch)
+        days = stored.days_by_entity()
+        mart = build_mart(to_extracts(stored.with_verdict("accepted")))
         run_together(
             lines.sparkSession,
-            partial(parsed.set_damaged_aside, quarantine),
-            partial(lake.replace_days, mart, set().union(*parsed.days.values())),
+            partial(stored.set_damaged_aside, lake.quarantine, _file_names(days)),
+            partial(lake.replace_days, mart, set.intersection(*days.values())),
         )
 
 
-class _ParsedFiles:
-    """Lines parsed once for several writers, and the files that they came from."""
-
-    def __init__(self, lines: DataFrame, scratch: Workspace):
-        damaged_text = F.when(F.col("verdict").isin(*DAMAGED), F.col("line_text"))
-        self._lines = scratch.keep(parse_lines(lines).withColumn("line_text", damaged_text))
-        # At most three files per calendar day.
-        files = self._lines.select("file_name", "entity", "file_date").distinct().collect()
-        self._names = [file.file_name for file in files]
-        self.days: dict[str, set[date]] = defaultdict(set)
-        for file in files:
-            self.days[file.entity].add(file.file_date)
-
-    def with_verdict(self, *verdicts: str) -> DataFrame:
-        return self._lines.where(F.col("verdict").isin(*verdicts))
-
-    def set_damaged_aside(self, quarantine: PartitionedFiles) -> None:
-        damaged = self.with_verdict(*DAMAGED).withColumnRenamed("verdict", "reason")
-        quarantine.replace(damaged, self._names)
+def _file_names(days: dict[str, set[date]]) -> list[str]:
+    return [layout.file_name(day) for layout in LAYOUTS for day in days[layout.entity]]

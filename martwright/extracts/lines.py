@@ -33,9 +33,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     time, date or amount a ``bad_value``. A sound line is ``accepted`` if it states its file's
     date and is of an ``other_day`` if not. Lines of files with stray names are left out.
     """
-    split = with_computed(of_named_extracts(lines), fields=split_fields(F.col("line_text")))
+    return judge_lines(of_named_extracts(lines))
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """As ``parse_lines``, for lines that already have their file's ``entity`` and ``file_date``."""
+    fields = F.transform(split_fields(F.col("line_text")), lambda text: F.when(text != "", text))
+    return judge_fields(with_computed(lines, fields=fields))
+
+
+def judge_fields(split: DataFrame, fraction: bool = False) -> DataFrame:
+    """Type and judge lines by their ``fields``. Times have decimals only if ``fraction`` is set."""
     texts = {name: _field_text(name) for name in RECORD.names}
-    typed = with_computed(split, **{c.name: parse_as(texts[c.name], c.dataType) for c in RECORD})
+    values = {c.name: parse_as(texts[c.name], c.dataType, fraction) for c in RECORD}
 
     converted = [column.name for column in RECORD if column.dataType != TEXT]
     unreadable = [F.isnotnull(texts[name]) & F.isnull(name) for name in converted]
@@ -48,7 +58,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("load_date") == F.col("file_date"), "accepted")
         .otherwise("other_day")
     )
-    return typed.withColumn("verdict", verdict).drop("fields")
+    return with_computed(split, **values).withColumn("verdict", verdict).drop("fields")
 
 
 def validation_report(lines: DataFrame) -> DataFrame:
@@ -82,13 +92,13 @@ def to_records(extracts: CardExtracts) -> DataFrame:
 
 
 def _field_text(name: str) -> Column:
-    """The text of a record column; null if it is empty or the line's layout lacks it."""
+    """The text of a record column; null if the line's layout lacks it."""
     positions = {
         layout.entity: names.index(name)
         for layout in LAYOUTS
         if name in (names := _record_names(layout))
     }
-    return F.nullif(F.get("fields", _by_entity(positions)), F.lit(""))
+    return F.get("fields", _by_entity(positions))
 
 
 def _record_names(layout: Layout) -> list[str]:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.extracts import ingest, lines, quality, sharing
 from martwright.extracts.arrivals import arrival_calendar
 from martwright.extracts.inference import infer_column_types
+from martwright.extracts.quarantine import line_quarantine
 from martwright.mart.lake import MartLake
 from martwright.sources.tables import read_card_tables, read_table
 from martwright.workspace import Workspace
@@ -29,7 +30,7 @@ def extracts_typed_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed lake tables made from the landed lines, side by side."""
     work = Workspace(spark)
     target = ingest.TypedExtracts(spark, work.path("extracts"))
-    quarantine = ingest.line_quarantine(spark, work.path("quarantine"))
+    quarantine = line_quarantine(spark, work.path("quarantine"))
     ingest.ingest_lines(read_table(spark, sf_dir, "extract_lines"), target, quarantine)
     records = lines.to_records(target.read())
     return records.select("line_id", "entity", "file_date", *lines.RECORD.names)
@@ -39,8 +40,7 @@ def raw_extracts_to_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lake mart built straight from unparsed, partly damaged extract lines."""
     work = Workspace(spark)
     lake = MartLake(spark, work.path("lake"))
-    quarantine = ingest.line_quarantine(spark, work.path("quarantine"))
-    ingest.load_mart_from_lines(read_table(spark, sf_dir, "extract_lines"), lake, quarantine)
+    ingest.load_mart_from_lines(read_table(spark, sf_dir, "extract_lines"), lake)
     return lake.read()
 
 

@@ -17,7 +17,7 @@ _NAMED_LINES = rf"""
     WHERE file_date IS NOT NULL
 """
 
-_SCREENED_LINES = f"""
+JUDGED_LINES_SQL = f"""
     WITH split AS (
         SELECT *, [nullif(text, '') FOR text IN {fields_sql("line_text")}] AS f
         FROM ({_NAMED_LINES})
@@ -53,14 +53,14 @@ VALIDATION_REPORT_SQL = f"""
            count(*) FILTER (verdict = 'bad_value') AS bad_value_lines,
            count(*) FILTER (verdict = 'other_day') AS other_day_lines,
            count(*) FILTER (verdict = 'accepted') AS accepted_lines
-    FROM ({_SCREENED_LINES})
+    FROM ({JUDGED_LINES_SQL})
     GROUP BY file_name
 """
 
 TYPED_EXTRACTS_SQL = f"""
     SELECT line_id, entity, file_date, card_num, card_num_md5, status, event_time, amount, url,
            cookie, load_date
-    FROM ({_SCREENED_LINES})
+    FROM ({JUDGED_LINES_SQL})
     WHERE verdict IN ('accepted', 'other_day')
 """
 

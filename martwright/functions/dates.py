@@ -7,7 +7,8 @@ times around its clock changes. Subtracting and adding intervals does not.
 from collections.abc import Collection, Iterable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.schemas import DAY, LONG, TIME
@@ -22,9 +23,20 @@ def days_literal(days: Iterable[date]) -> Column:
     return F.expr(f"CAST(array({_listed(days)}) AS array<date>)")
 
 
-def loaded_on(days: Collection[date]) -> Column:
-    """Whether a row's ``load_date`` is one of the days."""
-    return F.expr(f"load_date IN ({_listed(sorted(days))})" if days else "false")
+def day_table(spark: SparkSession, days: Iterable[date]) -> DataFrame:
+    """The days as rows of ``load_date``."""
+    return spark.createDataFrame(pa.table({"load_date": pa.array(sorted(days), pa.date32())}))
+
+
+def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """Every day from the first through the last as rows of ``load_date``, made by Spark."""
+    offsets = spark.range((last - first).days + 1)
+    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("load_date"))
+
+
+def on_days(days: Collection[date], column: str = "load_date") -> Column:
+    """Whether a row's date is one of the days."""
+    return F.expr(f"`{column}` IN ({_listed(sorted(days))})" if days else "false")
 
 
 def days_between(first: date, last: date) -> list[date]:
@@ -56,5 +68,11 @@ def since_epoch(moment: Column) -> Column:
     return moment - time_literal(datetime(1970, 1, 1))
 
 
+def utc_time(instant: Column) -> Column:
+    """The zoneless time that clocks in UTC show at an instant."""
+    elapsed = F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
+    return time_literal(datetime(1970, 1, 1)) + elapsed
+
+
 def _listed(days: Iterable[date]) -> str:
     return ", ".join(f"DATE '{day.isoformat()}'" for day in days)

@@ -111,14 +111,38 @@ def drop_reasons(extracts: CardExtracts) -> DataFrame:
 
 def restatement_diff(published: DataFrame, restated: DataFrame) -> DataFrame:
     """The mart rows that occur a different number of times in two versions of the mart."""
+    return _copies(published, restated).where("published_copies != restated_copies")
+
+
+def drift_by_day(lake: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Per day, the rows of lake and warehouse, each side's surplus copies, and the ``drift``.
+
+    A day is ``unpublished`` if the warehouse lacks it, and ``stale`` if the rows differ.
+    """
+    in_lake, published = F.col("restated_copies"), F.col("published_copies")
+    days = _copies(warehouse, lake).groupBy("load_date")
+    drift = F.expr("""
+        CASE WHEN warehouse_rows = 0 THEN 'unpublished'
+             WHEN lake_only_rows + warehouse_only_rows > 0 THEN 'stale'
+             ELSE 'none'
+        END
+    """)
+    return days.agg(
+        F.sum(in_lake).alias("lake_rows"),
+        F.sum(published).alias("warehouse_rows"),
+        F.sum(F.greatest(in_lake - published, F.lit(0))).alias("lake_only_rows"),
+        F.sum(F.greatest(published - in_lake, F.lit(0))).alias("warehouse_only_rows"),
+    ).withColumn("drift", drift)
+
+
+def _copies(published: DataFrame, restated: DataFrame) -> DataFrame:
     both = published.withColumn("published", F.lit(True)).unionByName(
         restated.withColumn("published", F.lit(False))
     )
-    counted = both.groupBy(*MART.names).agg(
+    return both.groupBy(*MART.names).agg(
         F.count_if("published").alias("published_copies"),
         F.count_if(~F.col("published")).alias("restated_copies"),
     )
-    return counted.where("published_copies != restated_copies")
 
 
 def _dated(rows: DataFrame) -> DataFrame:

@@ -6,16 +6,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.extracts.quarantine import line_quarantine
 from martwright.formats import COMMA_CSV, FileFormat
-from martwright.functions.dates import loaded_on
+from martwright.functions.dates import on_days
 from martwright.schemas import DAY, MART, schema
 from martwright.sinks.partitions import PartitionedFiles
 
 
 class MartLake:
+    """The mart's days, and in ``quarantine`` the damaged lines that were left out of them."""
+
     def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = COMMA_CSV):
         stored = schema(*MART, partition_date=DAY)
         self._files = PartitionedFiles(spark, path, "partition_date", stored, file_format)
+        self.quarantine = line_quarantine(spark, f"{path}/_quarantine")
 
     def days(self) -> set[date]:
         """The days that have a folder, which may be empty."""
@@ -26,9 +30,17 @@ class MartLake:
 
     def replace_days(self, mart: DataFrame, days: Collection[date]) -> None:
         """Make the days hold exactly their rows of the mart, even none, and touch no other day."""
-        of_days = mart.where(loaded_on(days))
+        of_days = mart.where(on_days(days))
         self._files.replace(of_days.withColumn("partition_date", F.col("load_date")), days)
 
+    def replace_range(self, mart: DataFrame, first: date, last: date) -> None:
+        """As ``replace_days`` for every day from the first through the last, however many."""
+        if last < first:
+            raise ValueError(f"the range ends on {last}, before it starts on {first}")
+        in_range = mart.where(F.col("load_date").between(first, last))
+        stored = [day for day in self.days() if first <= day <= last]
+        self._files.replace(in_range.withColumn("partition_date", F.col("load_date")), stored)
+
     def append(self, mart: DataFrame) -> None:
         """Add files beside the earlier ones. Running a day twice this way doubles it."""
         self._files.append(mart.withColumn("partition_date", F.col("load_date")))

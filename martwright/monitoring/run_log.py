@@ -1,15 +1,19 @@
 """The append-only run log: one headerless CSV line per mart, load day and run."""
 
-from collections.abc import Collection
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.formats import HEADERLESS_CSV
-from martwright.functions.dates import days_literal, time_literal
+from martwright.functions.dates import time_literal
+from martwright.functions.parsing import parse_date, parse_time
 from martwright.locations import Location
-from martwright.schemas import RUN_LOG
+from martwright.schemas import RUN_LOG, TEXT, schema
+
+# Fields are read as text, and the reader puts a line with too few or too many into torn_line.
+LOG_TEXT = schema(**dict.fromkeys([*RUN_LOG.names, "torn_line"], TEXT))
+LOG_FILES = HEADERLESS_CSV.reading(mode="PERMISSIVE", columnNameOfCorruptRecord="torn_line")
 
 
 class RunLog:
@@ -19,8 +23,16 @@ class RunLog:
         self._folder = Location(spark, path)
 
     def read(self) -> DataFrame:
-        paths = [self._folder.path] if self._folder.exists() else []
-        return HEADERLESS_CSV.read(self._folder.spark, RUN_LOG, *paths)
+        """The sound lines. A torn one, as a dying writer leaves it, holds up nobody."""
+        return sound_lines(self._as_text())
+
+    def torn_lines(self) -> DataFrame:
+        """The lines that ``read`` sets aside, as ``(file, line_text)``."""
+        line_text = F.coalesce("torn_line", F.concat_ws(",", *RUN_LOG.names)).alias("line_text")
+        return self._as_text().where(_is_torn()).select(F.input_file_name().alias("file"), line_text)
+
+    def size(self) -> int:
+        return self._folder.size() if self._folder.exists() else 0
 
     def append(self, lines: DataFrame) -> None:
         writer = HEADERLESS_CSV.writer(lines.select(*RUN_LOG.names))
@@ -31,16 +43,38 @@ class RunLog:
         logged = self.read().select("datamart_name", "load_date", "total_rows").distinct()
         self.append(lines.join(logged, logged.columns, "left_anti"))
 
+    def _as_text(self) -> DataFrame:
+        paths = [self._folder.path] if self._folder.exists() else []
+        return LOG_FILES.read(self._folder.spark, LOG_TEXT, *paths)
+
+
+def sound_lines(texts: DataFrame) -> DataFrame:
+    """The typed lines among rows of ``LOG_TEXT``."""
+    return texts.where(~_is_torn()).select(*(field.alias(n) for n, field in _typed_fields().items()))
+
 
 def log_lines(
-    mart_name: str, rows: DataFrame, days: Collection[date], run_time: datetime | None = None
+    mart_name: str, rows: DataFrame, days: DataFrame, run_time: datetime | None = None
 ) -> DataFrame:
     """One log line per day with its number of rows, 0 included. The run time defaults to now."""
     run_time = run_time or datetime.now(UTC).replace(tzinfo=None)
-    due = rows.sparkSession.tvf.explode(days_literal(sorted(days))).toDF("load_date")
-    return due.join(rows.groupBy("load_date").count(), "load_date", "left").select(
+    return days.join(rows.groupBy("load_date").count(), "load_date", "left").select(
         F.lit(mart_name).alias("datamart_name"),
         "load_date",
         F.zeroifnull("count").alias("total_rows"),
         time_literal(run_time).alias("created_at"),
     )
+
+
+def _typed_fields() -> dict[str, Column]:
+    return {
+        "datamart_name": F.col("datamart_name"),
+        "load_date": parse_date(F.col("load_date")),
+        "total_rows": F.col("total_rows").try_cast("long"),
+        "created_at": parse_time(F.col("created_at"), fraction=True),
+    }
+
+
+def _is_torn() -> Column:
+    unreadable = (F.isnotnull(name) & field.isNull() for name, field in _typed_fields().items())
+    return F.greatest(F.isnotnull("torn_line"), *unreadable)

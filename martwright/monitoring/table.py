@@ -1,5 +1,7 @@
 """The monitoring table: the run log with reruns of equal count collapsed."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ RUN_KEY = ("datamart_name", "load_date", "total_rows")
 
 # Escaping can triple a name, and a folder name has at most 255 bytes.
 _LONGEST_NAME_BYTES = 80
+_LOG_BYTES_PER_RANGE = 256 * 2**20
 
 # A mart whose name is unfit for a folder goes to the null partition and keeps its name in a
 # column. The view restores it, and both branches still prune partitions.
@@ -37,7 +40,8 @@ def refresh_monitoring_table(log: RunLog, target: CatalogTable) -> None:
     )
     # Ranges share the many small partitions among all cores, and split a large one by time.
     cores = runs.sparkSession.sparkContext.defaultParallelism
-    laid_out = in_sorted_ranges(runs, ["datamart_name", "created_at"], cores)
+    ranges = max(cores, math.ceil(log.size() / _LOG_BYTES_PER_RANGE))
+    laid_out = in_sorted_ranges(runs, ["datamart_name", "created_at"], ranges)
     target.rebuild(laid_out, partition_by=["datamart_name"], view=_VIEW)
 
 

@@ -27,6 +27,10 @@ class Layout:
     def file_name(self, day: date) -> str:
         return f"{self.entity}_{day.isoformat()}.csv"
 
+    @property
+    def cumulative_name(self) -> str:
+        return f"{self.entity}.csv"
+
 
 ORDERS = Layout(
     entity="cards",

@@ -1,8 +1,9 @@
 """Reading the landing folder, which holds one ``;``-separated extract per entity and day.
 
-An extract is either a plain file such as ``cards_2024-08-01.csv`` or, when a cluster wrote it, a
-folder of parts such as ``file=cards_2024-08-01.csv/``. A plain file has one record per line and is
-split among tasks; parts are small, and their values may hold line breaks.
+An extract is either plain text such as ``cards_2024-08-01.csv``, which may also be a folder of text
+parts, or a folder of CSV parts that this library wrote, such as ``file=cards_2024-08-01.csv/``. Plain
+text has one record per line and is split among tasks; parts are small, and their values may hold
+line breaks. Records of both forms get the verdicts of ``extracts.lines``.
 """
 
 import re
@@ -12,24 +13,28 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.formats import SEMICOLON_CSV
-from martwright.functions.parsing import number_to_money
+from martwright.extracts.arrivals import of_named_extracts
+from martwright.extracts.lines import judge_fields, judge_lines, to_extracts
+from martwright.formats import SEMICOLON_CSV, FileFormat
 from martwright.locations import Location
 from martwright.operators.rows import union_all
-from martwright.schemas import MONEY, TEXT, schema
+from martwright.schemas import DAY, TEXT, schema
 from martwright.sources.card_extracts import FILE_NAME_SHAPE, LAYOUTS, CardExtracts, Layout
 
 PARTS_COLUMN = "file"
 _PARTS_PREFIX = f"{PARTS_COLUMN}="
 
-_PARTS = SEMICOLON_CSV.reading(mode="PERMISSIVE", enforceSchema=False)
-_PLAIN_FILE = _PARTS.reading(multiLine=False, lineSep=None)
+_PARTS = SEMICOLON_CSV.reading(
+    mode="PERMISSIVE", enforceSchema=False, columnNameOfCorruptRecord="misshapen"
+)
+_LINES = FileFormat("text", {"lineSep": "\n", "recursiveFileLookup": True})
 
 
 class LandingFolder:
     """The extracts that the folder held when this object was made."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self._root = Location(spark, path)
         if not self._root.exists():
             raise FileNotFoundError(f"there is no landing folder at {path}")
@@ -44,23 +49,35 @@ class LandingFolder:
         """The days for which all three extracts have landed."""
         return set.intersection(*map(self.days, LAYOUTS))
 
+    def require(self, days: Iterable[date]) -> None:
+        """Fail unless all three extracts of each day have landed."""
+        complete = self.complete_days()
+        if incomplete := next((day for day in days if day not in complete), None):
+            missing = (kind for kind in LAYOUTS if incomplete not in self.days(kind))
+            names = ", ".join(kind.file_name(incomplete) for kind in missing)
+            raise FileNotFoundError(f"not landed yet: {names}")
+
     def read(self, days: Iterable[date]) -> CardExtracts:
-        """The rows of the days' extracts whose ``load_date`` is the date in their file's name."""
-        wanted = sorted(days)
-        return CardExtracts(*(self._read(layout, wanted) for layout in LAYOUTS))
-
-    def _read(self, layout: Layout, days: list[date]) -> DataFrame:
-        parts, plain = [], []
-        for name in map(layout.file_name, days):
-            if _PARTS_PREFIX + name in self._entries:
-                parts.append((self._root / (_PARTS_PREFIX + name)).path)
-            elif name in self._entries:
-                plain.append((self._root / name).path)
-        own_day = _landed_name() == F.concat(F.lit(f"{layout.entity}_"), "load_date", F.lit(".csv"))
-        tables = [_read_extract(self._root.spark, layout, parts, True, own_day)]
-        if plain:
-            tables.append(_read_extract(self._root.spark, layout, plain, False, own_day))
-        return union_all(*tables)
+        """The sound rows of the days' extracts whose ``load_date`` is their file's date."""
+        return to_extracts(self.judged_lines(days).where("verdict = 'accepted'"))
+
+    def judged_lines(self, days: Iterable[date]) -> DataFrame:
+        """Every record of the days' extracts, typed and with its verdict."""
+        spark, days = self.spark, sorted(days)
+        tables, plain = [], []
+        for layout in LAYOUTS:
+            names = [layout.file_name(day) for day in days]
+            plain += self._paths(names)
+            if parts := self._paths(_PARTS_PREFIX + name for name in names):
+                tables.append(_read_parts(spark, layout, parts))
+        judged = [judge_fields(of_named_extracts(union_all(*tables)), True)] if tables else []
+        if plain or not judged:
+            lines = of_named_extracts(read_extract_lines(spark, *plain))
+            judged.append(_refusing_reordered_headers(judge_lines(lines)))
+        return union_all(*judged)
+
+    def _paths(self, names: Iterable[str]) -> list[str]:
+        return [(self._root / name).path for name in names if name in self._entries]
 
 
 def parse_extract_name(name: str) -> tuple[str, date] | None:
@@ -74,50 +91,64 @@ def parse_extract_name(name: str) -> tuple[str, date] | None:
 
 def extract_name(path: Column) -> Column:
     """The name of the extract that a file is, or is a part of."""
-    tail = F.substring_index(path, "/", -2)
-    folder = F.substring_index(tail, "/", 1)
-    of_parts = F.substr(folder, F.lit(len(_PARTS_PREFIX) + 1))
-    return F.when(tail.startswith(_PARTS_PREFIX), of_parts).otherwise(
-        F.substring_index(path, "/", -1)
-    )
+    file = F.substring_index(path, "/", -1)
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    of_parts = F.substring_index(folder, _PARTS_PREFIX, -1)
+    return F.when(file.startswith("part-"), of_parts).otherwise(file)
 
 
-def read_cumulative_extracts(
+def judge_cumulative_extracts(
     spark: SparkSession, orders: str, statuses: str, transactions: str
-) -> CardExtracts:
-    """Three extracts that each hold all days; a path is a plain file or a folder of parts."""
-    return CardExtracts(
-        *(
-            _read_extract(spark, layout, [path], Location(spark, path).is_folder(), F.lit(True))
-            for layout, path in zip(LAYOUTS, (orders, statuses, transactions), strict=True)
-        )
-    )
-
+) -> DataFrame:
+    """The judged records of three extracts that each hold all days, and so have no ``file_date``.
 
-def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every landed file, unparsed: ``(line_id, file_name, line_text)``."""
-    return spark.read.text(folder, recursiveFileLookup=True).select(
+    A path is a plain file or a folder of parts. ``file_name`` is the same for any path.
+    """
+    judged = []
+    for layout, path in zip(LAYOUTS, (orders, statuses, transactions), strict=True):
+        origin = {
+            "file_name": F.lit(layout.cumulative_name),
+            "entity": F.lit(layout.entity),
+            "file_date": F.lit(None).cast(DAY),
+        }
+        if Location(spark, path).is_folder():
+            judged.append(judge_fields(_read_parts(spark, layout, [path]).withColumns(origin), True))
+        else:
+            lines = judge_lines(read_extract_lines(spark, path).withColumns(origin))
+            judged.append(_refusing_reordered_headers(lines))
+    return union_all(*judged)
+
+
+def read_extract_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Every line of the files at or below the paths: ``(line_id, file_name, line_text)``."""
+    line = F.col("value")
+    unended = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return _as_lines(_LINES.read(spark, schema(value=TEXT), *paths), unended)
+
+
+def _read_parts(spark: SparkSession, layout: Layout, paths: list[str]) -> DataFrame:
+    """Records as lines with their ``fields``, which keep empty text apart from null."""
+    names = layout.header.split(";")
+    records = _PARTS.read(spark, schema(**dict.fromkeys([*names, "misshapen"], TEXT)), *paths)
+    fields = F.when(F.isnull("misshapen"), F.array(*names)).otherwise(F.array())
+    line_text = F.coalesce("misshapen", F.array_join(F.array(*names), ";", ""))
+    return _as_lines(records, line_text, fields.alias("fields"))
+
+
+def _as_lines(records: DataFrame, line_text: Column, *more: Column) -> DataFrame:
+    return records.select(
         F.monotonically_increasing_id().alias("line_id"),
-        _landed_name().alias("file_name"),
-        F.col("value").alias("line_text"),
+        extract_name(F.input_file_name()).alias("file_name"),
+        line_text.alias("line_text"),
+        *more,
     )
 
 
-def _landed_name() -> Column:
-    return extract_name(F.col("_metadata.file_path"))
-
-
-def _read_extract(
-    spark: SparkSession, layout: Layout, paths: list[str], in_parts: bool, keep: Column
-) -> DataFrame:
-    """Typed rows. A value that does not fit its column is null, and a wrong header is an error.
-
-    Amounts are read as text first, because the CSV reader would drop the comma of ``12,50``.
-    """
-    types = [TEXT if column.dataType == MONEY else column.dataType for column in layout.schema]
-    in_file = schema(**dict(zip(layout.header.split(";"), types, strict=True)))
-    rows = (_PARTS if in_parts else _PLAIN_FILE).read(spark, in_file, *paths)
-    if paths:
-        rows = rows.where(keep)
-    amounts = {c.name: number_to_money(F.col(c.name)) for c in layout.schema if c.dataType == MONEY}
-    return rows.toDF(*layout.schema.names).withColumns(amounts)
+def _refusing_reordered_headers(judged: DataFrame) -> DataFrame:
+    """Fail on a header with its columns in another order, as that would swap every row's values."""
+    names = F.sort_array(F.split("line_text", ";"))
+    is_header = names.isin(*(F.lit(sorted(layout.header.split(";"))) for layout in LAYOUTS))
+    reordered = is_header & ~F.col("line_text").isin(*(layout.header for layout in LAYOUTS))
+    refusal = F.raise_error(F.concat(F.lit("header does not conform in "), "file_name"))
+    verdict = F.when((F.col("verdict") == "bad_value") & reordered, refusal)
+    return judged.withColumn("verdict", verdict.otherwise(F.col("verdict")))

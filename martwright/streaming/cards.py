@@ -1,6 +1,8 @@
 """Streams of landed card files, transactions, orders and statuses."""
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.extracts.arrivals import of_named_extracts
 from martwright.formats import FileFormat
-from martwright.functions.rules import is_high_spend, is_issued
-from martwright.mart.build import build_mart, keep_first_spend
+from martwright.functions.dates import day_table
+from martwright.functions.rules import HIGH_SPEND, is_issued
+from martwright.mart.build import keep_first_spend
 from martwright.mart.lake import MartLake
+from martwright.monitoring.table import refresh_monitoring_table
 from martwright.operators.timeline import as_of_join
+from martwright.plans import mart_loads
 from martwright.schemas import LONG, MONEY, TEXT, TIME, schema
+from martwright.sinks.catalog import CatalogTable
 from martwright.sinks.merge_table import MergeTable
 from martwright.sources.landing import LandingFolder, extract_name
 from martwright.streaming.runs import StreamRun, file_stream
@@ -28,27 +34,57 @@ _BINARY_FILES = schema(
 def build_arriving_days(
     spark: SparkSession, landing_path: str, lake: MartLake, run: StreamRun
 ) -> StreamingQuery:
-    """Watch the landing folder and build each day's mart once its three files are there.
+    """Watch the landing folder and build each lake day once its three files are there."""
+    return _watch(spark, landing_path, run, partial(mart_loads.build_days, lake=lake))
 
-    The stream carries only file names. The days that a batch names are read whole and replaced
-    in the lake, so neither the order of arrival nor a replayed batch changes the result.
+
+def load_arriving_days(
+    spark: SparkSession,
+    landing_path: str,
+    targets: mart_loads.MartTargets,
+    monitoring: CatalogTable,
+    run: StreamRun,
+) -> StreamingQuery:
+    """Take each day that becomes complete to lake, run log, warehouse and monitoring table.
+
+    Every step replaces or skips what it has done before, so a day gets through each exactly once.
     """
 
-    def build(arrivals: DataFrame, _batch_id: int) -> None:
+    def load(landing: LandingFolder, days: set[date]) -> None:
+        mart_loads.build_days(landing, days, targets.lake)
+        mart_loads.log_once_and_publish(days, day_table(spark, days), targets)
+        refresh_monitoring_table(targets.run_log, monitoring)
+
+    return _watch(spark, landing_path, run, load)
+
+
+def _watch(
+    spark: SparkSession,
+    landing_path: str,
+    run: StreamRun,
+    load: Callable[[LandingFolder, set[date]], None],
+) -> StreamingQuery:
+    """The stream carries only file names. The complete days that a batch names are read whole."""
+
+    def handle(arrivals: DataFrame, _batch_id: int) -> None:
         named = of_named_extracts(arrivals.distinct()).select("file_date").distinct().collect()
         landing = LandingFolder(spark, landing_path)
-        days = landing.complete_days() & {row.file_date for row in named}
-        if days:
-            lake.replace_days(build_mart(landing.read(days)), days)
+        if days := landing.complete_days() & {row.file_date for row in named}:
+            load(landing, days)
 
     files = file_stream(spark, landing_path, _BINARY_FILES, FileFormat("binaryFile"))
-    return run.start(files.select(extract_name(F.col("path")).alias("file_name")), build)
+    return run.start(files.select(extract_name(F.col("path")).alias("file_name")), handle)
 
 
 class FirstTransactions(LiveTable):
     """Each card's first transaction ever, corrected whenever an earlier one arrives."""
 
     schema = schema(card_num=TEXT, first_datetime=TIME, first_amount=MONEY)
+    keys = ("card_num",)
+    view = f"""
+        SELECT *, coalesce(first_amount > {HIGH_SPEND}, false) AS transaction_level
+        FROM {{table}}
+    """
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         return keep_first_spend(rows, ["card_num"])
@@ -58,9 +94,6 @@ class FirstTransactions(LiveTable):
         candidates = timed.select("card_num", "transaction_datetime", "amount")
         return run.start(candidates.toDF(*self.schema.names), self.table.merge)
 
-    def read(self) -> DataFrame:
-        return super().read().withColumn("transaction_level", is_high_spend())
-
 
 class OrderIssues(LiveTable):
     """Each order with the first time that its card was issued within ``patience``, if any.
@@ -70,11 +103,14 @@ class OrderIssues(LiveTable):
     """
 
     schema = schema(card_num_md5=TEXT, card_order_dt=TIME, issued_at=TIME)
+    keys = ("card_num_md5", "card_order_dt")
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = timedelta(days=30)):
         super().__init__(spark, f"{path}/matches")
         # An event is an order or an issue, and has only the one time.
-        self._events = MergeTable(spark, f"{path}/events", self.schema, DataFrame.distinct)
+        self._events = MergeTable(
+            spark, f"{path}/events", self.schema, ["card_num_md5"], DataFrame.distinct
+        )
         self._patience = patience
 
     def reduce(self, rows: DataFrame) -> DataFrame:
@@ -90,7 +126,7 @@ class OrderIssues(LiveTable):
         with Workspace(events.sparkSession) as scratch:
             events = scratch.keep(events.distinct())
             self._events.merge(events, batch_id)
-            known = scratch.keep(self._events.read_keys(events, "card_num_md5"))
+            known = scratch.keep(self._events.read_keys(events))
             matched = as_of_join(
                 known.drop("issued_at").dropna(),
                 known.drop("card_order_dt"),

@@ -63,6 +63,8 @@ def test_a_delivery_replaces_only_its_own_days_and_keeps_equal_rows(spark, datab
     for rows in (first, second, second):
         deliver_days(table(spark, MART, rows), database, "mart")
     assert served(database) == bag([first[0], *second])
+    deliver_days(table(spark, MART, []), database, "mart", days=[DAY_1])
+    assert served(database) == bag(second)
     with database.transaction() as sql:
         assert first_value(sql, "SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == "1"
 

@@ -6,15 +6,17 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from martwright.extracts.ingest import load_mart_from_lines
 from martwright.mart.lake import MartLake
 from martwright.monitoring.reports import reconcile
 from martwright.monitoring.run_log import RunLog
 from martwright.monitoring.table import refresh_monitoring_table
 from martwright.plans import mart_loads
 from martwright.schemas import MART, RUN_LOG
-from martwright.sinks import warehouse
+from martwright.sinks.catalog import CatalogTable
+from martwright.sinks.warehouse import DailyTable
 from martwright.sources.card_extracts import LAYOUTS, ORDERS, STATUSES, TRANSACTIONS
-from martwright.sources.landing import LandingFolder
+from martwright.sources.landing import LandingFolder, judge_cumulative_extracts, read_extract_lines
 from tests.card_rows import DAY_1, DAY_2, DAY_3, ORDERED_AT, extract_lines, land, mart_row
 from tests.support import bag, data_files, stopping_at, table
 
@@ -75,9 +77,52 @@ def test_missing_input_never_empties_a_loaded_day(spark, inbox, landed, targets)
     with pytest.raises(FileNotFoundError, match="transactions_2024-07-30.csv"):
         mart_loads.load_day(DAY_1, landed(), targets)
     assert mart_loads.catch_up(landed(), targets) == []
+    load_mart_from_lines(read_extract_lines(spark, str(inbox)), targets.lake)
     assert bag(targets.lake.read()) == bag([mart_row(DAY_1, "backfilled")])
 
 
+@pytest.mark.parametrize("way", ["daily", "catch-up", "backfill", "raw lines", "parts"])
+def test_every_way_gives_one_mart_from_a_damaged_folder(spark, inbox, landed, targets, way):
+    land(inbox, DAY_1, ["01"], amount="400")
+    # Damaged lines, made up for this test. Each would be the card's first transaction.
+    damaged = {
+        f"01;412,50;2024-07-01 09:00:00;{DAY_1}": "bad_value",
+        f"01;5;2024-07-01;{DAY_1}": "bad_value",
+        f"01;5;2024-07-01 09:00:00;{DAY_1};extra": "bad_shape",
+    }
+    files = [inbox / layout.file_name(DAY_1) for layout in LAYOUTS]
+    with files[-1].open("a") as transactions:
+        transactions.write("\n".join(damaged) + "\n")
+    if way == "parts":
+        for file in files:
+            (inbox / f"file={file.name}").mkdir()
+            file.rename(inbox / f"file={file.name}" / "part-0.csv")
+
+    if way == "backfill":
+        judged = judge_cumulative_extracts(spark, *map(str, files))
+        mart_loads.backfill(judged, DAY_1, DAY_1, targets.lake)
+    elif way == "raw lines":
+        load_mart_from_lines(read_extract_lines(spark, str(inbox)), targets.lake)
+    elif way == "catch-up":
+        mart_loads.catch_up(landed(), targets)
+    else:
+        mart_loads.load_day(DAY_1, landed(), targets)
+    assert bag(targets.lake.read()) == bag([mart_row(DAY_1, "01", high=True)])
+    assert bag(targets.lake.quarantine.read(), "line_text", "reason") == bag(damaged.items())
+
+
+def test_a_torn_log_line_is_set_aside_and_blocks_nothing(tmp_path, inbox, landed, targets):
+    # Torn lines, made up for this test.
+    torn = ["loans,2024-07-30,5,2024-08-0", "loans,2024-07"]
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "old.csv").write_text("\n".join([f"loans,{DAY_1},4,{NOON}", *torn]))
+    land(inbox, DAY_1, ["01"])
+    assert mart_loads.catch_up(landed(), targets) == [DAY_1]
+    assert bag(targets.run_log.read(), "total_rows") == bag([(4,), (1,)])
+    assert bag(targets.run_log.torn_lines(), "line_text") == bag(zip(torn))
+    assert targets.run_log.torn_lines().count() == 2
+
+
 def test_windows_line_ends_are_read_but_a_changed_header_is_refused(inbox, landed):
     land(inbox, DAY_1, ["01"])
     file = inbox / ORDERS.file_name(DAY_1)
@@ -94,24 +139,29 @@ def test_landed_rows_of_other_days_and_misread_amounts_stay_out(inbox, landed):
         with (inbox / layout.file_name(DAY_2)).open("a", encoding="utf-8") as file:
             file.write(f"{layout.header}\n\n{extract_lines(DAY_1, '02')[layout.entity]}\n")
     transactions = landed().read([DAY_1, DAY_2]).transactions
-    assert bag(transactions, "card_num", "amount") == bag([("01", None)])
+    assert transactions.isEmpty()
+    assert bag(landed().read([DAY_1, DAY_2]).statuses, "card_num") == bag([("01",)])
 
 
 def test_due_days_start_at_the_first_real_order_file(inbox, landed):
+    def due():
+        return sorted(day for (day,) in mart_loads.due_days(landed(), NOON.date()).collect())
+
     inbox.mkdir()
-    assert mart_loads.due_days(landed()) == []
+    assert due() == []
     land(inbox, date(2024, 7, 1), [], [STATUSES])
     land(inbox, date(2024, 8, 2), [], [TRANSACTIONS])
     for stray in ("cards_2024-02-30.csv", "cards_2024-07-02.csv.bak", "Cards_2024-07-03.csv"):
         (inbox / stray).touch()
-    assert mart_loads.due_days(landed()) == [date(2024, 8, 1), date(2024, 8, 2)]
+    assert due() == [date(2024, 8, 1), date(2024, 8, 2)]
     land(inbox, DAY_2, [], [ORDERS])
-    assert mart_loads.due_days(landed()) == [DAY_2, DAY_3, date(2024, 8, 2)]
+    land(inbox, date.max, [], [TRANSACTIONS])
+    assert due() == [DAY_2, DAY_3, date(2024, 8, 2)]
 
 
 @pytest.mark.parametrize(
     "stop",
-    [(RunLog, "append"), (warehouse.DailyTable, "publish"), (warehouse, "_day_folders", 2)],
+    [(RunLog, "append"), (DailyTable, "publish"), (CatalogTable, "add_partitions")],
     ids=["before the log", "before the warehouse", "between warehouse files and catalog"],
 )
 def test_catch_up_resumes_after_a_stop(inbox, landed, targets, stop):
@@ -140,7 +190,7 @@ def test_catch_up_takes_a_day_whose_last_file_comes_late(inbox, landed, targets)
 
 def test_files_of_a_stopped_publication_never_become_visible(spark, targets):
     rows = table(spark, MART, [mart_row(DAY_1, "01"), mart_row(DAY_2, "02")])
-    with stopping_at(warehouse, "_day_folders", 2):
+    with stopping_at(CatalogTable, "add_partitions"):
         targets.warehouse.publish(rows, [DAY_1, DAY_2])
     assert targets.warehouse.read().isEmpty()
     assert targets.warehouse.publish(rows.where("card_num = '02'"), [DAY_1, DAY_2]) == [DAY_2]
