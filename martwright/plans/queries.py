@@ -1,17 +1,20 @@
 """Loads over a folder of source tables. Each returns what it stored in a new workspace."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import days_between
+from martwright.functions.dates import calendar
 from martwright.mart.build import build_mart
 from martwright.mart.lake import MartLake
-from martwright.monitoring.run_log import RunLog
+from martwright.monitoring.run_log import RunLog, log_lines
 from martwright.operators.rows import union_all
 from martwright.plans.archive import archive_transactions, monthly_content
-from martwright.plans.mart_loads import MART_NAME, store_and_log
+from martwright.plans.mart_loads import MART_NAME, rebuild_days
 from martwright.plans.raw_layer import load_raw_layer
 from martwright.plans.sql_models import run_model, stored_model
 from martwright.schemas import TIME
@@ -19,7 +22,7 @@ from martwright.sinks.catalog import CatalogTable
 from martwright.sinks.database import deliver_days
 from martwright.sources.database import embedded_database
 from martwright.sources.tables import read_card_tables, read_table
-from martwright.workspace import Workspace
+from martwright.workspace import Workspace, run_together
 
 
 def mart_row_count_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,9 +30,10 @@ def mart_row_count_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     extracts, work = read_card_tables(spark, sf_dir), Workspace(spark)
     file_dates = union_all(*(rows.select("file_date") for rows in extracts))
     first, last = file_dates.agg(F.min("file_date"), F.max("file_date")).first()
-    days = days_between(first, last) if first else []
     lake, run_log = MartLake(spark, work.path("lake")), RunLog(spark, work.path("run_log"))
-    store_and_log(build_mart(extracts.on_time()), days, lake, run_log)
+    if first:
+        rebuild_days(extracts.on_time(), first, last, lake)
+        run_log.append(log_lines(MART_NAME, lake.read(), calendar(spark, first, last)))
     return run_log.read()
 
 
@@ -72,12 +76,43 @@ def parameterized_first_spend_model(
 ) -> DataFrame:
     """How many cards the first-transaction flag would mark under other thresholds."""
     work = Workspace(spark)
-    source = f"card_transactions_{work.run_id}"
     target = CatalogTable.in_workspace(work, "datamart", "first_spend")
-    read_table(spark, sf_dir, "card_transactions").createTempView(source)
-    try:
+    with _named(read_table(spark, sf_dir, "card_transactions"), work) as source:
         runs = [{"source": source, "threshold": threshold} for threshold in thresholds]
         run_model(stored_model("first_spend"), runs, target)
-    finally:
-        spark.catalog.dropTempView(source)
     return target.read()
+
+
+def incremental_sql_models(
+    spark: SparkSession,
+    sf_dir: str,
+    earlier_runs: tuple[date, ...] = (date(2024, 7, 15), date(2024, 8, 1)),
+) -> DataFrame:
+    """The tables of two incremental models, after some runs and one on the latest file date."""
+    work, transactions = Workspace(spark), read_table(spark, sf_dir, "card_transactions")
+    (latest,) = transactions.agg(F.max("file_date")).first()
+    layout = {"incremental": True, "partition_by": ["year_month"], "sort_by": ["first_datetime"]}
+
+    def run_each_day(name: str, source: str) -> DataFrame:
+        target = CatalogTable.in_workspace(work, "datamart", name)
+        for run_date in filter(None, (*earlier_runs, latest)):
+            variables = {"source": source, "run_date": run_date}
+            run_model(stored_model(name), [variables], target, **layout)
+        stored = target.read().withColumn("model", F.lit(name))
+        measures = stored.drop("model", "year_month", "load_date").columns
+        return stored.select("model", "load_date", *measures)
+
+    with _named(transactions, work) as source:
+        models = (partial(run_each_day, name, source) for name in ("first_load", "lookback"))
+        return union_all(*run_together(spark, *models))
+
+
+@contextmanager
+def _named(rows: DataFrame, work: Workspace) -> Iterator[str]:
+    """A name under which a model can read the rows."""
+    name = f"source_{work.run_id}"
+    rows.createTempView(name)
+    try:
+        yield name
+    finally:
+        work.spark.catalog.dropTempView(name)

@@ -49,3 +49,24 @@ FIRST_SPEND_BY_THRESHOLD_SQL = """
          unnest([100, 300, 450]) AS thresholds (threshold)
     GROUP BY threshold, load_date
 """
+
+# A day keeps the rows of the last run that offered it. The first run to see a day always does.
+INCREMENTAL_MODELS_SQL = """
+    WITH runs (run_no, run_date) AS (
+        VALUES (1, DATE '2024-07-15'), (2, DATE '2024-08-01')
+        UNION ALL SELECT 3, max(file_date) FROM card_transactions
+    ), seen AS (
+        SELECT run_no, load_date, card_num, count(*) AS transaction_count,
+               sum(amount)::DECIMAL(28, 2) AS total_amount,
+               min(transaction_datetime) AS first_datetime, run_date
+        FROM runs JOIN card_transactions ON file_date <= run_date
+        WHERE load_date IS NOT NULL AND card_num IS NOT NULL
+        GROUP BY ALL
+    ), offered AS (
+        SELECT * FROM unnest(['first_load', 'lookback']) AS models (model), seen
+        QUALIFY run_no = min(run_no) OVER (PARTITION BY load_date)
+            OR model = 'lookback' AND load_date >= run_date - 3
+    )
+    SELECT * EXCLUDE (run_no) FROM offered
+    QUALIFY run_no = max(run_no) OVER (PARTITION BY model, load_date)
+"""

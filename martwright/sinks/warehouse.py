@@ -1,73 +1,125 @@
-"""A warehouse table that takes each day whole and once."""
+"""A warehouse table that takes each day whole."""
 
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.formats import PARQUET
-from martwright.functions.dates import loaded_on, year_month
+from martwright.functions.dates import on_days, year_month
 from martwright.locations import Location
-from martwright.schemas import INT, schema
+from martwright.schemas import DAY, INT, schema
 from martwright.sinks.catalog import CatalogTable
 from martwright.sinks.partitions import arranged, overwrite_partitions
+from martwright.workspace import Workspace
 
-_PARTITIONS = ("year_month", "load_date")
+# The periods that days can be grouped by: each as a column, and as the number of a given day.
+_PERIODS = {
+    "year": (F.year, lambda day: day.year),
+    "year_month": (year_month, lambda day: day.year * 100 + day.month),
+}
 
 
 class DailyTable:
-    """A catalog table partitioned by month of ``load_date``, with a sub-partition per day.
+    """A catalog table partitioned by ``periods`` of its ``day`` column, and within them by day.
 
     A day is published when its partition is added to the catalog, which happens after its files
     are complete. Files of a stopped run are invisible, and the next run writes over them.
     """
 
-    def __init__(self, table: CatalogTable, columns: StructType, sort_by: Sequence[str]):
+    def __init__(
+        self,
+        table: CatalogTable,
+        columns: StructType,
+        sort_by: Sequence[str],
+        day: str = "load_date",
+        periods: Sequence[str] = ("year_month",),
+    ):
+        if columns[day].dataType != DAY or not set(periods) <= _PERIODS.keys():
+            raise ValueError(f"{day} must be a date, partitioned by {' or '.join(_PERIODS)}")
         self._table = table
-        self._columns = columns
+        self._columns = columns.toNullable()
         self._sort_by = sort_by
+        self._day = day
+        self._periods = periods
 
     def published_days(self) -> set[date]:
         """The days in the table, from the catalog alone."""
         if not self._table.exists():
             return set()
-        listed = self._table.spark.sql(f"SHOW PARTITIONS {self._table.identifier}").collect()
-        return {date.fromisoformat(row.partition.rpartition("=")[2]) for row in listed}
+        return {date.fromisoformat(name.rpartition("=")[2]) for name in self._table.partitions()}
 
     def publish(self, rows: DataFrame, days: Iterable[date]) -> list[date]:
         """Add the rows of those ``days`` that the table lacks, and return the days added.
 
         A day without rows stays open for a later load.
         """
-        self._table.create(schema(*self._columns, year_month=INT), _PARTITIONS)
+        root = self._create()
         unseen = sorted(set(days) - self.published_days())
         if not unseen:
             return []
-        new_rows = rows.where(loaded_on(unseen)).to(self._columns)
-        dated = new_rows.withColumn("year_month", year_month(F.col("load_date")))
-        writer = PARQUET.writer(arranged(dated, _PARTITIONS, self._sort_by))
-        root = Location(self._table.spark, self._table.location())
-        leftovers = _day_folders(root, unseen)
-        stale = overwrite_partitions(writer.partitionBy(*_PARTITIONS), root, leftovers)
-
-        written = sorted(_day_folders(root, unseen).keys() - stale)
-        if written:
-            added = " ".join(f"PARTITION (year_month={d:%Y%m}, load_date='{d}')" for d in written)
-            self._table.spark.sql(f"ALTER TABLE {self._table.identifier} ADD {added}")
+        writer = self._writer(rows.where(on_days(unseen, self._day)))
+        stale = overwrite_partitions(writer, root, self._day_folders(root, unseen))
+        written = sorted(self._day_folders(root, unseen).keys() - stale)
+        self._table.add_partitions(map(self._partition, written))
         return written
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make each day that occurs in the rows hold exactly those, which may come from the table.
+
+        Readers are sent to a complete copy of a day's new rows while its own folder is rewritten.
+        So whenever the job stops, each day has either all its old or all its new rows.
+        """
+        root = self._create()
+        standby = Workspace(root.spark, root.path, prefix="_standby")
+        copy = Location(root.spark, standby.path("days"))
+        self._writer(rows).save(copy.path)
+        copied = PARQUET.read(root.spark, self._columns, copy.path)
+        days = [day for (day,) in copied.select(self._day).distinct().collect()]
+        if None in days:
+            standby.discard()
+            raise ValueError(f"rows with a null {self._day} could never be replaced")
+
+        replaced = self.published_days().intersection(days)
+        self._serve_from(copy, replaced)
+        overwrite_partitions(self._writer(copied), root, {})
+        self._serve_from(root, replaced)
+        self._table.add_partitions(map(self._partition, days))
+        standby.discard()
+
     def read(self) -> DataFrame:
+        """The published rows; none while the table is absent."""
+        if not self._table.exists():
+            return PARQUET.read(self._table.spark, self._columns)
         return self._table.read().select(*self._columns.names)
 
+    def _create(self) -> Location:
+        periods = dict.fromkeys(self._periods, INT)
+        self._table.create(schema(*self._columns, **periods), [*periods, self._day])
+        return Location(self._table.spark, self._table.location())
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        periods = {name: _PERIODS[name][0](F.col(self._day)) for name in self._periods}
+        dated, partition_by = rows.to(self._columns).withColumns(periods), [*periods, self._day]
+        return PARQUET.writer(arranged(dated, partition_by, self._sort_by)).partitionBy(partition_by)
+
+    def _serve_from(self, root: Location, days: Iterable[date]) -> None:
+        for day, folder in self._day_folders(root, days).items():
+            self._table.locate_partition(self._partition(day), folder.url)
+
+    def _partition(self, day: date) -> dict[str, object]:
+        return {name: _PERIODS[name][1](day) for name in self._periods} | {self._day: day}
 
-def _day_folders(root: Location, days: Sequence[date]) -> dict[date, Location]:
-    """The folders that exist for the days, found with one listing per month."""
-    months = {day: f"year_month={day.year * 100 + day.month}" for day in days}
-    listed = {month: (root / month).names() for month in set(months.values())}
-    return {
-        day: root / month / f"load_date={day}"
-        for day, month in months.items()
-        if f"load_date={day}" in listed[month]
-    }
+    def _day_folders(self, root: Location, days: Iterable[date]) -> dict[date, Location]:
+        """The folders that exist for the days, found with one listing per period."""
+        found, listings = {}, {}
+        for day in days:
+            *periods, name = (f"{column}={value}" for column, value in self._partition(day).items())
+            parent = root / "/".join(periods)
+            if parent.path not in listings:
+                listings[parent.path] = parent.names()
+            if name in listings[parent.path]:
+                found[day] = parent / name
+        return found

@@ -2,12 +2,53 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from martwright.plans.raw_layer import load_raw_layer
 from martwright.plans.sql_models import run_model
-from tests.support import bag, data_files, table
+from martwright.sinks import warehouse
+from martwright.sinks.catalog import CatalogTable
+from tests.support import bag, data_files, stopping_at, table
+
+# Two rows for each of the given days, numbered on from what the model's own table holds.
+COUNTING_MODEL = """
+    SELECT day, (SELECT coalesce(max(own.run), 0) + 1 FROM IDENTIFIER(:this) own) AS run, n
+    FROM (SELECT explode(try_cast(:days AS array<date>)) AS day) LATERAL VIEW explode(array(2, 1)) AS n
+"""
+
+
+def run_counting_model(target: CatalogTable, *days: str) -> None:
+    layout = {"batch_key": "day", "partition_by": ["year_month"], "sort_by": ["n"]}
+    run_model(COUNTING_MODEL, [{"days": list(days)}], target, incremental=True, **layout)
+
+
+def runs_by_day(target: CatalogTable) -> dict:
+    return bag(target.read().selectExpr("day(day)", "run"))
+
+
+def test_an_incremental_model_replaces_its_days_and_keeps_the_others(catalog_table):
+    run_counting_model(catalog_table, "2024-07-30", "2024-07-31")
+    run_counting_model(catalog_table, "2024-07-31", "2024-08-01")
+    with pytest.raises(ValueError, match="null day"):
+        run_counting_model(catalog_table, "2024-07-30", "no day")
+    assert runs_by_day(catalog_table) == {(30, 1): 2, (31, 2): 2, (1, 2): 2}
+    files = data_files(catalog_table.location())
+    assert [file.parent.parent.name[-6:] for file in files] == ["202407", "202407", "202408"]
+    assert all(pq.read_table(file, partitioning=None)["n"].to_pylist() == [1, 2] for file in files)
+
+
+@pytest.mark.parametrize(
+    ("stop", "run"), [((CatalogTable, "locate_partition"), 1), ((warehouse, "overwrite_partitions"), 2)]
+)
+def test_a_stopped_model_leaves_each_day_whole(catalog_table, stop, run):
+    run_counting_model(catalog_table, "2024-07-30")
+    with stopping_at(*stop):
+        run_counting_model(catalog_table, "2024-07-30", "2024-07-31")
+    assert runs_by_day(catalog_table) == {(30, run): 2}
+    run_counting_model(catalog_table, "2024-07-30", "2024-07-31")
+    assert runs_by_day(catalog_table) == {(30, run + 1): 2, (31, run + 1): 2}
 
 
 def test_a_variable_cannot_change_the_statement(spark, catalog_table):
