@@ -1,9 +1,25 @@
-"""Run-log reports over a folder of source tables."""
+"""Run-log reports and table tests over a folder of source tables."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.functions.rules import ISSUED, NOT_ISSUED
 from martwright.monitoring import reports
+from martwright.monitoring.table_tests import ColumnRule, check_rules
 from martwright.sources.tables import read_table
+from martwright.workspace import Workspace
+
+SOURCE_RULES = (
+    ColumnRule("not_null", "cards", "card_num_md5"),
+    ColumnRule("unique", "cards", "card_num_md5"),
+    ColumnRule("relationship", "cards", "card_num_md5", parent=("card_status", "card_num_md5")),
+    ColumnRule("accepted_values", "card_status", "status", values=(ISSUED, NOT_ISSUED)),
+    ColumnRule("relationship", "card_transactions", "card_num", parent=("card_status", "card_num")),
+    ColumnRule("not_null", "payments", "transaction_id"),
+    ColumnRule("unique", "payments", "transaction_id"),
+    ColumnRule("accepted_values", "payments", "currency", values=("USD", "GBP")),
+)
 
 
 def run_log_latest_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -19,3 +35,9 @@ def run_log_missing_days(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_log_volume_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mart days whose row count is far from that mart's previous week."""
     return reports.volume_alerts(read_table(spark, sf_dir, "run_log"))
+
+
+def declared_table_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many rows of the source tables fail each declared test. Those rows are kept."""
+    failures = Workspace(spark).path("failures")
+    return check_rules(spark, SOURCE_RULES, partial(read_table, spark, sf_dir), failures)

@@ -51,3 +51,26 @@ VOLUME_ALERTS_SQL = """
     GROUP BY 1, 2, 3
     HAVING count(*) >= 4 AND alert IS NOT NULL
 """
+
+_FAILURES = {
+    ("cards", "card_num_md5", "not_null"): "value IS NULL",
+    ("cards", "card_num_md5", "unique"): "count(value) OVER (PARTITION BY value) > 1",
+    ("cards", "card_num_md5", "relationship"): """value IS NOT NULL
+        AND NOT EXISTS (FROM card_status parent WHERE parent.card_num_md5 = value)""",
+    ("card_status", "status", "accepted_values"): "value NOT IN ('выдана', 'не выдана')",
+    ("card_transactions", "card_num", "relationship"): """value IS NOT NULL
+        AND NOT EXISTS (FROM card_status parent WHERE parent.card_num = value)""",
+    ("payments", "transaction_id", "not_null"): "value IS NULL",
+    ("payments", "transaction_id", "unique"): "count(value) OVER (PARTITION BY value) > 1",
+    ("payments", "currency", "accepted_values"): "value NOT IN ('USD', 'GBP')",
+}
+
+TABLE_TEST_RESULTS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS test_kind,
+           count(*) AS checked_rows, count(*) FILTER (fails) AS failed_rows,
+           failed_rows = 0 AS passed
+    FROM (SELECT {fails} AS fails FROM (SELECT {column} AS value FROM {table}))
+    """
+    for (table, column, kind), fails in _FAILURES.items()
+)

@@ -1,19 +1,37 @@
 """Change messages as a message broker delivers them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
 
-# Room for this many partitions beside the offset in one message id.
-_PARTITION_BITS = 16
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
+from martwright.functions.dates import utc_time
+from martwright.schemas import INT, LONG, TEXT, TIME, schema
 
-def broker_messages(records: DataFrame) -> DataFrame:
-    """One topic's records, batch or stream, as ``(message_id, received_at, message)``.
+# What is read of a record. Spark's broker sources have these columns, and files must too.
+DELIVERED_RECORD = schema(topic=TEXT, partition=INT, offset=LONG, timestamp=TIME, value=BinaryType())
+BROKER_RECORD = schema(topic=TEXT, partition_no=INT, offset=LONG, timestamp=TIME, value=BinaryType())
+RECORD_KEY = ("topic", "partition_no", "offset")
 
-    ``records`` has the ``value``, ``partition``, ``offset`` and ``timestamp`` columns of Spark's
-    broker sources. A key stays in one partition, so its message ids keep their delivery order.
-    """
-    return records.selectExpr(
-        f"shiftleft(offset, {_PARTITION_BITS}) + partition AS message_id",
-        "CAST(timestamp AS timestamp_ntz) AS received_at",
-        "CAST(value AS string) AS message",
-    )
+_FILE_FORMATS = ("parquet", "orc", "json")
+
+
+def topic_stream(spark: SparkSession, source_format: str, options: Mapping[str, str]) -> DataFrame:
+    """The records of a streaming source such as ``kafka``, or of files under the option ``path``."""
+    reader = spark.readStream.format(source_format).options(**options)
+    if source_format in _FILE_FORMATS:
+        reader = reader.schema(DELIVERED_RECORD)
+    return broker_records(reader.load())
+
+
+def broker_records(delivered: DataFrame) -> DataFrame:
+    """Delivered records, batch or stream, as ``BROKER_RECORD`` with their times in UTC."""
+    if delivered.schema["timestamp"].dataType != TIME:
+        delivered = delivered.withColumn("timestamp", utc_time(F.col("timestamp")))
+    return delivered.select(*DELIVERED_RECORD.names).toDF(*BROKER_RECORD.names)
+
+
+def with_messages(records: DataFrame) -> DataFrame:
+    """Add ``message_id`` and ``message``. A key stays in one partition, where offsets order it."""
+    return records.withColumns({"message_id": F.col("offset"), "message": F.col("value").cast(TEXT)})

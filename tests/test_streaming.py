@@ -1,5 +1,6 @@
 """Streams with late rows, restarts and batches that are cut off and replayed."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
@@ -11,14 +12,20 @@ import pytest
 from martwright.functions.rules import ISSUED, NOT_ISSUED
 from martwright.mart.lake import MartLake
 from martwright.monitoring.run_log import RunLog
-from martwright.payments.changes import PaymentReplica
-from martwright.payments.feed import StagingTable, feed_quarantine
+from martwright.payments.changes import PaymentReplica, message_quarantine
+from martwright.payments.feed import feed_quarantine
+from martwright.payments.staging import StagingTable
+from martwright.plans import mart_loads
 from martwright.schemas import RUN_LOG, SOURCE_TABLES
+from martwright.sinks.catalog import CatalogTable
 from martwright.sinks.merge_table import MergeTable
+from martwright.sinks.warehouse import DailyTable
+from martwright.sources.broker import DELIVERED_RECORD, topic_stream
 from martwright.sources.card_extracts import ORDERS, STATUSES, TRANSACTIONS
 from martwright.streaming import cards, payments
 from martwright.streaming.monitoring import LiveMonitoringTable, run_log_stream
 from martwright.streaming.runs import StreamRun, file_stream
+from martwright.streaming.topics import ChangeTopic
 from tests.card_rows import DAY_1, DAY_2, land, mart_row
 from tests.payment_rows import change, record
 from tests.support import arrow_table, bag, data_files, stopping_at, table
@@ -29,12 +36,12 @@ NOON = datetime(2024, 8, 1, 12)
 class CutOffRun(StreamRun):
     """A run that has written its batch but can be stopped before Spark records that."""
 
-    def start(self, stream, handle, mode="append"):
+    def start(self, stream, handle):
         def handle_then_finish(batch, batch_id):
             handle(batch, batch_id)
             self.finish_batch()
 
-        return super().start(stream, handle_then_finish, mode)
+        return super().start(stream, handle_then_finish)
 
     def finish_batch(self):
         pass
@@ -88,15 +95,33 @@ def test_an_id_is_ingested_once_for_ever(spark, tmp_path, catalog_table, source,
 def test_a_running_replica_is_not_revived_by_an_older_change(spark, tmp_path, source):
     stream, send = source("payment_changes")
     replica = PaymentReplica(spark, f"{tmp_path}/replica")
-    query = payments.replicate_changes(stream, replica, StreamRun(f"{tmp_path}/run", "1 second"))
+    quarantine, run = message_quarantine(spark, f"{tmp_path}/bad"), f"{tmp_path}/run"
+    query = payments.replicate_changes(stream, replica, quarantine, StreamRun(run, "1 second"))
+    late = [change(3, "u", 2, "a"), change(4, "x", 4, "b")]
     try:
-        for batch in ([change(1, "d", 3, "a"), change(2, "c", 1, "b")], [change(3, "u", 2, "a")]):
+        for batch in ([change(1, "d", 3, "a"), change(2, "c", 1, "b")], late):
             send(*batch)
             query.processAllAvailable()
         assert query.isActive
     finally:
         query.stop()
     assert bag(replica.read(), "transaction_id", "seq") == bag([("b", 1)])
+    assert bag(quarantine.read(), "message_id", "reason") == bag([(4, "unknown_op")])
+
+
+def test_every_offset_of_a_topic_is_accounted_for_once(spark, tmp_path, catch_up):
+    topic = ChangeTopic(spark, *(f"{tmp_path}/{name}" for name in ("archive", "bad", "replica")))
+    sent = [change(0, "c", 1, "a"), change(1, "c", 1, "b"), change(2, "d", 2, "a")]
+    # The fifth value is deliberately corrupted.
+    values = [*(message["message"].encode() for message in sent), None, b"\xff{"]
+    (tmp_path / "topic").mkdir()
+    records = topic_stream(spark, "parquet", {"path": f"{tmp_path}/topic"})
+    for name, offsets in {"first": [0, 1, 1, 4], "second": [0, 2, 3, 4]}.items():
+        delivered = arrow_table(DELIVERED_RECORD, [("t", 7, n, NOON, values[n]) for n in offsets])
+        pq.write_table(delivered, tmp_path / "topic" / name)
+        catch_up(partial(topic.follow, records))
+    assert bag(topic.account()) == bag([(7, NOON.date(), 5, 1, 1, 1, 4)])
+    assert bag(topic.archive.read(), "offset", "value") == bag(enumerate(values))
 
 
 @pytest.mark.parametrize("stop", [(CutOffRun, "finish_batch"), (MergeTable, "merge", 2)])
@@ -114,7 +139,9 @@ def test_merchant_totals_follow_moves_and_deletes(spark, tmp_path, source, catch
     moved, deleted = change(3, "u", 5, "a", merchant_name="y", amount=9), change(4, "d", 5, "b")
     assert after(moved, deleted) == bag([("x", 1, 2), ("y", 1, 9)])
     outdated = change(5, "u", 2, "b", merchant_name="z", amount=7)
-    assert after(outdated, change(6, "u", 2, "c")) == bag([("y", 1, 9), (None, 1, 0)])
+    undecodable = change(7, "u", None, "a")
+    assert after(outdated, change(6, "u", 2, "c"), undecodable) == bag([("y", 1, 9), (None, 1, 0)])
+    assert bag(totals.quarantine.read(), "message_id", "reason") == bag([(7, "bad_seq")])
 
 
 def test_a_very_late_payment_counts_in_its_own_hour(spark, tmp_path, source, catch_up):
@@ -190,3 +217,20 @@ def test_a_day_is_built_when_its_third_file_arrives(spark, tmp_path, catch_up):
     catch_up(watch)
     assert bag(lake.read()) == bag([mart_row(DAY_1, "01"), mart_row(DAY_2, "02")])
     assert set(finished_day) < set(data_files(tmp_path / "lake"))
+
+
+def test_a_watched_day_is_logged_and_published_once_wherever_it_stops(spark, tmp_path, catalog_table):
+    inbox, monitoring = tmp_path / "landing", replace(catalog_table, name="runs")
+    lake, log = MartLake(spark, f"{tmp_path}/lake"), RunLog(spark, f"{tmp_path}/log")
+    targets = mart_loads.MartTargets(lake, log, mart_loads.mart_warehouse(catalog_table))
+    run = CutOffRun(f"{tmp_path}/checkpoint")
+    watch = partial(cards.load_arriving_days, spark, str(inbox), targets, monitoring, run)
+    land(inbox, DAY_1, ["01", "02", "0;3"])
+    land(inbox, DAY_2, [])
+    steps = {RunLog: "append", DailyTable: "publish", CatalogTable: "rebuild"}
+    for stop in [*steps.items(), (CutOffRun, "finish_batch")]:
+        with stopping_at(*stop):
+            watch().awaitTermination()
+    watch().awaitTermination()
+    accounts = mart_loads.day_accounts([DAY_1, DAY_2], targets, monitoring)
+    assert bag(accounts) == bag([(DAY_1, 2, 2, 2, 1, 2), (DAY_2, 0, 0, 0, 1, 0)])
