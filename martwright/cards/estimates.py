@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -17,6 +17,7 @@ _LOG2_REGISTERS = 14
 _QUANTILE_SKETCH_SIZE = 8192
 # Keeps a frequent value's count within 0.03% of the rows.
 _TRACKED_VALUES = 10_000
+_SKETCHES_PER_MERGE = 256
 
 _PERIODS = {
     "day_cards": "load_date = report_date",
@@ -34,7 +35,8 @@ class DailyCardSketches:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergeTable(spark, path, schema(load_date=DAY, sketch=BinaryType()), _by_day)
+        stored = schema(load_date=DAY, sketch=BinaryType())
+        self.table = MergeTable(spark, path, stored, ["load_date"], _by_day)
 
     def add(self, transactions: DataFrame) -> None:
         # The sketch would skip an empty card number, but not its hash.
@@ -72,11 +74,17 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
     cents = (F.col("amount") * 100).cast(LONG)
     sketches = (
         transactions.dropna(subset=["load_date", "amount"])
-        .groupBy("load_date")
+        .withColumn("lane", _merge_lane())
+        .groupBy("load_date", "lane")
         .agg(
             F.count("*").alias("amount_count"),
             F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .groupBy("load_date")
+        .agg(
+            F.sum("amount_count").alias("amount_count"),
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
     quantiles = {
         name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18,0)") / 100
@@ -94,10 +102,26 @@ def frequent_values(columns: Mapping[str, DataFrame], share: float = 0.01) -> Da
     values = union_all(
         *(rows.toDF("value").withColumn("key_name", F.lit(name)) for name, rows in columns.items())
     )
-    top = F.expr(f"approx_top_k(value, {int(1 / cut) + 1}, {_TRACKED_VALUES}) AS top")
-    sketched = values.dropna().groupBy("key_name").agg(top, F.count("*").alias("all_rows"))
+    top = F.expr(f"approx_top_k_estimate(sketch, {int(1 / cut) + 1})")
     return (
-        sketched.select("key_name", "all_rows", F.inline("top"))
+        values.dropna()
+        .withColumn("lane", _merge_lane())
+        .groupBy("key_name", "lane")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES}) AS sketch"),
+            F.count("*").alias("all_rows"),
+        )
+        .groupBy("key_name")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES}) AS sketch"),
+            F.sum("all_rows").alias("all_rows"),
+        )
+        .select("key_name", "all_rows", F.inline(top))
         .where(F.col("count") >= cut * F.col("all_rows"))
         .selectExpr("key_name", "item AS key_value", "count AS estimated_rows")
     )
+
+
+def _merge_lane() -> Column:
+    """Sketches are merged in two levels, so that no reducer gets one from every input task."""
+    return F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.schemas import LONG
+from martwright.session import shuffle_partitions
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -29,7 +30,7 @@ def repeat_rows(rows: DataFrame, copies: str, number: str = "copy_no") -> DataFr
     chunk_starts = F.sequence(F.lit(0), last, F.lit(_COPIES_PER_CHUNK))
     chunks = rows.where(last >= 0).withColumn("_chunk", F.explode(chunk_starts))
     # A fixed partition count keeps adaptive execution from merging the still tiny chunks.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     spread = chunks.repartition(partitions, F.spark_partition_id(), *chunks.columns)
     in_chunk = F.sequence("_chunk", F.least(F.col("_chunk") + (_COPIES_PER_CHUNK - 1), last))
     return spread.withColumn(number, F.explode(in_chunk)).drop("_chunk")

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.session import shuffle_partitions
+from martwright.workspace import materialize
+
 ROWS_PER_TASK_SETTING = "spark.martwright.groupRowsPerTask"
 
 # A key is hot if it alone outweighs an average shuffle partition, unless it is as small as this.
 _SMALLEST_HOT_KEY = 3_000
 _SIGHTINGS_OF_A_HOT_KEY = 30
-# Keys beyond this many hold under a thousandth of the rows each and take the ordinary path.
-_MOST_HOT_KEYS = 1_000
 # Lanes land in shuffle partitions by hash, so several per partition even out the collisions.
 _LANES_PER_TASK = 8
 
@@ -37,8 +38,12 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Scan the key columns once for keys with more rows than one task should take."""
+        """Scan the key columns once for keys with more rows than one task should take.
+
+        Fewer keys than there are shuffle partitions can each outweigh an average one.
+        """
         spark = rows.sparkSession
+        partitions = shuffle_partitions(spark)
         smallest = rows_per_task(spark, _SMALLEST_HOT_KEY)
         fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / smallest)
         sizes = dict(
@@ -48,9 +53,8 @@ class HotKeys:
             .agg((F.count("*") / fraction).alias("size"))
             .where(F.col("size") > smallest)
             .orderBy(F.desc("size"))
-            .take(_MOST_HOT_KEYS + 1)
+            .take(partitions * _LANES_PER_TASK)
         )
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         # The rollup's row without a key is the size of the whole table.
         limit = rows_per_task(spark, max(smallest, sizes.pop(None, 0) / partitions))
         hot = {key_hash: size for key_hash, size in sizes.items() if size > limit}
@@ -135,20 +139,41 @@ def with_group_aggregates(
         return ordinary
 
     hot_rows = rows.where(hot.hold_row())
-    # One row per hot key, of which there are at most _MOST_HOT_KEYS.
-    per_key = F.broadcast(_per_group(hot_rows, keys, aggregates))
-    joined = hot_rows.withColumn("_group", F.struct(*keys)).join(per_key, "_group")
-    for column, of_subgroup in subgroups.items():
-        subgroup = F.struct(*keys, column)
-        joined = salted_join(
-            joined.withColumn("_group", subgroup),
-            _per_group(hot_rows, [*keys, column], of_subgroup),
-            ["_group"],
-            like=hot_rows.withColumn("_group", subgroup),
-        )
+    if subgroups:
+        return ordinary.unionByName(_with_subgroup_aggregates(hot_rows, keys, aggregates, subgroups))
+    # One row per hot key, whose number is bounded by that of the shuffle partitions.
+    keyed = hot_rows.withColumn("_group", F.struct(*keys))
+    joined = keyed.join(F.broadcast(_per_group(keyed, aggregates)), "_group")
     return ordinary.unionByName(joined.drop("_group"))
 
 
+def _with_subgroup_aggregates(
+    hot_rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+    subgroups: Mapping[str, Mapping[str, Column]],
+) -> DataFrame:
+    """List each row once per group that it is in, so that one aggregation and join serve all."""
+    levels = {None: aggregates, **subgroups}
+    groups = (
+        F.struct(
+            F.lit(level).alias("level"),
+            *keys,
+            *(F.when(F.lit(name == own), F.col(name)).alias(name) for name in subgroups),
+        )
+        for level, own in enumerate(levels)
+    )
+    numbered = materialize(hot_rows.withColumn("_row", F.monotonically_increasing_id()))
+    listed = numbered.withColumn("_group", F.explode(F.array(*groups)))
+    totals = _per_group(listed, {n: v for of_level in levels.values() for n, v in of_level.items()})
+    picked = (
+        F.any_value(F.when(F.col("_group.level") == level, F.col(name)), True).alias(name)
+        for level, of_level in enumerate(levels.values())
+        for name in of_level
+    )
+    return salted_join(listed, totals, ["_group"]).groupBy(numbered.columns).agg(*picked).drop("_row")
+
+
 def _join_with(
     left: DataFrame,
     left_lane: Column,
@@ -166,6 +191,5 @@ def _over(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]
     return rows.withColumns({name: value.over(window) for name, value in aggregates.items()})
 
 
-def _per_group(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
-    grouped = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return grouped.select(F.struct(*keys).alias("_group"), *aggregates)
+def _per_group(rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    return rows.groupBy("_group").agg(*(value.alias(name) for name, value in aggregates.items()))

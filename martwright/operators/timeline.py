@@ -10,7 +10,6 @@ from martwright.functions.dates import since_epoch
 from martwright.operators.rows import union_all
 from martwright.operators.skew import HotKeys
 
-_MOST_CUTS = 20_000
 _WHOLE_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -92,8 +91,11 @@ class Timeline:
         return scanned.where("_edge = 0").drop("_slice", "_edge")
 
     def _sample_cuts(self, rows: DataFrame) -> list[str]:
-        """About one position per lane, drawn from the hot rows, in order and as JSON."""
-        wanted = min(sum(self._hot.lanes_by_hash.values()), _MOST_CUTS)
+        """About one position per lane, drawn from the hot rows, in order and as JSON.
+
+        Lanes are in proportion to the shuffle partitions, which so bound the cuts too.
+        """
+        wanted = sum(self._hot.lanes_by_hash.values())
         fraction = min(1.0, wanted / self._hot.estimated_rows)
         drawn = rows.where(self._hot.hold_row()).sample(fraction, seed=0)
         cuts = F.sort_array(F.collect_set(F.struct(*self._order)))

@@ -1,5 +1,9 @@
 """Each payment's recent activity, for spotting bursts.
 
+The clock is cut into slots as long as the period, so a payment's period lies within its own slot and
+the one before. Windows run per user and slot, which spreads even the busiest user over many tasks
+without having to find them first.
+
 Spark evaluates a sliding frame anew for every row, which is quadratic in the length of a burst.
 Here a period's total is the difference of running totals, which is linear.
 """
@@ -10,81 +14,52 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import since_epoch
-from martwright.operators.skew import HotKeys
-from martwright.operators.timeline import Timeline
+from martwright.operators.rows import union_all
 from martwright.schemas import MONEY_TOTAL
 
 _MICROSECOND = timedelta(microseconds=1)
 
-# What happens to a payment on its user's timeline. At one instant, all payments enter the period
-# before any is measured, and leave after that, so both ends of the period are included.
-_ENTERS, _IS_MEASURED, _LEAVES = -1, 0, 1
-
 
 def recent_activity(payments: DataFrame, period: timedelta = timedelta(hours=1)) -> DataFrame:
     """Give each payment its user's count and same-currency amount of the period ending with it.
 
     ``previous_ts`` is the user's last strictly earlier payment, however old.
     """
-    timed = payments.select("transaction_id", "user_id", "payment_ts", "currency", "amount").dropna(
-        subset=["user_id", "payment_ts"]
-    )
-    if hot := HotKeys.find(timed, ["user_id"]):
-        ordinary = _measure_in_windows(timed.where(~hot.hold_row()), period)
-        of_hot_users = _measure_in_slices(timed.where(hot.hold_row()), period)
-        measured = ordinary.unionByName(of_hot_users.select(*ordinary.columns))
-    else:
-        measured = _measure_in_windows(timed, period)
-    return measured.select(
-        "transaction_id",
-        "user_id",
-        "payment_ts",
-        "hour_count",
-        F.when(F.col("priced") > 0, F.col("total")).cast(MONEY_TOTAL).alias("hour_amount"),
-        "previous_ts",
+    length = period // _MICROSECOND
+    micros = F.call_function("div", since_epoch(F.col("payment_ts")), F.lit(_MICROSECOND))
+    timed = (
+        payments.select("transaction_id", "user_id", "payment_ts", "currency", "amount")
+        .dropna(subset=["user_id", "payment_ts"])
+        .withColumns({"micros": micros, "own_slot": micros - F.pmod(micros, length)})
     )
+    twice = timed.withColumn("slot", F.explode(F.array("own_slot", F.col("own_slot") + length)))
+    slots = union_all(twice, _last_before_each_slot(timed)).repartition("user_id", "slot")
 
+    of_user = Window.partitionBy("user_id", "slot").orderBy("micros")
+    of_currency = Window.partitionBy("user_id", "slot", "currency").orderBy("micros")
 
-def _measure_in_windows(payments: DataFrame, period: timedelta) -> DataFrame:
-    """For users whose payments fit one task."""
-    of_user = Window.partitionBy("user_id").orderBy("micros")
-    of_currency = Window.partitionBy("user_id", "currency").orderBy("micros")
-
-    def until(window: WindowSpec, offset: timedelta) -> WindowSpec:
-        return window.rangeBetween(Window.unboundedPreceding, offset // _MICROSECOND)
+    def until(window: WindowSpec, offset: int) -> WindowSpec:
+        return window.rangeBetween(Window.unboundedPreceding, offset)
 
     def in_period(total: Column, window: WindowSpec) -> Column:
-        return total.over(window) - F.zeroifnull(total.over(until(window, -period - _MICROSECOND)))
+        return total.over(window) - F.zeroifnull(total.over(until(window, -length - 1)))
 
-    micros = F.call_function("div", since_epoch(F.col("payment_ts")), F.lit(_MICROSECOND))
+    priced = in_period(F.count("amount"), of_currency) > 0
     measures = {
-        "hour_count": in_period(F.count("*"), of_user),
-        "previous_ts": F.max("payment_ts").over(until(of_user, -_MICROSECOND)),
-        "total": in_period(F.sum("amount"), of_currency),
-        "priced": in_period(F.count("amount"), of_currency),
+        "hour_count": in_period(F.count("own_slot"), of_user),
+        "hour_amount": F.when(priced, in_period(F.sum("amount"), of_currency)).cast(MONEY_TOTAL),
+        "previous_ts": F.max("payment_ts").over(until(of_user, -1)),
     }
-    return payments.withColumn("micros", micros).withColumns(measures).drop("micros")
-
-
-def _measure_in_slices(payments: DataFrame, period: timedelta) -> DataFrame:
-    """For hot users: a payment adds itself to the totals, and takes itself out a period later."""
-    step, paid_at, amount = F.col("step"), F.col("payment_ts"), F.col("amount")
-    steps = payments.withColumn("step", F.explode(F.lit([_ENTERS, _IS_MEASURED, _LEAVES])))
-    events = steps.withColumn("at", F.when(step == _LEAVES, paid_at + period).otherwise(paid_at))
-    weight = F.when(step == _ENTERS, 1).when(step == _LEAVES, -1)
-
-    timeline = Timeline(events, ["user_id"], ["at", "step", "transaction_id"])
-    # The last payment measured before one enters is strictly earlier. The second pass hands its
-    # time from the entering row on to the measured row.
-    counted = timeline.annotate(
-        events,
-        running={"hour_count": weight},
-        previous={"last_measured": F.when(step == _IS_MEASURED, paid_at)},
-    )
-    summed = timeline.annotate(
-        counted,
-        within=["currency"],
-        running={"total": weight * amount, "priced": F.when(amount.isNotNull(), weight)},
-        previous={"previous_ts": F.when(step == _ENTERS, F.col("last_measured"))},
-    )
-    return summed.where(step == _IS_MEASURED)
+    measured = slots.withColumns(measures).where("slot = own_slot")
+    return measured.select("transaction_id", "user_id", "payment_ts", *measures)
+
+
+def _last_before_each_slot(timed: DataFrame) -> DataFrame:
+    """For each slot in which a user paid, the time of their last payment before it.
+
+    A user has no more of these rows than the calendar has slots.
+    """
+    slots = timed.groupBy("user_id", F.col("own_slot").alias("slot"))
+    last = slots.agg(F.struct(*(F.max(n).alias(n) for n in ("payment_ts", "micros"))).alias("last"))
+    before = F.lag("last").over(Window.partitionBy("user_id").orderBy("slot"))
+    return last.withColumn("last", before).dropna().select("user_id", "slot", "last.*")
