@@ -2,7 +2,8 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.draws import Draws
@@ -21,7 +22,7 @@ def pseudonymize(
     anonymous, since all card numbers can be tried. With a ``secret`` the hash is a salted SHA-256
     named ``card_num_sha256``.
     """
-    name, digest = _card_hash(secret)
+    name, digest = card_hash(rows.sparkSession, secret)
     others = [column for column in rows.columns if column != "card_num"]
     published = rows.select(digest.alias(name), *others)
     bridge = rows.select("card_num").dropna().distinct().withColumn(name, digest)
@@ -30,10 +31,13 @@ def pseudonymize(
     published.write.mode("overwrite").parquet(published_path)
 
 
-def _card_hash(secret: str | None) -> tuple[str, Column]:
+def card_hash(spark: SparkSession, secret: str | None) -> tuple[str, Column]:
+    """The name and the value of the column that stands in for ``card_num``."""
     if secret is None:
         return "card_num_md5", F.md5("card_num")
-    return "card_num_sha256", F.sha2(F.concat(F.lit(secret), "card_num"), 256)
+    # As a row of data and not a literal, the secret is printed in no plan and no event log.
+    salt = spark.createDataFrame(pa.table({"salt": [secret]})).scalar()
+    return "card_num_sha256", F.sha2(F.concat(salt, "card_num"), 256)
 
 
 def sample_cards(extracts: CardExtracts, share: float, seed: int) -> CardExtracts:

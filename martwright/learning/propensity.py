@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.rules import landing_page
-from martwright.mart.build import ORDER_COLUMNS, matched_orders
+from martwright.mart.build import CARD_AND_DAY, ORDER_COLUMNS, matched_orders
+from martwright.operators.skew import with_group_aggregates
 from martwright.sources.card_extracts import CardExtracts
 from martwright.workspace import Workspace
 
@@ -33,16 +34,19 @@ def score_later_orders(orders: DataFrame, first_scored_day: date) -> DataFrame:
 def fit_propensity(orders: DataFrame) -> LogisticRegressionModel | None:
     """A logistic regression on what is known of an order before its card is used.
 
-    Orders with equal traits and label are trained on as one weighted row, so the iterations do
-    not slow down as orders grow. Without orders there is no model.
+    A card's orders of one day share one label, so together they weigh as one example. Orders with
+    equal traits and label are trained on as one weighted row, so the iterations do not slow down
+    as orders grow. Without orders there is no model.
     """
     label = F.col("transaction_level").cast("double").alias("label")
     with Workspace(orders.sparkSession) as scratch:
-        cells = scratch.keep(orders.withColumns(_traits()).groupBy(*_TRAITS, label).count())
+        shared = with_group_aggregates(orders, CARD_AND_DAY, {"sharers": F.count("*")})
+        alike = shared.withColumns(_traits()).groupBy(*_TRAITS, label)
+        cells = scratch.keep(alike.agg(F.sum(1 / F.col("sharers")).alias("weight")))
         if cells.isEmpty():
             return None
         regression = LogisticRegression(
-            weightCol="count", family="binomial", regParam=0.01, tol=1e-4, maxIter=50
+            weightCol="weight", family="binomial", regParam=0.01, tol=1e-4, maxIter=50
         )
         return regression.fit(_hashed(cells))
 

@@ -1,5 +1,6 @@
 """Ingesting, pseudonymizing and sampling the extracts. The damaged lines are made up."""
 
+import hashlib
 import math
 from datetime import datetime
 
@@ -8,6 +9,7 @@ import pytest
 from martwright.extracts import ingest, queries, sharing
 from martwright.extracts.arrivals import DEFAULT_FIRST_DAY, arrival_calendar
 from martwright.extracts.inference import infer_column_types
+from martwright.extracts.quarantine import line_quarantine
 from martwright.mart.lake import MartLake
 from martwright.schemas import EXTRACT_LINES
 from martwright.session import settings
@@ -33,7 +35,7 @@ ROWS_PER_CARD_SQL = """
 
 def test_ingesting_a_file_again_replaces_its_rows_and_its_quarantine(spark, tmp_path):
     target = ingest.TypedExtracts(spark, str(tmp_path / "typed"))
-    quarantine = ingest.line_quarantine(spark, str(tmp_path / "quarantine"))
+    quarantine = line_quarantine(spark, str(tmp_path / "quarantine"))
 
     def ingested(day, amount):
         inbox = tmp_path / f"{day} {amount}"
@@ -54,10 +56,9 @@ def test_ingesting_a_file_again_replaces_its_rows_and_its_quarantine(spark, tmp_
 def test_the_mart_is_built_from_a_partly_damaged_folder(spark, tmp_path):
     land(tmp_path / "landing", DAY_1, ["01", "0;2"])
     lake = MartLake(spark, str(tmp_path / "lake"))
-    quarantine = ingest.line_quarantine(spark, str(tmp_path / "quarantine"))
-    ingest.load_mart_from_lines(read_extract_lines(spark, f"{tmp_path}/landing"), lake, quarantine)
+    ingest.load_mart_from_lines(read_extract_lines(spark, f"{tmp_path}/landing"), lake)
     assert bag(lake.read()) == bag([mart_row(DAY_1, "01")])
-    assert bag(quarantine.read(), "reason") == bag([("bad_shape",)] * 2)
+    assert bag(lake.quarantine.read(), "reason") == bag([("bad_shape",)] * 2)
 
 
 def test_line_ids_keep_the_order_of_a_file_that_several_tasks_read(spark, tmp_path):
@@ -107,6 +108,16 @@ def test_the_bridge_restores_the_published_rows_exactly(spark, tmp_path, awkward
     assert bag(restored, *transactions.columns) == bag(transactions)
 
 
+def test_the_secret_salts_the_hash_but_shows_in_no_plan(spark, capsys):
+    secret = "hush, made up for this test"
+    _, digest = sharing.card_hash(spark, secret)
+    hashed = spark.range(1).selectExpr("string(id) AS card_num").select(digest)
+    assert hashed.collect() == [(hashlib.sha256(f"{secret}0".encode()).hexdigest(),)]
+    hashed.explain("extended")
+    hashed.explain("formatted")
+    assert "hush" not in capsys.readouterr().out
+
+
 def test_the_sample_is_a_tenth_of_the_cards_with_all_their_rows(spark, folder):
     everyone = bag(sql_rows(folder, ROWS_PER_CARD_SQL))
     sample = bag(queries.linked_extract_sample(spark, folder))
