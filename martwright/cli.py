@@ -14,30 +14,40 @@ from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martwright import schemas
 from martwright.api.documents import land_responses, landed_documents
+from martwright.cards.statuses import CurrentStatuses
 from martwright.extracts import ingest
 from martwright.extracts.lines import validation_report
+from martwright.extracts.quarantine import line_quarantine
 from martwright.functions.dates import days_between, time_literal
+from martwright.mart.checks import drift_by_day
 from martwright.mart.lake import MartLake
 from martwright.monitoring.run_log import RunLog
 from martwright.monitoring.table import refresh_monitoring_table
-from martwright.payments.changes import PaymentReplica
+from martwright.monitoring.table_tests import ColumnRule, check_rules
+from martwright.payments.changes import PaymentReplica, message_quarantine
 from martwright.payments.copies import extract_to_lake, read_lake_copy
-from martwright.payments.feed import StagingTable, feed_quarantine
+from martwright.payments.feed import feed_quarantine
+from martwright.payments.staging import DEFAULT_BUCKETS, StagingTable
 from martwright.plans import mart_loads, sql_models
 from martwright.plans.raw_layer import load_raw_layer
-from martwright.session import build_session
+from martwright.session import build_session, settings
+from martwright.sinks import compaction
 from martwright.sinks.catalog import CatalogTable
 from martwright.sinks.database import deliver_days
+from martwright.sinks.partitions import PartitionedFiles
+from martwright.sources.broker import topic_stream
 from martwright.sources.database import Database
-from martwright.sources.landing import LandingFolder, read_cumulative_extracts, read_extract_lines
+from martwright.sources.landing import LandingFolder, judge_cumulative_extracts, read_extract_lines
 from martwright.sources.web import fetch_urls
 from martwright.streaming import cards as card_streams
 from martwright.streaming import payments as payment_streams
 from martwright.streaming.monitoring import LiveMonitoringTable, run_log_stream
 from martwright.streaming.runs import EVERY_MINUTE, StreamRun, file_stream
+from martwright.streaming.topics import ChangeTopic
 from martwright.synthetic.cards import land_card_extracts
 from martwright.synthetic.payments import as_feed, payments_for
 
@@ -60,6 +70,12 @@ _LIVE_TABLES = {
     ),
 }
 
+_UPSERTED_TABLES = {name: table_type for name, (table_type, _) in _LIVE_TABLES.items()} | {
+    "replica": PaymentReplica,
+    "order-issues": card_streams.OrderIssues,
+    "current-statuses": CurrentStatuses,
+}
+
 _OPTION_TYPES = {date: date.fromisoformat, int: int, str: str}
 _OPTION_HELP = {
     "landing": "folder of the dated extracts",
@@ -73,6 +89,11 @@ _OPTION_HELP = {
     "keep_running": "look for input every minute instead of ending when it is done",
     "jdbc_properties": "JSON file of connection properties, such as user and password",
     "variables": "JSON array with one object of variables per run",
+    "monitoring": "the monitoring table, as database.table",
+    "source_options": "JSON object of the source's options, such as its path or its topic",
+    "partition_by": "comma-separated columns; year or year_month for an incremental model",
+    "sort_by": "comma-separated columns that each file is sorted by",
+    "rules": "JSON file with a list of tests: kind, table, column, and values or parent",
     "data": "folder with one NAME.parquet per source table",
     "output": "new Parquet folder for the result; without it the first rows are shown",
 }
@@ -102,15 +123,15 @@ def backfill(
     spark, first: date, last: date, orders: str, statuses: str, transactions: str, lake: str
 ):
     """Build a range of lake days from three cumulative extracts."""
-    extracts = read_cumulative_extracts(spark, orders, statuses, transactions)
-    mart_loads.rebuild_days(extracts, first, last, MartLake(spark, lake))
+    judged = judge_cumulative_extracts(spark, orders, statuses, transactions)
+    mart_loads.backfill(judged, first, last, MartLake(spark, lake))
 
 
 @command
 def rebuild(spark, first: date, last: date, landing: str, lake: str):
-    """Replace a range of lake days from their dated extracts."""
-    extracts = LandingFolder(spark, landing).read(days_between(first, last))
-    mart_loads.rebuild_days(extracts, first, last, MartLake(spark, lake))
+    """Replace a range of lake days from their dated extracts, all of which must have landed."""
+    days = days_between(first, last)
+    mart_loads.build_days(LandingFolder(spark, landing), days, MartLake(spark, lake))
 
 
 @command
@@ -121,26 +142,67 @@ def publish(spark, lake: str, warehouse: str):
 
 
 @command
-def watch_landing(spark, landing: str, lake: str, checkpoint: str, keep_running: bool = False):
-    """Build each lake day as soon as its three files have landed."""
+def check_drift(spark, lake: str, warehouse: str, output: str = ""):
+    """Compare the rows of each lake day with those that were published."""
+    published = mart_loads.mart_warehouse(CatalogTable.named(spark, warehouse)).read()
+    _emit(drift_by_day(MartLake(spark, lake).read(), published).orderBy("load_date"), output)
+
+
+@command
+def watch_landing(
+    spark,
+    landing: str,
+    lake: str,
+    run_log: str,
+    warehouse: str,
+    monitoring: str,
+    checkpoint: str,
+    keep_running: bool = False,
+):
+    """Take each day to lake, run log, warehouse and monitoring once its three files have landed."""
+    targets, table = _targets(spark, lake, run_log, warehouse), CatalogTable.named(spark, monitoring)
     run = _stream_run(checkpoint, keep_running)
-    card_streams.build_arriving_days(spark, landing, MartLake(spark, lake), run).awaitTermination()
+    card_streams.load_arriving_days(spark, landing, targets, table, run).awaitTermination()
 
 
 @command
 def deliver(
-    spark, first: date, last: date, lake: str, url: str, jdbc_table: str, jdbc_properties: str = ""
+    spark,
+    first: date,
+    last: date,
+    lake: str,
+    url: str,
+    jdbc_table: str,
+    jdbc_properties: str = "",
+    connections: int = 4,
 ):
-    """Deliver a range of lake days to a table of a serving database."""
-    mart = MartLake(spark, lake).read(days_between(first, last))
-    rows = deliver_days(mart, _database(spark, url, jdbc_properties), jdbc_table)
+    """Make a table of a serving database hold the lake's days of a range, emptied ones included."""
+    source, database = MartLake(spark, lake), _database(spark, url, jdbc_properties)
+    days = [day for day in source.days() if first <= day <= last]
+    rows = deliver_days(source.read(days), database, jdbc_table, days, connections)
     print(f"delivered {rows} rows")
 
 
 @command
 def refresh_monitoring(spark, run_log: str, table: str):
-    """Rebuild the monitoring table from the run log."""
-    refresh_monitoring_table(RunLog(spark, run_log), CatalogTable.named(spark, table))
+    """Rebuild the monitoring table from the run log, and count the log's torn lines."""
+    log = RunLog(spark, run_log)
+    refresh_monitoring_table(log, CatalogTable.named(spark, table))
+    print(f"torn log lines left out: {log.torn_lines().count()}")
+
+
+@command
+def check_tables(spark, rules: str, failures: str, output: str = ""):
+    """Run declared tests on catalog tables and keep the rows that fail."""
+    declared = [ColumnRule(**rule) for rule in json.loads(Path(rules).read_text("utf-8"))]
+    _emit(check_rules(spark, declared, spark.table, failures), output)
+
+
+@command
+def compact(spark, folder: str, partition_column: str, sort_by: str, rows_per_file: int = 2_000_000):
+    """Merge the small files of a partitioned Parquet folder into sorted ones."""
+    table = PartitionedFiles(spark, folder, partition_column, _schema_of(spark, folder))
+    print(f"rewrote {len(compaction.compact(table, _names(sort_by), rows_per_file))} partitions")
 
 
 @command
@@ -152,18 +214,24 @@ def validate_extracts(spark, landing: str, output: str = ""):
 @command
 def ingest_extracts(spark, landing: str, target: str, quarantine: str):
     """Turn the landed extracts into typed tables, setting damaged lines aside."""
-    lines, damaged = read_extract_lines(spark, landing), ingest.line_quarantine(spark, quarantine)
+    lines, damaged = read_extract_lines(spark, landing), line_quarantine(spark, quarantine)
     ingest.ingest_lines(lines, ingest.TypedExtracts(spark, target), damaged)
 
 
 @command
 def load_payments(
-    spark, feed: str, table: str, quarantine: str, checkpoint: str, keep_running: bool = False
+    spark,
+    feed: str,
+    table: str,
+    quarantine: str,
+    checkpoint: str,
+    buckets: int = DEFAULT_BUCKETS,
+    keep_running: bool = False,
 ):
     """Load the new Parquet files of a payment feed into the staging table."""
     records = file_stream(spark, feed, schemas.PAYMENT_FEED)
     run = _stream_run(checkpoint, keep_running)
-    staging = StagingTable(CatalogTable.named(spark, table))
+    staging = StagingTable(CatalogTable.named(spark, table), buckets)
     refused = feed_quarantine(spark, quarantine)
     payment_streams.ingest_feed(records, staging, refused, run).awaitTermination()
 
@@ -173,6 +241,7 @@ def replicate(
     spark,
     changes: str,
     replica: str,
+    quarantine: str,
     checkpoint: str,
     snapshot: str = "",
     keep_running: bool = False,
@@ -182,8 +251,31 @@ def replicate(
     if snapshot:
         target.load_snapshot(read_lake_copy(spark, snapshot))
     messages = file_stream(spark, changes, schemas.PAYMENT_CHANGES)
+    refused, run = message_quarantine(spark, quarantine), _stream_run(checkpoint, keep_running)
+    payment_streams.replicate_changes(messages, target, refused, run).awaitTermination()
+
+
+@command
+def consume_topic(
+    spark,
+    source_format: str,
+    source_options: str,
+    archive: str,
+    quarantine: str,
+    replica: str,
+    checkpoint: str,
+    keep_running: bool = False,
+):
+    """Archive a broker topic's change records and apply them to a payment replica."""
+    records = topic_stream(spark, source_format, json.loads(source_options))
     run = _stream_run(checkpoint, keep_running)
-    payment_streams.replicate_changes(messages, target, run).awaitTermination()
+    ChangeTopic(spark, archive, quarantine, replica).follow(records, run).awaitTermination()
+
+
+@command
+def name_table(spark, kind: str, folder: str, table: str):
+    """Give the replica or a live table a name under which SQL always sees its current rows."""
+    _UPSERTED_TABLES[kind](spark, folder).table.publish_as(CatalogTable.named(spark, table))
 
 
 @command
@@ -230,10 +322,26 @@ def load_raw(spark, table: str, people: str):
 
 
 @command
-def run_model(spark, sql_file: str, table: str, variables: str = "[{}]"):
-    """Run a SQL model with variables and keep the result as a table."""
-    model = Path(sql_file).read_text(encoding="utf-8")
-    sql_models.run_model(model, json.loads(variables), CatalogTable.named(spark, table))
+def run_model(
+    spark,
+    sql_file: str,
+    table: str,
+    variables: str = "[{}]",
+    incremental: bool = False,
+    batch_key: str = "load_date",
+    partition_by: str = "",
+    sort_by: str = "",
+):
+    """Run a SQL model with variables, and rebuild its table or replace the days that it offers."""
+    sql_models.run_model(
+        Path(sql_file).read_text(encoding="utf-8"),
+        json.loads(variables),
+        CatalogTable.named(spark, table),
+        incremental=incremental,
+        batch_key=batch_key,
+        partition_by=_names(partition_by),
+        sort_by=_names(sort_by),
+    )
 
 
 @command
@@ -274,8 +382,8 @@ def public_functions(*modules: ModuleType) -> dict[str, Callable]:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     name = options.pop("command")
-    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
-    COMMANDS[name](spark or build_session(f"martwright {name}", settings), **options)
+    chosen = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    COMMANDS[name](spark or build_session(f"martwright {name}", chosen), **options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -297,6 +405,8 @@ def _option(parameter: inspect.Parameter) -> dict:
         option = {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"}
     if parameter.name == "live_table":
         option = {"choices": list(_LIVE_TABLES)}
+    if parameter.name == "kind":
+        option = {"choices": list(_UPSERTED_TABLES)}
     if parameter.annotation is bool:
         return option | {"action": "store_true"}
     option["type"] = _OPTION_TYPES[parameter.annotation]
@@ -315,6 +425,16 @@ def _database(spark, url: str, properties_file: str) -> Database:
     return Database(spark, url, properties)
 
 
+def _names(listed: str) -> list[str]:
+    return listed.replace(",", " ").split()
+
+
+def _schema_of(spark, folder: str) -> StructType:
+    """Partition values stay text, so that a folder such as ``code=007`` keeps its name."""
+    with settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        return spark.read.parquet(folder).schema
+
+
 def _stream_run(checkpoint: str, keep_running: bool) -> StreamRun:
     return StreamRun(checkpoint, EVERY_MINUTE if keep_running else None)
 

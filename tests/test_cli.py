@@ -11,6 +11,7 @@ from martwright.functions.rules import ISSUED
 from martwright.mart.lake import MartLake
 from martwright.payments.changes import PaymentReplica
 from martwright.schemas import PAYMENT_CHANGES, PAYMENTS, SOURCE_TABLES
+from martwright.sources.broker import DELIVERED_RECORD
 from martwright.sources.card_extracts import LAYOUTS
 from martwright.sources.database import embedded_database
 from martwright.streaming.cards import OrderIssues
@@ -18,7 +19,7 @@ from martwright.streaming.payments import PaymentSessions
 from martwright.workspace import Workspace
 from tests.card_rows import DAY_1, land, mart_row
 from tests.payment_rows import change
-from tests.support import bag, table
+from tests.support import bag, data_files, table
 
 
 @pytest.fixture
@@ -41,13 +42,19 @@ def test_from_generated_extracts_to_monitoring_and_delivery(spark, tmp_path, run
     run(f"rebuild {days} --landing ~/landing --lake ~/lake")
     assert run("publish --lake ~/lake --warehouse cli.mart") == "published: no new day\n"
 
-    run("watch-landing --landing ~/landing --lake ~/watched --checkpoint ~/progress")
+    assert "stale" not in run("check-drift --lake ~/lake --warehouse cli.mart")
+    with pytest.raises(FileNotFoundError, match="cards_2024-08-02.csv"):
+        run("rebuild --first 2024-08-01 --last 2024-08-02 --landing ~/landing --lake ~/lake")
+
+    watched = "--lake ~/watched --run-log ~/watch-log --warehouse cli.watched --monitoring cli.seen"
+    run(f"watch-landing --landing ~/landing {watched} --checkpoint ~/progress")
     mart = MartLake(spark, f"{tmp_path}/lake").read()
     assert bag(MartLake(spark, f"{tmp_path}/watched").read()) == bag(mart)
 
     run("refresh-monitoring --run-log ~/log --table cli.runs")
     per_day = bag(spark.table("cli.mart").groupBy("load_date").count())
-    assert bag(spark.table("cli.runs"), "load_date", "total_rows") == per_day
+    for monitoring in ("cli.runs", "cli.seen"):
+        assert bag(spark.table(monitoring), "load_date", "total_rows") == per_day
 
     url = embedded_database(Workspace(spark)).url
     delivery = run(f"deliver {days} --lake ~/lake --url '{url}' --jdbc-table mart")
@@ -63,6 +70,19 @@ def test_from_a_generated_feed_to_a_sql_model(spark, tmp_path, run):
     run(f"run-model --sql-file ~/model.sql --table cli.counted --variables '{variables}'")
     assert spark.table("cli.counted").first().payments == 15
 
+    rule = {"kind": "accepted_values", "table": "cli.paid", "column": "currency", "values": ["USD"]}
+    (tmp_path / "rules.json").write_text(json.dumps([rule]))
+    run("check-tables --rules ~/rules.json --failures ~/failing")
+    failing = spark.read.parquet(f"{tmp_path}/failing/accepted_values-cli.paid-currency")
+    assert bag(failing) == bag(spark.table("cli.paid").where("currency = 'GBP'"))
+
+
+def test_a_folder_is_compacted_under_its_own_partition_names(spark, tmp_path, run):
+    rows = spark.range(0, 9, numPartitions=3).selectExpr("id", "'007' AS code")
+    rows.write.partitionBy("code").parquet(f"{tmp_path}/t")
+    assert run("compact --folder ~/t --partition-column code --sort-by id").startswith("rewrote 1 ")
+    assert [file.parent.name for file in data_files(tmp_path / "t")] == ["code=007"]
+
 
 def test_plain_files_are_validated_ingested_and_backfilled(spark, tmp_path, run):
     land(tmp_path / "in", DAY_1, ["01", "02"])
@@ -88,10 +108,19 @@ def test_payments_are_extracted_and_their_changes_replicated(spark, tmp_path, ru
     run(f"extract-payments {source} --target ~/copy")
 
     table(spark, PAYMENT_CHANGES, [change(1, "c", 1, "b")]).write.parquet(f"{tmp_path}/changes")
-    run("replicate --changes ~/changes --replica ~/replica --checkpoint ~/run --snapshot ~/copy")
+    targets = "--replica ~/replica --quarantine ~/bad"
+    run(f"replicate --changes ~/changes {targets} --checkpoint ~/run --snapshot ~/copy")
     replica = PaymentReplica(spark, f"{tmp_path}/replica")
     assert bag(replica.read(), "transaction_id") == bag([("a",), ("b",)])
 
+    run("name-table --kind replica --folder ~/replica --table cli.replica")
+    deletion = ("t", 0, 0, datetime(2024, 8, 1), change(0, "d", 2, "a")["message"].encode())
+    table(spark, DELIVERED_RECORD, [deletion]).write.parquet(f"{tmp_path}/topic")
+    source = """--source-format parquet --source-options '{"path": "~/topic"}'"""
+    targets = "--replica ~/replica --archive ~/archive --quarantine ~/refused"
+    run(f"consume-topic {source} {targets} --checkpoint ~/offsets")
+    assert bag(spark.table("cli.replica"), "transaction_id") == bag([("b",)])
+
 
 def test_live_tables_follow_their_source_folders(spark, tmp_path, run):
     moment = datetime(2024, 8, 1, 12)
