@@ -11,7 +11,7 @@ from urllib.request import Request, urlopen
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.schemas import INT, TEXT, TIME, schema
@@ -42,6 +42,11 @@ def http_get(url: str, timeout: float = 30.0) -> tuple[int, str]:
         return response.status, response.read().decode(charset, errors="replace")
 
 
+def task_of_url(tasks: int) -> Column:
+    """The number of the task that fetches a row's ``url``."""
+    return F.pmod(F.xxhash64("url"), tasks).cast(INT)
+
+
 def fetch_urls(
     urls: DataFrame,
     transport: Transport = http_get,
@@ -78,6 +83,6 @@ def fetch_urls(
                     yield pd.DataFrame(pool.map(fetch, some), columns=_ANSWERS.names)
 
     tasks = tasks or urls.sparkSession.sparkContext.defaultParallelism
-    distinct = urls.select("url").dropna().distinct().repartition(tasks, F.xxhash64("url"))
+    distinct = urls.select("url").dropna().distinct().repartitionById(tasks, task_of_url(tasks))
     answers = distinct.mapInPandas(fetch_partition, _ANSWERS)
     return materialize(answers.select(F.xxhash64("url", "fetched_at").alias("response_id"), "*"))
