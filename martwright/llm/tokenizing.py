@@ -1,10 +1,13 @@
 """Turning documents into token ids with a tokenizer file of the ``tokenizers`` library."""
 
+import codecs
 import json
 import os
+import re
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -17,19 +20,31 @@ from martwright.llm.word_cache import TOKEN_ID, WordCache
 _TEXTS_PER_CALL = 1_000
 # How word-level BPE vocabularies split a text; white space is dropped.
 _WORD_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
-# Steps of a tokenizer file that cut a text at least where the word cache does.
-_SPLITTING_STEPS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
-    {"pattern": {"Regex": _WORD_LEVEL_PATTERN}, "behavior": "Removed", "invert": True},
-)
-# Steps that do the same to the parts of a text as to the whole.
-_LOCAL_STEPS = (
-    {"type": "ByteLevel", "add_prefix_space": False},
+_SPLIT_KEEPING_SPACES = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+_SPLIT_DROPPING_SPACES = {
+    "pattern": {"Regex": _WORD_LEVEL_PATTERN},
+    "behavior": "Removed",
+    "invert": True,
+}
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False}
+_LOWER_CASE = {"type": "Lowercase"}
+# The steps of a tokenizer file that do the same to the word cache's parts as to the whole text.
+_WORDWISE_STEPS = (
+    _BYTE_LEVEL,
+    _SPLIT_DROPPING_SPACES,
+    _LOWER_CASE,
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
+# Those steps leave a word of Latin-1 letters in one piece, changing at most its case and its space.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level vocabularies spell unprintable bytes, in order, as the characters from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SPELLINGS = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in the given folder, by default the one that TOKENIZER_DIR names."""
@@ -65,6 +80,17 @@ class DocumentTokenizer:
     def __reduce__(self) -> tuple:
         return type(self), (self.definition, self.end_id)
 
+    def _encode_words(self, as_piece: Callable[[str], str], words: list[str]) -> list[bytes]:
+        """Plain words go straight to the library's model, which costs a fifth of all its steps."""
+        tokenize, are_plain = self._tokenizer.model.tokenize, list(map(_PLAIN_WORD.fullmatch, words))
+        others = iter(self._encode_each([w for w, plain in zip(words, are_plain) if not plain]))
+        return [
+            array("I", [token.id for token in tokenize(as_piece(plain[0]))]).tobytes()
+            if plain
+            else next(others)
+            for plain in are_plain
+        ]
+
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         return [
             array("I", encoding.ids).tobytes()
@@ -89,13 +115,18 @@ class DocumentTokenizer:
         """A cache, if the file shows that words are encoded independently of each other."""
         file = json.loads(self.definition)
         steps = _steps(file["normalizer"]) + _steps(file["pre_tokenizer"])
+
+        def has(kind: dict) -> bool:
+            return any(kind.items() <= step.items() for step in steps)
+
         by_words = (
-            any(_is_among(step, _SPLITTING_STEPS) for step in steps)
-            and all(_is_among(step, _SPLITTING_STEPS + _LOCAL_STEPS) for step in steps)
+            (has(_SPLIT_KEEPING_SPACES) or has(_SPLIT_DROPPING_SPACES) and has(_BYTE_LEVEL))
+            and all(any(kind.items() <= step.items() for kind in _WORDWISE_STEPS) for step in steps)
             and all(token["special"] for token in file["added_tokens"])
             and not file["model"].get("dropout")
         )
-        return WordCache(self._encode_each) if by_words else None
+        as_piece = partial(_as_piece, has(_LOWER_CASE), has(_SPLIT_DROPPING_SPACES))
+        return WordCache(partial(self._encode_words, as_piece)) if by_words else None
 
 
 def _steps(stage: dict | None) -> list[dict]:
@@ -104,5 +135,7 @@ def _steps(stage: dict | None) -> list[dict]:
     return stage.get("normalizers") or stage.get("pretokenizers") or [stage]
 
 
-def _is_among(step: dict, kinds: tuple[dict, ...]) -> bool:
-    return any(kind.items() <= step.items() for kind in kinds)
+def _as_piece(lower_case: bool, without_space: bool, word: str) -> str:
+    word = word.lower() if lower_case else word
+    word = word.lstrip() if without_space else word
+    return codecs.charmap_decode(word.encode(), "strict", _BYTE_SPELLINGS)[0]

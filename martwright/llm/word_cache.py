@@ -1,5 +1,6 @@
 """Encoding each distinct word once, for tokenizers whose tokens never cross words."""
 
+import string
 from collections.abc import Callable
 from itertools import islice
 
@@ -10,12 +11,13 @@ from martwright.llm.arrays import from_binary, to_binary
 
 TOKEN_ID = np.dtype("<u4")
 # How byte-level BPE vocabularies split a text into the pieces that are encoded separately.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _WHITE_SPACE = [chr(point).encode() for point in range(0x3001) if chr(point).isspace()]
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [space[0] for space in _WHITE_SPACE])
 _MAY_END_SPACE = np.isin(np.arange(256), [space[-1] for space in _WHITE_SPACE])
-_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_ASCII_SIGN = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
 class WordCache:
@@ -68,7 +70,7 @@ def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Byte positions at which a piece begins whatever stands further left or right.
 
     They are before the first blank of a run, after a lone line feed, and between a letter and a
-    full stop or comma. A byte that might belong to non-ASCII white space rules a cut out.
+    punctuation sign. A byte that might belong to non-ASCII white space rules a cut out.
     """
     padded = np.pad(data, 1, constant_values=ord(" "))
     before, after = padded[:-2], padded[2:]
@@ -80,6 +82,6 @@ def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     is_cut[blanks] = True
     line_feeds = blanks[data[blanks] == ord("\n")]
     is_cut[line_feeds[~_MAY_BEGIN_SPACE[after[line_feeds]]] + 1] = True
-    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    is_cut[stops[_ASCII_LETTER[before[stops]]]] = True
+    signs = np.flatnonzero(_ASCII_SIGN.take(data))
+    is_cut[signs[_ASCII_LETTER[before[signs]]]] = True
     return np.flatnonzero(is_cut)
