@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import equally_wide, run_bounds, to_matrix
 from martwright.llm.cover_tree import CoverTree, arrange, link_summary, reach_of, unit_vectors
-from martwright.llm.frames import column, is_finite, prepare_workers
+from martwright.llm.frames import bounded_sample, column, is_finite, prepare_workers
 from martwright.llm.groups import leaders
 from martwright.operators.skew import splittable_join
 from martwright.session import shuffle_partitions
@@ -90,8 +90,7 @@ def _points_of(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _distinct_points(rows: DataFrame) -> DataFrame:
     """Each distinct vector of a label, with its ``region``: its nearest guide, in tree order."""
-    sample = rows.orderBy(F.xxhash64("id", "node")).select("vector").limit(_GUIDE_POINTS)
-    guides = _points_of(sample.toArrow()["vector"])
+    guides = _points_of(bounded_sample(rows.select("vector"), _GUIDE_POINTS)["vector"])
     shared = rows.sparkSession.sparkContext.broadcast(guides[arrange(guides)[0]].astype(np.float32))
 
     def region(vectors: pa.Array) -> pa.Array:

@@ -37,6 +37,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if size < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
 
 
+def bounded_sample(rows: DataFrame, size: int) -> pa.Table:
+    """At most ``size`` rows from all over a table. No task sends more than its share of them."""
+    share = min(size / max(rows.count(), 1), 1.0)
+    return rows.sample(share, seed=0).toArrow().slice(0, size)
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if that holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import equally_wide, to_lists, to_matrix
-from martwright.llm.frames import column, is_finite, prepare_workers
+from martwright.llm.frames import bounded_sample, column, is_finite, prepare_workers
 from martwright.operators.ranking import top_rows
 from martwright.operators.rows import union_all, with_computed
 from martwright.workspace import materialize
@@ -56,7 +56,7 @@ class PivotTable:
         """
         prepare_workers(vectors.sparkSession)
         rows = _taking_part(vectors, vec_id, vector)
-        sample = rows.orderBy(F.xxhash64("id", "vector")).limit(_PIVOT_SAMPLE).toArrow()
+        sample = bounded_sample(rows, _PIVOT_SAMPLE)
         chosen = farthest_first(to_matrix(sample["vector"], np.float64), pivots)
         return cls(chosen, materialize(_with_distances(rows, chosen)))
 
