@@ -8,15 +8,17 @@ their distance is verified.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm import golay
-from martwright.llm.arrays import bounds_of, from_lists, owners, to_lists
-from martwright.llm.frames import ascii_lower, column, prepare_workers, spread, words_of
+from martwright.llm.arrays import bounds_of, from_binary, owners, ranges, to_lists
+from martwright.llm.frames import column, prepare_workers, spread, text_udf, whole_text
 from martwright.llm.groups import leaders
+from martwright.llm.words import Words
+from martwright.llm.xxh64 import span_hashes
 from martwright.operators.ranking import top_rows
-from martwright.operators.rows import with_computed
 from martwright.operators.skew import salted_join, splittable_join
 from martwright.workspace import Workspace, materialize
 
@@ -24,7 +26,10 @@ MAX_DISTANCE = 2
 
 # The lowest bit and the width of each segment.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
-_BITS_OF_BYTES = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
+_BITS_OF_BYTES = np.arange(256) >> np.arange(8)[:, None] & 1
+# The seed of Spark's own xxhash64, so that SQL can reproduce a shingle's hash.
+_SEED = 42
+_BLOCK_BYTES = 1 << 19
 
 
 def simhash_groups(
@@ -75,19 +80,21 @@ def drop_near_duplicates(
     return distinct.join(stayers, "member", "left_semi").select("row.*")
 
 
-def fingerprint(words: Column, shingle_words: int = 3) -> Column:
-    """The 64 bits that are set in over half the XXH64 hashes of the words' shingles.
+def fingerprints_of(texts: pa.Array, shingle_words: int = 3) -> pa.Array:
+    """Per text, the 64 bits that are set in over half the XXH64 hashes of its word shingles.
 
-    Fewer words than a shingle holds are one shingle. ``words`` must be a computed column, since an
-    expression would be evaluated again for every shingle.
+    Fewer words than a shingle holds are one shingle.
     """
+    words = Words.of(pc.ascii_lower(texts))
+    spaced = pc.binary_join_element_wise(words.vocabulary.cast(pa.string()), "", " ")
+    joined, word_starts = from_binary(spaced.take(words.codes))
 
-    def shingle_hash(start: Column) -> Column:
-        return F.xxhash64(F.concat_ws(" ", *(F.get(words, start + n) for n in range(shingle_words))))
-
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-    hashes = F.when(F.size(words) > 0, F.transform(starts, shingle_hash))
-    return F.arrow_udf(_majority_bits, "long")(hashes)
+    sizes = np.diff(words.bounds)
+    widths = np.minimum(sizes, shingle_words)
+    counts = np.where(sizes > 0, sizes - widths + 1, 0)
+    firsts = ranges(words.bounds[:-1], counts)
+    starts, stops = word_starts[firsts], word_starts[firsts + np.repeat(widths, counts)] - 1
+    return pa.array(_majority_bits(span_hashes(joined, starts, stops, _SEED), bounds_of(counts)))
 
 
 def fingerprint_links(
@@ -134,10 +141,9 @@ def _member(doc_id: str, text: str) -> Column:
 
 def _fingerprinted(docs: DataFrame, doc_id: str, text: str, shingle_words: int) -> DataFrame:
     prepare_workers(docs.sparkSession)
-    texts = spread(docs).select(_member(doc_id, text), column(text).alias("text"))
-    split = with_computed(texts, words=words_of(ascii_lower(F.col("text"))))
-    node = fingerprint(F.col("words"), shingle_words).alias("node")
-    return materialize(split.select("member", node))
+    fingerprint = text_udf(lambda texts: fingerprints_of(texts, shingle_words), "long", _BLOCK_BYTES)
+    node = fingerprint(whole_text(text)).alias("node")
+    return materialize(spread(docs).select(_member(doc_id, text), node))
 
 
 def _led_fingerprints(prints: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
@@ -148,16 +154,15 @@ def _led_fingerprints(prints: DataFrame, max_distance: int, bucket_limit: int) -
         return leaders(nodes, fingerprint_links(nodes, scratch, max_distance, bucket_limit))
 
 
-def _majority_bits(hash_lists: pa.Array) -> pa.Array:
+def _majority_bits(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Count set bits by way of a histogram of each byte of the hashes."""
-    hashes, bounds = from_lists(hash_lists)
     histogram_of = owners(bounds) << 8
     ones = []
-    for byte in np.ascontiguousarray(hashes, "<i8").view(np.uint8).reshape(-1, 8).T:
-        histograms = np.bincount(histogram_of | byte, minlength=len(hash_lists) << 8)
-        ones.append(histograms.reshape(-1, 256) @ _BITS_OF_BYTES)
+    for byte in hashes.view(np.uint8).reshape(-1, 8).T:
+        histograms = np.bincount(histogram_of | byte, minlength=(len(bounds) - 1) << 8)
+        ones.append(np.einsum("ij,kj->ik", histograms.reshape(-1, 256), _BITS_OF_BYTES))
     majority = 2 * np.hstack(ones) > np.diff(bounds)[:, None]
-    return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
+    return np.packbits(majority, bitorder="little").view("<i8")
 
 
 def _golay_keys(fingerprints: pa.Array) -> pa.Array:
