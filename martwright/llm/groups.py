@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.components import connected_components
-from martwright.operators.skew import salted_join
+from martwright.operators.skew import splittable_join
 from martwright.workspace import materialize
 
 _LINKS_PER_CHUNK = 500_000
@@ -37,7 +37,7 @@ def leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     components = connected_components(_as_stars(links.select("a", "b")))
     least = components.join(nodes, "node").groupBy("component").agg(F.min("first").alias("leader"))
-    linked = salted_join(components, least, ["component"]).drop("component")
+    linked = splittable_join(components, least, ["component"]).drop("component")
     led = nodes.join(linked, "node", "left").withColumn("leader", F.coalesce("leader", "first"))
     return materialize(led)
 
