@@ -160,7 +160,8 @@ def watch_landing(
     keep_running: bool = False,
 ):
     """Take each day to lake, run log, warehouse and monitoring once its three files have landed."""
-    targets, table = _targets(spark, lake, run_log, warehouse), CatalogTable.named(spark, monitoring)
+    targets = _targets(spark, lake, run_log, warehouse)
+    table = CatalogTable.named(spark, monitoring)
     run = _stream_run(checkpoint, keep_running)
     card_streams.load_arriving_days(spark, landing, targets, table, run).awaitTermination()
 
@@ -199,7 +200,9 @@ def check_tables(spark, rules: str, failures: str, output: str = ""):
 
 
 @command
-def compact(spark, folder: str, partition_column: str, sort_by: str, rows_per_file: int = 2_000_000):
+def compact(
+    spark, folder: str, partition_column: str, sort_by: str, rows_per_file: int = 2_000_000
+):
     """Merge the small files of a partitioned Parquet folder into sorted ones."""
     table = PartitionedFiles(spark, folder, partition_column, _schema_of(spark, folder))
     print(f"rewrote {len(compaction.compact(table, _names(sort_by), rows_per_file))} partitions")

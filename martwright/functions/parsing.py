@@ -46,11 +46,14 @@ def number_to_money(number: Column) -> Column:
 
 def without_exponent(number: Column) -> Column:
     """The spelling of a number as a plain decimal. Only its point moves, so no digit is lost."""
-    sign, whole, fraction, exponent = (F.regexp_extract(number, _SCIENTIFIC, n) for n in range(1, 5))
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(number, _SCIENTIFIC, group) for group in range(1, 5)
+    )
     # Further than this, a number is zero cents or too large for money whatever its digits.
     reach = F.length(number) + 20
     shift = F.greatest(F.least(exponent.cast("double"), reach), -reach).cast("int")
-    digits = F.concat(F.repeat(F.lit("0"), -shift), whole, fraction, F.repeat(F.lit("0"), shift + 1))
+    zero = F.lit("0")
+    digits = F.concat(F.repeat(zero, -shift), whole, fraction, F.repeat(zero, shift + 1))
     point = F.length(whole) + F.greatest(shift, F.lit(0)) + 1
     plain = F.concat(sign, F.overlay(digits, F.lit("."), point, 0))
     return F.when(F.lower(number).contains("e"), plain).otherwise(number)

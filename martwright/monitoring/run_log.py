@@ -29,7 +29,8 @@ class RunLog:
     def torn_lines(self) -> DataFrame:
         """The lines that ``read`` sets aside, as ``(file, line_text)``."""
         line_text = F.coalesce("torn_line", F.concat_ws(",", *RUN_LOG.names)).alias("line_text")
-        return self._as_text().where(_is_torn()).select(F.input_file_name().alias("file"), line_text)
+        torn = self._as_text().where(_is_torn())
+        return torn.select(F.input_file_name().alias("file"), line_text)
 
     def size(self) -> int:
         return self._folder.size() if self._folder.exists() else 0
@@ -50,7 +51,7 @@ class RunLog:
 
 def sound_lines(texts: DataFrame) -> DataFrame:
     """The typed lines among rows of ``LOG_TEXT``."""
-    return texts.where(~_is_torn()).select(*(field.alias(n) for n, field in _typed_fields().items()))
+    return texts.where(~_is_torn()).withColumns(_typed_fields()).drop("torn_line")
 
 
 def log_lines(

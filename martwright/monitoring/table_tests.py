@@ -74,7 +74,8 @@ def check_rules(
         failing, folder = rule.failing_rows(open_table), f"{failures}/{rule.name}"
         failing.write.mode("overwrite").parquet(folder)
         stored = spark.read.schema(failing.schema).parquet(folder)
-        marks = open_table(rule.table).selectExpr("false AS failed").union(stored.selectExpr("true"))
+        checked = open_table(rule.table).selectExpr("false AS failed")
+        marks = checked.union(stored.selectExpr("true"))
         return marks.select(
             F.lit(rule.table).alias("table_name"),
             F.lit(rule.column).alias("column_name"),

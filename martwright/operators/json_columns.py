@@ -63,7 +63,8 @@ def _is_one_value(text: Column) -> Column:
 
 
 def _sealed_objects(text: Column, fields: StructType) -> Column:
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), F.xxhash64(text).cast(TEXT), F.lit("}]"))
+    seal = F.xxhash64(text).cast(TEXT)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
     return F.from_json(sealed, ArrayType(schema(*fields, _seal=LONG)), _SKIPPING_JSON)
 
 

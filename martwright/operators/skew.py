@@ -140,7 +140,8 @@ def with_group_aggregates(
 
     hot_rows = rows.where(hot.hold_row())
     if subgroups:
-        return ordinary.unionByName(_with_subgroup_aggregates(hot_rows, keys, aggregates, subgroups))
+        joined = _with_subgroup_aggregates(hot_rows, keys, aggregates, subgroups)
+        return ordinary.unionByName(joined)
     # One row per hot key, whose number is bounded by that of the shuffle partitions.
     keyed = hot_rows.withColumn("_group", F.struct(*keys))
     joined = keyed.join(F.broadcast(_per_group(keyed, aggregates)), "_group")
@@ -171,7 +172,8 @@ def _with_subgroup_aggregates(
         for level, of_level in enumerate(levels.values())
         for name in of_level
     )
-    return salted_join(listed, totals, ["_group"]).groupBy(numbered.columns).agg(*picked).drop("_row")
+    joined = salted_join(listed, totals, ["_group"])
+    return joined.groupBy(numbered.columns).agg(*picked).drop("_row")
 
 
 def _join_with(

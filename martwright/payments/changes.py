@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from martwright.functions.json_literals import number_sent, scalar_sent, string_sent
 from martwright.functions.parsing import parse_money
@@ -10,7 +9,7 @@ from martwright.operators.ranking import latest_rows
 from martwright.operators.rows import with_computed
 from martwright.operators.timeline import Timeline
 from martwright.payments.records import amount_text, record_schema, with_payment, with_record
-from martwright.schemas import INT, LONG, PAYMENT_CHANGES, PAYMENTS, TEXT, schema
+from martwright.schemas import DAY, INT, LONG, PAYMENT_CHANGES, PAYMENTS, TEXT, schema
 from martwright.sinks.merge_table import MergeTable
 from martwright.sinks.partitions import PartitionedFiles
 from martwright.workspace import Workspace
@@ -21,6 +20,8 @@ IMAGE = record_schema(PAYMENTS.names)
 ENVELOPE = schema(op=TEXT, seq=TEXT, before=IMAGE, after=IMAGE)
 
 CHANGE = schema(*schema(message_id=LONG, op=TEXT, seq=LONG), *PAYMENTS)
+# Where in a broker's topic a change stood; null if it came another way.
+ORIGIN = schema(partition_no=INT, record_date=DAY)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -87,15 +88,14 @@ class PaymentReplica:
     """The lake's copy of the staging table, as each id's deciding change.
 
     A delete stays as a marker, so that an older change arriving later cannot revive the row. The
-    order and repetition of merges therefore make no difference. ``origin`` declares further
-    columns of the changes to keep with each row, such as the broker partition that brought it.
+    order and repetition of merges therefore make no difference.
     """
 
-    def __init__(self, spark: SparkSession, path: str, origin: StructType | None = None):
-        stored = schema(*CHANGE, *origin or ())
-        shown = ", ".join([*PAYMENTS.names, "seq", *stored.names[len(CHANGE) :]])
-        live = f"SELECT {shown} FROM {{table}} WHERE NOT op <=> 'd'"
-        self.table = MergeTable(spark, path, stored, ["transaction_id"], deciding_changes, view=live)
+    _LIVE = f"SELECT {', '.join(PAYMENTS.names)}, seq FROM {{table}} WHERE NOT op <=> 'd'"
+
+    def __init__(self, spark: SparkSession, path: str):
+        stored, keys = schema(*CHANGE, *ORIGIN), ["transaction_id"]
+        self.table = MergeTable(spark, path, stored, keys, deciding_changes, view=self._LIVE)
 
     def load_snapshot(self, payments: DataFrame) -> None:
         """Add the table as it was before all changes. Its rows have no seq, so any change wins."""

@@ -90,9 +90,10 @@ def load_feed(
         # Stored, so that both writers act on one decision made before the table changes.
         held_back = screened.where("reason IS NOT NULL OR inserted").select("arrival_seq", "reason")
         held_back = scratch.keep(held_back)
+        refused = records.join(held_back, "arrival_seq")
         run_together(
             feed.sparkSession,
-            partial(quarantine_refused, records.join(held_back, "arrival_seq"), quarantine, batch_id),
+            partial(quarantine_refused, refused, quarantine, batch_id),
             partial(staging.append, records.join(held_back, "arrival_seq", "left_anti")),
         )
 

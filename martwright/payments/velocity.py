@@ -1,8 +1,8 @@
 """Each payment's recent activity, for spotting bursts.
 
-The clock is cut into slots as long as the period, so a payment's period lies within its own slot and
-the one before. Windows run per user and slot, which spreads even the busiest user over many tasks
-without having to find them first.
+The clock is cut into slots as long as the period, so a payment's period lies within its own slot
+and the one before. Windows run per user and slot, which spreads even the busiest user over many
+tasks without having to find them first.
 
 Spark evaluates a sliding frame anew for every row, which is quadratic in the length of a burst.
 Here a period's total is the difference of running totals, which is linear.

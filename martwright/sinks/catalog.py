@@ -98,7 +98,8 @@ class CatalogTable:
 
     def define_view(self, query: str) -> None:
         """Make the name stand for a query, without a moment in which it is absent."""
-        self.spark.sql(f"{'ALTER' if self.exists() else 'CREATE'} VIEW {self.identifier} AS {query}")
+        verb = "ALTER" if self.exists() else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.identifier} AS {query}")
 
     def append(
         self, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()

@@ -73,7 +73,11 @@ class MergeTable:
         self._bucket_bytes = bucket_bytes
 
     def read(self) -> DataFrame:
-        return self._root.spark.sql(self._view, table=self._read(self._last_commit().slots))
+        return self._root.spark.sql(self._view, table=self.read_stored())
+
+    def read_stored(self) -> DataFrame:
+        """The rows as they are before the ``view``."""
+        return self._read(self._last_commit().slots)
 
     def read_keys(self, batch: DataFrame) -> DataFrame:
         """The stored rows of the non-null keys in the batch, from their buckets alone."""
@@ -97,7 +101,8 @@ class MergeTable:
         rows = rows.to(self._schema)
         touched = self._slots_of(rows, last)
         merged = self._reduce(self._read(touched).unionByName(rows))
-        self._commit(merged, last if batch_id is None else replace(last, batch_id=batch_id), touched)
+        following = last if batch_id is None else replace(last, batch_id=batch_id)
+        self._commit(merged, following, replacing=touched)
 
     def merge_reduced(self, rows: DataFrame) -> None:
         """Merge rows that ``reduce`` would not change, which spares an empty table a shuffle."""
@@ -150,7 +155,8 @@ class MergeTable:
     def _point_name_at(self, commit: _Commit) -> None:
         if commit.sql_name:
             current = f"slot IN ({', '.join(map(str, commit.slots))})"
-            stored = self._format.sql(self._schema, self._root.url if commit.slots else None, current)
+            folder = self._root.url if commit.slots else None
+            stored = self._format.sql(self._schema, folder, current)
             name = CatalogTable.named(self._root.spark, commit.sql_name)
             name.define_view(self._view.format(table=f"({stored})"))
 

@@ -132,7 +132,8 @@ class PartitionedFiles:
         for copy in (self._safety_copies / name for name in self._safety_copies.names()):
             if (copy / "rows").exists() and not (copy / "recovered").exists():
                 rows = PARQUET.read(self._root.spark, self._schema, (copy / "rows").path)
-                left = self.read(value for (value,) in rows.select(self.column).distinct().collect())
+                values = rows.select(self.column).distinct().collect()
+                left = self.read(value for (value,) in values)
                 self._writer(rows.exceptAll(left)).mode("append").save(self._root.path)
                 (copy / "recovered").create_text("")
                 _logger.warning("%s is left from a stopped run and can be removed", copy.path)

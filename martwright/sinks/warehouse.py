@@ -103,7 +103,8 @@ class DailyTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         periods = {name: _PERIODS[name][0](F.col(self._day)) for name in self._periods}
         dated, partition_by = rows.to(self._columns).withColumns(periods), [*periods, self._day]
-        return PARQUET.writer(arranged(dated, partition_by, self._sort_by)).partitionBy(partition_by)
+        laid_out = arranged(dated, partition_by, self._sort_by)
+        return PARQUET.writer(laid_out).partitionBy(partition_by)
 
     def _serve_from(self, root: Location, days: Iterable[date]) -> None:
         for day, folder in self._day_folders(root, days).items():

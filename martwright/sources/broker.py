@@ -4,21 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from martwright.functions.dates import utc_time
-from martwright.schemas import INT, LONG, TEXT, TIME, schema
+from martwright.schemas import BYTES, INT, LONG, TEXT, TIME, schema
 
 # What is read of a record. Spark's broker sources have these columns, and files must too.
-DELIVERED_RECORD = schema(topic=TEXT, partition=INT, offset=LONG, timestamp=TIME, value=BinaryType())
-BROKER_RECORD = schema(topic=TEXT, partition_no=INT, offset=LONG, timestamp=TIME, value=BinaryType())
+DELIVERED_RECORD = schema(topic=TEXT, partition=INT, offset=LONG, timestamp=TIME, value=BYTES)
+BROKER_RECORD = schema(topic=TEXT, partition_no=INT, offset=LONG, timestamp=TIME, value=BYTES)
 RECORD_KEY = ("topic", "partition_no", "offset")
 
 _FILE_FORMATS = ("parquet", "orc", "json")
 
 
 def topic_stream(spark: SparkSession, source_format: str, options: Mapping[str, str]) -> DataFrame:
-    """The records of a streaming source such as ``kafka``, or of files under the option ``path``."""
+    """The records of a streaming source such as ``kafka``, or of the files under ``path``."""
     reader = spark.readStream.format(source_format).options(**options)
     if source_format in _FILE_FORMATS:
         reader = reader.schema(DELIVERED_RECORD)
@@ -34,4 +33,4 @@ def broker_records(delivered: DataFrame) -> DataFrame:
 
 def with_messages(records: DataFrame) -> DataFrame:
     """Add ``message_id`` and ``message``. A key stays in one partition, where offsets order it."""
-    return records.withColumns({"message_id": F.col("offset"), "message": F.col("value").cast(TEXT)})
+    return records.selectExpr("*", "offset AS message_id", "CAST(value AS string) AS message")

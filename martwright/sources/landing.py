@@ -1,9 +1,9 @@
 """Reading the landing folder, which holds one ``;``-separated extract per entity and day.
 
-An extract is either plain text such as ``cards_2024-08-01.csv``, which may also be a folder of text
-parts, or a folder of CSV parts that this library wrote, such as ``file=cards_2024-08-01.csv/``. Plain
-text has one record per line and is split among tasks; parts are small, and their values may hold
-line breaks. Records of both forms get the verdicts of ``extracts.lines``.
+An extract is plain text such as ``cards_2024-08-01.csv``, as one file or a folder of text parts, or
+else a folder of CSV parts that this library wrote, such as ``file=cards_2024-08-01.csv/``. Plain
+text has one record per line and is split among tasks; CSV parts are small, and their values may
+hold line breaks. Records of both forms get the verdicts of ``extracts.lines``.
 """
 
 import re
@@ -70,7 +70,9 @@ class LandingFolder:
             plain += self._paths(names)
             if parts := self._paths(_PARTS_PREFIX + name for name in names):
                 tables.append(_read_parts(spark, layout, parts))
-        judged = [judge_fields(of_named_extracts(union_all(*tables)), True)] if tables else []
+        judged = []
+        if tables:
+            judged.append(judge_fields(of_named_extracts(union_all(*tables)), fraction=True))
         if plain or not judged:
             lines = of_named_extracts(read_extract_lines(spark, *plain))
             judged.append(_refusing_reordered_headers(judge_lines(lines)))
@@ -112,7 +114,8 @@ def judge_cumulative_extracts(
             "file_date": F.lit(None).cast(DAY),
         }
         if Location(spark, path).is_folder():
-            judged.append(judge_fields(_read_parts(spark, layout, [path]).withColumns(origin), True))
+            records = _read_parts(spark, layout, [path]).withColumns(origin)
+            judged.append(judge_fields(records, fraction=True))
         else:
             lines = judge_lines(read_extract_lines(spark, path).withColumns(origin))
             judged.append(_refusing_reordered_headers(lines))

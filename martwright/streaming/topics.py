@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.rows import union_all
-from martwright.payments.changes import PaymentReplica, parse_messages
-from martwright.schemas import DAY, INT, TEXT, schema
+from martwright.payments.changes import ORIGIN, PaymentReplica, parse_messages
+from martwright.schemas import DAY, TEXT, schema
 from martwright.sinks.partitions import PartitionedFiles
 from martwright.sources.broker import BROKER_RECORD, RECORD_KEY, with_messages
 from martwright.streaming.runs import StreamRun
 from martwright.workspace import Workspace, run_together
 
-_ORIGIN = schema(partition_no=INT, record_date=DAY)
-
 
 class ChangeTopic:
     """The three tables that a topic's records end up in.
@@ -30,7 +28,7 @@ class ChangeTopic:
         refused = schema(*dated, reason=TEXT)
         self.archive = PartitionedFiles(spark, archive, "record_date", dated)
         self.quarantine = PartitionedFiles(spark, quarantine, "record_date", refused)
-        self.replica = PaymentReplica(spark, replica, origin=_ORIGIN)
+        self.replica = PaymentReplica(spark, replica)
 
     def follow(self, records: DataFrame, run: StreamRun) -> StreamingQuery:
         return run.start(records, lambda batch, _: self.apply(batch))
@@ -50,12 +48,13 @@ class ChangeTopic:
 
     def account(self) -> DataFrame:
         """Per partition and day of the stored records: how many there are and where they went."""
+        live = self.replica.table.read_stored().where("op != 'd'")
         entries = union_all(
-            self.archive.read().selectExpr(*_ORIGIN.names, "offset", "value IS NULL AS tombstone"),
-            self.quarantine.read().select(*_ORIGIN.names, "reason"),
-            self.replica.read().select(*_ORIGIN.names, "transaction_id"),
+            self.archive.read().selectExpr(*ORIGIN.names, "offset", "value IS NULL AS tombstone"),
+            self.quarantine.read().select(*ORIGIN.names, "reason"),
+            live.select(*ORIGIN.names, "transaction_id"),
         )
-        return entries.groupBy(*_ORIGIN.names).agg(
+        return entries.groupBy(*ORIGIN.names).agg(
             F.count("offset").alias("record_count"),
             F.count_if("tombstone").alias("tombstones"),
             F.count("reason").alias("quarantined"),

@@ -13,7 +13,7 @@ SMALL = '[{"launch_id": 1}]'
 UNUSUAL = {
     "a repeated member": """'[{"launch_id": 1}, {"launch_id": 2, "details": 1, "details": "b"}]'""",
     "a very long string": """
-        concat('[{"launch_id": 1}, {"launch_id": 2, "details": "', repeat('x', 21000000 + id), '"}]')
+        '[{"launch_id": 1}, {"launch_id": 2, "details": "' || repeat('x', 21000000 + id) || '"}]'
     """,
 }
 

@@ -55,7 +55,7 @@ def test_propensity_ranks_and_is_calibrated_on_held_out_days(spark, sample_folde
 
 def test_one_card_with_a_third_of_the_orders_does_not_bend_the_model(spark, sample_folder):
     orders = materialize(labelled_orders(read_card_tables(spark, sample_folder)))
-    earlier = orders.where((F.col("load_date") < FIRST_HELD_OUT_DAY) & (F.hash("card_num") % 2 == 0))
+    earlier = orders.where(F.col("load_date") < FIRST_HELD_OUT_DAY).where("hash(card_num) % 2 = 0")
     hot = earlier.withColumns({"card_num": F.lit("hot"), "transaction_level": F.lit(True)})
     plain, skewed = (
         fmean(row.score for row in score_later_orders(rows, FIRST_HELD_OUT_DAY).collect())

@@ -80,7 +80,7 @@ def test_a_batch_of_any_size_is_checked_against_the_keys_of_its_own_buckets(spar
 def test_fifty_batches_leave_few_files_and_no_id_twice(spark, catalog_table):
     staging = StagingTable(catalog_table, buckets=2, files_per_shard=8, shard_bytes=3_500)
     for batch in range(50):
-        offered = spark.range(batch * 10, batch * 10 + 20).selectExpr("string(id) AS transaction_id")
+        offered = spark.range(batch * 10, batch * 10 + 20).selectExpr("string(id) transaction_id")
         staging.append(offered.join(staging.read_keys(offered), "transaction_id", "left_anti"))
     assert bag(staging.read(), "transaction_id") == bag((str(n),) for n in range(510))
     files = data_files(catalog_table.location())

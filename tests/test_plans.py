@@ -15,7 +15,8 @@ from tests.support import bag, data_files, stopping_at, table
 # Two rows for each of the given days, numbered on from what the model's own table holds.
 COUNTING_MODEL = """
     SELECT day, (SELECT coalesce(max(own.run), 0) + 1 FROM IDENTIFIER(:this) own) AS run, n
-    FROM (SELECT explode(try_cast(:days AS array<date>)) AS day) LATERAL VIEW explode(array(2, 1)) AS n
+    FROM (SELECT explode(try_cast(:days AS array<date>)) AS day)
+    LATERAL VIEW explode(array(2, 1)) AS n
 """
 
 
@@ -40,7 +41,8 @@ def test_an_incremental_model_replaces_its_days_and_keeps_the_others(catalog_tab
 
 
 @pytest.mark.parametrize(
-    ("stop", "run"), [((CatalogTable, "locate_partition"), 1), ((warehouse, "overwrite_partitions"), 2)]
+    ("stop", "run"),
+    [((CatalogTable, "locate_partition"), 1), ((warehouse, "overwrite_partitions"), 2)],
 )
 def test_a_stopped_model_leaves_each_day_whole(catalog_table, stop, run):
     run_counting_model(catalog_table, "2024-07-30")

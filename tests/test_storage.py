@@ -158,7 +158,7 @@ def test_buckets_split_as_the_table_grows(spark, tmp_path):
 
 
 @pytest.mark.parametrize("file_format", [PARQUET, JSON_LINES])
-def test_the_sql_name_shows_whole_commits_of_any_writer(spark, tmp_path, catalog_table, file_format):
+def test_a_sql_name_shows_whole_commits_of_any_writer(spark, tmp_path, catalog_table, file_format):
     def merge(batch_id):
         sums(spark, tmp_path, file_format=file_format).merge(ones(spark, 3), batch_id)
 
@@ -183,7 +183,8 @@ def fragmented(spark, tmp_path) -> PartitionedFiles:
     files.append(table(spark, COUNTS, [("compact", 1)]))
     for _ in range(2):
         sizes = {None: 3, "a/b": 3, "large": 15}
-        files.append(table(spark, COUNTS, [(k, -n) for k, size in sizes.items() for n in range(size)]))
+        rows = [(key, -n) for key, size in sizes.items() for n in range(size)]
+        files.append(table(spark, COUNTS, rows))
     return files
 
 

@@ -219,7 +219,7 @@ def test_a_day_is_built_when_its_third_file_arrives(spark, tmp_path, catch_up):
     assert set(finished_day) < set(data_files(tmp_path / "lake"))
 
 
-def test_a_watched_day_is_logged_and_published_once_wherever_it_stops(spark, tmp_path, catalog_table):
+def test_a_watched_day_is_logged_and_published_once_despite_stops(spark, tmp_path, catalog_table):
     inbox, monitoring = tmp_path / "landing", replace(catalog_table, name="runs")
     lake, log = MartLake(spark, f"{tmp_path}/lake"), RunLog(spark, f"{tmp_path}/log")
     targets = mart_loads.MartTargets(lake, log, mart_loads.mart_warehouse(catalog_table))
