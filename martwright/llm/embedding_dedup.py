@@ -8,6 +8,8 @@ exact. Vectors that are spread evenly over many dimensions give those bounds lit
 the work then grows with the square of a label's size, though no task does.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -163,7 +165,7 @@ def _enclosing_balls(balls: DataFrame) -> DataFrame:
     """A ball around each run of neighbouring balls, centred on the first of them."""
     parent = F.expr(f"ball DIV {_BALLS_PER_PARENT}")
     first = F.first("centre").over(Window.partitionBy("label", parent).orderBy("ball"))
-    children = balls.select("label", parent.alias("ball"), first.alias("around"), "centre", "radius")
+    children = balls.withColumns({"ball": parent, "around": first})
     extent = _distance(F.col("around"), F.col("centre")) + F.col("radius")
     return children.groupBy("label", "ball").agg(
         F.first("around").alias("centre"), F.max(extent).alias("radius")
@@ -180,11 +182,14 @@ def _traverse(trees: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame
 
     def traverse(both: pa.Table) -> pa.Table:
         both = both.sort_by([("block", "ascending"), ("position", "ascending")])
-        columns = _points_of(both["vector"]), *(both[c].to_numpy() for c in ("first_level", "copies"))
+        points = _points_of(both["vector"])
+        first_level, copies = both["first_level"].to_numpy(), both["copies"].to_numpy()
         bounds = run_bounds(both["block"].to_numpy())
-        sides = [CoverTree(*(c[low:high] for c in columns)) for low, high in zip(bounds, bounds[1:])]
+        blocks = (slice(*ends) for ends in pairwise(bounds))
+        sides = [CoverTree(points[own], first_level[own], copies[own]) for own in blocks]
         links, roots = link_summary(sides[0], sides[-1], threshold)
-        found = pa.table({"node": both["node"], "links": links, "tied_to": both["node"].take(roots)})
+        nodes = both["node"]
+        found = pa.table({"node": nodes, "links": links, "tied_to": nodes.take(roots)})
         return found.filter(links > 0)
 
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))

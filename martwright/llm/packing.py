@@ -29,7 +29,7 @@ from martwright.workspace import materialize
 
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 _PLACE = ("sequence_id", "offset")
-_CLAIM = pa.struct(dict.fromkeys(("first_rank", "first_bin", "per_bin", "first_offset"), pa.int64()))
+_CLAIM = pa.struct({n: pa.int64() for n in ("first_rank", "first_bin", "per_bin", "first_offset")})
 _LANES_PER_TASK = 4
 
 

@@ -115,7 +115,7 @@ class QualityClassifier:
         examples all weights are zero.
         """
         prepare_workers(docs.sparkSession)
-        labelled = labels.select(column(doc_id).alias("id"), column(label).cast("double").alias("y"))
+        labelled = labels.select(column(doc_id), column(label).cast("double")).toDF("id", "y")
         targets = labelled.dropna().groupBy("id").agg(F.avg("y").alias("label"))
         sample = targets.orderBy(F.xxhash64("id"), "id").limit(max_examples)
         texts = docs.select(column(doc_id).alias("id"), column(text).alias("text"))
@@ -159,7 +159,8 @@ def _train_shards(examples: DataFrame, grams: WordGrams, learner: Ftrl) -> np.nd
         used = np.flatnonzero(learned)
         return pa.table({"feature": used, "weight": learned[used] * (len(shard) / count)})
 
-    sharded = examples.withColumn("shard", F.pmod(F.hash("id"), shards)).repartition(shards, "shard")
+    dealt = examples.withColumn("shard", F.pmod(F.hash("id"), shards))
+    sharded = dealt.repartitionById(shards, "shard")
     models = sharded.groupBy("shard").applyInArrow(train, "feature long, weight double")
     mixed = models.groupBy("feature").agg(F.sum("weight").alias("weight")).toArrow()
     weights[mixed["feature"].to_numpy()] = mixed["weight"].to_numpy()

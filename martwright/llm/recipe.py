@@ -1,4 +1,4 @@
-"""The production settings of the corpus operators, and the models trained for a folder of tables."""
+"""The production settings of the corpus operators, and the models for a folder of tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -141,7 +141,7 @@ def _member(doc_id: str, text: str) -> Column:
 
 def _fingerprinted(docs: DataFrame, doc_id: str, text: str, shingle_words: int) -> DataFrame:
     prepare_workers(docs.sparkSession)
-    fingerprint = text_udf(lambda texts: fingerprints_of(texts, shingle_words), "long", _BLOCK_BYTES)
+    fingerprint = text_udf(lambda some: fingerprints_of(some, shingle_words), "long", _BLOCK_BYTES)
     node = fingerprint(whole_text(text)).alias("node")
     return materialize(spread(docs).select(_member(doc_id, text), node))
 

@@ -63,7 +63,7 @@ class PackedIds(NamedTuple):
 
     def to_bytes(self) -> list[bytes]:
         """Each field as little-endian numbers: the words of 64 bits and the others of 32."""
-        return [field.astype(kind).tobytes() for field, kind in zip(self, _FIELD_TYPES, strict=True)]
+        return [own.astype(kind).tobytes() for own, kind in zip(self, _FIELD_TYPES, strict=True)]
 
 
 def _widest_usual_slot(bits: np.ndarray) -> int:

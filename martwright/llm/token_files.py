@@ -84,7 +84,8 @@ class TokenFiles:
         prepare_workers(self.spark)
         shards = self.spark.read.schema("shard int, shard_start long")
         placed = self._frames().join(shards.parquet(f"{self.folder}/shards"), "shard")
-        return placed.mapInArrow(_unpack_frames, "doc_id long, start long, n_tokens long, ids binary")
+        documents = "doc_id long, start long, n_tokens long, ids binary"
+        return placed.mapInArrow(_unpack_frames, documents)
 
     def _frames(self) -> DataFrame:
         return self.spark.read.schema(from_arrow_schema(_FRAMES)).parquet(f"{self.folder}/frames")
@@ -105,7 +106,8 @@ def _pack_frames(
         for block in text_blocks(batch["text"], _FRAME_TEXT_BYTES):
             ids, bounds = tokenizer.encode(batch["text"][block])
             documents = [batch["id"][block].to_pylist(), bounds[1:] - bounds[:-1]]
-            frame = [batch["shard"][0].as_py(), start, *documents, *PackedIds.encode(ids).to_bytes()]
+            packed = PackedIds.encode(ids)
+            frame = [batch["shard"][0].as_py(), start, *documents, *packed.to_bytes()]
             yield pa.record_batch([[value] for value in frame], _FRAMES)
             start += len(ids)
 

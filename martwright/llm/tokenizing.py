@@ -82,7 +82,8 @@ class DocumentTokenizer:
 
     def _encode_words(self, as_piece: Callable[[str], str], words: list[str]) -> list[bytes]:
         """Plain words go straight to the library's model, which costs a fifth of all its steps."""
-        tokenize, are_plain = self._tokenizer.model.tokenize, list(map(_PLAIN_WORD.fullmatch, words))
+        tokenize = self._tokenizer.model.tokenize
+        are_plain = list(map(_PLAIN_WORD.fullmatch, words))
         others = iter(self._encode_each([w for w, plain in zip(words, are_plain) if not plain]))
         return [
             array("I", [token.id for token in tokenize(as_piece(plain[0]))]).tobytes()

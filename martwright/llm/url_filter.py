@@ -68,7 +68,8 @@ def _shapes(rules: DataFrame) -> list[tuple[int, int]]:
 
     Only keys of these shapes can be rules, which keeps a very long url from having very many.
     """
-    sound = F.col("verdict").isin(ALLOW, BLOCK) & (F.substring_index("key", "/", 1) == F.col("host"))
+    splits_at_host = F.substring_index("key", "/", 1) == F.col("host")
+    sound = F.col("verdict").isin(ALLOW, BLOCK) & splits_at_host
     measures = rules.select(F.size(F.split("host", r"\.")), F.length("path"), sound)
     shapes = measures.distinct().take(MAX_RULE_SHAPES + 1)
     if not all(is_sound for _, _, is_sound in shapes):

@@ -93,7 +93,8 @@ def embedding_groups(rows: Sequence[tuple], threshold: float) -> list[tuple]:
     vectors = padded([row[1] if ok else [1.0] for row, ok in zip(rows, usable, strict=True)])
     lengths = np.linalg.norm(vectors, axis=1)
     linked = vectors @ vectors.T / np.outer(lengths, lengths) >= threshold
-    linked &= (labels[:, None] == labels) & np.outer(usable, usable) & ~np.eye(len(rows), dtype=bool)
+    linked &= (labels[:, None] == labels) & np.outer(usable, usable)
+    np.fill_diagonal(linked, False)
     groups = zip(ids, linked.sum(axis=1).tolist(), smallest_reachable(ids, linked), strict=True)
     return [(own, links, first, own is not None and own == first) for own, links, first in groups]
 

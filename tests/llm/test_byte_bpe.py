@@ -19,6 +19,9 @@ from tests.llm import brute_force
 from tests.llm.texts import DOCUMENTS, TRICKY_TEXTS, odd_documents
 from tests.support import bag, table
 
+# One byte from each range that UTF-8 treats differently.
+TELLING_BYTES = b"a\x80\x90\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf4\xff"
+
 
 @pytest.fixture(scope="module", params=[BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
 def vocabulary(request) -> ByteBpe:
@@ -46,7 +49,8 @@ def test_arbitrary_ranks_match_tiktoken_while_the_machine_is_rebuilt(seed):
     machine, expected = BpeTransducer(ranks, max_transitions=50), brute_force.rank_encoding(ranks)
     for _ in range(100):
         piece = "".join(draw.choices("abc", k=draw.randint(1, 30)))
-        assert machine.encode(piece.encode()) == brute_force.as_bytes(expected.encode_ordinary(piece))
+        ids = expected.encode_ordinary(piece)
+        assert machine.encode(piece.encode()) == brute_force.as_bytes(ids)
 
 
 def test_lookahead_stays_bounded_in_an_endless_piece(vocabulary, expected_ids):
@@ -56,7 +60,7 @@ def test_lookahead_stays_bounded_in_an_endless_piece(vocabulary, expected_ids):
     assert machine.longest_lookahead <= 3 * max(map(len, vocabulary.ranks))
 
 
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x90\xa0\xbf\xc2\xe0\xe2\xed\xf0\xf4\xff")).map(bytes)))
+@given(st.lists(st.lists(st.sampled_from(TELLING_BYTES)).map(bytes)))
 def test_stream_decodes_broken_bytes_like_the_standard_decoder(chunks):
     stream = Utf8Stream()
     text = "".join(map(stream.feed, chunks)) + stream.finish()
@@ -78,5 +82,6 @@ def test_odd_documents_make_the_round_trip(spark, vocabulary, expected_ids):
 
 
 def test_unknown_ids_decode_to_replacement_characters(spark, vocabulary):
-    lists = table(spark, "token_ids array<int>", [(None,), ([-1, vocabulary.ranks[b"a"], None, 10**9],)])
+    ids = [-1, vocabulary.ranks[b"a"], None, 10**9]
+    lists = table(spark, "token_ids array<int>", [(None,), (ids,)])
     assert bag(vocabulary.decode(lists), "decoded") == bag([("",), ("�a��",)])

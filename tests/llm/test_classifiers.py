@@ -40,7 +40,8 @@ def identifier(spark):
 def classifier(spark):
     docs = good_and_bad(1, 1_200)
     labels = [(n, int(n % 4 > 0)) for n, _ in docs] + [(None, 1), (5, None), (6, 1), (9_999, 0)]
-    return QualityClassifier.fit(table(spark, DOCUMENTS, docs + docs[:9]), table(spark, LABELS, labels))
+    with_repeats = table(spark, DOCUMENTS, docs + docs[:9])
+    return QualityClassifier.fit(with_repeats, table(spark, LABELS, labels))
 
 
 def test_held_out_languages_are_recognised(spark, identifier):
@@ -108,7 +109,7 @@ def test_held_out_junk_is_rejected_and_prose_is_kept(spark, classifier):
 
 def test_every_odd_text_gets_a_probability(spark, classifier):
     docs = table(spark, DOCUMENTS, odd_documents())
-    found = classifier.classify(docs.withColumns({"score": F.lit("old"), "predicted": F.lit("old")}))
+    found = classifier.classify(docs.withColumns({"score": F.lit("x"), "predicted": F.lit("y")}))
     assert sorted(found.columns) == ["doc_id", "predicted", "score", "text"]
     assert bag(found, "doc_id", "text") == bag(docs)
     for row in found.collect():

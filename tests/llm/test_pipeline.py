@@ -37,7 +37,7 @@ def sha256(text: str) -> str:
 def planted() -> dict[int, str]:
     """Clean documents below 150, junk below 200, and then one case each."""
     draw = random.Random(1)
-    texts = {n: (prose if n < 150 else junk)(draw, 80) for n in range(200)} | {0: prose(draw, 3_000)}
+    texts = {n: (prose if n < 150 else junk)(draw, 80 if n else 3_000) for n in range(200)}
     own_part = prose(draw, 40) + " "
     return texts | {200: texts[1], 201: texts[0] + " ka", 202: own_part + texts[2], 203: None}
 
@@ -82,7 +82,8 @@ def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, corpus_fo
 
 def test_language_stage_drops_texts_without_letters(spark, corpus_folder):
     given = as_documents(spark, [(1, "kalo mira"), (2, "12 + 3"), (3, None)])
-    assert bag(corpus_pipeline.keep_known_languages(spark, given, corpus_folder), "doc_id") == {(1,): 1}
+    kept = corpus_pipeline.keep_known_languages(spark, given, corpus_folder)
+    assert bag(kept, "doc_id") == {(1,): 1}
 
 
 def test_cut_documents_get_their_new_length_and_emptied_ones_go(spark, corpus_folder, planted):
@@ -124,7 +125,8 @@ def test_classifier_queries_are_right_on_held_out_documents(
     found = query(spark, sample_folder).orderBy("doc_id").collect()
     held_out = [(n, zlib.crc32(b"%d" % n) % folds == fold) for n, _ in docs]
     assert [(row.doc_id, row.held_out) for row in found] == held_out
-    right = [row[guess] == known[row.doc_id] for row in found if row.held_out and row.doc_id in known]
+    judged = [row for row in found if row.held_out and row.doc_id in known]
+    right = [row[guess] == known[row.doc_id] for row in judged]
     assert sum(right) >= 0.98 * len(right)
 
 

@@ -80,7 +80,7 @@ def test_groups_match_brute_force_on_near_copies_and_odd_rows(spark, tiny_tasks)
 
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = [(7, "A b c d", "x"), (3, "a B c  d", "y"), (3, "a B c  d", "y"), (3, "other text", "z")]
-    rows += [(None, "A b c d", "n"), (None, "only without an id", "m"), (9, None, "p"), (8, "", "q")]
+    rows += [(None, "A b c d", "n"), (None, "only without id", "m"), (9, None, "p"), (8, "", "q")]
     kept = drop_near_duplicates(table(spark, f"{DOCUMENTS}, member string", rows))
     assert kept.columns == ["doc_id", "text", "member"]
     assert sorted(row.member for row in kept.collect()) == ["m", "q", "y", "z"]

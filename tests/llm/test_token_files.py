@@ -40,7 +40,8 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     file = json.loads(TOKENIZERS[recipe.PACKING_TOKENIZER].definition)
     file["normalizer"] = {"type": "Replace", "pattern": {"String": "a b"}, "content": "joined"}
     expected = Tokenizer.from_str(json.dumps(file)).encode("say a b").ids
-    assert id_lists(DocumentTokenizer(json.dumps(file), 9), ["say a b", ""]) == [[*expected, 9], [9]]
+    tokenizer = DocumentTokenizer(json.dumps(file), end_id=9)
+    assert id_lists(tokenizer, ["say a b", ""]) == [[*expected, 9], [9]]
 
 
 def test_one_word_by_hand():
@@ -82,7 +83,7 @@ def test_files_hold_every_document_in_order_of_id(spark, tmp_path):
         (n, len(ids), brute_force.as_bytes(ids)) for n, ids in expected
     )
     assert [row.start for row in read] == [0, *np.cumsum([row.n_tokens for row in read[:-1]])]
-    shards = [pq.read_table(file)["doc_ids"].to_pylist() for file in data_files(tmp_path / "frames")]
+    shards = [pq.read_table(f)["doc_ids"].to_pylist() for f in data_files(tmp_path / "frames")]
     on_disk = [doc_id for frames in shards for frame in frames for doc_id in frame]
     assert len(shards) > 1
     assert on_disk == [row.doc_id for row in read] == [None, *sorted(on_disk[1:])]

@@ -77,12 +77,13 @@ def test_overlapping_tied_and_contradicting_rules_match_a_plain_search(spark):
 def test_empty_pages_and_empty_or_partial_rules(spark):
     pages = table(spark, "url string", [("http://a.net",)])
     assert judge_urls(pages.limit(0), table(spark, RULES, URL_RULES)).count() == 0
-    assert bag(judge_urls(pages, table(spark, RULES, [])), "rule", "verdict") == {(None, "allow"): 1}
+    unruled = judge_urls(pages, table(spark, RULES, []))
+    assert bag(unruled, "rule", "verdict") == {(None, "allow"): 1}
     partial = table(spark, RULES, [(None, "/", "block"), ("NET", None, "block")])
     assert bag(judge_urls(pages, partial), "rule", "verdict") == {("net", "block"): 1}
 
 
-@pytest.mark.parametrize("rule", [("net", "/", "maybe"), ("net", "/", None), ("net", "en", "block")])
+@pytest.mark.parametrize("rule", [("net", "/", "maybe"), ("net", "/", None), ("net", "x", "block")])
 def test_an_unsound_rule_is_refused(spark, rule):
     with pytest.raises(ValueError, match="a rule needs"):
         judge_urls(table(spark, "url string", []), table(spark, RULES, [rule]))

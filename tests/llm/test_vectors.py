@@ -41,9 +41,11 @@ def test_levels_are_nested_and_their_radii_halve():
         assert set(level.bounds) <= set(below.bounds)
         assert level.radii.max() <= 2 / 2**depth + 1e-9
         if depth + 1 < cover_tree.LAST_LEVEL:
-            centres, parents = tree.points[below.bounds[:-1]], owners(level.bounds)[below.bounds[:-1]]
+            firsts = below.bounds[:-1]
+            centres, parents = tree.points[firsts], owners(level.bounds)[firsts]
             siblings = np.triu(parents[:, None] == parents, 1)
-            assert (np.linalg.norm(centres[:, None] - centres, axis=2)[siblings] > 1 / 2**depth).all()
+            distances = np.linalg.norm(centres[:, None] - centres, axis=2)
+            assert (distances[siblings] > 1 / 2**depth).all()
 
 
 @pytest.mark.parametrize("threshold", [-0.5, 0.9, 0.98, 0.999999])
@@ -101,7 +103,8 @@ def test_search_matches_brute_force_with_many_ties(spark, block_rows):
     usable += [usable[0], (300, []), (310, [2]), (320, [1, 1, 1, 1, 9]), (330, [3_000_000_001])]
     unusable = [(None, [9, 9]), (400, None), (410, [9, None]), (420, [2**40])]
     vectors = table(spark, VECTORS, usable + unusable).withColumn("distances", F.lit(1))
-    found = PivotTable.build(vectors).search(vectors.where("vec_id % 10 = 0"), 7, block_rows=block_rows)
+    asking = vectors.where("vec_id % 10 = 0")
+    found = PivotTable.build(vectors).search(asking, 7, block_rows=block_rows)
     queries = {n: vector for n, vector in usable if n % 10 == 0}
     assert bag(found) == bag(brute_force.top_k(queries.items(), usable, 7))
 

@@ -23,7 +23,7 @@ ODD_TEXTS = [
 ]
 
 # Fragments around which tokenizers split, merge or normalise differently.
-_FRAGMENTS = [*" \n\t\r.,'!1=aAsßÀ×ÿé漢\u0301\u03a3\u00a0\u2003\u3000\x85\x1c", " ", "\n", "'ll", "the", "🙂"]
+_FRAGMENTS = [*" \n\t\r.,'!1=aAsßÀ×ÿé漢́Σ  　\x85\x1c🙂 \n", "'ll", "the"]
 TRICKY_TEXTS = st.lists(st.sampled_from(_FRAGMENTS), max_size=25).map("".join)
 
 SYLLABLES = {
