@@ -1,19 +1,22 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py DATA OUTPUT``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where that folder holds the labelled tables that models
 learn from. All but the last return documents with the columns they were given. An empty table
 passes through every stage, and a column that clashes with an operator's own comes out unchanged.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm import recipe
 from martwright.llm.frames import WORD, column
 from martwright.llm.language_id import UNDETERMINED
-from martwright.llm.packing import cut_pieces, pack_pieces
+from martwright.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from martwright.llm.simhash import drop_near_duplicates
 from martwright.llm.substring_dedup import remove_repeated_passages
+from martwright.session import build_session
 from martwright.workspace import materialize_and_release
 
 
@@ -76,6 +79,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder with one row per training sequence")
+    options = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), options.data)
+    assemble_sequences(pieces).write.parquet(options.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and the text, with the other columns put where an operator cannot replace them."""
     rest = F.struct(*(column(name) for name in docs.columns if name != "text"))
@@ -85,3 +97,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 def _unwrapped(rows: DataFrame, like: DataFrame) -> DataFrame:
     rest = F.col("rest")
     return rows.select(*(n if n == "text" else rest[n].alias(n) for n in like.columns))
+
+
+if __name__ == "__main__":
+    main()
