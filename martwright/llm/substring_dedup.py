@@ -4,19 +4,21 @@ Every window of a fixed number of words is hashed, and Spark groups the windows
 hash. A window that also occurs in a document with a smaller id is repeated, and overlapping
 repeated windows merge into the spans to remove.
 
-Windows travel in parcels, one per bucket and block of documents, at about 11 bytes each. Each
-block settles its own repeats before the shuffle, so a passage that is everywhere reaches its
-bucket once per block. The bucket comes from a second hash, and buckets keep their size as the
-corpus grows. The chance that a window is mistaken for another so stays under 1 in 10 ** 13.
+Windows travel in parcels, at about 11 bytes each. Whoever sends them first settles the repeats
+among its own, so a passage that is everywhere reaches a bucket once per sender. The bucket comes
+from a second hash, and buckets keep their size as the corpus grows. The chance that a window is
+mistaken for another so stays near 1 in 10 ** 13.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from martwright.llm.arrays import run_bounds, text_blocks
 from martwright.llm.frames import SPACE, WORD, column, let, prepare_workers, spread
@@ -29,14 +31,19 @@ from martwright.workspace import materialize, materialize_and_release, run_toget
 
 _BLOCK_BYTES = 3 << 20
 _TEXT_BYTES_PER_BUCKET = 3 << 20
-_BUCKETS_PER_TASK = 4
+_TEXT_BYTES_PER_TASK = 256 << 20
 _PENDING_PARCEL_BYTES = 32 << 20
 _PARCELS = pa.schema({"bucket": pa.int64(), "settled": pa.bool_(), "windows": pa.binary()})
 _SPANS = "array<struct<start: int, stop: int>>"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int, *, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    window_words: int,
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    max_fan_out: int = 32_768,
 ) -> DataFrame:
     """Every row with its text cleaned, and ``removed``: the maximal spans of words taken out.
 
@@ -46,7 +53,7 @@ def remove_repeated_passages(
 
     A null text stays null. A row without an id is neither earlier nor later than any other, and
     nor are rows that share an id; each is judged by its own text. A column named ``removed`` is
-    replaced and the others are kept.
+    replaced and the others are kept. ``max_fan_out`` only chooses how windows travel.
     """
     if window_words < 1:
         raise ValueError("a window holds at least one word")
@@ -62,7 +69,8 @@ def remove_repeated_passages(
         lambda: rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0,
     )
     texts = spread(rows.where("id IS NOT NULL").select("id", "version", "text"))
-    spans = materialize_and_release(_merged(_repeated_runs(texts, window_words, text_bytes)))
+    routing = _Routing.sized_for(text_bytes, shuffle_partitions(docs.sparkSession), max_fan_out)
+    spans = materialize_and_release(_merged(_repeated_runs(texts, window_words, routing)))
 
     removed = F.coalesce("removed", F.array().cast(_SPANS))
     cleaned = F.when(F.col("removed").isNull(), F.col("text")).otherwise(_without(removed))
@@ -81,66 +89,101 @@ def _with_versions(rows: DataFrame) -> DataFrame:
     return flagged.withColumn("version", F.when(F.col("shared"), F.hash("text")).otherwise(0))
 
 
-def _repeated_runs(texts: DataFrame, width: int, text_bytes: int) -> DataFrame:
+@dataclass(frozen=True)
+class _Routing:
+    """How windows reach ``ways ** hops`` buckets: by one shuffle for each digit of their route.
+
+    A block that wrote to millions of buckets would send parcels of a single window. So there are
+    as many hops as keep the ways under a limit: by default one up to 100 GB of text, and two up to
+    3 PB. Buckets are equally large after every hop.
+    """
+
+    ways: int
+    hops: int
+    tasks: int
+
+    @classmethod
+    def sized_for(cls, text_bytes: int, least_tasks: int, max_fan_out: int) -> "_Routing":
+        tasks = max(math.ceil(text_bytes / _TEXT_BYTES_PER_TASK), least_tasks)
+        buckets = tasks * max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET / tasks), 1)
+        hops = max(math.ceil(math.log(buckets, max_fan_out)), 1)
+        return cls(math.ceil(buckets ** (1 / hops)), hops, tasks)
+
+    @property
+    def buckets(self) -> int:
+        return self.ways**self.hops
+
+    def send(self, sender: int, windows: Windows, settled: bool) -> pa.RecordBatch:
+        """The parcels of one hop, which shifts the next digit into the sender's own number."""
+        parcels = [
+            {"bucket": (sender * self.ways + way) % self.buckets, "settled": settled, "windows": it}
+            for way, it in windows.parcels(self.ways)
+        ]
+        return pa.RecordBatch.from_pylist(parcels, _PARCELS)
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        placed = parcels.withColumn("task", (F.col("bucket") % self.tasks).cast("int"))
+        return placed.repartitionById(self.tasks, "task").groupBy("task", "bucket")
+
+
+def _repeated_runs(texts: DataFrame, width: int, routing: _Routing) -> DataFrame:
     """Spans ``(id, version, start, stop)`` that together cover all repeated windows."""
-    tasks = math.ceil(text_bytes / (_TEXT_BYTES_PER_BUCKET * _BUCKETS_PER_TASK))
-    tasks = max(tasks, shuffle_partitions(texts.sparkSession))
-    buckets = tasks * _BUCKETS_PER_TASK
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch["text"], _BLOCK_BYTES):
-                yield _parcels_of(batch[block], width, buckets)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for repeated in _repeated_in_bucket(batches):
-            yield _as_spans(repeated, width)
-
-    parcels = texts.mapInArrow(send, "bucket long, settled boolean, windows binary")
-    by_bucket = parcels.repartition(tasks, "bucket").groupBy("bucket")
-    return by_bucket.applyInArrow(count, "id long, version int, start int, stop int")
-
-
-def _parcels_of(docs: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
-    """Open windows go to the bucket of their hash, and settled ones to that of their document."""
-    windows, second_hashes = Windows.of(docs, width)
-    first, later = windows.judge()
-    routes = {
-        False: (first, second_hashes[first]),
-        True: (later, scramble(windows.doc_id[later].view(np.uint64))),
-    }
-    parcels = [
-        {"bucket": bucket, "settled": settled, "windows": parcel}
-        for settled, (chosen, hashes) in routes.items()
-        for bucket, parcel in windows.take(chosen).parcels((hashes >> 32) * buckets >> 32)
-    ]
-    return pa.RecordBatch.from_pylist(parcels, _PARCELS)
-
-
-def _repeated_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[Windows]:
-    """Stream a bucket's parcels, holding on only to the windows that are first so far."""
+                windows = Windows.of(batch[block], width, routing.buckets)
+                sender = int(windows.hash.sum()) % routing.buckets
+                first, later = windows.judge()
+                # What is known to be repeated only has to be spread, and travels by document.
+                by_document = scramble(later.doc_id.view(np.uint64)) % routing.buckets
+                yield routing.send(sender, later._replace(route=by_document), settled=True)
+                yield routing.send(sender, first, settled=False)
+
+    def relay(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        for windows, is_repeated in _judge_bucket(batches):
+            yield routing.send(key[-1].as_py(), windows, settled=is_repeated)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows, is_repeated in _judge_bucket(batches):
+            if is_repeated:
+                yield _as_spans(windows, width)
+
+    # Sorted, a retried task forms the same blocks and so settles the same windows.
+    in_order, parcel_type = texts.sortWithinPartitions("id", "version"), from_arrow_schema(_PARCELS)
+    parcels = in_order.mapInArrow(start, parcel_type)
+    for _ in range(1, routing.hops):
+        parcels = routing.deliver(parcels).applyInArrow(relay, parcel_type)
+    span_type = "id long, version int, start int, stop int"
+    return routing.deliver(parcels).applyInArrow(finish, span_type)
+
+
+def _judge_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Windows, bool]]:
+    """A bucket's windows, and whether they are repeated. Only the firsts so far are held on to."""
     pending, unjudged_bytes = [b""], 0
     for batch in batches:
         settled = batch["settled"].to_numpy(zero_copy_only=False)
         parcels = batch["windows"].to_numpy(zero_copy_only=False)
         if settled.any():
-            yield Windows.unpack(parcels[settled])
+            yield Windows.unpack(parcels[settled]), True
         pending.extend(parcels[~settled])
         unjudged_bytes += sum(map(len, parcels[~settled]))
         if unjudged_bytes > _PENDING_PARCEL_BYTES:
-            windows = Windows.unpack(pending)
-            first, later = windows.judge()
-            yield windows.take(later)
-            pending, unjudged_bytes = [windows.take(first).pack()], 0
-    windows = Windows.unpack(pending)
-    yield windows.take(windows.judge()[1])
+            first, later = Windows.unpack(pending).judge()
+            yield later, True
+            pending, unjudged_bytes = [first.pack()], 0
+    first, later = Windows.unpack(pending).judge()
+    yield later, True
+    yield first, False
 
 
 def _as_spans(windows: Windows, width: int) -> pa.RecordBatch:
     """Windows that follow each other in a document, and in the list, become one span."""
     in_step = windows.start - np.arange(len(windows.start))
     runs = run_bounds(windows.doc_id, windows.version, in_step)
-    _, ids, versions, starts = windows.take(runs[:-1])
+    _, ids, versions, starts, _ = windows.take(runs[:-1])
     stops = windows.start[runs[1:] - 1] + np.int32(width)
     return pa.record_batch({"id": ids, "version": versions, "start": starts, "stop": stops})
 

@@ -1,6 +1,7 @@
 """Rabin-Karp hashes of word windows, and the parcels in which they cross a shuffle."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,7 @@ from martwright.llm.words import Words, digests
 
 # The base of the polynomial, modulo 2 ** 64: the multiplier of Knuth's MMIX generator.
 _BASE = 6364136223846793005
-_COLUMN_TYPES = tuple(map(np.dtype, ("<u8", "<i8", "<i4", "<i4")))
+_COLUMN_TYPES = tuple(map(np.dtype, ("<u8", "<i8", "<i4", "<i4", "<u4")))
 _WINDOW_BYTES = sum(kind.itemsize for kind in _COLUMN_TYPES)
 
 
@@ -32,16 +33,21 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 class Windows(NamedTuple):
-    """Occurrences of windows, as parallel arrays. ``version`` tells texts of one id apart."""
+    """Occurrences of windows, as parallel arrays.
+
+    ``version`` tells texts of one id apart. ``route`` starts as a second, independent hash, from
+    which each shuffle takes one digit.
+    """
 
     hash: np.ndarray
     doc_id: np.ndarray
     version: np.ndarray
     start: np.ndarray
+    route: np.ndarray
 
     @classmethod
-    def of(cls, docs: pa.RecordBatch, width: int) -> tuple["Windows", np.ndarray]:
-        """Every window of the documents, and a second, independent hash of each."""
+    def of(cls, docs: pa.RecordBatch, width: int, routes: int) -> "Windows":
+        """Every window of the documents, with a route below ``routes``."""
         words = Words.of(docs["text"])
         counts = np.maximum(np.diff(words.bounds) - width + 1, 0)
         firsts = ranges(words.bounds[:-1], counts)
@@ -49,7 +55,8 @@ class Windows(NamedTuple):
         hashes, second_hashes = rolling_hashes(tokens, width).take(firsts, axis=1)
         ids, versions = (np.repeat(docs[name].to_numpy(), counts) for name in ("id", "version"))
         starts = (firsts - np.repeat(words.bounds[:-1], counts)).astype(np.int32)
-        return cls(hashes, ids, versions, starts), second_hashes
+        route = ((second_hashes >> 32) * routes >> 32).astype(np.uint32)
+        return cls(hashes, ids, versions, starts, route)
 
     @classmethod
     def unpack(cls, parcels: Iterable[bytes]) -> "Windows":
@@ -63,26 +70,26 @@ class Windows(NamedTuple):
     def pack(self) -> bytes:
         return self._byte_planes().tobytes()
 
-    def parcels(self, buckets: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        """One parcel for each bucket, with that bucket's windows in their present order."""
-        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), stable=True)
-        planes, buckets = self.take(order)._byte_planes(), buckets[order]
-        bounds = run_bounds(buckets).tolist()
-        for low, high in zip(bounds, bounds[1:]):
-            yield int(buckets[low]), planes[:, low:high].tobytes()
+    def parcels(self, ways: int) -> Iterator[tuple[int, bytes]]:
+        """One parcel for each next digit of the routes, with its windows in their present order."""
+        onward, digits = np.divmod(self.route, ways)
+        order = np.argsort(digits.astype(np.min_scalar_type(ways)), stable=True)
+        planes, digits = self._replace(route=onward).take(order)._byte_planes(), digits[order]
+        for low, high in pairwise(run_bounds(digits).tolist()):
+            yield int(digits[low]), planes[:, low:high].tobytes()
 
     def take(self, which: np.ndarray) -> "Windows":
         return Windows(*(column[which] for column in self))
 
-    def judge(self) -> tuple[np.ndarray, np.ndarray]:
-        """Two masks: windows in the first document that has them, and those in a later one.
+    def judge(self) -> tuple["Windows", "Windows"]:
+        """The windows in the first document that has them, and those in a later one.
 
-        An occurrence that is listed several times, as a repeated row's are, is marked only once.
+        An occurrence that is listed several times, as a repeated row's are, is kept only once.
         """
         order = np.argsort(self.hash)
         sizes = np.diff(run_bounds(self.hash[order]))
         order = order[np.repeat(sizes > 1, sizes)]
-        order = order[np.lexsort(self.take(order)[::-1])]
+        order = order[np.lexsort(self.take(order)[-2::-1])]
         first, later = np.ones(len(self.hash), bool), np.zeros(len(self.hash), bool)
         first[order] = False
 
@@ -90,7 +97,7 @@ class Windows(NamedTuple):
         ids, runs = self.doc_id[order], run_bounds(self.hash[order])
         later[order] = ids > np.repeat(ids[runs[:-1]], np.diff(runs))
         first[order] = ~later[order]
-        return first, later
+        return self.take(first), self.take(later)
 
     def _byte_planes(self) -> np.ndarray:
         """Byte ``i`` of every window in row ``i``, so that the shuffle's codec finds long runs."""

@@ -16,8 +16,8 @@ from tests.llm.texts import DOCUMENTS, odd_documents, prose
 from tests.support import NO_BROADCAST, bag, table
 
 
-def assert_matches_brute_force(spark, rows: list[tuple], width: int) -> None:
-    found = remove_repeated_passages(table(spark, DOCUMENTS, rows), width).collect()
+def assert_matches_brute_force(spark, rows: list[tuple], width: int, **options) -> None:
+    found = remove_repeated_passages(table(spark, DOCUMENTS, rows), width, **options).collect()
     kept = brute_force.kept_words(rows, width)
     assert bag((row.doc_id, *brute_force.words(row.text)) for row in found) == bag(
         (doc_id, *words) for (doc_id, _), words in zip(rows, kept, strict=True)
@@ -32,12 +32,14 @@ def test_equal_windows_hash_alike_wherever_they_stand():
     assert rolling_hashes(tokens[None, :], 20).size == 0
 
 
+@pytest.mark.parametrize("max_fan_out", [2, 1_000], ids=["three hops", "one hop"])
 @pytest.mark.parametrize("width", [1, 4, 13])
-def test_random_texts_of_few_words_match_brute_force(spark, width):
+def test_random_texts_of_few_words_match_brute_force(spark, width, max_fan_out):
     draw = random.Random(width)
     vocabulary = [str(n) for n in range({1: 2_000, 4: 9, 13: 2}[width])]
     texts = [" ".join(draw.choices(vocabulary, k=draw.randint(0, 60))) for _ in range(150)]
-    assert_matches_brute_force(spark, list(zip(draw.sample(range(999), 150), texts)), width)
+    rows = list(zip(draw.sample(range(999), 150), texts, strict=True))
+    assert_matches_brute_force(spark, rows, width, max_fan_out=max_fan_out)
 
 
 def test_odd_rows_a_hot_passage_and_a_hot_id_match_brute_force(spark):
@@ -65,10 +67,10 @@ def test_layout_and_other_columns_are_kept(spark):
 
 def test_a_bucket_gives_the_same_repeats_when_it_is_judged_in_parts(monkeypatch):
     blocks = [{"id": [n], "version": np.int32([0]), "text": ["a b c a b"]} for n in (5, 9, 2, 2, 7)]
-    parcels = [Windows.of(pa.record_batch(block), 2)[0].pack() for block in blocks]
+    parcels = [Windows.of(pa.record_batch(block), 2, 1).pack() for block in blocks]
     batches = [pa.record_batch({"settled": [False], "windows": [parcel]}) for parcel in parcels]
     monkeypatch.setattr(substring_dedup, "_PENDING_PARCEL_BYTES", 1)
-    parts = substring_dedup._repeated_in_bucket(iter(batches))
+    parts = [part for part, repeated in substring_dedup._judge_bucket(iter(batches)) if repeated]
     found = [place for part in parts for place in zip(part.doc_id, part.start, strict=True)]
     assert sorted(found) == [(doc_id, start) for doc_id in (5, 7, 9) for start in range(4)]
 
