@@ -3,20 +3,14 @@
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.rules import landing_page
+from martwright.learning.regression import TraitRegression
 from martwright.mart.build import CARD_AND_DAY, ORDER_COLUMNS, matched_orders
 from martwright.operators.skew import with_group_aggregates
 from martwright.sources.card_extracts import CardExtracts
-from martwright.workspace import Workspace
-
-_HASHED_FEATURES = 2**14
-_TRAITS = ("page", "campaign_source", "weeks_waited")
 
 
 def labelled_orders(extracts: CardExtracts) -> DataFrame:
@@ -28,34 +22,16 @@ def labelled_orders(extracts: CardExtracts) -> DataFrame:
 def score_later_orders(orders: DataFrame, first_scored_day: date) -> DataFrame:
     """Learn from the stored orders before a day, and give the others a probability in ``score``."""
     is_earlier = F.col("load_date") < first_scored_day
-    return score_orders(fit_propensity(orders.where(is_earlier)), orders.where(~is_earlier))
+    return fit_propensity(orders.where(is_earlier)).score(orders.where(~is_earlier))
 
 
-def fit_propensity(orders: DataFrame) -> LogisticRegressionModel | None:
+def fit_propensity(orders: DataFrame) -> TraitRegression:
     """A logistic regression on what is known of an order before its card is used.
 
-    A card's orders of one day share one label, so together they weigh as one example. Orders with
-    equal traits and label are trained on as one weighted row, so the iterations do not slow down
-    as orders grow. Without orders there is no model.
+    A card's orders of one day share one label, so together they weigh as one example.
     """
-    label = F.col("transaction_level").cast("double").alias("label")
-    with Workspace(orders.sparkSession) as scratch:
-        shared = with_group_aggregates(orders, CARD_AND_DAY, {"sharers": F.count("*")})
-        alike = shared.withColumns(_traits()).groupBy(*_TRAITS, label)
-        cells = scratch.keep(alike.agg(F.sum(1 / F.col("sharers")).alias("weight")))
-        if cells.isEmpty():
-            return None
-        regression = LogisticRegression(
-            weightCol="weight", family="binomial", regParam=0.01, tol=1e-4, maxIter=50
-        )
-        return regression.fit(_hashed(cells))
-
-
-def score_orders(model: LogisticRegressionModel | None, orders: DataFrame) -> DataFrame:
-    if model is None:
-        return orders.withColumn("score", F.lit(0.5))
-    scored = model.transform(_hashed(orders.withColumns(_traits())))
-    return scored.select(*orders.columns, vector_to_array("probability")[1].alias("score"))
+    shared = with_group_aggregates(orders, CARD_AND_DAY, {"sharers": F.count("*")})
+    return TraitRegression.fit(shared, _traits(), "transaction_level", 1 / F.col("sharers"))
 
 
 def _traits() -> dict[str, Column]:
@@ -64,12 +40,4 @@ def _traits() -> dict[str, Column]:
         for part in (landing_page(), F.regexp_extract("url", r"(?i)[?&]utm_source=([^&#]*)", 1))
     )
     weeks_waited = F.floor(F.datediff("load_date", "card_order_dt") / 7).cast("string")
-    return dict(zip(_TRAITS, (page, campaign_source, weeks_waited), strict=True))
-
-
-def _hashed(rows: DataFrame) -> DataFrame:
-    """Hashing needs no dictionary of pages, and an unseen page simply has no weight."""
-    hasher = FeatureHasher(
-        inputCols=list(_TRAITS), outputCol="features", numFeatures=_HASHED_FEATURES
-    )
-    return hasher.transform(rows)
+    return {"page": page, "campaign_source": campaign_source, "weeks_waited": weeks_waited}

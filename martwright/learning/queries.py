@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.learning.anomalies import anomaly_scores
+from martwright.learning.disputes import score_later_reviews, with_warning_signs
 from martwright.learning.forecast import forecast_volumes
 from martwright.learning.propensity import labelled_orders, score_later_orders
 from martwright.learning.segments import segment_users
@@ -37,3 +38,11 @@ def run_volume_forecast(
 def payment_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every payment scored by how unusual its amount, place, address and timing are."""
     return anomaly_scores(read_table(spark, sf_dir, "payments"))
+
+
+def payment_dispute_risk(
+    spark: SparkSession, sf_dir: str, first_day: date = FIRST_HELD_OUT_DAY
+) -> DataFrame:
+    """Reviewed payments from a day on, with their chance of a dispute as earlier ones show."""
+    tables = (read_table(spark, sf_dir, name) for name in ("reviewed_payments", "payments"))
+    return score_later_reviews(materialize(with_warning_signs(*tables)), first_day)

@@ -72,6 +72,7 @@ SOURCE_TABLES = {
     "extract_lines": EXTRACT_LINES,
     "run_log": RUN_LOG,
     "payments": PAYMENTS,
+    "reviewed_payments": schema(*PAYMENTS, review_id=LONG, disputed=FLAG),
     "payment_feed": PAYMENT_FEED,
     "payment_changes": PAYMENT_CHANGES,
     "api_responses": API_RESPONSES,

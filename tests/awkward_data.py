@@ -62,6 +62,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "payment_feed": [(2 * n, make.moment(), make.feed_payload()) for n in range(300)],
         "payment_changes": [(2 * n, make.moment(), make.change_message()) for n in range(300)],
         "api_responses": [(n, *make.response()) for n in range(120)],
+        "reviewed_payments": [
+            (*make.payment(f"id-{n // 2}"), n, make.mostly(False, True, None)) for n in range(90)
+        ],
     }
 
 

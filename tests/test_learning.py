@@ -23,6 +23,12 @@ from martwright.sources.tables import read_card_tables, read_table
 from martwright.workspace import materialize
 from tests.support import assert_matches_sql, bag, sql_rows, table
 
+LATER_REVIEWS_SQL = f"""
+    SELECT review_id, transaction_id, disputed
+    FROM reviewed_payments
+    WHERE payment_ts IS NULL OR payment_ts >= DATE '{FIRST_HELD_OUT_DAY}'
+"""
+
 LATER_ORDERS_SQL = f"""
     SELECT DISTINCT load_date, card_num, card_order_dt, url, cookie, transaction_level
     FROM ({MART_SQL})
@@ -39,6 +45,21 @@ USER_FEATURES_SQL = """
 """
 
 
+def area_under_curve(scores, is_positive) -> float:
+    ranks = scores.rank()[is_positive]
+    return (ranks.mean() - (len(ranks) + 1) / 2) / (len(scores) - len(ranks))
+
+
+def test_every_later_review_gets_a_dispute_risk_that_ranks_the_disputed_first(spark, folder):
+    scored = queries.payment_dispute_risk(spark, folder)
+    assert_matches_sql(scored.drop("score"), folder, LATER_REVIEWS_SQL)
+    decided = scored.dropna(subset="disputed").toPandas()
+    assert decided.score.between(0, 1).all()
+    if len(decided) >= 500:
+        assert area_under_curve(decided.score, decided.disputed) >= 0.75
+        assert abs(decided.score.mean() - decided.disputed.mean()) <= 0.03
+
+
 def test_every_later_order_gets_a_probability(spark, folder):
     scored = queries.first_spend_propensity(spark, folder)
     assert_matches_sql(scored.drop("score"), folder, LATER_ORDERS_SQL)
@@ -47,9 +68,8 @@ def test_every_later_order_gets_a_probability(spark, folder):
 
 def test_propensity_ranks_and_is_calibrated_on_held_out_days(spark, sample_folder):
     scored = queries.first_spend_propensity(spark, sample_folder).toPandas()
-    high, ranks = scored.transaction_level, scored.score.rank()
-    area_under_curve = (ranks[high].mean() - (high.sum() + 1) / 2) / (~high).sum()
-    assert len(scored) >= 500 and area_under_curve >= 0.65
+    high = scored.transaction_level
+    assert len(scored) >= 500 and area_under_curve(scored.score, high) >= 0.65
     assert abs(scored.score.mean() - high.mean()) <= 0.08
 
 
