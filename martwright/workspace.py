@@ -64,6 +64,14 @@ class Workspace:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def keep_and_release(self, rows: DataFrame) -> DataFrame:
+        """As ``keep``, and have Spark free the files of the rows' shuffles at once.
+
+        It would otherwise hold them until the application happens to collect its garbage.
+        """
+        with settings(self.spark, _RELEASE_SHUFFLES):
+            return self.keep(rows)
+
     def discard(self) -> None:
         """Remove the folder that this object created. The library deletes nothing else."""
         self._folder.file_system.delete(self._folder.hadoop_path, True)
