@@ -27,7 +27,7 @@ from martwright.llm.words import scramble
 from martwright.operators.rows import with_computed
 from martwright.operators.skew import splittable_join
 from martwright.session import shuffle_partitions
-from martwright.workspace import materialize, materialize_and_release, run_together
+from martwright.workspace import Workspace, materialize, run_together
 
 _BLOCK_BYTES = 3 << 20
 _TEXT_BYTES_PER_BUCKET = 3 << 20
@@ -70,7 +70,8 @@ def remove_repeated_passages(
     )
     texts = spread(rows.where("id IS NOT NULL").select("id", "version", "text"))
     routing = _Routing.sized_for(text_bytes, shuffle_partitions(docs.sparkSession), max_fan_out)
-    spans = materialize_and_release(_merged(_repeated_runs(texts, window_words, routing)))
+    runs = _repeated_runs(texts, window_words, routing)
+    spans = Workspace(docs.sparkSession).keep_and_release(_merged(runs))
 
     removed = F.coalesce("removed", F.array().cast(_SPANS))
     cleaned = F.when(F.col("removed").isNull(), F.col("text")).otherwise(_without(removed))
