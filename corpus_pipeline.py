@@ -17,7 +17,7 @@ from martwright.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from martwright.llm.simhash import drop_near_duplicates
 from martwright.llm.substring_dedup import remove_repeated_passages
 from martwright.session import build_session
-from martwright.workspace import materialize_and_release
+from martwright.workspace import Workspace
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,9 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing what each one hands to the next."""
     docs = recipe.read_corpus_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
-    for _, stage in cleaning:
-        docs = materialize_and_release(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    with Workspace(spark) as scratch:
+        for _, stage in cleaning:
+            docs = scratch.keep_and_release(stage(spark, docs, sf_dir))
+        # Packing stores its own pieces, so the four copies of the corpus can go.
+        return last(spark, docs, sf_dir)
 
 
 def main() -> None:
