@@ -88,15 +88,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Workspace(rows.sparkSession).keep(rows)
 
 
-def materialize_and_release(rows: DataFrame) -> DataFrame:
-    """Store the small result of large shuffles, and have Spark free their files at once.
-
-    It would otherwise hold them until the application happens to collect its garbage.
-    """
-    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        return materialize(rows)
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
