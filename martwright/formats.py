@@ -37,20 +37,20 @@ class FileFormat:
         reader = spark.read.format(self.name).schema(schema).options(**self.read_options)
         return reader.load(list(paths))
 
-    def sql(self, schema: StructType, folder: str | None, condition: str) -> str:
-        """A query for some rows of a Parquet or JSON folder, or for none if no folder is given.
+    def sql(self, schema: StructType, pattern: str | None) -> str:
+        """A query for the Parquet or JSON folders that match a pattern, or for no rows without one.
 
-        It lists the folder each time it runs, so no session has to refresh it.
+        It lists the folders each time it runs, so no session has to refresh it.
         """
         row_type = f"STRUCT<{schema.toNullable().toDDL()}>"
-        if folder is None:
+        if pattern is None:
             return f"SELECT inline(CAST(array() AS ARRAY<{row_type}>))"
-        files = "`" + folder.replace("`", "``") + "`"
+        files = "`" + pattern.replace("`", "``") + "`"
         if self.name == "parquet":
-            return f"SELECT {', '.join(schema.names)} FROM parquet.{files} WHERE {condition}"
+            return f"SELECT {', '.join(schema.names)} FROM parquet.{files}"
         options = ", ".join(f"'{name}', '{value}'" for name, value in self.read_options.items())
         row = f"from_json(value, '{row_type}', map({options}))"
-        return f"SELECT inline(array({row})) FROM text.{files} WHERE {condition}"
+        return f"SELECT inline(array({row})) FROM text.{files}"
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of this format. Text formats show a time's fraction only if it has one."""

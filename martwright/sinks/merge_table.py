@@ -45,7 +45,7 @@ class MergeTable:
     Every bucket has two folders. A merge reduces the buckets that its batch touches into the ones
     not in use, and a small commit file then switches them all at once. So a stop at any point
     leaves the last version intact, reading needs no shuffle, and no folder is ever left behind.
-    One job writes at a time, and a reader must finish within the next two merges.
+    One job writes at a time, and a reader must finish before the second merge after its start.
 
     ``buckets`` applies to a new table. They are split whenever they outgrow ``bucket_bytes``.
     """
@@ -154,9 +154,8 @@ class MergeTable:
 
     def _point_name_at(self, commit: _Commit) -> None:
         if commit.sql_name:
-            current = f"slot IN ({', '.join(map(str, commit.slots))})"
-            folder = self._root.url if commit.slots else None
-            stored = self._format.sql(self._schema, folder, current)
+            current = self._root.url + "/slot={" + ",".join(map(str, commit.slots)) + "}"
+            stored = self._format.sql(self._schema, current if commit.slots else None)
             name = CatalogTable.named(self._root.spark, commit.sql_name)
             name.define_view(self._view.format(table=f"({stored})"))
 

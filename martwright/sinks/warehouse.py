@@ -1,6 +1,7 @@
 """A warehouse table that takes each day whole."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -73,14 +74,15 @@ class DailyTable:
         So whenever the job stops, each day has either all its old or all its new rows.
         """
         root = self._create()
-        standby = Workspace(root.spark, root.path, prefix="_standby")
-        copy = Location(root.spark, standby.path("days"))
-        self._writer(rows).save(copy.path)
-        copied = PARQUET.read(root.spark, self._columns, copy.path)
-        days = [day for (day,) in copied.select(self._day).distinct().collect()]
-        if None in days:
-            standby.discard()
-            raise ValueError(f"rows with a null {self._day} could never be replaced")
+        with ExitStack() as until_in_use:
+            standby = until_in_use.enter_context(Workspace(root.spark, root.path, "_standby"))
+            copy = Location(root.spark, standby.path("days"))
+            self._writer(rows).save(copy.path)
+            copied = PARQUET.read(root.spark, self._columns, copy.path)
+            days = [day for (day,) in copied.select(self._day).distinct().collect()]
+            if None in days:
+                raise ValueError(f"rows with a null {self._day} could never be replaced")
+            until_in_use.pop_all()
 
         replaced = self.published_days().intersection(days)
         self._serve_from(copy, replaced)

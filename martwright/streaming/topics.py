@@ -69,4 +69,5 @@ def _append_unseen(records: DataFrame, table: PartitionedFiles) -> None:
     if spans:
         recent = F.col("offset") >= min(span.first for span in spans)
         stored = table.read(span.record_date for span in spans).where(recent)
-        table.append(records.join(stored, list(RECORD_KEY), "left_anti"))
+        same = [records[name].eqNullSafe(stored[name]) for name in RECORD_KEY]
+        table.append(records.join(stored, same, "left_anti"))

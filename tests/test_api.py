@@ -39,6 +39,18 @@ def test_a_sound_document_is_taken_by_every_job(spark, tmp_path, case):
     assert bag(launches.snapshot_changes(answers), "launch_id", "change_kind") == {(2, "added"): 1}
 
 
+def test_a_list_of_25_megabytes_lands_and_later_landings_still_work(spark, tmp_path):
+    launch = f"""'{{"launch_id": 1, "details": "{"x" * 1_000}"}}'"""
+    body = f"'[' || array_join(array_repeat({launch}, int(25000 + id)), ',') || ']'"
+    large = spark.range(1).selectExpr("9L", "'large'", "TIMESTAMP_NTZ '2024-09-01'", "200", body)
+    large = large.toDF(*API_RESPONSES.names)
+    landed = documents.landed_documents(spark, str(tmp_path))
+    for answers in (large, responses(spark, "small", SMALL)):
+        documents.land_responses(answers, landed)
+    assert bag(landed.read(), "url", "record_count") == bag([("large", 25_000), ("small", 1)])
+    assert launches.flatten_payloads(large).count() == 25_000
+
+
 @pytest.mark.parametrize(
     "body", ["[" * 5_000 + "]" * 5_000, '[{"' + "n" * 60_000 + '": 1}]'], ids=["deep", "long name"]
 )
