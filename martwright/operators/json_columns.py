@@ -52,7 +52,8 @@ def with_json_array(
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is one object, of any size and depth; never null."""
-    return F.coalesce(_is_intact(_sealed_objects(text, schema()), text), F.lit(False))
+    is_object = text.rlike(r"\A\s*\{") & _is_intact(_sealed_objects(text, schema()), text)
+    return F.coalesce(is_object, F.lit(False))
 
 
 def _is_one_value(text: Column) -> Column:
