@@ -13,6 +13,7 @@ There are far too many to list, so a transition is compiled when an input first
 import struct
 from collections.abc import Mapping
 
+_ID = struct.Struct("<I")
 _START = 0
 _UNMERGEABLE = 1 << 32
 
@@ -28,7 +29,7 @@ class BpeTransducer:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary has a token for each of the 256 bytes")
         self._ranks = ranks
-        self._ids = {token: struct.pack("<I", rank) for token, rank in ranks.items()}
+        self._ids = {token: _ID.pack(rank) for token, rank in ranks.items()}
         self._lengths = {rank: len(token) for token, rank in ranks.items()}
         self._growing = {token[:size] for token in ranks for size in range(1, len(token))}
         self._max_transitions = max_transitions
@@ -57,16 +58,21 @@ class BpeTransducer:
         if len(self._transitions) >= self._max_transitions:
             self._forget()
         read = held + bytes([byte])
-        guesses = [read[:cut] for cut in range(len(read)) if read[cut:] in self._growing]
-        agreed = self._merged(read) if b"" not in guesses else b""
-        for tokens_before in map(self._merged, guesses if agreed else ()):
-            while not tokens_before.startswith(agreed):
-                agreed = agreed[:-4]
-        emitted_bytes = sum(self._lengths[rank] for (rank,) in struct.iter_unpack("<I", agreed))
+        agreed = self._agreed_ids(read)
+        emitted_bytes = sum(self._lengths[rank] for (rank,) in _ID.iter_unpack(agreed))
         transition = (self._state_of(read[emitted_bytes:]), agreed)
         self._transitions[self._state_of(held) + byte] = transition
         return transition
 
+    def _agreed_ids(self, read: bytes) -> bytes:
+        """The first ids that are the same wherever the token under way began, or if none is."""
+        beginnings = [at for at in range(len(read)) if read[at:] in self._growing] + [len(read)]
+        agreed = self._merged(read[: beginnings[0]])
+        for at in beginnings[1:]:
+            while agreed and not self._merged(read[:at]).startswith(agreed):
+                agreed = agreed[: -_ID.size]
+        return agreed
+
     def _state_of(self, pending: bytes) -> int:
         if pending not in self._states:
             self._states[pending] = len(self._pending) << 8
