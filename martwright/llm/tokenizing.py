@@ -72,7 +72,7 @@ class DocumentTokenizer:
         if self._word_cache:
             ids, bounds = self._word_cache.encode(texts)
         else:
-            whole = self._encode_each(texts.fill_null("").to_pylist())
+            whole = _encode_each(self._tokenizer, texts.fill_null("").to_pylist())
             data, byte_bounds = from_binary(pa.array(whole, pa.large_binary()))
             ids, bounds = data.view(TOKEN_ID), byte_bounds // TOKEN_ID.itemsize
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
@@ -80,27 +80,6 @@ class DocumentTokenizer:
     def __reduce__(self) -> tuple:
         return type(self), (self.definition, self.end_id)
 
-    def _encode_words(self, as_piece: Callable[[str], str], words: list[str]) -> list[bytes]:
-        """Plain words go straight to the library's model, which costs a fifth of all its steps."""
-        tokenize = self._tokenizer.model.tokenize
-        are_plain = list(map(_PLAIN_WORD.fullmatch, words))
-        others = iter(self._encode_each([w for w, plain in zip(words, are_plain) if not plain]))
-        return [
-            array("I", [token.id for token in tokenize(as_piece(plain[0]))]).tobytes()
-            if plain
-            else next(others)
-            for plain in are_plain
-        ]
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for at in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[at : at + _TEXTS_PER_CALL], add_special_tokens=False
-            )
-        ]
-
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs a task on every core.
@@ -127,7 +106,32 @@ class DocumentTokenizer:
             and not file["model"].get("dropout")
         )
         as_piece = partial(_as_piece, has(_LOWER_CASE), has(_SPLIT_DROPPING_SPACES))
-        return WordCache(partial(self._encode_words, as_piece)) if by_words else None
+        return WordCache(partial(_encode_words, self._tokenizer, as_piece)) if by_words else None
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    return [
+        array("I", encoding.ids).tobytes()
+        for at in range(0, len(texts), _TEXTS_PER_CALL)
+        for encoding in tokenizer.encode_batch_fast(
+            texts[at : at + _TEXTS_PER_CALL], add_special_tokens=False
+        )
+    ]
+
+
+def _encode_words(
+    tokenizer: Tokenizer, as_piece: Callable[[str], str], words: list[str]
+) -> list[bytes]:
+    """Plain words go straight to the library's model, which costs a fifth of all its steps."""
+    tokenize, are_plain = tokenizer.model.tokenize, list(map(_PLAIN_WORD.fullmatch, words))
+    others = [word for word, plain in zip(words, are_plain, strict=True) if not plain]
+    encoded_others = iter(_encode_each(tokenizer, others))
+    return [
+        array("I", [token.id for token in tokenize(as_piece(plain[0]))]).tobytes()
+        if plain
+        else next(encoded_others)
+        for plain in are_plain
+    ]
 
 
 def _steps(stage: dict | None) -> list[dict]:

@@ -2,12 +2,13 @@
 
 import string
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from martwright.llm.arrays import from_binary, to_binary
+from martwright.llm.xxh64 import span_hashes
 
 TOKEN_ID = np.dtype("<u4")
 # How byte-level BPE vocabularies split a text into the pieces that are encoded separately.
@@ -24,46 +25,49 @@ class WordCache:
     """Cuts texts where the split pattern always would, and remembers the ids of the parts.
 
     ``encode_words`` gives the ids of each part as the bytes of ``TOKEN_ID`` values. When the cache
-    is full it keeps its older half, since frequent words are met early.
+    is full it keeps its older half, since frequent words are met early. It is a few flat arrays,
+    searched by sorted hashes, which takes a quarter of a dictionary's memory.
     """
 
-    _ENTRY_OVERHEAD_BYTES = 120
-
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], max_bytes: int = 96 << 20):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], max_bytes: int = 24 << 20):
         self._encode_words = encode_words
         self._max_bytes = max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._used_bytes = 0
+        # The first entry is the empty word under the greatest hash, so every search ends somewhere.
+        self._entries = pa.record_batch({"word": [b""], "ids": [b""]})
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and bounds of a block of texts."""
         data, text_bounds = from_binary(texts)
         cuts = _cuts(data, text_bounds)
         words = to_binary(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, word_bounds = from_binary(self._look_up(distinct).take(words.indices))
+        ids, word_bounds = from_binary(self._look_up(words.dictionary).take(words.indices))
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)]
         return ids.view(TOKEN_ID), bounds // TOKEN_ID.itemsize
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        encoded = list(map(self._known.get, words))
-        places = [place for place, ids in enumerate(encoded) if ids is None]
-        fresh = self._encode_words([words[place].decode() for place in places])
-        for place, ids in zip(places, fresh, strict=True):
-            encoded[place] = ids
-        self._remember({words[place]: encoded[place] for place in places})
-        return pa.array(encoded, pa.large_binary())
-
-    def _remember(self, entries: dict[bytes, bytes]) -> None:
-        self._known |= entries
-        self._used_bytes += self._size(entries)
-        while self._used_bytes > self._max_bytes:
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._used_bytes = self._size(self._known)
-
-    def _size(self, entries: dict[bytes, bytes]) -> int:
-        content = sum(map(len, entries)) + sum(map(len, entries.values()))
-        return content + len(entries) * self._ENTRY_OVERHEAD_BYTES
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        data, bounds = from_binary(words)
+        hashes = span_hashes(data, bounds[:-1], bounds[1:], seed=0)
+        places = self._places[np.searchsorted(self._hashes, hashes)]
+        missed = np.flatnonzero(pc.not_equal(self._entries["word"].take(places), words))
+        missed = missed[np.argsort(hashes[missed])]
+        places[missed] = len(self._entries) + np.arange(len(missed))
+        self._remember(words.take(missed), hashes[missed], places[missed])
+
+        ids = self._entries["ids"].take(places)
+        while self._entries.nbytes > self._max_bytes and len(self._entries) > 1:
+            self._entries = self._entries[: len(self._entries) // 2]
+            kept = self._places < len(self._entries)
+            self._hashes, self._places = self._hashes[kept], self._places[kept]
+        return ids
+
+    def _remember(self, words: pa.Array, sorted_hashes: np.ndarray, places: np.ndarray) -> None:
+        ids = self._encode_words(words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+        added = pa.record_batch([words, ids], self._entries.schema)
+        self._entries = pa.concat_batches([self._entries, added])
+        slots = np.searchsorted(self._hashes, sorted_hashes)
+        self._hashes = np.insert(self._hashes, slots, sorted_hashes)
+        self._places = np.insert(self._places, slots, places)
 
 
 def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Tokenizing by words, Simple-8b coding and the files that hold its words."""
 
 import json
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from martwright.llm import recipe
 from martwright.llm.simple8b import BLOCK_IDS, PackedIds
 from martwright.llm.token_files import TokenFiles
 from martwright.llm.tokenizing import DocumentTokenizer
+from martwright.llm.word_cache import WordCache
 from martwright.session import settings as session_settings
 from tests.llm import brute_force
 from tests.llm.texts import DOCUMENTS, TRICKY_TEXTS, odd_documents
@@ -44,6 +46,20 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert id_lists(tokenizer, ["say a b", ""]) == [[*expected, 9], [9]]
 
 
+def test_a_full_cache_keeps_its_early_words_and_stays_right():
+    asked = Counter()
+
+    def as_numbers(words: list[str]) -> list[bytes]:
+        asked.update(words)
+        return [brute_force.as_bytes([int(word)]) for word in words]
+
+    cache = WordCache(as_numbers, max_bytes=2_000)
+    for numbers in [[0], *([0, *range(n, n + 30)] for n in range(0, 900, 20)), [0, 500]]:
+        ids, _ = cache.encode(pa.array(["".join(f" {n}" for n in numbers)]))
+        assert ids.tolist() == numbers
+    assert asked[" 0"] == 1 < asked[" 500"]
+
+
 def test_one_word_by_hand():
     # Selector 12 has four slots of 15 bits, and each slot holds its id plus one.
     (word,) = PackedIds.encode(np.uint32([0, 1, 2, 30_000])).words.tolist()
