@@ -21,7 +21,7 @@ from martwright.llm.word_cache import BYTE_LEVEL_PATTERN, WordCache
 
 _IDS_PER_CHUNK = 1 << 14
 _WORD_CACHE_BYTES = 32 << 20
-_UNKNOWN_TOKEN = "�".encode()
+_UNKNOWN_TOKEN = "\ufffd".encode()
 
 
 @dataclass(frozen=True)

@@ -70,7 +70,7 @@ def test_stream_decodes_broken_bytes_like_the_standard_decoder(chunks):
 def test_a_character_split_over_tokens_comes_out_once_it_is_whole(vocabulary):
     one_at_a_time = [np.array([vocabulary.ranks[bytes([byte])]]) for byte in "a🙂".encode()]
     assert list(vocabulary.decode_stream(one_at_a_time)) == ["a", "", "", "", "🙂", ""]
-    assert list(vocabulary.decode_stream(one_at_a_time[:3])) == ["a", "", "", "�"]
+    assert list(vocabulary.decode_stream(one_at_a_time[:3])) == ["a", "", "", "\ufffd"]
 
 
 def test_odd_documents_make_the_round_trip(spark, vocabulary, expected_ids):
@@ -84,4 +84,4 @@ def test_odd_documents_make_the_round_trip(spark, vocabulary, expected_ids):
 def test_unknown_ids_decode_to_replacement_characters(spark, vocabulary):
     ids = [-1, vocabulary.ranks[b"a"], None, 10**9]
     lists = table(spark, "token_ids array<int>", [(None,), (ids,)])
-    assert bag(vocabulary.decode(lists), "decoded") == bag([("",), ("�a��",)])
+    assert bag(vocabulary.decode(lists), "decoded") == bag([("",), ("\ufffda\ufffd\ufffd",)])

@@ -15,15 +15,15 @@ ODD_TEXTS = [
     "12 345 !!! ...",
     "  padded   with\tblanks \n\n and lines\n",
     "it's they'll 'S we've.it's, a.b,c 3.14",
-    "Ünïcödé ΟΔΥΣΣΕΥΣ İstanbul é . ́ ß 漢字かな 🙂🙂",
-    "no break em   　x\n y \x85 z\x1c \x1fw\x00",
+    "Ünïcödé ΟΔΥΣΣΕΥΣ İstanbul e\u0301 . \u0301 ß 漢字かな 🙂🙂",
+    "no\u00a0break\u2003em \u00a0 \u3000x\n\u2028y \x85 z\x1c \x1fw\x00",
     "a special <|endoftext|> spelling <|startoftext|>",
     "x" * 5_000,
     "again " * 300,
 ]
 
 # Fragments around which tokenizers split, merge or normalise differently.
-_FRAGMENTS = [*" \n\t\r.,'!1=aAsßÀ×ÿé漢́Σ  　\x85\x1c🙂 \n", "'ll", "the"]
+_FRAGMENTS = [*" \n\t\r.,'!1=aAsßÀ×ÿé漢\u0301Σ\u00a0\u2003\u3000\x85\x1c🙂 \n", "'ll", "the"]
 TRICKY_TEXTS = st.lists(st.sampled_from(_FRAGMENTS), max_size=25).map("".join)
 
 SYLLABLES = {
