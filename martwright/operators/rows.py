@@ -7,6 +7,7 @@ from martwright.schemas import LONG
 from martwright.session import shuffle_partitions
 
 _COPIES_PER_CHUNK = 10_000
+_SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -20,6 +21,20 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(computed)))
 
 
+def spread(rows: DataFrame, least_task_bytes: int = 1) -> DataFrame:
+    """Deal costly rows out to the cores if their sources are so small that they may be one split.
+
+    Larger inputs have enough splits of their own and are not shuffled. No task is started for
+    less than ``least_task_bytes`` of the sources.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
+    tasks = min(cores, size // least_task_bytes)
+    is_small = size < cores * _SMALL_INPUT_BYTES_PER_CORE
+    return rows.repartition(tasks) if is_small and tasks > 1 else rows
+
+
 def repeat_rows(rows: DataFrame, copies: str, number: str = "copy_no") -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, numbering the copies from 0.
 

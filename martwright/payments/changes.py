@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.json_literals import number_sent, scalar_sent, string_sent
-from martwright.functions.parsing import parse_money
 from martwright.operators.ranking import latest_rows
-from martwright.operators.rows import with_computed
+from martwright.operators.rows import spread, with_computed
 from martwright.operators.timeline import Timeline
-from martwright.payments.records import amount_text, record_schema, with_payment, with_record
+from martwright.payments.records import (
+    PARSING_TASK_BYTES,
+    record_schema,
+    with_money,
+    with_payment,
+    with_record,
+)
 from martwright.schemas import DAY, INT, LONG, PAYMENT_CHANGES, PAYMENTS, TEXT, schema
 from martwright.sinks.merge_table import MergeTable
 from martwright.sinks.partitions import PartitionedFiles
@@ -49,8 +54,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def with_amount_before(parsed: DataFrame) -> DataFrame:
     """Add the amount that each parsed message reports its payment to have had."""
-    spelled = with_computed(parsed, amount_before=amount_text(F.col("_amount_before")))
-    return spelled.withColumn("amount_before", parse_money(F.col("amount_before")))
+    return with_money(parsed, "amount_before", F.col("_amount_before"))
 
 
 def usable_changes(parsed: DataFrame) -> DataFrame:
@@ -72,7 +76,7 @@ def decode_messages(
     A null message is a broker's tombstone, and is neither.
     """
     refused_text = F.expr("if(reason IS NULL, NULL, message)")
-    parsed = parse_messages(messages.dropna(subset="message"))
+    parsed = parse_messages(spread(messages.dropna(subset="message"), PARSING_TASK_BYTES))
     parsed = workspace.keep(parsed.withColumn("message", refused_text))
     refused = parsed.where("reason IS NOT NULL").withColumn("batch_id", F.lit(batch_id))
     quarantine.replace(refused, [batch_id])

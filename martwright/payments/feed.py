@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.json_literals import text_sent
-from martwright.operators.rows import union_all
+from martwright.operators.rows import spread, union_all
 from martwright.operators.skew import salted_join
-from martwright.payments.records import record_schema, with_payment, with_record
+from martwright.payments.records import PARSING_TASK_BYTES, record_schema, with_payment, with_record
 from martwright.payments.staging import STAGED, StagingTable
 from martwright.schemas import LONG, PAYMENT_FEED, TEXT, schema
 from martwright.sinks.partitions import PartitionedFiles
@@ -84,7 +84,7 @@ def load_feed(
     same refusals.
     """
     with Workspace(feed.sparkSession) as scratch:
-        records = scratch.keep(parse_feed(feed))
+        records = scratch.keep(parse_feed(spread(feed, PARSING_TASK_BYTES)))
         keys = records.select("arrival_seq", "transaction_id", "fault")
         screened = screen_records(keys, staging.read_keys(keys))
         # Stored, so that both writers act on one decision made before the table changes.

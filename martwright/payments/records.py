@@ -12,6 +12,9 @@ from martwright.operators.json_columns import with_json_object
 from martwright.operators.rows import with_computed
 from martwright.schemas import PAYMENTS, TEXT, schema
 
+# Parsing this many stored bytes of records takes far longer than starting a task for them.
+PARSING_TASK_BYTES = 128 << 10
+
 
 def record_schema(field_names: Sequence[str]) -> StructType:
     """The JSON fields of a payment, named in the order of the table's columns.
@@ -34,11 +37,17 @@ def with_payment(
     members = dict(zip(PAYMENTS.names, (F.col(record)[name] for name in fields.names), strict=True))
     columns = {name: as_text(member) for name, member in members.items()} | {
         "payment_ts": parse_time(string_sent(members["payment_ts"]), fraction=True),
-        "amount": amount_text(members["amount"]),
+        "amount": members["amount"],
     }
-    return with_computed(with_computed(rows, **columns), amount=parse_money(F.col("amount")))
+    return with_money(with_computed(rows, **columns), "amount", F.col("amount"))
+
 
+def with_money(rows: DataFrame, name: str, member: Column) -> DataFrame:
+    """Add an amount, rounded from all digits of a JSON number or of a plain decimal in a string.
 
-def amount_text(member: Column) -> Column:
-    """A JSON number as a plain decimal with all its digits, or a JSON string as it is."""
-    return F.coalesce(string_sent(member), without_exponent(number_sent(member)))
+    Each step uses its input many times, so it takes a column rather than the step before it.
+    """
+    sent = with_computed(rows, _string=string_sent(member), _number=number_sent(member))
+    plain = with_computed(sent, _plain=F.coalesce("_string", without_exponent(F.col("_number"))))
+    money = with_computed(plain, **{name: parse_money(F.col("_plain"))})
+    return money.drop("_string", "_number", "_plain")

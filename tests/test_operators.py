@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.operators.components import connected_components, groups_sharing
 from martwright.operators.json_columns import with_json_array, with_json_object
 from martwright.operators.percentiles import exact_percentiles
-from martwright.operators.rows import repeat_rows
+from martwright.operators.rows import repeat_rows, spread
 from martwright.operators.sessions import event_spans, merge_spans
 from martwright.operators.skew import HotKeys, salted_join, splittable_join, with_group_aggregates
 from martwright.operators.timeline import Timeline, as_of_join
@@ -223,3 +223,13 @@ def test_json_must_be_exactly_one_standard_value(spark):
     texts = table(spark, "text string", zip([" [1, {}]\n", *not_arrays]))
     as_array = with_json_array(texts, "text", "value", TEXT, origin=F.col("text"))
     assert as_array.dropna().collect() == [(" [1, {}]\n", ["1", "{}"])]
+
+
+def test_only_small_inputs_that_are_worth_several_tasks_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    small, large = (spark.range(count, numPartitions=1) for count in (1_000, 10**12))
+    assert spread(small).rdd.getNumPartitions() == cores
+    assert bag(spread(small)) == bag(small)
+    assert spread(small, least_task_bytes=4_000).rdd.getNumPartitions() == min(cores, 2)
+    assert spread(small, least_task_bytes=8_000) is small
+    assert spread(large) is large
