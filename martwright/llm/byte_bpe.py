@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import from_binary, from_lists, to_lists
 from martwright.llm.bpe_transducer import BpeTransducer
-from martwright.llm.frames import column, prepare_workers, spread, text_udf, whole_text, with_fields
+from martwright.llm.frames import column, prepare_workers, text_udf, whole_text, with_fields
 from martwright.llm.utf8_stream import Utf8Stream
 from martwright.llm.word_cache import BYTE_LEVEL_PATTERN, WordCache
+from martwright.operators.rows import spread
 
 _IDS_PER_CHUNK = 1 << 14
 _WORD_CACHE_BYTES = 32 << 20

@@ -16,7 +16,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
-_SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -29,14 +28,6 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if their sources are so small that they may be a single split."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
-    return rows.repartition(cores) if size < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
-
-
 def bounded_sample(rows: DataFrame, size: int) -> pa.Table:
     """At most ``size`` rows from all over a table. No task sends more than its share of them."""
     share = min(size / max(rows.count(), 1), 1.0)

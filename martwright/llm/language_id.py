@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import bounds_of, from_binary, owners, text_blocks
-from martwright.llm.frames import column, prepare_workers, spread, text_udf, whole_text, with_fields
+from martwright.llm.frames import column, prepare_workers, text_udf, whole_text, with_fields
 from martwright.llm.sparse import SparseRows
+from martwright.operators.rows import spread
 
 UNDETERMINED = "und"
 MAX_MODEL_CELLS = 1 << 25

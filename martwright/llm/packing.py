@@ -15,15 +15,9 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import bounds_of, owners, to_binary, to_lists
 from martwright.llm.bin_slack import Pattern, packing_plan
-from martwright.llm.frames import (
-    column,
-    prepare_workers,
-    spread,
-    text_udf,
-    whole_text,
-    with_elements,
-)
+from martwright.llm.frames import column, prepare_workers, text_udf, whole_text, with_elements
 from martwright.llm.tokenizing import DocumentTokenizer
+from martwright.operators.rows import spread
 from martwright.session import shuffle_partitions
 from martwright.workspace import materialize
 

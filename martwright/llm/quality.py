@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import from_binary, owners, row_sums, text_blocks
-from martwright.llm.frames import column, prepare_workers, spread, text_udf, whole_text, with_fields
+from martwright.llm.frames import column, prepare_workers, text_udf, whole_text, with_fields
 from martwright.llm.sparse import SparseRows
 from martwright.llm.words import Words, digests, scramble
 from martwright.operators.ranking import top_rows
+from martwright.operators.rows import spread
 from martwright.workspace import Workspace
 
 _BLOCK_BYTES = 1 << 20

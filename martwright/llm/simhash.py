@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from martwright.llm import golay
 from martwright.llm.arrays import bounds_of, from_binary, owners, ranges, to_lists
-from martwright.llm.frames import column, prepare_workers, spread, text_udf, whole_text
+from martwright.llm.frames import column, prepare_workers, text_udf, whole_text
 from martwright.llm.groups import leaders
 from martwright.llm.words import Words
 from martwright.llm.xxh64 import span_hashes
 from martwright.operators.ranking import top_rows
+from martwright.operators.rows import spread
 from martwright.operators.skew import salted_join, splittable_join
 from martwright.workspace import Workspace, materialize
 

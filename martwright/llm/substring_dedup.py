@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from martwright.llm.arrays import run_bounds, text_blocks
-from martwright.llm.frames import SPACE, WORD, column, let, prepare_workers, spread
+from martwright.llm.frames import SPACE, WORD, column, let, prepare_workers
 from martwright.llm.windows import Windows
 from martwright.llm.words import scramble
-from martwright.operators.rows import with_computed
+from martwright.operators.rows import spread, with_computed
 from martwright.operators.skew import splittable_join
 from martwright.session import shuffle_partitions
 from martwright.workspace import Workspace, materialize, run_together
