@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martwright.schemas import SOURCE_TABLES
-
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SKEW_AT_SMALL_SCALE = NO_BROADCAST | {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
@@ -46,10 +44,9 @@ def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """The result of DuckDB SQL over a folder of source tables."""
     with duckdb.connect() as connection:
-        for name in SOURCE_TABLES:
-            path = Path(folder) / f"{name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
